@@ -1,0 +1,42 @@
+"""The small models that the ready-made jobs fit unless they are given others.
+
+They train on every sample, but with few units, trees and epochs. The defaults of the classes in
+``marketframe.models`` are the full-size ones.
+"""
+
+from marketframe.models.automl import Selection
+from marketframe.models.settings import Boosting, Feedforward, Forest, Recurrent, SubsampledBoosting
+from marketframe.models.tuning import Search
+from marketframe.runs.automl import AutomlConfig
+from marketframe.runs.sequence import SequenceConfig
+
+FOREST = Forest(trees=8, depth=6, feature_share=0.2)
+BOOSTING = Boosting(trees=4, depth=4, learning_rate=0.3)
+SUBSAMPLED_BOOSTING = SubsampledBoosting(trees=4, depth=4, learning_rate=0.3)
+FEEDFORWARD = Feedforward(units=32, layers=1, batch_size=64, epochs=4, learning_rate=0.002)
+PER_SYMBOL = Feedforward(units=16, layers=1, batch_size=32, epochs=5, learning_rate=0.003)
+RECURRENT = Recurrent(units=8, batch_size=128, epochs=4, dropout_rate=0.1, learning_rate=0.01)
+
+GRID_SEARCH = Search(
+    "grid",
+    {"units": (4, 8), "batch_size": (128,), "epochs": (3,), "dropout_rate": (0.0, 0.3)},
+    folds=2,
+    base=RECURRENT,
+)
+SMALL_GRID = {"units": (4, 8), "batch_size": (64, 128), "epochs": (2, 3), "dropout_rate": (0.0, 0.3)}
+RANDOM_SEARCH = Search("random", SMALL_GRID, folds=2, budget=4, base=RECURRENT)
+BAYESIAN_SEARCH = Search("bayesian", SMALL_GRID, folds=2, budget=4, stride=2, base=RECURRENT)
+
+SELECTION = Selection(
+    max_models=4,
+    folds=2,
+    spaces={
+        "forest": {"trees": (5,), "depth": (5,), "feature_share": (0.2,)},
+        "boosting": {"trees": (2,), "depth": (4,), "learning_rate": (0.3,)},
+        "subsampled_boosting": {"trees": (2,), "depth": (4,), "learning_rate": (0.3,)},
+        "feedforward": {"units": (32,), "layers": (1,), "batch_size": (64,), "epochs": (3,)},
+    },
+)
+
+SEQUENCE_RUN = SequenceConfig(search=Search("grid", {"units": (4, 8)}, folds=2, base=RECURRENT))
+AUTOML_RUN = AutomlConfig(selection=SELECTION)
