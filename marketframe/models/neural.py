@@ -13,13 +13,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.models import shards
 from marketframe.models.base import Fit, Model
 from marketframe.models.networks import Dense, Network, StackedLstm
 from marketframe.models.settings import NetworkSetting, Recurrent
+from marketframe.models.shards import Learner, Shards, Validation, prediction, sharded
 from marketframe.operators.windows import LOOKBACK, WindowShape
 from marketframe.sources import files
-from marketframe.workspace import cached, small_frame
+from marketframe.workspace import small_frame
 
 # Fits share a pass until their weights add up to this. It bounds what is broadcast and collected.
 WEIGHTS_PER_PASS = 1_000_000
@@ -64,7 +64,7 @@ class NetworkModel(Model):
 
     def _predict(self, samples: DataFrame, name: str, only: Column) -> DataFrame:
         network, values = build_network(self.setting, self.shape), F.when(only, F.flatten(LOOKBACK))
-        output = shards.prediction(network, self.weights, self.shape.steps, values)
+        output = prediction(network, self.weights, self.shape.steps, values)
         return samples.withColumn(name, output)
 
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
@@ -86,20 +86,18 @@ def build_network(setting: NetworkSetting, shape: WindowShape) -> Network:
 def fit_networks(samples: DataFrame, fits: Sequence[Fit]) -> list[NetworkModel]:
     """Run the fits over one cached, sharded copy of the samples."""
     folds = {fold for fit in fits for fold in (*fit.train_folds, fit.valid_fold)} - {None}
-    with cached(shards.shard(samples.where(F.col("fold").isin(sorted(folds))))) as sharded:
-        return list(fit_on_shards(sharded, WindowShape.of(samples), fits))
+    with sharded(samples.where(F.col("fold").isin(sorted(folds)))) as shards:
+        return list(fit_on_shards(shards, fits))
 
 
-def fit_on_shards(
-    sharded: DataFrame, shape: WindowShape, fits: Sequence[Fit]
-) -> Iterator[NetworkModel]:
+def fit_on_shards(shards: Shards, fits: Sequence[Fit]) -> Iterator[NetworkModel]:
     """Yield the fits' models in order, so that a long search need not hold all of their weights."""
-    cohort: list[_Training] = []
+    shape, cohort = shards.shape, []
     for index, fit in enumerate(fits, start=1):
         cohort.append(_Training(fit, _learner(fit, shape)))
         weights = sum(training.learner.state.shape[1] for training in cohort)
         if weights >= WEIGHTS_PER_PASS or index == len(fits):
-            _train_together(sharded, shape.steps, cohort)
+            _train_together(shards, cohort)
             for done in cohort:
                 yield NetworkModel(done.fit.setting, shape, done.learner.state[0], done.epochs)
             cohort = []
@@ -108,7 +106,7 @@ def fit_on_shards(
 @dataclass
 class _Training:
     fit: Fit
-    learner: shards.Learner
+    learner: Learner
     epochs: list[Epoch] = field(default_factory=list)
 
     def has_run_out(self) -> bool:
@@ -124,7 +122,7 @@ class _Training:
         is_watched = self.fit.patience is not None or self.has_run_out()
         return is_watched and self.fit.valid_fold is not None
 
-    def record(self, result: shards.Validation) -> None:
+    def record(self, result: Validation) -> None:
         lowest = min((epoch.val_loss for epoch in self.epochs if epoch.improved), default=math.inf)
         self.epochs[-1] = self.epochs[-1]._replace(
             valid_samples=result.samples,
@@ -134,9 +132,9 @@ class _Training:
         )
 
 
-def _learner(fit: Fit, shape: WindowShape) -> shards.Learner:
+def _learner(fit: Fit, shape: WindowShape) -> Learner:
     setting, network = fit.setting, build_network(fit.setting, shape)
-    return shards.Learner(
+    return Learner(
         network,
         network.initial_state(np.random.default_rng(setting.seed)),
         setting.batch_size,
@@ -147,12 +145,12 @@ def _learner(fit: Fit, shape: WindowShape) -> shards.Learner:
     )
 
 
-def _train_together(sharded: DataFrame, steps: int, cohort: Sequence[_Training]) -> None:
+def _train_together(shards: Shards, cohort: Sequence[_Training]) -> None:
     while active := [one for one in cohort if not (one.has_run_out() or one.has_stalled())]:
-        losses = shards.train_epoch(sharded, steps, [one.learner for one in active])
+        losses = shards.train_epoch([one.learner for one in active])
         for training, (count, loss) in zip(active, losses):
             training.epochs.append(Epoch(len(training.epochs), count, loss))
         if watched := [one for one in active if one.needs_validation()]:
-            results = shards.validate(sharded, steps, [one.learner for one in watched])
+            results = shards.validate([one.learner for one in watched])
             for training, result in zip(watched, results):
                 training.record(result)

@@ -6,30 +6,38 @@ in a tree. What is broadcast or collected depends on the size of the networks, n
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketframe.models.networks import Network, adam_step
-from marketframe.operators.windows import LOOKBACK
+from marketframe.operators.windows import LOOKBACK, WindowShape
 from marketframe.shipping import ship_with_tasks
+from marketframe.workspace import cached
 
 ship_with_tasks(__name__)
 
 # A shard should be large enough for an epoch to make progress, and small enough to redo quickly.
 MIN_SHARD_SAMPLES, MAX_SHARD_SAMPLES = 2_048, 262_144
 
+# How many samples a shard trains on before the weights are averaged. Left alone for much longer,
+# the shards drift so far apart that their average is worse than any of them.
+SAMPLES_PER_SYNC = 20_000
+
 # How many partial sums meet in one place.
 FAN_IN = 16
 
 # Windows per forward pass, which bounds the memory for activations.
 SCORING_BATCH = 512
 
+SUMS_SCHEMA = "learner long, source long, sums binary"
+
 
 class Batch(NamedTuple):
     """Some thousand samples of a shard."""
@@ -51,7 +59,7 @@ class Learner:
     seed: int
     train_folds: tuple[int, ...]
     valid_fold: int | None
-    epoch: int = 0
+    syncs: int = 0
     steps_taken: float = 0
 
 
@@ -63,50 +71,92 @@ class Validation(NamedTuple):
     r2: float | None
 
 
-def shard(samples: DataFrame) -> DataFrame:
-    """Deal the samples into equal, shuffled shards of single-precision values.
+@dataclass(frozen=True)
+class Shards:
+    """Samples in ``count`` equal, shuffled partitions, each cut into ``slices`` equal parts."""
+
+    rows: DataFrame
+    count: int
+    slices: int
+    shape: WindowShape
+
+    def train_epoch(self, learners: Sequence[Learner]) -> list[tuple[int, float]]:
+        """Advance the learners by one epoch and return the sample count and mean loss of each.
+
+        For each slice, every shard runs Adam from the same weights, and the results are averaged by
+        sample count (McMahan et al., "Communication-Efficient Learning of Deep Networks", 2017).
+        """
+        tallies = np.zeros((len(learners), 2))
+        for number in range(self.slices):
+            rows = self.rows.where(F.col("slice") == number)
+            for learner, tally, sums in zip(learners, tallies, self._sum(rows, learners, _train)):
+                learner.syncs += 1
+                if count := sums[0]:
+                    tally += sums[:2]
+                    learner.steps_taken = float(sums[2] / count)
+                    learner.state = (sums[3:] / count).astype(np.float32).reshape(3, -1)
+        if not tallies[:, 0].all():
+            raise ValueError("There are no samples to train on")
+        return [(int(count), float(loss / count)) for count, loss in tallies]
+
+    def validate(self, learners: Sequence[Learner]) -> list[Validation]:
+        """Score each learner on its validation fold."""
+        held_out = self.rows.where(F.col("fold").isin([one.valid_fold for one in learners]))
+        results = []
+        for learner, sums in zip(learners, self._sum(held_out, learners, _validate)):
+            count, errors, total, squares = map(float, sums) if sums[0] else (0, 0, 0, 0)
+            spread = squares - total**2 / max(count, 1)
+            loss = errors / count + learner.network.penalty(learner.state[0]) if count else None
+            r2 = 1 - errors / spread if spread > 1e-12 * squares else None
+            results.append(Validation(int(count), loss, r2))
+        return results
+
+    def _sum(
+        self, rows: DataFrame, learners: Sequence[Learner], reduce_shard: Callable
+    ) -> list[np.ndarray]:
+        """Apply ``reduce_shard`` to every shard and add up the vectors of each learner."""
+        shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(learners))
+        steps, sources = self.shape.steps, self.count
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            number = TaskContext.get().partitionId()
+            arrays = (_as_arrays(batch, steps) for batch in batches if len(batch))
+            vectors = reduce_shard(arrays, cloudpickle.loads(shared.value), number)
+            for learner, sums in enumerate(vectors):
+                yield from _sums_row(learner, number, sums).to_batches()
+
+        try:
+            partial = rows.mapInArrow(run, SUMS_SCHEMA)
+            while sources > FAN_IN:
+                groups = partial.groupBy("learner", F.floor(F.col("source") / FAN_IN))
+                partial, sources = groups.applyInArrow(_add, SUMS_SCHEMA), math.ceil(sources / FAN_IN)
+            totals = [np.zeros(1) for _ in learners]
+            for learner, _, sums in sorted(partial.collect()):
+                totals[learner] = totals[learner] + np.frombuffer(sums)
+            return totals
+        finally:
+            shared.destroy()
+
+
+@contextmanager
+def sharded(samples: DataFrame) -> Iterator[Shards]:
+    """Deal samples with a ``fold`` into shards that stay cached inside the block.
 
     The order depends only on the samples' keys, so a recomputed shard equals the lost one.
     """
-    count, cores = samples.count(), samples.sparkSession.sparkContext.defaultParallelism
-    shards = max(1, min(cores, count // MIN_SHARD_SAMPLES), math.ceil(count / MAX_SHARD_SAMPLES))
+    total, cores = samples.count(), samples.sparkSession.sparkContext.defaultParallelism
+    count = max(1, min(cores, total // MIN_SHARD_SAMPLES), math.ceil(total / MAX_SHARD_SAMPLES))
+    slices = max(1, math.ceil(total / count / SAMPLES_PER_SYNC))
+    draw = F.xxhash64("symbol", "bar_date")
     rows = samples.select(
-        F.xxhash64("symbol", "bar_date").alias("draw"),
+        draw.alias("draw"),
+        F.pmod(draw, F.lit(slices)).alias("slice"),
         "fold",
         F.flatten(LOOKBACK).cast("array<float>").alias("values"),
         F.col("label").cast("float"),
     )
-    return rows.repartition(shards, "draw").sortWithinPartitions("draw").drop("draw")
-
-
-def train_epoch(shards: DataFrame, steps: int, learners: Sequence[Learner]) -> list[tuple]:
-    """Advance the learners by one epoch and return the sample count and mean loss of each.
-
-    Every shard runs Adam from the same weights, and the results are averaged by sample count
-    (McMahan et al., "Communication-Efficient Learning of Deep Networks", 2017).
-    """
-    results = []
-    for learner, sums in zip(learners, _sum_over_shards(shards, steps, learners, _train)):
-        if not sums[0]:
-            raise ValueError("There are no samples to train on")
-        _, loss, learner.steps_taken = map(float, sums[:3] / sums[0])
-        learner.state = (sums[3:] / sums[0]).astype(np.float32).reshape(3, -1)
-        learner.epoch += 1
-        results.append((int(sums[0]), loss))
-    return results
-
-
-def validate(shards: DataFrame, steps: int, learners: Sequence[Learner]) -> list[Validation]:
-    """Score each learner on its validation fold."""
-    held_out = shards.where(F.col("fold").isin([learner.valid_fold for learner in learners]))
-    results = []
-    for learner, sums in zip(learners, _sum_over_shards(held_out, steps, learners, _validate)):
-        count, errors, total, squares = map(float, sums) if sums[0] else (0, 0, 0, 0)
-        spread = squares - total**2 / max(count, 1)
-        loss = errors / count + learner.network.penalty(learner.state[0]) if count else None
-        r2 = 1 - errors / spread if spread > 1e-12 * squares else None
-        results.append(Validation(int(count), loss, r2))
-    return results
+    with cached(rows.repartition(count, "draw").sortWithinPartitions("slice", "draw")) as dealt:
+        yield Shards(dealt, count, slices, WindowShape.of(samples))
 
 
 def prediction(network: Network, weights: np.ndarray, steps: int, values: Column) -> Column:
@@ -125,7 +175,7 @@ def prediction(network: Network, weights: np.ndarray, steps: int, values: Column
 
 def _train(batches: Iterator[Batch], learners: Sequence[Learner], number: int) -> list[np.ndarray]:
     states = [learner.state.copy() for learner in learners]
-    rngs = [np.random.default_rng([learner.seed, learner.epoch, number]) for learner in learners]
+    rngs = [np.random.default_rng([learner.seed, learner.syncs, number]) for learner in learners]
     tallies = [np.array([0.0, 0.0, learner.steps_taken]) for learner in learners]
     for folds, windows, labels in batches:
         for learner, state, rng, tally in zip(learners, states, rngs, tallies):
@@ -158,32 +208,6 @@ def _forward(network: Network, weights: np.ndarray, windows: np.ndarray) -> np.n
     return np.concatenate([[], *parts])
 
 
-def _sum_over_shards(
-    shards: DataFrame, steps: int, learners: Sequence[Learner], reduce_shard: Callable
-) -> list[np.ndarray]:
-    """Apply ``reduce_shard`` to every shard and add up the vectors of each learner."""
-    shared = shards.sparkSession.sparkContext.broadcast(list(learners))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId()
-        arrays = (_as_arrays(batch, steps) for batch in batches if len(batch))
-        for learner, sums in enumerate(reduce_shard(arrays, shared.value, number)):
-            yield from _sums_row(learner, number, sums).to_batches()
-
-    try:
-        partial = shards.mapInArrow(run, "learner long, source long, sums binary")
-        sources = shards.rdd.getNumPartitions()
-        while sources > FAN_IN:
-            groups = partial.groupBy("learner", F.floor(F.col("source") / FAN_IN))
-            partial, sources = groups.applyInArrow(_add, partial.schema), math.ceil(sources / FAN_IN)
-        totals = [np.zeros(1) for _ in learners]
-        for learner, _, sums in sorted(partial.collect()):
-            totals[learner] = totals[learner] + np.frombuffer(sums)
-        return totals
-    finally:
-        shared.destroy()
-
-
 def _add(group: pa.Table) -> pa.Table:
     rows = group.sort_by("source").to_pylist()
     total = sum(np.frombuffer(row["sums"]) for row in rows)
