@@ -1,6 +1,8 @@
-"""Calendar fields and the US federal holiday rules, as expressions that need no lookup table."""
+"""Calendar fields and the US federal holiday rules, as expressions that need no join."""
 
 from calendar import FRIDAY, MONDAY, SATURDAY, THURSDAY
+from collections.abc import Iterator
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,25 +51,15 @@ def is_weekday(day: Column | str) -> Column:
 
 
 def holiday_name(day: Column | str) -> Column:
-    """The federal holiday observed on this date, or null.
-
-    A fixed holiday on a Saturday is observed the day before, and one on a Sunday the day after.
-    """
-    weekday, today = day_of_week(day), _month_day(day)
-    workday = F.when(is_weekday(day), today)
-    weekend_neighbour = F.when(weekday == int(FRIDAY), _month_day(F.date_add(day, 1))).when(
-        weekday == int(MONDAY), _month_day(F.date_sub(day, 1))
+    """The federal holiday observed on this date, or null."""
+    entries = ", ".join(
+        f"{1000 * when.month + 10 * when.day + weekday}, "
+        f"named_struct('name', '{name}', 'since', {FIRST_OBSERVED.get(name, 0)})"
+        for name, when, weekday in _observances()
     )
-    matches = {
-        name: F.lit(100 * month + date).isin(workday, weekend_neighbour)
-        for name, (month, date) in FIXED_HOLIDAYS.items()
-    }
-    for name, (month, observed_on, earliest) in FLOATING_HOLIDAYS.items():
-        start = 100 * month + earliest
-        matches[name] = (weekday == int(observed_on)) & today.between(start, start + 6)
-    for name, year in FIRST_OBSERVED.items():
-        matches[name] &= F.year(day) >= year
-    return F.coalesce(*[F.when(match, name) for name, match in matches.items()])
+    key = 1000 * F.month(day) + 10 * F.dayofmonth(day) + day_of_week(day)
+    holiday = F.try_element_at(F.expr(f"map({entries})"), key)
+    return F.when(F.year(day) >= holiday["since"], holiday["name"])
 
 
 def is_business_day(day: Column | str) -> Column:
@@ -82,5 +74,15 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(whole_quotient(midnight, MICROS_PER_DAY).cast("int"))
 
 
-def _month_day(day: Column | str) -> Column:
-    return 100 * F.month(day) + F.dayofmonth(day)
+def _observances() -> Iterator[tuple[str, date, int]]:
+    """Each day of the year, and weekday, on which a holiday can be observed. Years do not matter.
+
+    A fixed holiday on a Saturday is observed the day before, and one on a Sunday the day after.
+    """
+    for name, (month, day) in FIXED_HOLIDAYS.items():
+        actual = date(2001, month, day)
+        yield from ((name, actual, weekday) for weekday in range(SATURDAY))
+        yield name, actual - timedelta(days=1), FRIDAY
+        yield name, actual + timedelta(days=1), MONDAY
+    for name, (month, weekday, earliest) in FLOATING_HOLIDAYS.items():
+        yield from ((name, date(2001, month, earliest + shift), weekday) for shift in range(7))

@@ -1,14 +1,14 @@
 """What all fitted models share, and how a fit is described."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.models.settings import Setting
-from marketframe.operators.windows import WindowShape
+from marketframe.operators.windows import Samples, WindowShape
 from marketframe.sources import files
 
 DESCRIPTION_FILE = "model.json"
@@ -16,7 +16,7 @@ DESCRIPTION_FILE = "model.json"
 
 @dataclass(frozen=True)
 class Fit:
-    """One model to fit on samples that have an integer ``fold`` column."""
+    """One model to fit on some folds of the samples."""
 
     setting: Setting
     train_folds: tuple[int, ...]
@@ -25,6 +25,14 @@ class Fit:
     patience: int | None = None
 
 
+class Scoring(NamedTuple):
+    """Fill a column with a model's predictions, for one fold or, by default, for all samples."""
+
+    column: str
+    model: "Model"
+    fold: int | None = None
+
+
 @dataclass(frozen=True, eq=False)
 class Model(ABC):
     """A fitted regressor over look-back windows of one shape."""
@@ -32,13 +40,17 @@ class Model(ABC):
     setting: Setting
     shape: WindowShape
 
-    def predict(
-        self, samples: DataFrame, name: str = "prediction", only: Column | None = None
-    ) -> DataFrame:
-        """Add the prediction, in scaled units. With ``only``, other rows get null at no cost."""
-        if (found := WindowShape.of(samples)) != self.shape:
-            raise ValueError(f"The model was fitted on {self.shape}, but the samples have {found}")
-        return self._predict(samples, name, F.lit(True) if only is None else only)
+    def predict(self, samples: Samples, column: str = "prediction") -> DataFrame:
+        """One row per sample with its prediction, in scaled units."""
+        return self.add_predictions(samples, [Scoring(column, self)]).frame()
+
+    @classmethod
+    def add_predictions(cls, samples: Samples, scorings: Sequence[Scoring]) -> Samples:
+        """Apply several models of this class in one pass."""
+        for _, model, _ in scorings:
+            if model.shape != samples.shape:
+                raise ValueError(f"The model needs {model.shape}, not {samples.shape}")
+        return Samples(cls._predict(samples, scorings), samples.shape)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save to a new folder. The description comes last and marks the model as complete."""
@@ -46,17 +58,9 @@ class Model(ABC):
         description = {"setting": self.setting.to_dict(), **self.shape._asdict()}
         files.create_json(spark, f"{folder}/{DESCRIPTION_FILE}", description)
 
+    @classmethod
     @abstractmethod
-    def _predict(self, samples: DataFrame, name: str, only: Column) -> DataFrame: ...
+    def _predict(cls, samples: Samples, scorings: Sequence[Scoring]) -> DataFrame: ...
 
     @abstractmethod
     def _save_parameters(self, spark: SparkSession, folder: str) -> None: ...
-
-
-def held_out_predictions(samples: DataFrame, models: Mapping[int, Model]) -> DataFrame:
-    """Predict the samples of each ``fold`` with that fold's model, in one pass over them."""
-    scored, names = samples.where(F.col("fold").isin(list(models))), []
-    for fold, model in models.items():
-        names.append(f"_prediction_{len(names)}")
-        scored = model.predict(scored, names[-1], only=F.col("fold") == fold)
-    return scored.withColumn("prediction", F.coalesce(*names)).drop(*names)

@@ -1,24 +1,24 @@
 """Fit and load models of any family. One model serves all symbols, each in its own scale."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.models.base import DESCRIPTION_FILE, Fit, Model
+from marketframe.models.base import DESCRIPTION_FILE, Fit, Model, Scoring
 from marketframe.models.neural import NetworkModel, fit_networks
 from marketframe.models.settings import NetworkSetting, Setting, TreeSetting, setting_from_dict
 from marketframe.models.trees import TreeModel, fit_trees
 from marketframe.operators.splits import TRAIN, in_split
-from marketframe.operators.windows import WindowShape
+from marketframe.operators.windows import Samples, WindowShape
 from marketframe.sources import files
 
 # Epochs in a row without a better validation loss after which training stops.
 PATIENCE = 2
 
 
-def fit_all(samples: DataFrame, fits: Sequence[Fit]) -> list[Model]:
-    """Run many fits on samples with a ``fold`` column, sharing passes and caches among them."""
+def fit_all(samples: Samples, fits: Sequence[Fit]) -> list[Model]:
+    """Run many fits on samples that are in folds, sharing passes and caches among them."""
     models = {}
     for kind, fit_kind in ((TreeSetting, fit_trees), (NetworkSetting, fit_networks)):
         if chosen := [fit for fit in fits if isinstance(fit.setting, kind)]:
@@ -26,14 +26,16 @@ def fit_all(samples: DataFrame, fits: Sequence[Fit]) -> list[Model]:
     return [models[fit] for fit in fits]
 
 
-def fit_model(samples: DataFrame, setting: Setting, patience: int | None = None) -> Model:
+def fit_model(samples: Samples, setting: Setting, patience: int | None = None) -> Model:
     """Fit one model on the 'train' samples.
 
     With ``patience``, a network watches its loss on the other samples to stop early. They have no
     other effect.
     """
-    folded = samples.withColumn("fold", F.when(in_split(TRAIN), 0).otherwise(1))
-    return fit_all(folded, [Fit(setting, (0,), None if patience is None else 1, patience)])[0]
+    if patience is None:
+        return fit_all(samples.training().with_fold(F.lit(0)), [Fit(setting, (0,))])[0]
+    folded = samples.with_fold(F.when(in_split(TRAIN), 0).otherwise(1))
+    return fit_all(folded, [Fit(setting, (0,), valid_fold=1, patience=patience)])[0]
 
 
 def shuffled_fits(setting: Setting, folds: int, patience: int | None = None) -> list[Fit]:
@@ -45,18 +47,27 @@ def shuffled_fits(setting: Setting, folds: int, patience: int | None = None) ->
 
 
 def expanding_fits(setting: Setting, folds: int) -> list[Fit]:
-    """For each fold of ``expanding_blocks``, a fit on everything before it."""
+    """For each expanding fold, a fit on everything before it."""
     return [Fit(setting, tuple(range(-1, fold)), fold) for fold in range(folds)]
 
 
-def fit_per_fold(samples: DataFrame, fits: Sequence[Fit]) -> dict[int, Model]:
+def fit_per_fold(samples: Samples, fits: Sequence[Fit]) -> dict[int, Model]:
     """The models of one setting's fits, by the fold that each held out."""
     return {fit.valid_fold: model for fit, model in zip(fits, fit_all(samples, fits))}
 
 
-def is_saved(spark: SparkSession, folder: str) -> bool:
-    """Whether the folder holds a completely saved model."""
-    return files.exists(spark, f"{folder}/{DESCRIPTION_FILE}")
+def predict_all(samples: Samples, scorings: Sequence[Scoring]) -> DataFrame:
+    """One row per sample with the predictions of many models, from one pass over the rows."""
+    for kind in (TreeModel, NetworkModel):
+        if chosen := [scoring for scoring in scorings if isinstance(scoring.model, kind)]:
+            samples = kind.add_predictions(samples, chosen)
+    return samples.frame()
+
+
+def held_out_predictions(samples: Samples, models: Mapping[int, Model]) -> DataFrame:
+    """The samples of the given folds, each predicted by its fold's model."""
+    scorings = [Scoring("prediction", model, fold) for fold, model in models.items()]
+    return predict_all(samples, scorings).where(F.col("fold").isin(list(models)))
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:

@@ -96,7 +96,7 @@ class Dense(Network):
 
     def _activations(self, parts: list[np.ndarray], windows: np.ndarray) -> list[np.ndarray]:
         *hidden, (output_matrix, output_bias) = batched(parts, 2)
-        values = [windows.reshape(len(windows), -1).T]
+        values = [windows.reshape(-1, self.widths[0]).T]
         for matrix, bias in hidden:
             values.append(np.maximum(matrix @ values[-1] + bias, 0))
         return [*values, output_matrix @ values[-1] + output_bias]
@@ -175,6 +175,11 @@ class StackedLstm(Network):
         return kept * values.dtype.type(1 / (1 - self.dropout_rate))
 
 
+def mini_batches(rows: np.ndarray, size: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """The rows shuffled into even batches of at most ``size``. A tiny last one would be noisy."""
+    return np.array_split(rng.permutation(rows), math.ceil(len(rows) / size)) if len(rows) else []
+
+
 def adam_step(state: np.ndarray, gradient: np.ndarray, step: float, learning_rate: float) -> None:
     """Update ``state``, the rows of which are the weights and their two moments, in place."""
     weights, mean, variance = state

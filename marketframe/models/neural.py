@@ -10,14 +10,14 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.models.base import Fit, Model
+from marketframe.models.base import Fit, Model, Scoring
 from marketframe.models.networks import Dense, Network, StackedLstm
 from marketframe.models.settings import NetworkSetting, Recurrent
-from marketframe.models.shards import Learner, Shards, Validation, prediction, sharded
-from marketframe.operators.windows import LOOKBACK, WindowShape
+from marketframe.models.shards import Learner, Shards, Validation, sharded
+from marketframe.models.windowing import score_networks
+from marketframe.operators.windows import Samples, WindowShape
 from marketframe.sources import files
 from marketframe.workspace import small_frame
 
@@ -62,10 +62,13 @@ class NetworkModel(Model):
         """The loss curve, one row per epoch."""
         return small_frame(spark, map(Epoch._asdict, self.epochs), HISTORY_SCHEMA)
 
-    def _predict(self, samples: DataFrame, name: str, only: Column) -> DataFrame:
-        network, values = build_network(self.setting, self.shape), F.when(only, F.flatten(LOOKBACK))
-        output = prediction(network, self.weights, self.shape.steps, values)
-        return samples.withColumn(name, output)
+    @classmethod
+    def _predict(cls, samples: Samples, scorings: Sequence[Scoring]) -> DataFrame:
+        networks = [
+            (column, build_network(model.setting, model.shape), model.weights, fold)
+            for column, model, fold in scorings
+        ]
+        return score_networks(samples, networks)
 
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
         content = io.BytesIO()
@@ -83,10 +86,9 @@ def build_network(setting: NetworkSetting, shape: WindowShape) -> Network:
     return Dense((shape.steps * features, *[setting.units] * setting.layers, 1))
 
 
-def fit_networks(samples: DataFrame, fits: Sequence[Fit]) -> list[NetworkModel]:
+def fit_networks(samples: Samples, fits: Sequence[Fit]) -> list[NetworkModel]:
     """Run the fits over one cached, sharded copy of the samples."""
-    folds = {fold for fit in fits for fold in (*fit.train_folds, fit.valid_fold)} - {None}
-    with sharded(samples.where(F.col("fold").isin(sorted(folds)))) as shards:
+    with sharded(samples) as shards:
         return list(fit_on_shards(shards, fits))
 
 

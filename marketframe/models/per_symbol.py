@@ -3,15 +3,17 @@
 A symbol has at most one sample per day, so its group fits a task however many symbols there are.
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from marketframe.models.networks import Dense, adam_step
+from marketframe.models.networks import Dense, adam_step, mini_batches
 from marketframe.models.neural import build_network
 from marketframe.models.settings import Feedforward
-from marketframe.operators.splits import TRAIN, in_split
-from marketframe.operators.windows import WindowShape, flatten_windows
+from marketframe.models.windowing import as_matrix, window_views, with_history
+from marketframe.operators.windows import IS_SAMPLE, Samples
 from marketframe.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -26,49 +28,53 @@ PREDICTIONS_SCHEMA = (
 OUTPUT_PENALTY = 1.0
 
 
-def fit_per_symbol(samples: DataFrame, setting: Feedforward) -> DataFrame:
+def fit_per_symbol(samples: Samples, setting: Feedforward) -> DataFrame:
     """A table of models, one row per symbol, each fitted on that symbol's 'train' samples alone."""
-    network = build_network(setting, WindowShape.of(samples))
+    (steps, features), network = samples.shape, build_network(setting, samples.shape)
     schedule = (setting.epochs, setting.batch_size, setting.learning_rate, setting.seed)
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("bar_date")
-        weights = _train(network, _windows(rows), rows["label"].to_numpy(), *schedule)
-        model = {"train_samples": [len(rows)], "widths": [network.widths], "weights": [weights]}
+        train, windows = _samples(rows, steps, features)
+        labels = train["label"].to_numpy()
+        weights = _train(network, windows, labels, *schedule) if len(train) else np.zeros(0)
+        model = {"train_samples": [len(train)], "widths": [network.widths], "weights": [weights]}
         return pa.table({"symbol": rows["symbol"][:1], **model})
 
-    train = flatten_windows(samples.where(in_split(TRAIN)))
-    return train.groupBy("symbol").applyInArrow(fit, MODELS_SCHEMA)
+    models = samples.training().rows.groupBy("symbol").applyInArrow(fit, MODELS_SCHEMA)
+    return models.where("train_samples > 0")
 
 
-def predict_per_symbol(samples: DataFrame, models: DataFrame) -> DataFrame:
+def predict_per_symbol(samples: Samples, models: DataFrame) -> DataFrame:
     """Score each sample with its symbol's model. Symbols without a model are left out."""
+    steps, features = samples.shape
 
     def predict(rows: pa.Table, model: pa.Table) -> pa.Table:
-        scored = rows.select(["symbol", "bar_date", "split_name", "label"])
-        count, predictions = 0, np.zeros(0)
+        scored, count, predictions = rows[:0], 0, np.zeros(0)
         if len(rows) and len(model):
+            scored, windows = _samples(rows, steps, features)
             network = Dense(tuple(model["widths"][0].as_py()))
-            predictions = network.predict(model["weights"][0].values.to_numpy(), _windows(rows))
+            predictions = network.predict(model["weights"][0].values.to_numpy(), windows)
             count = model["train_samples"][0].as_py()
-        scored = scored[: len(predictions)]
+        scored = scored.select(["symbol", "bar_date", "split_name", "label"])
         scored = scored.append_column("train_samples", pa.array(np.full(len(scored), count)))
         return scored.append_column("prediction", pa.array(predictions))
 
-    groups = flatten_windows(samples).groupBy("symbol")
-    return groups.cogroup(models.groupBy("symbol")).applyInArrow(predict, PREDICTIONS_SCHEMA)
+    groups = samples.rows.groupBy("symbol").cogroup(models.groupBy("symbol"))
+    return groups.applyInArrow(predict, PREDICTIONS_SCHEMA)
 
 
-def _windows(rows: pa.Table) -> np.ndarray:
-    return rows["lag_values"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+def _samples(rows: pa.Table, steps: int, features: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
+    """The sample rows among one symbol's rows, and their windows."""
+    ordered, values = next(with_history([rows.sort_by("bar_date")], features, steps))
+    chosen = np.flatnonzero(as_matrix(ordered, [IS_SAMPLE]))
+    return ordered.take(chosen), window_views(values, steps)[chosen]
 
 
 def _train(network, windows, labels, epochs, batch_size, learning_rate, seed) -> np.ndarray:
     rng = np.random.default_rng(seed)
     state, step = network.initial_state(rng, np.float64), 0
     for _ in range(epochs):
-        order = rng.permutation(len(labels))
-        for rows in np.split(order, range(batch_size, len(order), batch_size)):
+        for rows in mini_batches(np.arange(len(labels)), batch_size, rng):
             step += 1
             _, gradient = network.gradient(state[0], windows[rows], labels[rows], rng)
             adam_step(state, gradient, step, learning_rate)

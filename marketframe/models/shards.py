@@ -1,5 +1,7 @@
 """Passes of neural networks over shards of samples.
 
+A shard holds *strips*: some months of one symbol's rows, led by the rows that their first window
+needs. Tasks see the windows as views into the strips, so no window is ever shuffled or cached.
 In a pass, every task reduces its shard to one vector of sums per network, and Spark adds these up
 in a tree. What is broadcast or collected depends on the size of the networks, never of the data.
 """
@@ -13,34 +15,35 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.models.networks import Network, adam_step
-from marketframe.operators.windows import LOOKBACK, WindowShape
+from marketframe.models.networks import Network, adam_step, mini_batches
+from marketframe.models.windowing import forward, window_views, with_history
+from marketframe.operators.windows import Samples, WindowShape
 from marketframe.shipping import ship_with_tasks
 from marketframe.workspace import cached
 
 ship_with_tasks(__name__)
 
 # A shard should be large enough for an epoch to make progress, and small enough to redo quickly.
-MIN_SHARD_SAMPLES, MAX_SHARD_SAMPLES = 2_048, 262_144
+MIN_SHARD_SAMPLES, MAX_SHARD_SAMPLES = 2_048, 2**20
 
-# How many samples a shard trains on before the weights are averaged. Left alone for much longer,
-# the shards drift so far apart that their average is worse than any of them.
-SAMPLES_PER_SYNC = 20_000
+# The calendar days in a strip. Strips are the unit of shuffling between shards.
+STRIP_DAYS = 128
+
+# About how many samples of a shard form a slice: what a task holds in memory, and trains on before
+# the shards pool their progress.
+SLICE_SAMPLES = 65_536
 
 # How many partial sums meet in one place.
 FAN_IN = 16
 
-# Windows per forward pass, which bounds the memory for activations.
-SCORING_BATCH = 512
-
 SUMS_SCHEMA = "learner long, source long, sums binary"
 
 
-class Batch(NamedTuple):
-    """Some thousand samples of a shard."""
+class Slice(NamedTuple):
+    """The rows of one slice of a shard. The fold is NaN for a row that is no sample."""
 
     folds: np.ndarray
     windows: np.ndarray
@@ -75,7 +78,7 @@ class Validation(NamedTuple):
 class Shards:
     """Samples in ``count`` equal, shuffled partitions, each cut into ``slices`` equal parts."""
 
-    rows: DataFrame
+    strips: DataFrame
     count: int
     slices: int
     shape: WindowShape
@@ -88,8 +91,7 @@ class Shards:
         """
         tallies = np.zeros((len(learners), 2))
         for number in range(self.slices):
-            rows = self.rows.where(F.col("slice") == number)
-            for learner, tally, sums in zip(learners, tallies, self._sum(rows, learners, _train)):
+            for learner, tally, sums in zip(learners, tallies, self._sum(number, learners, _train)):
                 learner.syncs += 1
                 if count := sums[0]:
                     tally += sums[:2]
@@ -101,35 +103,33 @@ class Shards:
 
     def validate(self, learners: Sequence[Learner]) -> list[Validation]:
         """Score each learner on its validation fold."""
-        held_out = self.rows.where(F.col("fold").isin([one.valid_fold for one in learners]))
-        results = []
-        for learner, sums in zip(learners, self._sum(held_out, learners, _validate)):
-            count, errors, total, squares = map(float, sums) if sums[0] else (0, 0, 0, 0)
+        tallies, results = np.zeros((len(learners), 4)), []
+        for number in range(self.slices):
+            tallies += self._sum(number, learners, _validate)
+        for learner, (count, errors, total, squares) in zip(learners, tallies.tolist()):
             spread = squares - total**2 / max(count, 1)
             loss = errors / count + learner.network.penalty(learner.state[0]) if count else None
             r2 = 1 - errors / spread if spread > 1e-12 * squares else None
             results.append(Validation(int(count), loss, r2))
         return results
 
-    def _sum(
-        self, rows: DataFrame, learners: Sequence[Learner], reduce_shard: Callable
-    ) -> list[np.ndarray]:
-        """Apply ``reduce_shard`` to every shard and add up the vectors of each learner."""
-        shared = rows.sparkSession.sparkContext.broadcast(cloudpickle.dumps(learners))
-        steps, sources = self.shape.steps, self.count
+    def _sum(self, number: int, learners: Sequence[Learner], work: Callable) -> list[np.ndarray]:
+        """Do ``work`` for each learner on this slice of every shard, and add up its vectors."""
+        shared = self.strips.sparkSession.sparkContext.broadcast(cloudpickle.dumps(learners))
+        steps, features, sources = self.shape.steps, len(self.shape.features), self.count
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            number = TaskContext.get().partitionId()
-            arrays = (_as_arrays(batch, steps) for batch in batches if len(batch))
-            vectors = reduce_shard(arrays, cloudpickle.loads(shared.value), number)
-            for learner, sums in enumerate(vectors):
-                yield from _sums_row(learner, number, sums).to_batches()
+            if strips := [strip for batch in batches for strip in batch["strip"].to_pylist()]:
+                rows, shard = _unpack(strips, steps, features), TaskContext.get().partitionId()
+                for index, learner in enumerate(cloudpickle.loads(shared.value)):
+                    yield from _sums_row(index, shard, work(learner, rows, shard)).to_batches()
 
         try:
-            partial = rows.mapInArrow(run, SUMS_SCHEMA)
+            partial = self.strips.where(F.col("slice") == number).mapInArrow(run, SUMS_SCHEMA)
             while sources > FAN_IN:
                 groups = partial.groupBy("learner", F.floor(F.col("source") / FAN_IN))
-                partial, sources = groups.applyInArrow(_add, SUMS_SCHEMA), math.ceil(sources / FAN_IN)
+                partial = groups.applyInArrow(_add, SUMS_SCHEMA)
+                sources = math.ceil(sources / FAN_IN)
             totals = [np.zeros(1) for _ in learners]
             for learner, _, sums in sorted(partial.collect()):
                 totals[learner] = totals[learner] + np.frombuffer(sums)
@@ -139,73 +139,66 @@ class Shards:
 
 
 @contextmanager
-def sharded(samples: DataFrame) -> Iterator[Shards]:
-    """Deal samples with a ``fold`` into shards that stay cached inside the block.
+def sharded(samples: Samples) -> Iterator[Shards]:
+    """Deal the samples that have a ``fold`` into shards that stay cached inside the block.
 
-    The order depends only on the samples' keys, so a recomputed shard equals the lost one.
+    Their order depends only on symbols and dates, so a recomputed shard equals the lost one.
     """
-    total, cores = samples.count(), samples.sparkSession.sparkContext.defaultParallelism
+    total = samples.rows.where(F.col("fold").isNotNull()).count()
+    cores = samples.rows.sparkSession.sparkContext.defaultParallelism
     count = max(1, min(cores, total // MIN_SHARD_SAMPLES), math.ceil(total / MAX_SHARD_SAMPLES))
-    slices = max(1, math.ceil(total / count / SAMPLES_PER_SYNC))
-    draw = F.xxhash64("symbol", "bar_date")
-    rows = samples.select(
-        draw.alias("draw"),
-        F.pmod(draw, F.lit(slices)).alias("slice"),
-        "fold",
-        F.flatten(LOOKBACK).cast("array<float>").alias("values"),
-        F.col("label").cast("float"),
-    )
-    with cached(rows.repartition(count, "draw").sortWithinPartitions("slice", "draw")) as dealt:
-        yield Shards(dealt, count, slices, WindowShape.of(samples))
-
-
-def prediction(network: Network, weights: np.ndarray, steps: int, values: Column) -> Column:
-    """The network's output for flattened windows, in double precision; null for a null window."""
-
-    @F.arrow_udf("double")
-    def predict(flat: pa.Array) -> pa.Array:
-        present, results = flat.is_valid().to_numpy(zero_copy_only=False), np.zeros(len(flat))
-        if present.any():
-            windows = flat.flatten().to_numpy().reshape(present.sum(), steps, -1)
-            results[present] = _forward(network, weights.astype(np.float64), windows)
-        return pa.array(results, mask=~present)
-
-    return predict(values)
-
-
-def _train(batches: Iterator[Batch], learners: Sequence[Learner], number: int) -> list[np.ndarray]:
-    states = [learner.state.copy() for learner in learners]
-    rngs = [np.random.default_rng([learner.seed, learner.syncs, number]) for learner in learners]
-    tallies = [np.array([0.0, 0.0, learner.steps_taken]) for learner in learners]
-    for folds, windows, labels in batches:
-        for learner, state, rng, tally in zip(learners, states, rngs, tallies):
-            chosen = rng.permutation(np.flatnonzero(np.isin(folds, learner.train_folds)))
-            for start in range(0, len(chosen), learner.batch_size):
-                rows = chosen[start : start + learner.batch_size]
-                loss, gradient = learner.network.gradient(state[0], windows[rows], labels[rows], rng)
-                tally += (len(rows), loss * len(rows), 1)
-                adam_step(state, gradient, float(tally[2]), learner.learning_rate)
-    return [
-        np.concatenate([[count, loss, steps * count], state.ravel() * count])
-        for state, (count, loss, steps) in zip(states, tallies)
-    ]
-
-
-def _validate(batches: Iterator[Batch], learners: Sequence[Learner], _: int) -> np.ndarray:
-    sums = np.zeros((len(learners), 4))
-    for folds, windows, labels in batches:
-        for learner, tally in zip(learners, sums):
-            rows = np.flatnonzero(folds == learner.valid_fold)
-            actual = labels[rows].astype(np.float64)
-            errors = _forward(learner.network, learner.state[0], windows[rows]) - actual
-            tally += (len(rows), errors @ errors, actual.sum(), actual @ actual)
-    return sums
-
-
-def _forward(network: Network, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    starts = range(0, len(windows), SCORING_BATCH)
-    parts = [network.predict(weights, windows[at : at + SCORING_BATCH]) for at in starts]
-    return np.concatenate([[], *parts])
+    slices = max(1, math.ceil(total / count / SLICE_SAMPLES))
+    strips = _strips(samples).withColumn("slice", F.pmod("draw", F.lit(slices)))
+    dealt = strips.repartition(count, "draw").sortWithinPartitions("slice", "draw", "bar_date")
+    with cached(dealt):
+        yield Shards(dealt, count, slices, samples.shape)
+
+
+def _strips(samples: Samples) -> DataFrame:
+    steps, columns = samples.shape.steps, [*samples.shape.features, "label", "fold"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, values in with_history(batches, columns, steps):
+            draws = batch["draw"].to_numpy()
+            starts = np.flatnonzero(np.append(True, draws[1:] != draws[:-1]))
+            spans = zip(starts, np.append(starts[1:], len(batch)) + steps)
+            packed = [values[start:end].astype(np.float32).tobytes() for start, end in spans]
+            keys = batch.select(["draw", "bar_date"]).take(starts)
+            yield keys.append_column("strip", pa.array(packed, pa.binary()))
+
+    draw = F.xxhash64("symbol", F.floor(F.unix_date("bar_date") / STRIP_DAYS)).alias("draw")
+    rows = samples.ordered().select(draw, "bar_date", *columns)
+    return rows.mapInArrow(pack, "draw long, bar_date date, strip binary")
+
+
+def _unpack(packed: Sequence[bytes], steps: int, features: int) -> Slice:
+    strips = [np.frombuffer(strip, np.float32).reshape(-1, features + 2).copy() for strip in packed]
+    for strip in strips:
+        # The leading rows are samples of another strip, if at all.
+        strip[:steps, -1] = np.nan
+    rows = np.concatenate(strips)
+    return Slice(rows[steps:, -1], window_views(rows[:, :features], steps), rows[steps:, -2])
+
+
+def _train(learner: Learner, data: Slice, shard: int) -> np.ndarray:
+    """The sample count, then the loss, Adam's step count and the state, each times that count."""
+    state, step, total_loss = learner.state.copy(), learner.steps_taken, 0.0
+    rng = np.random.default_rng([learner.seed, learner.syncs, shard])
+    chosen = np.flatnonzero(np.isin(data.folds, learner.train_folds))
+    for rows in mini_batches(chosen, learner.batch_size, rng):
+        windows, labels = data.windows[rows], data.labels[rows]
+        loss, gradient = learner.network.gradient(state[0], windows, labels, rng)
+        step, total_loss = step + 1, total_loss + loss * len(rows)
+        adam_step(state, gradient, step, learner.learning_rate)
+    return np.append([len(chosen), total_loss], len(chosen) * np.append(float(step), state))
+
+
+def _validate(learner: Learner, data: Slice, _shard: int) -> np.ndarray:
+    """The sample count and the sums of squared errors, labels and squared labels."""
+    rows = np.flatnonzero(data.folds == learner.valid_fold)
+    actual = data.labels[rows].astype(np.float64)
+    errors = forward(learner.network, learner.state[0], data.windows, rows) - actual
+    return np.array([len(rows), errors @ errors, actual.sum(), actual @ actual])
 
 
 def _add(group: pa.Table) -> pa.Table:
@@ -216,8 +209,3 @@ def _add(group: pa.Table) -> pa.Table:
 
 def _sums_row(learner: int, source: int, sums: np.ndarray) -> pa.Table:
     return pa.table({"learner": [learner], "source": [source], "sums": [sums.tobytes()]})
-
-
-def _as_arrays(batch: pa.RecordBatch, steps: int) -> Batch:
-    windows = batch["values"].flatten().to_numpy().reshape(len(batch), steps, -1)
-    return Batch(batch["fold"].to_numpy(), windows, batch["label"].to_numpy())

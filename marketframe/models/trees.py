@@ -1,5 +1,6 @@
 """Tree ensembles, fitted by MLlib on the flattened windows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -10,12 +11,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.models.base import Fit, Model
+from marketframe.models.base import Fit, Model, Scoring
 from marketframe.models.settings import Forest, SubsampledBoosting, TreeSetting
-from marketframe.operators.windows import LOOKBACK, WindowShape
+from marketframe.operators.windows import IS_SAMPLE, Samples, WindowShape
 from marketframe.workspace import cached
 
-VECTOR, OUTPUT = "_vector", "_output"
+VECTOR = "_vector"
 
 # A tree fit is a chain of short jobs, so a few fits at once keep the executors busy.
 CONCURRENT_FITS = 4
@@ -36,25 +37,34 @@ class TreeModel(Model):
         kind = regression.RandomForestRegressionModel if is_forest else regression.GBTRegressionModel
         return cls(setting, shape, kind.read().session(spark).load(f"{folder}/trees"))
 
-    def _predict(self, samples: DataFrame, name: str, only: Column) -> DataFrame:
-        scored = self.ensemble.transform(samples.withColumn(VECTOR, _vector()))
-        return scored.withColumn(name, F.when(only, F.col(OUTPUT))).drop(VECTOR, OUTPUT)
+    @classmethod
+    def _predict(cls, samples: Samples, scorings: Sequence[Scoring]) -> DataFrame:
+        scored, choices = samples.with_windows().withColumn(VECTOR, _vector()), defaultdict(list)
+        for index, (column, model, fold) in enumerate(scorings):
+            output = f"_output_{index}"
+            scored = model.ensemble.transform(scored, {model.ensemble.predictionCol: output})
+            # Spark folds the model into this condition, so it runs only on the rows that meet it.
+            applies = F.col(IS_SAMPLE) if fold is None else F.col("fold") == fold
+            choices[column].append(F.when(applies, F.col(output)))
+        predictions = [F.coalesce(*outputs).alias(column) for column, outputs in choices.items()]
+        return scored.select(*samples.rows.columns, *predictions)
 
     def _save_parameters(self, spark: SparkSession, folder: str) -> None:
         self.ensemble.save(f"{folder}/trees")
 
 
-def fit_trees(samples: DataFrame, fits: Sequence[Fit]) -> list[TreeModel]:
+def fit_trees(samples: Samples, fits: Sequence[Fit]) -> list[TreeModel]:
     """Run the fits over one cached copy of the samples."""
-    shape, fold = WindowShape.of(samples), F.col("fold")
-    used = samples.where(fold.isin(sorted({k for fit in fits for k in fit.train_folds})))
+    shape, fold = samples.shape, F.col("fold")
+    train_folds = sorted({number for fit in fits for number in fit.train_folds})
+    used = samples.with_windows().where(fold.isin(train_folds))
     # With the vector size on record, MLlib runs no job to find it out.
     size = {"ml_attr": {"num_attrs": shape.steps * len(shape.features)}}
     with cached(used.select(fold, "label", _vector().alias(VECTOR, metadata=size))) as vectors:
         if not vectors.count():
             raise ValueError("There are no samples to train on")
 
-        @inheritable_thread_target(samples.sparkSession)
+        @inheritable_thread_target(vectors.sparkSession)
         def run(fit: Fit) -> TreeModel:
             train = vectors.where(fold.isin(list(fit.train_folds)))
             return TreeModel(fit.setting, shape, _estimator(fit.setting).fit(train))
@@ -64,13 +74,12 @@ def fit_trees(samples: DataFrame, fits: Sequence[Fit]) -> list[TreeModel]:
 
 
 def _vector() -> Column:
-    return array_to_vector(F.flatten(LOOKBACK))
+    return array_to_vector(F.flatten("lookback"))
 
 
 def _estimator(setting: TreeSetting) -> regression.RandomForestRegressor | regression.GBTRegressor:
     parameters = {
         "featuresCol": VECTOR,
-        "predictionCol": OUTPUT,
         "maxDepth": setting.depth,
         "maxBins": setting.bins,
         "seed": setting.seed,

@@ -1,15 +1,13 @@
 """From a feature table to training samples: remove outliers, split, scale and cut windows."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from marketframe.operators.outliers import iqr_filter
 from marketframe.operators.scaling import fit_scaler, standardize, unstandardize
 from marketframe.operators.splits import TRAIN, chronological_split, in_split
-from marketframe.operators.windows import lookback_windows
+from marketframe.operators.windows import Samples
 from marketframe.presets import Preset
 from marketframe.sources.market import BAR_KEY
 from marketframe.workspace import stage
@@ -32,10 +30,7 @@ def split_rows(features: DataFrame, preset: Preset) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Filtered and split feature rows, and the scalers fitted on their training part.
-
-    Both are staged. Windows are many times larger, so they are cut from the rows when needed.
-    """
+    """Filtered and split feature rows and the scalers of their training part, both staged."""
 
     preset: Preset
     rows: DataFrame
@@ -51,32 +46,17 @@ class TrainingSet:
         """The rows of both splits, scaled with their symbol's training statistics."""
         return standardize(self.rows, self.scalers, self.preset.columns)
 
-    def samples(self) -> DataFrame:
-        """The samples of both splits, partitioned by symbol."""
-        return self._windows(self.rows.repartition("symbol"))
-
-    def folded_samples(self, assign_folds: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The training samples with the ``fold`` that ``assign_folds`` gives their keys.
-
-        Folds are assigned before the windows are cut, so only keys are sorted for it.
-        """
-        train = self.rows.where(in_split(TRAIN)).repartition("symbol")
-        row = F.row_number().over(Window.partitionBy("symbol").orderBy("bar_date"))
-        keys = train.select(*BAR_KEY, row.alias("_row")).where(F.col("_row") > self.preset.steps)
-        folded = train.join(assign_folds(keys.drop("_row")), list(BAR_KEY), "left")
-        return self._windows(folded, "fold").dropna(subset="fold")
+    def samples(self) -> Samples:
+        """The scaled samples of both splits."""
+        preset = self.preset
+        return Samples.cut(self.scaled(), preset.features, preset.label, preset.steps)
 
     def in_prices(self, predictions: DataFrame) -> DataFrame:
         """Add ``actual_price`` and ``predicted_price`` to scaled labels and predictions."""
         prices = {"actual_price": "label", "predicted_price": "prediction"}
         return unstandardize(predictions, self.scalers, self.preset.label, prices)
 
-    def _windows(self, rows: DataFrame, *keep: str) -> DataFrame:
-        preset = self.preset
-        scaled = standardize(rows, self.scalers, preset.columns)
-        return lookback_windows(scaled, preset.features, preset.label, preset.steps, keep)
-
 
 def training_samples(features: DataFrame, preset: Preset) -> DataFrame:
-    """The preset's samples of a feature table, for callers that do not need the scalers."""
-    return TrainingSet.prepare(features, preset).samples()
+    """A feature table's samples with their ``lookback`` windows, as the preset prepares them."""
+    return TrainingSet.prepare(features, preset).samples().nested()

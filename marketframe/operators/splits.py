@@ -7,6 +7,7 @@ from marketframe.functions.numeric import whole_quotient
 from marketframe.operators.series import DAILY, WholeSeries, throughout
 
 TRAIN, TEST = "train", "test"
+SHUFFLE_SEED = 42
 
 
 def in_split(name: str) -> Column:
@@ -37,33 +38,37 @@ def tail_rows(rows: DataFrame, count: int, series: WholeSeries = DAILY) -> DataF
     return aged.where(F.col("_age") <= count).drop("_age")
 
 
-def expanding_blocks(rows: DataFrame, folds: int = 10) -> DataFrame:
-    """Add ``fold``, the expanding fold that validates the row, or -1 if none does.
+def expanding_fold(folds: int, series: WholeSeries = DAILY) -> Column:
+    """The expanding fold that validates the row, or -1 if none does.
 
     The last ``folds`` blocks of ``n // (folds + 1)`` rows are validated in turn, and each fold
-    trains on all rows with a smaller number. Symbols too short for one row per block are dropped.
+    trains on all rows with a smaller number. It is null in series too short for that.
     """
     _require_folds(folds)
-    blocks_after = whole_quotient(length() - 1 - position(), whole_quotient(length(), folds + 1))
-    numbered = rows.withColumn("fold", (folds - 1 - blocks_after).cast("int"))
-    return numbered.dropna(subset="fold").withColumn("fold", F.greatest("fold", F.lit(-1)))
+    block_rows = whole_quotient(length(series), folds + 1)
+    fold = folds - 1 - whole_quotient(length(series) - 1 - position(series), block_rows)
+    return F.when(fold < 0, -1).otherwise(fold).cast("int")
+
+
+def shuffled_fold(folds: int, seed: int = SHUFFLE_SEED, series: WholeSeries = DAILY) -> Column:
+    """The row's fold when its series is dealt evenly, in an order that only the seed decides."""
+    _require_folds(folds)
+    draw = F.xxhash64(F.lit(seed).cast("long"), *series.keys, *series.order)
+    return F.ntile(folds).over(Window.partitionBy(*series.keys).orderBy(draw, *series.order)) - 1
 
 
 def time_series_folds(rows: DataFrame, folds: int = 10) -> DataFrame:
     """Repeat each row for every expanding ``fold`` that uses it, with its ``fold_role`` there."""
-    blocks = expanding_blocks(rows, folds).withColumnRenamed("fold", "_validated_in")
-    uses = F.sequence(F.greatest("_validated_in", F.lit(0)), F.lit(folds - 1))
-    role = F.when(F.col("fold") == F.col("_validated_in"), "validate").otherwise(TRAIN)
-    repeated = blocks.withColumn("fold", F.explode(uses))
-    return repeated.withColumn("fold_role", role).drop("_validated_in")
+    own = F.col("_validated_in")
+    blocks = rows.withColumn("_validated_in", expanding_fold(folds)).where(own.isNotNull())
+    uses = F.sequence(F.greatest(own, F.lit(0)), F.lit(folds - 1))
+    role = F.when(F.col("fold") == own, "validate").otherwise(TRAIN)
+    return blocks.withColumn("fold", F.explode(uses)).withColumn("fold_role", role).drop(own)
 
 
-def shuffled_folds(rows: DataFrame, folds: int = 2, seed: int = 42) -> DataFrame:
-    """Add ``fold``, dealing each symbol's rows evenly in an order that only the seed decides."""
-    _require_folds(folds)
-    draw = F.xxhash64(F.lit(seed), "symbol", "bar_date")
-    shuffled = Window.partitionBy("symbol").orderBy(draw, "bar_date")
-    return rows.withColumn("fold", F.ntile(folds).over(shuffled) - 1)
+def shuffled_folds(rows: DataFrame, folds: int = 2, seed: int = SHUFFLE_SEED) -> DataFrame:
+    """Add each row's :func:`shuffled_fold` as ``fold``. Earlier folds get the odd rows."""
+    return rows.withColumn("fold", shuffled_fold(folds, seed))
 
 
 def _require_folds(folds: int) -> None:

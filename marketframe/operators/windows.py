@@ -1,117 +1,136 @@
-"""Look-back windows: cutting, checking and flattening them.
-
-A sample's ``lookback`` is an array of rows, oldest first, each an array of features. The column's
-metadata records the feature names and the number of rows, and survives Parquet.
-"""
+"""Look-back samples: each is a row's label together with the rows just before it."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.splits import tail_rows
+from marketframe.operators import splits
+from marketframe.operators.series import DAILY, WholeSeries
+
+IS_SAMPLE = "_is_sample"
 
-LOOKBACK = "lookback"
+# Folds count a symbol's samples, not the rows that only serve as their history.
+SAMPLE_SERIES = WholeSeries(("symbol", IS_SAMPLE))
 
 
 class WindowShape(NamedTuple):
-    """What a look-back window holds."""
+    """What a look-back window holds: ``steps`` rows, oldest first, of these features."""
 
     steps: int
     features: tuple[str, ...]
 
-    @classmethod
-    def of(cls, samples: DataFrame) -> "WindowShape":
-        """The shape recorded on the samples' ``lookback`` column."""
-        metadata = samples.schema[LOOKBACK].metadata
-        if not {"steps", "features"} <= metadata.keys():
-            raise ValueError(f"{LOOKBACK} has no recorded shape; add it with WindowShape.describe")
-        return cls(metadata["steps"], tuple(metadata["features"]))
-
-    def describe(self, window: Column) -> Column:
-        """The column under the name ``lookback``, with this shape recorded on it."""
-        return window.alias(LOOKBACK, metadata=self._asdict())
 
+@dataclass(frozen=True)
+class Samples:
+    """Samples held as the daily rows that they are cut from.
 
-def lookback_windows(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    steps: int = 21,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """One sample per row with ``steps`` earlier rows in its symbol and split.
-
-    ``lookback`` holds those earlier rows and ``label`` the row's own label. This multiplies the
-    data by ``steps``, so do it last and pass along any other columns with ``keep``.
+    Windows overlap, so spelling them out multiplies the data by their length. Here a sample is just
+    a flagged row whose window is the ``steps`` rows before it. Only rows are shuffled, and windows
+    are cut at the last moment by whatever reads them.
     """
-    split = Window.partitionBy("symbol", "split_name").orderBy("bar_date")
-    earlier = F.collect_list(F.array(*features)).over(split.rowsBetween(-steps, -1))
-    cut = rows.withColumns({"_window": earlier, "_row": F.row_number().over(split)})
-    window = WindowShape(steps, tuple(features)).describe(F.col("_window"))
-    return cut.where(F.col("_row") > steps).select(
-        "symbol", "bar_date", "split_name", window, F.col(label).alias("label"), *keep
-    )
-
 
-def latest_windows(rows: DataFrame, features: Sequence[str], steps: int = 21) -> DataFrame:
-    """Each symbol's newest ``steps`` rows as one window, to predict the row that is yet to come.
+    rows: DataFrame
+    shape: WindowShape
 
-    It has ``window_start``, ``window_end`` and the last row's other columns.
-    """
-    others = [name for name in rows.columns if name not in ("symbol", "bar_date", *features)]
-    dated = F.sort_array(F.collect_list(F.struct("bar_date", F.array(*features).alias("values"))))
-    windows = (
-        tail_rows(rows, steps)
-        .groupBy("symbol")
-        .agg(
-            F.min("bar_date").alias("window_start"),
-            F.max("bar_date").alias("window_end"),
-            *[F.max_by(name, "bar_date").alias(name) for name in others],
-            WindowShape(steps, tuple(features)).describe(dated["values"]),
+    @classmethod
+    def cut(cls, rows: DataFrame, features: Sequence[str], label: str, steps: int = 21) -> "Samples":
+        """One sample per row with ``steps`` earlier rows in its symbol and chronological split."""
+        same_split = F.lag("split_name", steps).over(DAILY.window()).eqNullSafe(F.col("split_name"))
+        flagged = rows.select(
+            "symbol",
+            "bar_date",
+            "split_name",
+            *features,
+            F.col(label).alias("label"),
+            same_split.alias(IS_SAMPLE),
         )
-    )
-    return windows.where(F.size(LOOKBACK) == steps)
-
+        return cls(flagged, WindowShape(steps, tuple(features)))
 
-def has_shape(shape: WindowShape) -> Column:
-    """Whether a sample has a label and a window of exactly this shape."""
-    full_rows = F.forall(LOOKBACK, lambda row: F.size(row) == len(shape.features))
-    is_whole = (F.size(LOOKBACK) == shape.steps) & full_rows & F.col("label").isNotNull()
-    return F.coalesce(is_whole, F.lit(False))
-
-
-def require_shape(samples: DataFrame) -> DataFrame:
-    """The same samples, but any job that reads a malformed one fails. This adds no extra pass."""
-    problem = F.concat_ws(" ", F.lit("Malformed sample:"), "symbol", F.col("bar_date").cast("string"))
-    return samples.where(F.assert_true(has_shape(WindowShape.of(samples)), problem).isNull())
-
-
-def flatten_windows(samples: DataFrame) -> DataFrame:
-    """Replace ``lookback`` by ``lag_values``, its rows one after the other."""
-    flat = samples.withColumn(LOOKBACK, F.flatten(LOOKBACK))
-    return flat.withColumnRenamed(LOOKBACK, "lag_values")
-
-
-def name_lag_columns(samples: DataFrame) -> DataFrame:
-    """Replace ``lookback`` by one column ``<feature>_<step>`` per value; step 0 is the oldest."""
-    values = [
-        f"{LOOKBACK}[{step}][{index}] AS `{name}`"
-        for step, row in enumerate(_lag_names(WindowShape.of(samples)))
-        for index, name in enumerate(row)
-    ]
-    return samples.selectExpr(f"* EXCEPT ({LOOKBACK})", *values)
+    @classmethod
+    def upcoming(cls, rows: DataFrame, shape: WindowShape) -> "Samples":
+        """One unlabelled sample per symbol for the row yet to come, from its newest rows.
+
+        It has ``window_start``, ``window_end`` and the newest row's other columns.
+        """
+        window, day = DAILY.window(), F.col("bar_date")
+        newest = rows.withColumn("_age", splits.length() - 1 - splits.position())
+        newest = newest.where(F.col("_age") < shape.steps).withColumns(
+            {"window_start": F.lag(day, shape.steps - 1).over(window), "window_end": day}
+        )
+        # The newest row of a full window is repeated, a day later, to stand in for the next row.
+        copies = F.sequence(F.lit(0), F.col("window_start").isNotNull().cast("int"))
+        extended = newest.withColumn("_ahead", F.explode(copies)).withColumns(
+            {"bar_date": F.date_add(day, "_ahead"), IS_SAMPLE: F.col("_ahead") == 1}
+        )
+        return cls(extended.drop("_age", "_ahead"), shape)
+
+    def training(self) -> "Samples":
+        """The samples of the 'train' split."""
+        return replace(self, rows=self.rows.where(splits.in_split(splits.TRAIN)))
+
+    def with_fold(self, fold: Column) -> "Samples":
+        """Give the samples an integer ``fold``. Fits ignore those for which it is null."""
+        return replace(self, rows=self.rows.withColumn("fold", F.when(F.col(IS_SAMPLE), fold)))
+
+    def expanding_folds(self, folds: int) -> "Samples":
+        """The training samples in expanding folds."""
+        return self.training().with_fold(splits.expanding_fold(folds, SAMPLE_SERIES))
+
+    def shuffled_folds(self, folds: int, seed: int = splits.SHUFFLE_SEED) -> "Samples":
+        """The training samples in shuffled folds."""
+        return self.training().with_fold(splits.shuffled_fold(folds, seed, SAMPLE_SERIES))
+
+    def ordered(self) -> DataFrame:
+        """All rows, each symbol within one partition and in date order."""
+        return self.rows.repartition("symbol").sortWithinPartitions("symbol", "bar_date")
+
+    def with_windows(self) -> DataFrame:
+        """All rows with ``lookback``, an array of arrays. Reading a malformed one fails the job."""
+        steps, features = self.shape
+        is_complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in features))
+        # An incomplete row is not collected, so the length of a window vouches for all its values.
+        earlier = F.collect_list(F.when(is_complete, F.array(*features)))
+        cut = self.rows.withColumn("lookback", earlier.over(DAILY.window().rowsBetween(-steps, -1)))
+        is_sound = ~F.col(IS_SAMPLE) | (F.size("lookback") == steps)
+        return cut.where(F.assert_true(is_sound, _complaint("A malformed window")).isNull())
+
+    def frame(self) -> DataFrame:
+        """One row per sample, without its window."""
+        return self._samples_among(self.rows)
+
+    def nested(self) -> DataFrame:
+        """One row per labelled sample, with its ``lookback`` window spelled out."""
+        has_label = F.assert_true(F.col("label").isNotNull(), _complaint("No label")).isNull()
+        rows = self._samples_among(self.with_windows()).where(has_label)
+        return rows.select(*rows.drop("label").columns, "label")
+
+    def flat(self) -> DataFrame:
+        """Like :meth:`nested`, with the window's rows one after the other in ``lag_values``."""
+        flattened = self.nested().withColumn("lookback", F.flatten("lookback"))
+        return flattened.withColumnRenamed("lookback", "lag_values")
+
+    def wide(self) -> DataFrame:
+        """Like :meth:`nested`, with a column ``<feature>_<step>`` per value; step 0 is the oldest."""
+        values = [
+            f"lag_values[{step * len(self.shape.features) + index}] AS `{name}_{step}`"
+            for step in range(self.shape.steps)
+            for index, name in enumerate(self.shape.features)
+        ]
+        return self.flat().selectExpr("* EXCEPT (lag_values)", *values)
+
+    def _samples_among(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(IS_SAMPLE)).drop(IS_SAMPLE, *self.shape.features)
 
 
-def gather_lag_columns(wide: DataFrame, shape: WindowShape) -> DataFrame:
-    """The inverse of :func:`name_lag_columns`."""
-    names = _lag_names(shape)
-    rows = ", ".join(f"array({', '.join(f'`{name}`' for name in row)})" for row in names)
-    lags = {name for row in names for name in row}
-    others = [name for name in wide.columns if name not in lags]
-    return wide.select(*others, shape.describe(F.expr(f"array({rows})")))
+def lookback_windows(
+    rows: DataFrame, features: Sequence[str], label: str, steps: int = 21
+) -> DataFrame:
+    """The samples of split rows, each with its ``lookback`` window and ``label``."""
+    return Samples.cut(rows, features, label, steps).nested()
 
 
-def _lag_names(shape: WindowShape) -> list[list[str]]:
-    return [[f"{feature}_{step}" for feature in shape.features] for step in range(shape.steps)]
+def _complaint(problem: str) -> Column:
+    return F.concat_ws(" ", F.lit(f"{problem} for"), "symbol", F.col("bar_date").cast("string"))

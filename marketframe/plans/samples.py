@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe.operators import profiles, scaling, splits, windows
+from marketframe.operators import profiles, scaling, splits
 from marketframe.operators.samples import TrainingSet
 from marketframe.presets import AUTOML, LEAK_FREE, SEQUENCE
 from marketframe.runs.inputs import MarketData
@@ -35,7 +35,7 @@ def sequence_training_samples(
     with temporary_stages(spark):
         data = MarketData(data_dir).training_set(spark, SEQUENCE)
         _write_scalers(data, folder)
-        return write_table(windows.require_shape(data.samples()), f"{folder}/samples")
+        return write_table(data.samples().nested(), f"{folder}/samples")
 
 
 def automl_training_samples(
@@ -46,13 +46,13 @@ def automl_training_samples(
     data = MarketData(data_dir).training_set(spark, AUTOML)
     _write_scalers(data, folder)
     samples = data.samples()
-    write_table(windows.name_lag_columns(windows.require_shape(samples)), f"{folder}/samples")
-    return windows.flatten_windows(samples)
+    write_table(samples.wide(), f"{folder}/samples")
+    return samples.flat()
 
 
 def leak_free_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence samples from published macro values only, with fences fitted on training rows."""
-    return MarketData(data_dir).training_set(spark, LEAK_FREE).samples()
+    return MarketData(data_dir).training_set(spark, LEAK_FREE).samples().nested()
 
 
 def sample_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

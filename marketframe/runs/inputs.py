@@ -11,7 +11,6 @@ from marketframe.models.base import Model
 from marketframe.operators.evaluation import require_paired
 from marketframe.operators.features import feature_table
 from marketframe.operators.samples import TrainingSet
-from marketframe.operators.windows import LOOKBACK, require_shape
 from marketframe.presets import Preset
 from marketframe.sources.market import scan_prices, scan_releases
 from marketframe.workspace import stage
@@ -45,7 +44,7 @@ def score_run(data: TrainingSet, model: Model, run_id: int, as_of: date) -> Data
 
     It fails on a malformed window, or unless each label has exactly one finite prediction.
     """
-    scored = data.in_prices(model.predict(require_shape(data.samples())).drop(LOOKBACK))
+    scored = data.in_prices(model.predict(data.samples()))
     run = {"execution_id": F.lit(run_id).cast("long"), "run_date": F.lit(as_of)}
     prices = stage(scored.withColumns(run))
     require_paired(prices)

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from marketframe.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+DICTIONARY = "parquet.enable.dictionary"
 
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
@@ -40,7 +41,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_table(frame: DataFrame, folder: str) -> DataFrame:
     """Write a frame to a Parquet folder that must not exist yet, and read it back."""
-    frame.write.parquet(folder)
+    # Computed doubles hardly repeat, so building dictionaries pays off only for text.
+    texts = {f"{DICTIONARY}#{name}": True for name, kind in frame.dtypes if kind == "string"}
+    frame.write.option(DICTIONARY, False).options(**texts).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
