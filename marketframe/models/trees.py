@@ -6,8 +6,13 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import regression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +31,7 @@ CONCURRENT_FITS = 4
 class TreeModel(Model):
     """A fitted forest or boosted ensemble."""
 
-    ensemble: regression.RandomForestRegressionModel | regression.GBTRegressionModel
+    ensemble: RandomForestRegressionModel | GBTRegressionModel
 
     @classmethod
     def load(
@@ -34,7 +39,7 @@ class TreeModel(Model):
     ) -> "TreeModel":
         """Read the parameters that ``save`` wrote."""
         is_forest = isinstance(setting, Forest)
-        kind = regression.RandomForestRegressionModel if is_forest else regression.GBTRegressionModel
+        kind = RandomForestRegressionModel if is_forest else GBTRegressionModel
         return cls(setting, shape, kind.read().session(spark).load(f"{folder}/trees"))
 
     @classmethod
@@ -77,7 +82,7 @@ def _vector() -> Column:
     return array_to_vector(F.flatten("lookback"))
 
 
-def _estimator(setting: TreeSetting) -> regression.RandomForestRegressor | regression.GBTRegressor:
+def _estimator(setting: TreeSetting) -> RandomForestRegressor | GBTRegressor:
     parameters = {
         "featuresCol": VECTOR,
         "maxDepth": setting.depth,
@@ -87,9 +92,9 @@ def _estimator(setting: TreeSetting) -> regression.RandomForestRegressor | regre
     if isinstance(setting, Forest | SubsampledBoosting):
         parameters["featureSubsetStrategy"] = str(float(setting.feature_share))
     if isinstance(setting, Forest):
-        return regression.RandomForestRegressor(numTrees=setting.trees, **parameters)
+        return RandomForestRegressor(numTrees=setting.trees, **parameters)
     if isinstance(setting, SubsampledBoosting):
         parameters |= {"subsamplingRate": setting.row_share, "minInfoGain": setting.min_gain}
-    return regression.GBTRegressor(
+    return GBTRegressor(
         maxIter=setting.trees, stepSize=setting.learning_rate, **parameters
     )

@@ -46,7 +46,7 @@ def standardize(rows: DataFrame, scalers: DataFrame, columns: Sequence[str]) ->
 def unstandardize(
     rows: DataFrame, scalers: DataFrame, feature: str, columns: Mapping[str, str]
 ) -> DataFrame:
-    """Add columns in the units of ``feature``; ``columns`` maps each new name to a scaled column."""
+    """Add columns in the units of ``feature``; ``columns`` maps new names to scaled columns."""
     mean, scale = F.col("means")[feature], F.col("scales")[feature]
     restored = {name: unscale(scaled, mean, scale) for name, scaled in columns.items()}
     return _with_scalers(rows, scalers).withColumns(restored).drop("means", "scales")

@@ -67,7 +67,9 @@ def keep_with(result: DataFrame, source: DataFrame, *added: str) -> DataFrame:
     return result.select(*dict.fromkeys([*source.columns, *added]))
 
 
-def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+def number_rows(
+    frame: DataFrame, order: Sequence[Column | str], name: str
+) -> tuple[DataFrame, int]:
     """Number all rows from 0 in a total ``order`` without moving them to one task; count them too.
 
     The rows are range-sorted and staged, which fixes the partition of each. Only one count per

@@ -17,9 +17,9 @@ def join_per_key(
 ) -> DataFrame:
     """Join one row per key to all rows of that key, salting the keys that have many.
 
-    The ``row_count`` column of ``per_key`` says how many rows each key has, and ``spread_by`` should
-    differ among them. ``per_key`` is read twice, so pass a staged frame. Only the salt counts of the
-    ``HOT_KEYS`` largest keys are broadcast.
+    The ``row_count`` column of ``per_key`` says how many rows each key has, and ``spread_by``
+    should differ among them. ``per_key`` is read twice, so pass a staged frame.
+    Only the salt counts of the ``HOT_KEYS`` largest keys are broadcast.
     """
     salts = F.ceil(F.col(row_count) / rows_per_task).cast("int").alias("_salts")
     hot = per_key.select(key, salts).where(F.col("_salts") > 1)

@@ -69,7 +69,8 @@ class Average:
         if not at.size:
             return Stretch(len(values))
         first, last = int(at[0]), int(at[-1])
-        return Stretch(len(values), first, last, values[first], results[last], self._weights(at)[-1])
+        weight = self._weights(at)[-1]
+        return Stretch(len(values), first, last, values[first], results[last], weight)
 
     def resume(self, past: Stretch, values: np.ndarray, results: np.ndarray) -> np.ndarray:
         """One series' local results, corrected for the rows that came before."""

@@ -91,16 +91,16 @@ def early_stopping(
         has_waited = F.lag(epoch, patience - 1).over(window).isNotNull()
         return {
             "improved": ~best.eqNullSafe(F.lag(best).over(window)),
-            "_stalled": has_waited & best.eqNullSafe(F.lag(best, patience).over(window)),
+            "stopped": has_waited & best.eqNullSafe(F.lag(best, patience).over(window)),
         }
 
     series = layout_for(history, keys, ["epoch"])
     lowest = Running(finite("val_loss"), F.min, F.least)
     epochs = series.running(series.prepare(history), {"best_val_loss": lowest})
     epochs = series.trailing(epochs, patience, progress)
-    first_stall = Running(F.when(F.col("_stalled"), epoch), F.min, F.least)
+    first_stall = Running(F.when(F.col("stopped"), epoch), F.min, F.least)
     epochs = series.running(epochs, {"_stop": first_stall})
-    kept = epochs.where(F.coalesce("_stop", epoch) == epoch).withColumnRenamed("_stalled", "stopped")
+    kept = epochs.where(F.coalesce("_stop", epoch) == epoch)
     return keep_with(kept, history, "improved", "best_val_loss", "stopped")
 
 

@@ -36,7 +36,9 @@ class Samples:
     shape: WindowShape
 
     @classmethod
-    def cut(cls, rows: DataFrame, features: Sequence[str], label: str, steps: int = 21) -> "Samples":
+    def cut(
+        cls, rows: DataFrame, features: Sequence[str], label: str, steps: int = 21
+    ) -> "Samples":
         """One sample per row with ``steps`` earlier rows in its symbol and chronological split."""
         same_split = F.lag("split_name", steps).over(DAILY.window()).eqNullSafe(F.col("split_name"))
         flagged = rows.select(
@@ -113,7 +115,7 @@ class Samples:
         return flattened.withColumnRenamed("lookback", "lag_values")
 
     def wide(self) -> DataFrame:
-        """Like :meth:`nested`, with a column ``<feature>_<step>`` per value; step 0 is the oldest."""
+        """Like :meth:`nested`, with a column ``<feature>_<step>`` per value; step 0 is oldest."""
         values = [
             f"lag_values[{step * len(self.shape.features) + index}] AS `{name}_{step}`"
             for step in range(self.shape.steps)

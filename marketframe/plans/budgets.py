@@ -23,7 +23,12 @@ GRID_SEARCH = Search(
     folds=2,
     base=RECURRENT,
 )
-SMALL_GRID = {"units": (4, 8), "batch_size": (64, 128), "epochs": (2, 3), "dropout_rate": (0.0, 0.3)}
+SMALL_GRID = {
+    "units": (4, 8),
+    "batch_size": (64, 128),
+    "epochs": (2, 3),
+    "dropout_rate": (0.0, 0.3),
+}
 RANDOM_SEARCH = Search("random", SMALL_GRID, folds=2, budget=4, base=RECURRENT)
 BAYESIAN_SEARCH = Search("bayesian", SMALL_GRID, folds=2, budget=4, stride=2, base=RECURRENT)
 

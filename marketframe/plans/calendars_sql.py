@@ -4,7 +4,9 @@ from marketframe.plans.shared_sql import BARS
 
 FEDERAL_HOLIDAYS = """
 WITH span AS (SELECT min(bar_date) AS a, max(bar_date) AS b FROM price_bars),
-calendar AS (SELECT a, b, unnest(generate_series(a - 1, b + 1, INTERVAL 1 DAY))::DATE AS d FROM span),
+calendar AS (
+    SELECT a, b, unnest(generate_series(a - 1, b + 1, INTERVAL 1 DAY))::DATE AS d FROM span
+),
 named AS (
     SELECT a, b, d + CASE isodow(d) WHEN 6 THEN -1 WHEN 7 THEN 1 ELSE 0 END AS holiday_date,
         strftime(d, '%b %d') AS fixed, strftime(d, '%b %a ') || ((day(d) + 6) // 7) AS floating,

@@ -9,7 +9,9 @@ series AS (
 )"""
 
 _TICKS = f"""{INTRADAY},
-series AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_time) AS n FROM intraday)"""
+series AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY bar_time) AS n FROM intraday
+)"""
 
 _WINDOWED = """
 recent AS (

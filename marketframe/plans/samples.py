@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import profiles, scaling, splits
-from marketframe.operators.samples import TrainingSet
+from marketframe.operators.samples import TrainingSet, training_samples
 from marketframe.presets import AUTOML, LEAK_FREE, SEQUENCE
 from marketframe.runs.inputs import MarketData
 from marketframe.sources.market import BAR_KEY, scan_bar_dates, scan_prices, scan_releases
@@ -52,7 +52,7 @@ def automl_training_samples(
 
 def leak_free_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequence samples from published macro values only, with fences fitted on training rows."""
-    return MarketData(data_dir).training_set(spark, LEAK_FREE).samples().nested()
+    return training_samples(MarketData(data_dir).features(spark, LEAK_FREE), LEAK_FREE)
 
 
 def sample_attrition(spark: SparkSession, data_dir: str) -> DataFrame:

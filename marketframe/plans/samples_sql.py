@@ -1,6 +1,10 @@
 """The results of the sample jobs, stated in DuckDB SQL."""
 
-from marketframe.plans.features_sql import AUTOML_FEATURES, POINT_IN_TIME_FEATURES, SEQUENCE_FEATURES
+from marketframe.plans.features_sql import (
+    AUTOML_FEATURES,
+    POINT_IN_TIME_FEATURES,
+    SEQUENCE_FEATURES,
+)
 from marketframe.plans.outliers_sql import with_outside_features
 from marketframe.plans.shared_sql import each
 from marketframe.presets import MODEL_FEATURES

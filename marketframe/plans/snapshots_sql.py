@@ -40,6 +40,9 @@ compared AS (
     FROM later FULL JOIN earlier USING (symbol, execution_id, previous_id, bar_date)
 )
 SELECT symbol, execution_id, previous_id,
-    {each("count(*) FILTER (verdict = '{x}') AS dates_{x}", ("added", "removed", "changed", "same"))}
+    count(*) FILTER (verdict = 'added') AS dates_added,
+    count(*) FILTER (verdict = 'removed') AS dates_removed,
+    count(*) FILTER (verdict = 'changed') AS dates_changed,
+    count(*) FILTER (verdict = 'same') AS dates_same
 FROM compared GROUP BY ALL
 """

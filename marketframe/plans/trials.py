@@ -21,7 +21,8 @@ def cached_best_settings(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
     """Every sequence run's setting: its own saved one, or else its search winner, now saved."""
-    runs, logged = scan_runs(spark, data_dir, SEQUENCE), read_table(spark, data_dir, "tuning_trials")
+    runs = scan_runs(spark, data_dir, SEQUENCE)
+    logged = read_table(spark, data_dir, "tuning_trials")
     return resolve_settings(Store(spark, store_dir), runs, logged)
 
 

@@ -65,7 +65,9 @@ WHERE isfinite(score) IS NOT TRUE
 """
 
 EARLY_STOPPING = f"""
-WITH losses AS (SELECT DISTINCT execution_id, epoch, {finite("loss", "val_loss")} FROM epoch_losses),
+WITH losses AS (
+    SELECT DISTINCT execution_id, epoch, {finite("loss", "val_loss")} FROM epoch_losses
+),
 judged AS (
     SELECT *, (val_loss < coalesce(min(val_loss) OVER earlier, 'inf'::DOUBLE)) IS TRUE AS improved,
         least(val_loss, min(val_loss) OVER earlier) AS best_val_loss

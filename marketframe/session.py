@@ -12,7 +12,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """Start or reuse a session. No result depends on these settings, so any session will do."""
     builder = SparkSession.builder.appName("marketframe").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -19,7 +19,7 @@ VALUES_PATTERN = r"^[^,]*(?:,(?:-?[0-9]+(?:\.[0-9]+)?|null|NaN|))*\z"
 
 
 def parse_lines(price_files: DataFrame) -> DataFrame:
-    """One row per data line: its file, ``line_no``, ``line_text`` and, if it is bad, a ``reason``."""
+    """One row per data line: its file, ``line_no``, ``line_text`` and, if bad, a ``reason``."""
     body = F.regexp_replace("body", f"^{BYTE_ORDER_MARK}", "")
     lines = price_files.select(
         "file_id", "ticker", "fetched_at", F.posexplode(F.split(body, "\n")).alias("index", "raw")

@@ -99,7 +99,7 @@ class Store:
         return self._load(table, self._state()["files"][table.name])
 
     def append(self, table: Table, rows: DataFrame, unique: Sequence[str] | None = None) -> None:
-        """Add rows. It fails if a stored row has the same ``unique`` columns, by default the key."""
+        """Add rows. It fails if a stored row shares their key, or their ``unique`` columns."""
         on = list(unique or table.key)
         with self.transaction(), temporary_stages(self.spark):
             self.create(table)

@@ -21,7 +21,9 @@ INTRADAY_HISTORY = Table(
     clustered_keys=2,
 )
 DAILY_BARS = Table(
-    "daily_bars", f"symbol string, bar_date date, {doubles(*INTRADAY_VALUES)}, n_bars bigint", BAR_KEY
+    "daily_bars",
+    f"symbol string, bar_date date, {doubles(*INTRADAY_VALUES)}, n_bars bigint",
+    BAR_KEY,
 )
 BAND_ALERTS = Table(
     "band_alerts",

@@ -22,6 +22,7 @@ def update_run_metrics(store: Store, predictions: DataFrame, runs: DataFrame) ->
     touched = predictions.select("execution_id").distinct()
     rows = store.read(PREDICTIONS).join(touched, "execution_id", "left_semi")
     errors = error_metrics(rows, RUN_METRICS.key, ("rmse", "mae", "r2"))
-    known = errors.join(runs.select("execution_id", "symbol", "target_scale"), "execution_id", "left")
+    scales = runs.select("execution_id", "symbol", "target_scale")
+    known = errors.join(scales, "execution_id", "left")
     in_prices = known.withColumn("price_rmse", F.col("rmse") * F.abs("target_scale"))
     store.replace(RUN_METRICS, touched, in_prices)

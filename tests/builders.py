@@ -68,7 +68,8 @@ def write_market(folder: Path) -> str:
         "price_snapshots": snapshot,
     }
     for table, rows in contents.items():
-        write_rows(folder / f"{table}.parquet", table, [rows[at] for at in rng.permutation(len(rows))])
+        shuffled = [rows[at] for at in rng.permutation(len(rows))]
+        write_rows(folder / f"{table}.parquet", table, shuffled)
     return str(folder)
 
 
@@ -104,7 +105,8 @@ def _releases() -> list[tuple]:
     rows = []
     for month in range(24):
         start = date(2021 + (month + 6) // 12, (month + 6) % 12 + 1, 1)
-        rows.append(("UNRATE", start, NAN if month == 12 else 4 + month % 5 / 10, start + timedelta(35)))
+        rate = NAN if month == 12 else 4 + month % 5 / 10
+        rows.append(("UNRATE", start, rate, start + timedelta(35)))
         if month % 3 == 0:
             rows.append(("GDP", start, 200.0 + month, start + timedelta(115)))
             rows.append(("GDP", start, 200.5 + month, start + timedelta(230)))

@@ -19,6 +19,7 @@ from tests.compare import assert_same_rows
 
 X = [10.0, 11.0, 9.0, 12.0, 12.0, 13.0]
 GAPPY = [None, 1.0, None, 3.0, 4.0]
+PIECES = st.lists(st.just(math.nan) | st.floats(-1e3, 1e3), min_size=1)
 
 
 @pytest.mark.parametrize(
@@ -76,7 +77,7 @@ def row_by_row(values: list[float], average: Average) -> list[float]:
 
 @hypothesis_settings(deadline=None, database=None, derandomize=True)
 @given(
-    st.lists(st.lists(st.just(math.nan) | st.floats(-1e3, 1e3), min_size=1), min_size=2, max_size=6),
+    st.lists(PIECES, min_size=2, max_size=6),
     st.floats(0.01, 0.99),
     st.booleans(),
 )
@@ -105,7 +106,7 @@ def ragged_bars(frame):
     return frame(f"{CLOSES}, volume double", [rows[at] for at in rng.permutation(len(rows))])
 
 
-@pytest.mark.parametrize("layout", [SplitSeries(chunk_rows=19), WholeSeries()], ids=["split", "whole"])
+@pytest.mark.parametrize("layout", [SplitSeries(chunk_rows=19), WholeSeries()])
 def test_results_ignore_layout_partitions_and_blocks(ragged_bars, request, monkeypatch, layout):
     expected = indicators.all_indicators(ragged_bars).toArrow()
     request.getfixturevalue("scattered")

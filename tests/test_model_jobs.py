@@ -89,12 +89,14 @@ def test_every_training_sample_is_held_out_once(spark, market, expected, tmp_pat
 def test_the_backtest_predicts_the_last_ten_blocks(spark, market, expected):
     result = in_order(training.walk_forward_backtest(spark, market).toArrow())
     by_symbol = [rows for _, rows in train_of(expected["tabular"]).groupby("symbol")]
-    validated = pd.concat([rows.tail(len(rows) // 11 * 10) for rows in by_symbol], ignore_index=True)
+    blocks = [len(rows) // 11 for rows in by_symbol]
+    tails = [rows.tail(10 * block) for rows, block in zip(by_symbol, blocks)]
+    validated = pd.concat(tails, ignore_index=True)
     assert_scores(result.assign(everything=1), validated, "everything")
-    assert list(result.fold) == [k for rows in by_symbol for k in np.repeat(range(10), len(rows) // 11)]
+    assert list(result.fold) == [fold for block in blocks for fold in np.repeat(range(10), block)]
 
 
-def test_a_saved_model_scores_in_prices_without_training(spark, market, expected, tmp_path, monkeypatch):
+def test_a_saved_model_scores_without_training(spark, market, expected, tmp_path, monkeypatch):
     first = in_order(training.saved_model_scoring(spark, market, str(tmp_path)).toArrow())
     monkeypatch.delattr(Forecaster, "fit")
     second = in_order(training.saved_model_scoring(spark, market, str(tmp_path)).toArrow())
@@ -115,8 +117,10 @@ def test_the_next_open_comes_from_the_newest_rows(spark, market, expected):
         assert row.forecast_open == pytest.approx(row.last_close, rel=0.25)
 
 
-@pytest.mark.parametrize("job", [searches.grid_search, searches.random_search, searches.bayesian_search])
-def test_a_search_scores_distinct_settings_and_saves_the_best(spark, market, expected, tmp_path, job):
+@pytest.mark.parametrize(
+    "job", [searches.grid_search, searches.random_search, searches.bayesian_search]
+)
+def test_a_search_scores_four_settings_and_saves_the_best(spark, market, expected, tmp_path, job):
     trials = job(spark, market, str(tmp_path)).toArrow().to_pandas()
     sizes = train_of(expected["sequence"]).symbol.value_counts()
     settings = trials.groupby(list(searches.SETTING))
@@ -130,11 +134,12 @@ def test_a_search_scores_distinct_settings_and_saves_the_best(spark, market, exp
     assert all(saved[name] == trials[trials.is_best][name].iloc[0] for name in searches.SETTING)
 
 
-def test_the_leaderboard_ranks_all_families_by_their_held_out_error(spark, market, expected, tmp_path):
-    board = searches.automl_leaderboard(spark, market, str(tmp_path)).orderBy("model_rank").collect()
+def test_the_leaderboard_ranks_all_families_by_held_out_error(spark, market, expected, tmp_path):
+    board = sorted(searches.automl_leaderboard(spark, market, str(tmp_path)).collect())
     train, held_out = train_of(expected["tabular"]), pd.read_parquet(tmp_path / "out_of_fold")
     squared = ((held_out.prediction - held_out.label) ** 2).groupby(held_out.candidate_id).mean()
-    assert [(row.model_rank, row.n_samples) for row in board] == [(k, len(train)) for k in (1, 2, 3, 4)]
+    assert [row.model_rank for row in board] == [1, 2, 3, 4]
+    assert {row.n_samples for row in board} == {len(train)}
     assert {row.family for row in board} == set(budgets.SELECTION.spaces)
     assert [row.cv_rmse for row in board] == pytest.approx(sorted(np.sqrt(squared)))
     assert board[0].cv_rmse ** 2 < (train.label**2).mean()
@@ -159,7 +164,8 @@ def test_default_budgets():
 
 def test_the_bayesian_tuner_finds_a_smooth_peak_in_a_tenth_of_the_grid():
     def score(setting) -> float:
-        offsets = [setting.units / 150 - 1, setting.epochs / 100 - 1, 2 * setting.dropout_rate - 0.2]
+        offsets = [setting.units / 150 - 1, setting.epochs / 100 - 1]
+        offsets.append(2 * setting.dropout_rate - 0.2)
         return -sum(x * x for x in offsets) - (np.log2(setting.batch_size / 32) / 3) ** 2
 
     for seed in range(3):

@@ -6,10 +6,17 @@ from pyspark.sql import functions as F
 
 from marketframe.models import neural, shards
 from marketframe.models.base import Fit
-from marketframe.models.fitting import fit_all, fit_model, held_out_predictions, load_model, shuffled_fits
+from marketframe.models.fitting import (
+    fit_all,
+    fit_model,
+    held_out_predictions,
+    load_model,
+    shuffled_fits,
+)
 from marketframe.models.networks import Dense, StackedLstm
 from marketframe.models.per_symbol import fit_per_symbol, predict_per_symbol
 from marketframe.models.settings import Boosting, Feedforward, Forest, Recurrent
+from marketframe.operators.evaluation import align_labels
 from marketframe.operators.splits import chronological_split
 from marketframe.operators.windows import Samples
 from tests.builders import day, rows_of
@@ -68,7 +75,9 @@ def cut(rows) -> Samples:
     return Samples.cut(rows, ["x", "noise"], "x", steps=6)
 
 
-@pytest.mark.parametrize("setting", [Forest(trees=3, depth=3), Boosting(trees=2, depth=3), DENSE, LSTM])
+@pytest.mark.parametrize(
+    "setting", [Forest(trees=3, depth=3), Boosting(trees=2, depth=3), DENSE, LSTM]
+)
 def test_a_loaded_model_predicts_the_same(spark, waves, tmp_path, setting):
     model = fit_model(cut(waves), setting)
     model.save(spark, str(tmp_path))
@@ -81,7 +90,7 @@ def test_a_loaded_model_predicts_the_same(spark, waves, tmp_path, setting):
 
 def test_tasks_see_the_same_windows_that_spark_cuts(waves, scattered):
     model = fit_model(cut(waves), LSTM, patience=2)
-    spelled_out = cut(waves).nested().join(model.predict(cut(waves)).drop("label", "split_name"), ["symbol", "bar_date"]).collect()
+    spelled_out = align_labels(cut(waves).nested(), model.predict(cut(waves))).collect()
     windows = np.array([row.lookback for row in spelled_out])
     network = neural.build_network(LSTM, model.shape)
     expected = network.predict(model.weights.astype(float), windows)
@@ -89,7 +98,8 @@ def test_tasks_see_the_same_windows_that_spark_cuts(waves, scattered):
     errors = [row.prediction - row.label for row in spelled_out if row.split_name == "test"]
     last = model.epochs[-1]
     assert (last.train_samples, last.valid_samples) == (len(windows) - len(errors), len(errors))
-    assert last.val_loss == pytest.approx(np.mean(np.square(errors)) + network.penalty(model.weights))
+    penalty = network.penalty(model.weights)
+    assert last.val_loss == pytest.approx(np.mean(np.square(errors)) + penalty)
 
 
 def test_weights_ignore_partitioning_test_rows_and_other_fits(waves, request):
@@ -103,7 +113,7 @@ def test_weights_ignore_partitioning_test_rows_and_other_fits(waves, request):
 
 def test_many_shards_and_slices_use_every_sample_once(waves, monkeypatch):
     monkeypatch.setattr(shards, "MAX_SHARD_SAMPLES", 180)
-    monkeypatch.setattr(shards, "SAMPLES_PER_SYNC", 100)
+    monkeypatch.setattr(shards, "SLICE_SAMPLES", 100)
     collected_at_once = fit_model(cut(waves), DENSE)
     monkeypatch.setattr(shards, "FAN_IN", 2)
     summed_in_a_tree = fit_model(cut(waves), DENSE)
@@ -124,7 +134,7 @@ def test_training_stops_after_two_epochs_without_a_better_loss(waves):
 def test_each_fold_is_predicted_by_the_model_that_held_it_out(waves, setting):
     samples = cut(waves).shuffled_folds(2)
     models = dict(enumerate(fit_all(samples, shuffled_fits(setting, 2))))
-    first, second = (model.predict(samples).where(F.col("fold") == k) for k, model in models.items())
+    first, second = (models[k].predict(samples).where(F.col("fold") == k) for k in models)
     assert_same_rows(held_out_predictions(samples, models), first.union(second))
 
 

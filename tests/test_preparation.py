@@ -103,7 +103,8 @@ def test_a_hot_key_is_joined_in_many_tasks(spark, frame, scattered):
 def test_the_scaler_uses_the_population_deviation_and_spares_constants(frame):
     rows = frame(CLOSES, closes(X) + closes([0.1] * 7, "FLAT"))
     scalers = scaling.fit_scaler(rows, CLOSE)
-    varying, flat = rows_of(scaling.scaler_statistics(scalers), "symbol", "mean_value", "scale_value")
+    statistics = scaling.scaler_statistics(scalers)
+    varying, flat = rows_of(statistics, "symbol", "mean_value", "scale_value")
     assert varying[1:] == pytest.approx((11.166667, 1.343710)) and flat[1:] == (0.1, 1)
     scaled = scaling.standardize(rows, scalers, CLOSE)
     restored = scaling.unstandardize(scaled, scalers, "close_price", {"close_price": "close_price"})

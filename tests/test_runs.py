@@ -47,11 +47,16 @@ def searches_done(monkeypatch) -> list:
     return calls
 
 
-def test_a_sequence_run_stores_every_sample_and_a_rerun_repeats_no_key(spark, market, store, monkeypatch):
+def test_a_sequence_run_stores_every_sample_and_a_rerun_repeats_no_key(
+    spark, market, store, monkeypatch
+):
     result = runs.sequence_forecast_run(spark, market, store.root).toArrow().to_pandas()
-    samples = samples_with_prices(market, samples_sql.SEQUENCE_SAMPLES, features_sql.SEQUENCE_FEATURES)
+    samples = samples_with_prices(
+        market, samples_sql.SEQUENCE_SAMPLES, features_sql.SEQUENCE_FEATURES
+    )
     assert len(result) == len(samples)
-    for (symbol, table), rows in result.sort_values("source_date").groupby(["symbol", "table_name"]):
+    result = result.sort_values("source_date")
+    for (symbol, table), rows in result.groupby(["symbol", "table_name"]):
         is_train = table == "actual_vs_predicted"
         own = samples[(samples.symbol == symbol) & ((samples.split_name == "train") == is_train)]
         errors = rows.predicted_price.to_numpy() - own.open_price.to_numpy()
@@ -66,7 +71,8 @@ def test_a_sequence_run_stores_every_sample_and_a_rerun_repeats_no_key(spark, ma
     assert runs.sequence_forecast_run(spark, market, store.root).count() == len(samples)
     epochs = len(latest_forecaster(store).model.epochs)
     assert rows_of(store.read(sequence.LOSS_DATA), "execution_id") == [(2,)] * 3 * epochs
-    assert rows_of(store.read(sequence.EVALUATION_RESULTS), "evaluation_id") == list(zip(range(1, 7)))
+    log = store.read(sequence.EVALUATION_RESULTS)
+    assert rows_of(log, "evaluation_id") == list(zip(range(1, 7)))
 
 
 def test_a_stopped_sequence_run_shows_no_results(market, store, monkeypatch):
@@ -100,7 +106,8 @@ def test_a_selection_run_stores_its_rows_under_the_next_id(spark, market, store)
 def test_a_restart_takes_over_the_saved_model(spark, market, searches_done):
     result = runs.automl_run_restart(spark, market, config=QUICK_AUTOML)
     expected = []
-    for row in run_sql(f"FROM ({samples_sql.SAMPLE_ATTRITION}) WHERE preset = 'auto'", market).to_pylist():
+    attrition = run_sql(f"FROM ({samples_sql.SAMPLE_ATTRITION}) WHERE preset = 'auto'", market)
+    for row in attrition.to_pylist():
         counts = {
             (1, "fetched_data"): row["complete_rows"],
             (2, "fetched_data"): row["complete_rows"],

@@ -57,7 +57,8 @@ HEADER = "\N{ZERO WIDTH NO-BREAK SPACE}Date,Open,High,Low,Close,Adj Close,Volume
 
 def test_each_bad_line_is_reported_and_the_rest_of_its_file_counts(frame):
     body = "\r\n".join([HEADER, "", *BAD_LINES, "2024-02-29,-1.50,,null,NaN,007,0", ""])
-    landed = [(1, " brk.ß ", instant(0), body), (2, "X", instant(0), None), (3, "X", instant(0), "")]
+    landed = [(1, " brk.ß ", instant(0), body)]
+    landed += [(2, "X", instant(0), None), (3, "X", instant(0), "")]
     lines = parse_lines(frame(SCHEMAS["price_files"], landed))
     expected = [(1, n, reason, text) for n, (text, reason) in enumerate(BAD_LINES.items(), start=3)]
     assert rows_of(rejected_lines(lines)) == expected

@@ -86,7 +86,10 @@ def test_the_slower_of_two_writers_fails(spark, store):
 
 def test_deliveries_replace_keys_and_survive_interruptions_and_retries(spark, frame):
     database, schema = Database.embedded(), "id bigint, day date, symbol string, price double"
-    first = [(1, date(1999, 12, 31), "O'Ñ \"x\" ", 0.1 + 0.2), (2**62 + 1, date(2024, 3, 10), "B", None)]
+    first = [
+        (1, date(1999, 12, 31), 'O\'Ñ "x" ', 0.1 + 0.2),
+        (2**62 + 1, date(2024, 3, 10), "B", None),
+    ]
     second = [(1, date(2000, 1, 1), None, 1e-300), (3, date(2000, 1, 2), "C", 3.0)]
 
     def stored() -> list[tuple]:

@@ -53,7 +53,8 @@ def test_a_correction_days_earlier_withdraws_an_alert_and_lowers_a_high(frame, s
         return rows_of(store.read(intraday.BAND_ALERTS), "close_price", "band_position")
 
     spikes = {43: 11.0, 70: 9.0}
-    assert deliver(*[tick(n, spikes.get(n, 10.0)) for n in range(75)]) == [(9, "below"), (11, "above")]
+    history = [tick(n, spikes.get(n, 10.0)) for n in range(75)]
+    assert deliver(*history) == [(9, "below"), (11, "above")]
     assert deliver(tick(24, 50.0, revision=1)) == [(9, "below"), (50, "above")]
     assert deliver(tick(24, 10.0, revision=2)) == [(9, "below"), (11, "above")]
     assert max(rows_of(store.read(intraday.DAILY_BARS), "high_price")) == (11,)

@@ -13,7 +13,7 @@ def logged(frame):
     """Build grid trials of run 1 from (units, optimizer, fold, score), oldest first."""
 
     def build(*rows: tuple):
-        attempts = [(n, 1, "grid", units, 16, 50, 0.0, *rest) for n, (units, *rest) in enumerate(rows)]
+        attempts = [(n, 1, "grid", row[0], 16, 50, 0.0, *row[1:]) for n, row in enumerate(rows)]
         return frame(SCHEMAS["tuning_trials"], attempts)
 
     return build
@@ -34,7 +34,9 @@ def test_only_the_last_attempt_counts_and_ties_go_to_the_smaller_setting(logged,
 
 def test_pending_fits_are_failed_or_not_run(logged):
     grid = {"units": (5, 9), "batch_size": (16,), "epochs": (50,), "dropout_rate": (0.0,)}
-    attempts = logged((5, "Adam", 0, 0.5), (5, "adam", 1, NAN), (9, "sgd", 0, 0.5), (9, "adam", 1, 0.5))
+    attempts = logged(
+        (5, "Adam", 0, 0.5), (5, "adam", 1, NAN), (9, "sgd", 0, 0.5), (9, "adam", 1, 0.5)
+    )
     pending = trials.pending_fits(attempts, grid | {"optimizer": ("adam",)}, folds=2)
     expected = [(0, 1, 5, "failed"), (1, 0, 9, "not_run")]
     assert rows_of(pending, "candidate_id", "fold", "units", "fit_state") == expected
@@ -56,7 +58,7 @@ def test_a_saved_winner_is_reused_without_its_trials(frame, store, logged):
 
 def test_equal_and_missing_losses_do_not_improve(frame, either_layout):
     curves = {1: [5.0, 4.0, 4.0, 4.5, 3.0], 2: [None, NAN, 1.0], 3: [None, 2.0, 3.0, 1.0]}
-    rows = [(run, 2 * n, 1.0, loss) for run, curve in curves.items() for n, loss in enumerate(curve)]
+    rows = [(run, 2 * n, 1.0, x) for run, curve in curves.items() for n, x in enumerate(curve)]
     cut = trials.early_stopping(frame(SCHEMAS["epoch_losses"], rows))
     assert rows_of(cut, "execution_id", "epoch", "improved", "best_val_loss", "stopped") == [
         (1, 0, True, 5, False),
