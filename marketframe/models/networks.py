@@ -232,6 +232,10 @@ def _lstm_backward(upstream, recurrent, cells, gates) -> np.ndarray:
 
 
 def _sum_over_steps(deltas: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """Both forms give the same matrix; each is used where it copies less."""
+    _, width, samples = inputs.shape
+    if samples >= width:
+        return (deltas @ inputs.transpose(0, 2, 1)).sum(axis=0)
     return np.tensordot(deltas, inputs, axes=([0, 2], [0, 2]))
 
 

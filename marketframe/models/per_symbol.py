@@ -3,8 +3,6 @@
 A symbol has at most one sample per day, so its group fits a task however many symbols there are.
 """
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame
 from marketframe.models.networks import Dense, adam_step, mini_batches
 from marketframe.models.neural import build_network
 from marketframe.models.settings import Feedforward
-from marketframe.models.windowing import as_matrix, window_views, with_history
+from marketframe.models.windowing import window_views, with_history
 from marketframe.operators.windows import IS_SAMPLE, Samples
 from marketframe.shipping import ship_with_tasks
 
@@ -30,11 +28,11 @@ OUTPUT_PENALTY = 1.0
 
 def fit_per_symbol(samples: Samples, setting: Feedforward) -> DataFrame:
     """A table of models, one row per symbol, each fitted on that symbol's 'train' samples alone."""
-    (steps, features), network = samples.shape, build_network(setting, samples.shape)
+    steps, network = samples.shape.steps, build_network(setting, samples.shape)
     schedule = (setting.epochs, setting.batch_size, setting.learning_rate, setting.seed)
 
     def fit(rows: pa.Table) -> pa.Table:
-        train, windows = _samples(rows, steps, features)
+        train, windows = _samples(rows, steps)
         labels = train["label"].to_numpy()
         weights = _train(network, windows, labels, *schedule) if len(train) else np.zeros(0)
         model = {"train_samples": [len(train)], "widths": [network.widths], "weights": [weights]}
@@ -46,12 +44,12 @@ def fit_per_symbol(samples: Samples, setting: Feedforward) -> DataFrame:
 
 def predict_per_symbol(samples: Samples, models: DataFrame) -> DataFrame:
     """Score each sample with its symbol's model. Symbols without a model are left out."""
-    steps, features = samples.shape
+    steps = samples.shape.steps
 
     def predict(rows: pa.Table, model: pa.Table) -> pa.Table:
         scored, count, predictions = rows[:0], 0, np.zeros(0)
         if len(rows) and len(model):
-            scored, windows = _samples(rows, steps, features)
+            scored, windows = _samples(rows, steps)
             network = Dense(tuple(model["widths"][0].as_py()))
             predictions = network.predict(model["weights"][0].values.to_numpy(), windows)
             count = model["train_samples"][0].as_py()
@@ -63,10 +61,10 @@ def predict_per_symbol(samples: Samples, models: DataFrame) -> DataFrame:
     return groups.applyInArrow(predict, PREDICTIONS_SCHEMA)
 
 
-def _samples(rows: pa.Table, steps: int, features: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
+def _samples(rows: pa.Table, steps: int) -> tuple[pa.Table, np.ndarray]:
     """The sample rows among one symbol's rows, and their windows."""
-    ordered, values = next(with_history([rows.sort_by("bar_date")], features, steps))
-    chosen = np.flatnonzero(as_matrix(ordered, [IS_SAMPLE]))
+    ordered, values = next(with_history([rows.sort_by("bar_date")], steps))
+    chosen = np.flatnonzero(ordered[IS_SAMPLE])
     return ordered.take(chosen), window_views(values, steps)[chosen]
 
 

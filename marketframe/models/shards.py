@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from marketframe.models.networks import Network, adam_step, mini_batches
 from marketframe.models.windowing import forward, window_views, with_history
-from marketframe.operators.windows import Samples, WindowShape
+from marketframe.operators.windows import VALUES, Samples, WindowShape
 from marketframe.shipping import ship_with_tasks
 from marketframe.workspace import cached
 
@@ -144,10 +144,8 @@ def sharded(samples: Samples) -> Iterator[Shards]:
 
     Their order depends only on symbols and dates, so a recomputed shard equals the lost one.
     """
-    total = samples.rows.where(F.col("fold").isNotNull()).count()
-    cores = samples.rows.sparkSession.sparkContext.defaultParallelism
-    count = max(1, min(cores, total // MIN_SHARD_SAMPLES), math.ceil(total / MAX_SHARD_SAMPLES))
-    slices = max(1, math.ceil(total / count / SLICE_SAMPLES))
+    total, count = samples.training_partitions(MIN_SHARD_SAMPLES, MAX_SHARD_SAMPLES)
+    slices = math.ceil(total / count / SLICE_SAMPLES)
     strips = _strips(samples).withColumn("slice", F.pmod("draw", F.lit(slices)))
     dealt = strips.repartition(count, "draw").sortWithinPartitions("slice", "draw", "bar_date")
     with cached(dealt):
@@ -155,10 +153,10 @@ def sharded(samples: Samples) -> Iterator[Shards]:
 
 
 def _strips(samples: Samples) -> DataFrame:
-    steps, columns = samples.shape.steps, [*samples.shape.features, "label", "fold"]
+    steps = samples.shape.steps
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, values in with_history(batches, columns, steps):
+        for batch, values in with_history(batches, steps, "label", "fold"):
             draws = batch["draw"].to_numpy()
             starts = np.flatnonzero(np.append(True, draws[1:] != draws[:-1]))
             spans = zip(starts, np.append(starts[1:], len(batch)) + steps)
@@ -167,7 +165,7 @@ def _strips(samples: Samples) -> DataFrame:
             yield keys.append_column("strip", pa.array(packed, pa.binary()))
 
     draw = F.xxhash64("symbol", F.floor(F.unix_date("bar_date") / STRIP_DAYS)).alias("draw")
-    rows = samples.ordered().select(draw, "bar_date", *columns)
+    rows = samples.ordered().select(draw, "bar_date", VALUES, "label", "fold")
     return rows.mapInArrow(pack, "draw long, bar_date date, strip binary")
 
 

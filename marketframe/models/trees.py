@@ -2,10 +2,9 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -19,12 +18,12 @@ from pyspark.sql import functions as F
 from marketframe.models.base import Fit, Model, Scoring
 from marketframe.models.settings import Forest, SubsampledBoosting, TreeSetting
 from marketframe.operators.windows import IS_SAMPLE, Samples, WindowShape
-from marketframe.workspace import cached
+from marketframe.workspace import cached, concurrently
 
 VECTOR = "_vector"
 
-# A tree fit is a chain of short jobs, so a few fits at once keep the executors busy.
-CONCURRENT_FITS = 4
+# Spark would size partitions by the rows, which are many times smaller than their windows.
+MIN_PARTITION_SAMPLES, MAX_PARTITION_SAMPLES = 5_000, 100_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -62,20 +61,18 @@ def fit_trees(samples: Samples, fits: Sequence[Fit]) -> list[TreeModel]:
     """Run the fits over one cached copy of the samples."""
     shape, fold = samples.shape, F.col("fold")
     train_folds = sorted({number for fit in fits for number in fit.train_folds})
-    used = samples.with_windows().where(fold.isin(train_folds))
+    _, partitions = samples.training_partitions(MIN_PARTITION_SAMPLES, MAX_PARTITION_SAMPLES)
+    spread = Samples(samples.rows.repartition(partitions, "symbol"), shape)
+    used = spread.with_windows().where(fold.isin(train_folds))
     # With the vector size on record, MLlib runs no job to find it out.
     size = {"ml_attr": {"num_attrs": shape.steps * len(shape.features)}}
     with cached(used.select(fold, "label", _vector().alias(VECTOR, metadata=size))) as vectors:
-        if not vectors.count():
-            raise ValueError("There are no samples to train on")
 
-        @inheritable_thread_target(vectors.sparkSession)
         def run(fit: Fit) -> TreeModel:
             train = vectors.where(fold.isin(list(fit.train_folds)))
             return TreeModel(fit.setting, shape, _estimator(fit.setting).fit(train))
 
-        with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-            return list(pool.map(run, fits))
+        return concurrently(vectors.sparkSession, [partial(run, fit) for fit in fits])
 
 
 def _vector() -> Column:

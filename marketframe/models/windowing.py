@@ -1,15 +1,16 @@
 """Score networks on sorted rows, seeing the overlapping windows as views rather than copies."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from marketframe.models.networks import Network
-from marketframe.operators.windows import IS_SAMPLE, Samples
+from marketframe.operators.windows import IS_SAMPLE, VALUES, Samples
 from marketframe.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -18,19 +19,23 @@ ship_with_tasks(__name__)
 SCORING_BATCH = 256
 
 
-def as_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """The columns side by side, with NaN for null."""
-    return np.column_stack([rows[name].to_numpy(zero_copy_only=False) for name in columns])
+def as_matrix(rows: pa.RecordBatch | pa.Table, *others: str) -> np.ndarray:
+    """The features of at least one row, followed by any other columns, with NaN for null."""
+    columns = [pc.list_flatten(rows[VALUES]), *(rows[name] for name in others)]
+    return np.hstack([np.asarray(column).reshape(len(rows), -1) for column in columns])
 
 
 def with_history(
-    batches: Iterator[pa.RecordBatch | pa.Table], columns: Sequence[str], steps: int
+    batches: Iterable[pa.RecordBatch | pa.Table], steps: int, *others: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Each non-empty batch with a matrix of the ``steps`` rows before it and its own rows."""
-    values = np.full((steps, len(columns)), np.nan)
+    history = None
     for batch in filter(len, batches):
-        values = np.concatenate([values[-steps:], as_matrix(batch, columns)])
-        yield batch, values
+        own = as_matrix(batch, *others)
+        if history is None:
+            history = np.full((steps, own.shape[1]), np.nan)
+        history = np.concatenate([history[-steps:], own])
+        yield batch, history
 
 
 def window_views(values: np.ndarray, steps: int) -> np.ndarray:
@@ -58,15 +63,15 @@ def score_networks(
 
     Scoring is in double precision, so a prediction does not depend on its place in a batch.
     """
-    (steps, features), names = samples.shape, list(dict.fromkeys(name for name, *_ in scorings))
+    steps, names = samples.shape.steps, list(dict.fromkeys(name for name, *_ in scorings))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, values in with_history(batches, features, steps):
+        for batch, values in with_history(batches, steps):
             windows = window_views(values, steps)
             outputs = {name: np.ma.masked_all(len(batch)) for name in names}
             for name, network, weights, fold in scorings:
                 column, wanted = (IS_SAMPLE, True) if fold is None else ("fold", fold)
-                rows = np.flatnonzero(as_matrix(batch, [column]) == wanted)
+                rows = np.flatnonzero(np.asarray(batch[column]) == wanted)
                 outputs[name][rows] = forward(network, weights.astype(np.float64), windows, rows)
             added = [pa.array(output) for output in outputs.values()]
             yield pa.record_batch([*batch.columns, *added], [*batch.column_names, *names])

@@ -23,7 +23,7 @@ FENCES = "_fences"
 
 def iqr_bounds(rows: DataFrame, columns: Sequence[str], width: float = FENCE_WIDTH) -> DataFrame:
     """Per symbol and ``feature_name``: exact quartiles, fences and how many values lie outside."""
-    values = _sorted_values(rows.repartition("symbol"), columns)
+    values = rows.repartition("symbol").groupBy("symbol").agg(_sorted_values(columns))
     named = F.explode(F.map_from_arrays(F.lit(list(columns)), "_values"))
     per_column = values.select("symbol", named.alias("feature_name", "values"))
     bounds = per_column.withColumn(FENCES, _exact_fences(F.col("values"), width))
@@ -43,10 +43,9 @@ def explain_outliers(
 ) -> DataFrame:
     """Add ``outside_features``, the comma-separated columns beyond their fences, and ``kept``."""
     names = [F.when(F.expr(test), name) for name, test in zip(columns, _outside_tests(columns))]
-    flagged = _with_fences(rows, columns, width).withColumn(
-        "outside_features", F.concat_ws(",", *names)
-    )
-    return flagged.withColumn("kept", F.col("outside_features") == "").drop(FENCES)
+    outside = F.concat_ws(",", *names).alias("outside_features")
+    flagged = _with_fences(rows, columns, width).select(*rows.columns, outside)
+    return flagged.withColumn("kept", F.col("outside_features") == "")
 
 
 def iqr_filter(
@@ -62,7 +61,7 @@ def iqr_filter(
     if not columns:
         return rows
     dropped = _any_outside(columns) if among is None else among & _any_outside(columns)
-    return _with_fences(rows, columns, width, among).where(~dropped).drop(FENCES)
+    return _with_fences(rows, columns, width, among).where(~dropped).select(*rows.columns)
 
 
 def approx_iqr_bounds(
@@ -80,30 +79,29 @@ def flag_approx_outliers(
 ) -> DataFrame:
     """Add ``is_outlier`` against approximate fences, for series of any length."""
     # Sketches depend on the order of merging. Staging gives retried tasks the same fences.
-    fences = stage(_approx_fences(rows, columns, width).drop("n_values"))
+    fences = _approx_fences(rows, columns, width)
+    fences = stage(fences.selectExpr("symbol", "_rows", *_fence_columns(columns)))
     fenced = join_per_key(rows, fences, "symbol", "_rows", spread_by=order)
-    return fenced.withColumn("is_outlier", _any_outside(columns)).drop(FENCES, "_rows")
+    return fenced.select(*rows.columns, _any_outside(columns).alias("is_outlier"))
 
 
-def _sorted_values(
-    rows: DataFrame, columns: Sequence[str], among: Column | None = None
-) -> DataFrame:
+def _sorted_values(columns: Sequence[str], among: Column | None = None) -> Column:
     """Sorting each column's values is several times faster than the `percentile` aggregate."""
     chosen = columns if among is None else [F.when(among, F.col(name)) for name in columns]
-    values = F.array(*[F.sort_array(F.collect_list(column)) for column in chosen])
-    return rows.groupBy("symbol").agg(values.alias("_values"))
+    return F.array(*[F.sort_array(F.collect_list(column)) for column in chosen]).alias("_values")
 
 
 def _with_fences(
     rows: DataFrame, columns: Sequence[str], width: float, among: Column | None = None
 ) -> DataFrame:
-    # Packed into one column, the rows look the same to both sides of the join. Spark then computes
-    # and shuffles them once instead of pruning two different copies.
-    packed = rows.select("symbol", F.array(F.struct(*rows.drop("symbol").columns)).alias("_row"))
-    by_symbol = packed.repartition("symbol").select("symbol", F.inline("_row"))
-    fences = F.transform("_values", lambda values: _exact_fences(values, width)).alias(FENCES)
-    per_symbol = _sorted_values(by_symbol, columns, among).select("symbol", fences)
-    return by_symbol.join(per_symbol, "symbol")
+    by_symbol = rows.repartition("symbol")
+    # Always true, but it reads every column. Both sides of the join then need the same rows, so
+    # Spark computes and shuffles them once instead of pruning two different copies.
+    reads_all = F.max(F.hash(*rows.drop(*columns).columns)).isNotNull().alias("_reads_all")
+    values = by_symbol.groupBy("symbol").agg(_sorted_values(columns, among), reads_all)
+    fences = F.transform("_values", lambda ordered: _exact_fences(ordered, width))
+    per_symbol = values.where("_reads_all").withColumn(FENCES, fences)
+    return by_symbol.join(per_symbol.selectExpr("symbol", *_fence_columns(columns)), "symbol")
 
 
 def _exact_fences(ordered: Column, width: float) -> Column:
@@ -136,12 +134,18 @@ def _fences(q1: Column, q3: Column, width: float) -> Column:
     )
 
 
-def _outside_tests(columns: Sequence[str]) -> list[str]:
+def _fence_columns(columns: Sequence[str]) -> list[str]:
+    """Plain columns keep the code that tests each row small enough for the JVM to compile."""
     return [
-        f"`{name}` < {FENCES}[{index}].lower_fence OR `{name}` > {FENCES}[{index}].upper_fence"
-        for index, name in enumerate(columns)
+        f"{FENCES}[{index}].{side}_fence AS _{side}_{index}"
+        for index in range(len(columns))
+        for side in ("lower", "upper")
     ]
 
 
+def _outside_tests(columns: Sequence[str]) -> list[str]:
+    return [f"`{name}` < _lower_{k} OR `{name}` > _upper_{k}" for k, name in enumerate(columns)]
+
+
 def _any_outside(columns: Sequence[str]) -> Column:
     return F.expr(f"({' OR '.join(_outside_tests(columns))}) IS TRUE")

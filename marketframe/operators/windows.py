@@ -1,5 +1,6 @@
 """Look-back samples: each is a row's label together with the rows just before it."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from marketframe.operators import splits
 from marketframe.operators.series import DAILY, WholeSeries
 
-IS_SAMPLE = "_is_sample"
+# A row's features as one array, and whether the row is a sample or only part of windows.
+VALUES, IS_SAMPLE = "_values", "_is_sample"
 
 # Folds count a symbol's samples, not the rows that only serve as their history.
 SAMPLE_SERIES = WholeSeries(("symbol", IS_SAMPLE))
@@ -45,7 +47,7 @@ class Samples:
             "symbol",
             "bar_date",
             "split_name",
-            *features,
+            F.array(*features).alias(VALUES),
             F.col(label).alias("label"),
             same_split.alias(IS_SAMPLE),
         )
@@ -58,6 +60,7 @@ class Samples:
         It has ``window_start``, ``window_end`` and the newest row's other columns.
         """
         window, day = DAILY.window(), F.col("bar_date")
+        rows = rows.withColumn(VALUES, F.array(*shape.features)).drop(*shape.features)
         newest = rows.withColumn("_age", splits.length() - 1 - splits.position())
         newest = newest.where(F.col("_age") < shape.steps).withColumns(
             {"window_start": F.lag(day, shape.steps - 1).over(window), "window_end": day}
@@ -85,16 +88,23 @@ class Samples:
         """The training samples in shuffled folds."""
         return self.training().with_fold(splits.shuffled_fold(folds, seed, SAMPLE_SERIES))
 
+    def training_partitions(self, fewest_samples: int, most_samples: int) -> tuple[int, int]:
+        """Count the samples in folds, and choose a number of partitions within those sizes."""
+        total = self.rows.where(F.col("fold").isNotNull()).count()
+        if not total:
+            raise ValueError("There are no samples to train on")
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return total, max(min(cores, total // fewest_samples), math.ceil(total / most_samples))
+
     def ordered(self) -> DataFrame:
         """All rows, each symbol within one partition and in date order."""
         return self.rows.repartition("symbol").sortWithinPartitions("symbol", "bar_date")
 
     def with_windows(self) -> DataFrame:
         """All rows with ``lookback``, an array of arrays. Reading a malformed one fails the job."""
-        steps, features = self.shape
-        is_complete = F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in features))
-        # An incomplete row is not collected, so the length of a window vouches for all its values.
-        earlier = F.collect_list(F.when(is_complete, F.array(*features)))
+        steps = self.shape.steps
+        # A row with a null or NaN is not collected, so a window's length vouches for its values.
+        earlier = F.collect_list(F.when(~F.array_contains(VALUES, math.nan), F.col(VALUES)))
         cut = self.rows.withColumn("lookback", earlier.over(DAILY.window().rowsBetween(-steps, -1)))
         is_sound = ~F.col(IS_SAMPLE) | (F.size("lookback") == steps)
         return cut.where(F.assert_true(is_sound, _complaint("A malformed window")).isNull())
@@ -124,7 +134,7 @@ class Samples:
         return self.flat().selectExpr("* EXCEPT (lag_values)", *values)
 
     def _samples_among(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col(IS_SAMPLE)).drop(IS_SAMPLE, *self.shape.features)
+        return rows.where(F.col(IS_SAMPLE)).drop(IS_SAMPLE, VALUES)
 
 
 def lookback_windows(

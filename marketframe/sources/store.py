@@ -40,8 +40,6 @@ class Table:
     key: tuple[str, ...]
     # In an upsert, the row with the greater version wins; on a tie, the incoming row.
     version: tuple[str, ...] = ()
-    # How many leading key columns decide a row's file, so that related rows change together.
-    clustered_keys: int = 1
     file_format: str = "parquet"
 
     def conform(self, rows: DataFrame) -> DataFrame:
@@ -106,7 +104,8 @@ class Store:
             rows = table.conform(rows)
             if self._draft["files"][table.name]:
                 rows = stage(rows)
-                if clash := self.read(table).select(*on).join(rows, on, "left_semi").first():
+                stored, incoming = self.read(table).select(*on), rows.select(*on).distinct()
+                if clash := stored.join(incoming, on, "left_semi").first():
                     raise DuplicateKeyError(f"{table.name} already holds {clash.asDict()}")
             self._write(table, rows)
 
@@ -168,8 +167,9 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> None:
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        # Rebalancing merges small partitions and splits those of a hot key.
-        clustered = rows.hint("rebalance", *table.key[: table.clustered_keys])
+        # Rows that differ only in the last key column tend to change together, so they share a
+        # file. Rebalancing merges small partitions and splits those of a hot key.
+        clustered = rows.hint("rebalance", *(table.key[:-1] or table.key))
         writer = clustered.sortWithinPartitions(*table.key).write.format(table.file_format)
         writer.save(f"{self.root}/{folder}")
         written = files.list_files(self.spark, f"{self.root}/{folder}")

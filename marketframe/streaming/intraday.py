@@ -1,6 +1,6 @@
 """What to do with each batch of intraday bars. Only the days that it affects are recomputed."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketframe.functions.dates import utc_date
@@ -18,7 +18,6 @@ INTRADAY_HISTORY = Table(
     f"{SCHEMAS['intraday_bars']}, bar_date date",
     (*DAY, "bar_time"),
     version=("received_at",),
-    clustered_keys=2,
 )
 DAILY_BARS = Table(
     "daily_bars",
@@ -30,14 +29,13 @@ BAND_ALERTS = Table(
     "symbol string, bar_date date, bar_time timestamp, close_price double, upper_band double, "
     "lower_band double, band_position string",
     (*DAY, "bar_time"),
-    clustered_keys=2,
 )
 
 
 def roll_up_days(bars: DataFrame) -> DataFrame:
     """One daily bar per symbol and ``bar_date``. Every value skips nulls."""
 
-    def time_if_present(column: str):
+    def time_if_present(column: str) -> Column:
         return F.when(F.col(column).isNotNull(), F.col("bar_time"))
 
     return bars.groupBy(*DAY).agg(

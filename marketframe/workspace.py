@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +17,7 @@ from marketframe.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 DICTIONARY = "parquet.enable.dictionary"
+CONCURRENT_JOBS = 6
 
 _temporary_folders: ContextVar[list[str] | None] = ContextVar("temporary_folders", default=None)
 
@@ -91,6 +94,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent chains of short Spark jobs side by side, to keep the executors busy."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in started]
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A frame of a few rows, such as scores or settings, that is read without a Python task."""
     declared = StructType.fromDDL(schema)
