@@ -15,7 +15,7 @@ from marketframe.functions.numeric import relative_change
 from marketframe.operators.series import DAILY, Running, Series, keep_with
 from marketframe.operators.smoothing import ApplyStep, Average, Change, Recurrence
 
-CLOSE = "close_price"
+CLOSE, CHANGE = "close_price", "price_change"
 
 # The customary indicator periods, in rows, and the band width in standard deviations.
 SMA_ROWS = 14
@@ -79,7 +79,7 @@ def band_position(column: str = CLOSE) -> Column:
 
 
 def diff(
-    bars: DataFrame, column: str = CLOSE, name: str = "price_change", series: Series = DAILY
+    bars: DataFrame, column: str = CLOSE, name: str = CHANGE, series: Series = DAILY
 ) -> DataFrame:
     """Add the value minus the previous row's."""
     return series.trailing(bars, 1, lambda w: {name: F.col(column) - F.lag(column).over(w)})
@@ -230,10 +230,10 @@ def _rsi(column: str, rows: int) -> Recurrence:
         change = step("change", values)
         gain, loss = step("gain", np.maximum(change, 0)), step("loss", np.maximum(-change, 0))
         index = 100 * (gain / (gain + loss))
-        return {"price_change": change, "avg_gain": gain, "avg_loss": loss, "rsi": index}
+        return {CHANGE: change, "avg_gain": gain, "avg_loss": loss, "rsi": index}
 
     steps = {"change": Change(), "gain": Average(1 / rows), "loss": Average(1 / rows)}
-    outputs = ("price_change", "avg_gain", "avg_loss", "rsi")
+    outputs = (CHANGE, "avg_gain", "avg_loss", "rsi")
     return Recurrence(column, steps, compute, outputs, depth=2)
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketframe.functions.numeric import gain_loss
 from marketframe.operators import indicators
 from marketframe.operators.calendars import business_days
-from marketframe.operators.indicators import CLOSE
+from marketframe.operators.indicators import CHANGE, CLOSE
 from marketframe.operators.series import INTRADAY
 from marketframe.sources.market import BAR_KEY, INTRADAY_KEY, scan_intraday, scan_prices
 
@@ -27,6 +28,13 @@ def ema_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.ema_recursive(_weekday_closes(spark, data_dir), alphas).drop(CLOSE)
 
 
+def gains_and_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each close's change as a gain and a loss, and the 20-row deviation of those changes."""
+    changes, (gain, loss) = indicators.diff(_weekday_closes(spark, data_dir)), gain_loss(CHANGE)
+    moves = changes.withColumns({"gain": gain, "loss": loss})
+    return indicators.rolling_std(moves, CHANGE, name="change_std20").drop(CLOSE)
+
+
 def relative_strength_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-row relative strength index with the gains and losses behind it."""
     return indicators.rsi(_weekday_closes(spark, data_dir)).drop(CLOSE)

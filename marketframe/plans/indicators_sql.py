@@ -98,6 +98,18 @@ WITH RECURSIVE {_WEEKDAYS}, {_WINDOWED}, {_SMOOTHED}
 SELECT * FROM windowed JOIN smoothed USING (symbol, n)
 """
 
+GAINS_AND_LOSSES = f"""
+WITH {_WEEKDAYS}
+SELECT symbol, bar_date, price_change, (abs(price_change) + price_change) / 2 AS gain,
+    (abs(price_change) - price_change) / 2 AS loss,
+    CASE WHEN count(price_change) OVER w = 20 THEN stddev(price_change) OVER w END AS change_std20
+FROM (
+    SELECT *, close_price - lag(close_price) OVER (PARTITION BY symbol ORDER BY n) AS price_change
+    FROM series
+)
+WINDOW w AS (PARTITION BY symbol ORDER BY n ROWS 19 PRECEDING)
+"""
+
 MOVING_AVERAGES = _windowed(_WEEKDAYS, "bar_date, sma, ma20")
 BOLLINGER_BANDS = _windowed(
     _WEEKDAYS, "bar_date, close_price, ma20, std20, upper_band, lower_band, band_position"

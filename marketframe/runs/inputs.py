@@ -1,19 +1,15 @@
-"""What both runs start from, and how both turn a fitted model into checked prices."""
+"""What every run and model job starts from."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from marketframe.models.base import Model
-from marketframe.operators.evaluation import require_paired
 from marketframe.operators.features import feature_table
 from marketframe.operators.samples import TrainingSet
 from marketframe.presets import Preset
 from marketframe.sources.market import scan_prices, scan_releases
-from marketframe.workspace import stage
 
 
 @dataclass(frozen=True)
@@ -37,20 +33,3 @@ class MarketData:
     def training_set(self, spark: SparkSession, preset: Preset) -> TrainingSet:
         """The preset's prepared rows and scalers."""
         return TrainingSet.prepare(self.features(spark, preset), preset)
-
-
-def score_run(data: TrainingSet, model: Model, run_id: int, as_of: date) -> DataFrame:
-    """Score every sample once and return the staged run prices.
-
-    It fails on a malformed window, or unless each label has exactly one finite prediction.
-    """
-    scored = data.in_prices(model.predict(data.samples()))
-    run = {"execution_id": F.lit(run_id).cast("long"), "run_date": F.lit(as_of)}
-    prices = stage(scored.withColumns(run))
-    require_paired(prices)
-    return prices
-
-
-def start_of_day(day: date) -> datetime:
-    """Midnight UTC. Runs take their time from an argument, never from the clock."""
-    return datetime.combine(day, time(), UTC)

@@ -26,6 +26,9 @@ from marketframe.workspace import new_folder, stage, temporary_stages
 # Rewriting a table of up to this size is cheaper than finding out which files a change touches.
 SMALL_TABLE_BYTES = 128 * 2**20
 
+# Frequent small changes leave small files. Beyond this many, the next change folds them in.
+SMALL_FILE_BYTES, MAX_SMALL_FILES = 8 * 2**20, 64
+
 
 class DuplicateKeyError(ValueError):
     """Appended rows repeat a key that the table already holds."""
@@ -96,6 +99,10 @@ class Store:
         """The table's current rows."""
         return self._load(table, self._state()["files"][table.name])
 
+    def matching(self, table: Table, scope: DataFrame) -> DataFrame:
+        """The table's rows that match a row of ``scope`` on its columns."""
+        return self._restrict(table, self.read(table), scope)
+
     def append(self, table: Table, rows: DataFrame, unique: Sequence[str] | None = None) -> None:
         """Add rows. It fails if a stored row shares their key, or their ``unique`` columns."""
         on = list(unique or table.key)
@@ -104,8 +111,7 @@ class Store:
             rows = table.conform(rows)
             if self._draft["files"][table.name]:
                 rows = stage(rows)
-                stored, incoming = self.read(table).select(*on), rows.select(*on).distinct()
-                if clash := stored.join(incoming, on, "left_semi").first():
+                if clash := self.matching(table, rows.select(*on)).select(*on).first():
                     raise DuplicateKeyError(f"{table.name} already holds {clash.asDict()}")
             self._write(table, rows)
 
@@ -155,16 +161,33 @@ class Store:
             self.create(table)
             sizes = self._draft["files"][table.name]
             touched = list(sizes)
-            if sum(sizes.values()) > self._small_bytes:
+            if self._is_large(table):
                 changes = stage(changes)
-                located = self.read(table).select(*on, "_metadata.file_name")
-                matches = located.join(changes.select(*on).distinct(), list(on), "left_semi")
-                names = {row.file_name for row in matches.select("file_name").distinct().collect()}
-                touched = [path for path in sizes if path.rpartition("/")[2] in names]
+                touched = self._files_to_rewrite(table, changes.select(*on))
             self._write(table, merge(self._load(table, touched), changes))
             for path in touched:
                 del sizes[path]
 
+    def _files_to_rewrite(self, table: Table, scope: DataFrame) -> list[str]:
+        sizes = self._state()["files"][table.name]
+        located = self.read(table).select(*scope.columns, "_metadata.file_name")
+        matches = self._restrict(table, located, scope).select("file_name").distinct()
+        names = {row.file_name for row in matches.collect()}
+        touched = {path for path in sizes if path.rpartition("/")[2] in names}
+        small = {path for path, size in sizes.items() if size < SMALL_FILE_BYTES}
+        return sorted(touched | small if len(small) > MAX_SMALL_FILES else touched)
+
+    def _restrict(self, table: Table, rows: DataFrame, scope: DataFrame) -> DataFrame:
+        if self._is_large(table):
+            # Unlike the join, ranges reach the scan, which then skips old dates and runs unread.
+            ranges = scope.agg(*[F.array(F.min(name), F.max(name)) for name in scope.columns])
+            for name, (low, high) in zip(scope.columns, ranges.toArrow().to_pylist()[0].values()):
+                rows = rows.where(F.col(name).between(low, high))
+        return rows.join(scope.distinct(), scope.columns, "left_semi").select(*rows.columns)
+
+    def _is_large(self, table: Table) -> bool:
+        return sum(self._state()["files"][table.name].values()) > self._small_bytes
+
     def _write(self, table: Table, rows: DataFrame) -> None:
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
         # Rows that differ only in the last key column tend to change together, so they share a

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions.dates import utc_date
 from marketframe.operators.indicators import BAND_ROWS, band_position, bollinger
-from marketframe.operators.series import DAILY, INTRADAY, so_far
+from marketframe.operators.series import DAILY, layout_for, so_far
 from marketframe.sources.landed import INTRADAY_VALUES, SCHEMAS, doubles, nullify_non_finite
 from marketframe.sources.market import BAR_KEY
 from marketframe.sources.store import Store, Table
@@ -52,8 +52,7 @@ def update_daily_bars(store: Store, deliveries: DataFrame) -> None:
     """Keep the daily bars current. A touched day is rolled up anew, so corrections can lower it."""
     dated = _dated(deliveries)
     store.upsert(INTRADAY_HISTORY, nullify_non_finite(dated))
-    bars = store.read(INTRADAY_HISTORY).join(dated.select(*DAY).distinct(), DAY, "left_semi")
-    store.upsert(DAILY_BARS, roll_up_days(bars))
+    store.upsert(DAILY_BARS, roll_up_days(store.matching(INTRADAY_HISTORY, dated.select(*DAY))))
 
 
 def update_band_alerts(store: Store, deliveries: DataFrame) -> None:
@@ -61,10 +60,12 @@ def update_band_alerts(store: Store, deliveries: DataFrame) -> None:
     update_daily_bars(store, deliveries)
     touched = _dated(deliveries).select(*DAY).distinct()
     days = stage(_days_to_recompute(store.read(DAILY_BARS), touched, BAND_ROWS - 1))
-    bars = store.read(INTRADAY_HISTORY).select(*DAY, "bar_time", "close_price").join(days, DAY)
-    banded = bollinger(bars, series=INTRADAY).withColumn("band_position", band_position())
-    alerts = banded.where(F.col("is_stale") & (F.col("band_position") != "inside"))
-    store.replace(BAND_ALERTS, days.where("is_stale").select(*DAY), alerts)
+    bars = store.matching(INTRADAY_HISTORY, days.select(*DAY))
+    closes = bars.select(*DAY, "bar_time", "close_price")
+    banded = bollinger(closes, series=layout_for(closes, ["symbol"], ["bar_time"]))
+    outside = banded.withColumn("band_position", band_position()).where("band_position <> 'inside'")
+    stale = days.where("is_stale").select(*DAY)
+    store.replace(BAND_ALERTS, stale, outside.join(stale, DAY, "left_semi"))
 
 
 def _dated(deliveries: DataFrame) -> DataFrame:

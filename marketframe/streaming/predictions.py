@@ -19,8 +19,8 @@ RUN_METRICS = Table(
 def update_run_metrics(store: Store, predictions: DataFrame, runs: DataFrame) -> None:
     """Keep each run's errors per split. The rows are kept too, so that repeats count once."""
     store.upsert(PREDICTIONS, nullify_non_finite(predictions))
-    touched = predictions.select("execution_id").distinct()
-    rows = store.read(PREDICTIONS).join(touched, "execution_id", "left_semi")
+    touched = predictions.select("execution_id")
+    rows = store.matching(PREDICTIONS, touched)
     errors = error_metrics(rows, RUN_METRICS.key, ("rmse", "mae", "r2"))
     scales = runs.select("execution_id", "symbol", "target_scale")
     known = errors.join(scales, "execution_id", "left")

@@ -14,6 +14,7 @@ from marketframe.models.fitting import load_model
 from marketframe.models.forecaster import Forecaster
 from marketframe.models.tuning import Search
 from marketframe.plans import budgets, features_sql, samples_sql, searches, training
+from tests.builders import rows_of
 from tests.compare import run_sql
 
 KEY = ["symbol", "bar_date"]
@@ -107,6 +108,12 @@ def test_a_saved_model_scores_without_training(spark, market, expected, tmp_path
     assert (first.fitted_price / first.actual_price - 1).abs().mean() < 0.05
 
 
+def test_a_sound_model_passes_the_sample_check(spark, market, expected):
+    counts = expected["tabular"].groupby("symbol").size()
+    report = training.sample_prediction_check(spark, market)
+    assert rows_of(report) == [(symbol, count, 0, 0, 0) for symbol, count in counts.items()]
+
+
 def test_the_next_open_comes_from_the_newest_rows(spark, market, expected):
     result = training.next_open_forecast(spark, market).collect()
     assert {row.symbol for row in result} == set(expected["sequence"].symbol)

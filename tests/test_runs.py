@@ -12,10 +12,12 @@ from marketframe.models import tuning
 from marketframe.models.automl import Selection
 from marketframe.plans import budgets, features_sql, runs, samples_sql
 from marketframe.plans.runs import AS_OF
+from marketframe.presets import AUTOML, SEQUENCE
 from marketframe.runs import automl as automl_runs
 from marketframe.runs.automl import AutomlConfig, automl_run, start_run
 from marketframe.runs.inputs import MarketData
-from marketframe.runs.sequence import SequenceConfig, latest_forecaster, sequence_run
+from marketframe.runs.outputs import latest_forecaster
+from marketframe.runs.sequence import SequenceConfig, sequence_run
 from marketframe.sources.database import Database, read_jdbc
 from marketframe.tables import automl, sequence
 from tests.builders import day, rows_of
@@ -69,7 +71,7 @@ def test_a_sequence_run_stores_every_sample_and_a_rerun_repeats_no_key(
 
     monkeypatch.delattr(tuning, "run_search")
     assert runs.sequence_forecast_run(spark, market, store.root).count() == len(samples)
-    epochs = len(latest_forecaster(store).model.epochs)
+    epochs = len(latest_forecaster(store, SEQUENCE).model.epochs)
     assert rows_of(store.read(sequence.LOSS_DATA), "execution_id") == [(2,)] * 3 * epochs
     log = store.read(sequence.EVALUATION_RESULTS)
     assert rows_of(log, "evaluation_id") == list(zip(range(1, 7)))
@@ -84,7 +86,7 @@ def test_a_stopped_sequence_run_shows_no_results(market, store, monkeypatch):
         sequence_run(MarketData(market), store, AS_OF, SequenceConfig(setting=budgets.RECURRENT))
     assert all(store.read(table).isEmpty() for table in sequence.TABLES)
     with pytest.raises(LookupError):
-        latest_forecaster(store)
+        latest_forecaster(store, SEQUENCE)
 
 
 def test_a_selection_run_stores_its_rows_under_the_next_id(spark, market, store):
@@ -100,7 +102,9 @@ def test_a_selection_run_stores_its_rows_under_the_next_id(spark, market, store)
         np.testing.assert_allclose(fitted.actual_price, train.target)
         assert (rows.rmse < 0.5).all()
     settings = store.read(automl.EXECUTION_SETTINGS)
-    assert rows_of(settings, "forecast_steps", "max_models") == [(21, 4)]
+    leader = latest_forecaster(store, AUTOML).model.setting.to_json()
+    assert rows_of(settings, "max_models", "model_parameters") == [(4, leader)]
+    assert rows_of(settings, "forecast_steps", "target_column") == [(21, "open_price")]
 
 
 def test_a_restart_takes_over_the_saved_model(spark, market, searches_done):
@@ -132,12 +136,12 @@ def test_the_command_line_runs_with_chosen_symbols_and_settings(market, store, c
     cli.main(["sequence-run", *common, "--end", "2023-01-01", "--config", json.dumps(config)])
     assert capsys.readouterr().out == "1\n"
     assert rows_of(store.read(sequence.LOSS_DATA), "symbol", "epoch") == [("WAVE", 0)]
-    model = latest_forecaster(store).model
+    model = latest_forecaster(store, SEQUENCE).model
     assert (model.setting.units, model.setting.batch_size, model.shape.steps) == (2, 16, 5)
 
 
 def test_the_command_line_selects_a_model_and_publishes_the_run(spark, market, store, tmp_path):
-    database, connection = Database.embedded(), tmp_path / "database.json"
+    database, connection = Database.embedded(spark), tmp_path / "database.json"
     connection.write_text(json.dumps({"url": database.url}))
     run = ["automl-run", "--data", market, "--as-of", "2024-08-01"]
     cli.main([*run, "--store", store.root, "--config", json.dumps({"selection": ONE_NETWORK})])

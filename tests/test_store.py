@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marketframe.sources.database import Database, publish_jdbc, read_jdbc
 from marketframe.sources.landed import SchemaMismatchError
 from marketframe.sources.store import DuplicateKeyError, Store, Table
-from tests.builders import rows_of
+from tests.builders import day, instant, rows_of
 
 SCHEMA = "id bigint, value string, revision int"
 ITEMS = Table("items", SCHEMA, ("id",), version=("revision",))
@@ -45,6 +45,28 @@ def test_a_change_rewrites_only_the_files_that_it_touches(spark, frame, scattere
     assert rows_of(earlier_view, "id") == [(n,) for n in range(50)]
 
 
+def test_small_files_are_folded_together(spark, frame, monkeypatch):
+    monkeypatch.setattr("marketframe.sources.store.MAX_SMALL_FILES", 2)
+    store, file_counts = Store(spark, small_bytes=0), []
+    for number in range(4):
+        store.upsert(ITEMS, frame(SCHEMA, [(number, "a", 1)]))
+        file_counts.append(len(store.current_files()))
+    assert file_counts == [1, 2, 3, 1]
+    assert rows_of(store.read(ITEMS), "id") == list(zip(range(4)))
+
+
+def test_key_ranges_reach_the_scan_of_a_large_table(spark, frame, capsys):
+    schema = "symbol string, day date, at timestamp"
+    store, ticks = Store(spark, small_bytes=0), Table("ticks", schema, ("symbol", "day", "at"))
+    rows = [("Aé"[n % 2], day(n), instant(n + 1e-9)) for n in range(6)]
+    store.create_from(ticks, frame(schema, rows))
+    found = store.matching(ticks, frame(schema, [rows[1], rows[4], rows[4]]))
+    assert rows_of(found) == [rows[4], rows[1]]
+    assert store.matching(ticks, frame(schema, [])).isEmpty()
+    found.explain("formatted")
+    assert f"GreaterThanOrEqual(day,{day(1)})" in capsys.readouterr().out
+
+
 def test_a_stopped_transaction_changes_no_table(spark, frame, store):
     store.create(OTHERS)
     store.create_from(ITEMS, frame(SCHEMA, [(1, "kept", 1)]))
@@ -85,7 +107,7 @@ def test_the_slower_of_two_writers_fails(spark, store):
 
 
 def test_deliveries_replace_keys_and_survive_interruptions_and_retries(spark, frame):
-    database, schema = Database.embedded(), "id bigint, day date, symbol string, price double"
+    database, schema = Database.embedded(spark), "id bigint, day date, symbol string, price double"
     first = [
         (1, date(1999, 12, 31), 'O\'Ñ "x" ', 0.1 + 0.2),
         (2**62 + 1, date(2024, 3, 10), "B", None),

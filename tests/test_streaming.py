@@ -60,7 +60,9 @@ def test_a_correction_days_earlier_withdraws_an_alert_and_lowers_a_high(frame, s
     assert max(rows_of(store.read(intraday.DAILY_BARS), "high_price")) == (11,)
 
 
-def test_small_scattered_batches_raise_the_same_alerts_as_one(frame, store, tmp_path):
+def test_small_scattered_batches_raise_the_same_alerts_as_one(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketframe.operators.series.WHOLE_SERIES_ROWS", 0)
+    store = Store(spark, small_bytes=0)
     rng = np.random.default_rng(2)
     ticks = [tick(n, float(close)) for n, close in enumerate(rng.standard_t(2, 400).cumsum())]
     write_rows(tmp_path / "intraday_bars.parquet", "intraday_bars", ticks)
