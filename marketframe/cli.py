@@ -50,6 +50,8 @@ def overridden(defaults, overrides: dict):
     """A copy of a settings dataclass with the members of a JSON object, nested ones included."""
     changes = {}
     for name, value in overrides.items():
+        if name not in vars(defaults):
+            raise SystemExit(f"Unknown setting {name!r}; choose from {list(vars(defaults))}")
         current = getattr(defaults, name)
         if is_dataclass(current):
             changes[name] = overridden(current, value)
@@ -114,8 +116,10 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     """Run one ready-made job."""
-    store = {"store_dir": options.store} if options.store else {}
-    result = jobs()[options.name](build_session(), options.data, **store)
+    job, store = jobs()[options.name], {"store_dir": options.store} if options.store else {}
+    if store and "store_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.name} stores nothing, so it takes no --store")
+    result = job(build_session(), options.data, **store)
     if options.output:
         result.write.parquet(options.output)
     else:

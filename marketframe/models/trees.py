@@ -92,6 +92,4 @@ def _estimator(setting: TreeSetting) -> RandomForestRegressor | GBTRegressor:
         return RandomForestRegressor(numTrees=setting.trees, **parameters)
     if isinstance(setting, SubsampledBoosting):
         parameters |= {"subsamplingRate": setting.row_share, "minInfoGain": setting.min_gain}
-    return GBTRegressor(
-        maxIter=setting.trees, stepSize=setting.learning_rate, **parameters
-    )
+    return GBTRegressor(maxIter=setting.trees, stepSize=setting.learning_rate, **parameters)

@@ -118,6 +118,13 @@ class WholeSeries(Series):
         """The window over one whole series."""
         return Window.partitionBy(*self.keys).orderBy(*self.order)
 
+    def ordered(self, frame: DataFrame) -> DataFrame:
+        """The same rows, with each series in order and within one partition."""
+        # Spark drops a `repartition` that a join has already done, and may then undo that join's
+        # shuffle at run time. It always honours a window, so one is kept in the plan instead.
+        numbered = frame.withColumn("_row_number", F.row_number().over(self.window()))
+        return numbered.where(F.col("_row_number") > 0).drop("_row_number")
+
     def trailing(self, frame: DataFrame, rows: int, columns: WindowColumns) -> DataFrame:
         return frame.withColumns(columns(self.window()))
 
@@ -126,8 +133,7 @@ class WholeSeries(Series):
         return frame.withColumns({k: t.aggregate(t.values).over(rows) for k, t in totals.items()})
 
     def smooth(self, frame: DataFrame, recurrence: Recurrence) -> DataFrame:
-        ordered = frame.repartition(*self.keys).sortWithinPartitions(*self.keys, *self.order)
-        return smooth_partitions(ordered, self.keys, recurrence)
+        return smooth_partitions(self.ordered(frame), self.keys, recurrence)
 
 
 @dataclass(frozen=True, eq=False)

@@ -98,7 +98,7 @@ class Samples:
 
     def ordered(self) -> DataFrame:
         """All rows, each symbol within one partition and in date order."""
-        return self.rows.repartition("symbol").sortWithinPartitions("symbol", "bar_date")
+        return DAILY.ordered(self.rows)
 
     def with_windows(self) -> DataFrame:
         """All rows with ``lookback``, an array of arrays. Reading a malformed one fails the job."""

@@ -5,12 +5,14 @@ writes new files, and then one small numbered commit file that lists every table
 A job that stops early has committed nothing. Files are never changed or removed, so a frame that
 was read earlier stays valid.
 
-A store takes one writer at a time; a writer that finds its commit number taken fails.
+Threads that share a ``Store`` take turns. Any other second writer finds its commit number taken
+and fails.
 """
 
 import copy
+import threading
 import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -65,20 +67,22 @@ class Store:
         self._commit = max((int(name.removesuffix(".json")) for name in commits), default=1) - 1
         self._committed: dict = {"schemas": {}, "files": {}, "notes": {}}
         self._draft: dict | None = None
+        self._turn = threading.RLock()
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Commit all changes in the block at once. Reads inside it already see them."""
-        if self._draft is not None:
-            yield
-            return
-        self._draft = copy.deepcopy(self._state())
-        try:
-            yield
-            if self._draft != self._committed:
-                files.create_json(self.spark, self._commit_path(self._commit + 1), self._draft)
-        finally:
-            self._draft = None
+        with self._turn:
+            if self._draft is not None:
+                yield
+                return
+            self._draft = copy.deepcopy(self._state())
+            try:
+                yield
+                if self._draft != self._committed:
+                    files.create_json(self.spark, self._commit_path(self._commit + 1), self._draft)
+            finally:
+                self._draft = None
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent. An existing table must have the same schema."""
@@ -93,11 +97,13 @@ class Store:
         with self.transaction():
             if table.name not in self._draft["schemas"]:
                 self.create(table)
-                self._write(table, table.conform(rows))
+                self._write(table, rows)
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows."""
-        return self._load(table, self._state()["files"][table.name])
+        if (paths := self._state()["files"].get(table.name)) is None:
+            raise LookupError(f"The store has no table {table.name}")
+        return self._load(table, paths)
 
     def matching(self, table: Table, scope: DataFrame) -> DataFrame:
         """The table's rows that match a row of ``scope`` on its columns."""
@@ -117,23 +123,19 @@ class Store:
 
     def upsert(self, table: Table, rows: DataFrame) -> None:
         """Insert rows or replace those with the same key, as far as the table's version allows."""
-
-        def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-            both = stored.withColumn("_incoming", F.lit(False)).unionByName(
-                incoming.withColumn("_incoming", F.lit(True))
-            )
-            return latest_rows(both, table.key, [*table.version, "_incoming"]).drop("_incoming")
-
-        self._rewrite(table, table.conform(rows), table.key, merge)
+        with self._rewriting(table, table.conform(rows), table.key) as (paths, incoming):
+            stored = self._load(table, paths).withColumn("_incoming", F.lit(False))
+            both = stored.unionByName(incoming.withColumn("_incoming", F.lit(True)))
+            self._write(table, latest_rows(both, table.key, [*table.version, "_incoming"]))
 
     def replace(self, table: Table, scope: DataFrame, rows: DataFrame | None = None) -> None:
         """Delete the rows that match a row of ``scope`` on its columns, and add ``rows``."""
-
-        def merge(stored: DataFrame, removed: DataFrame) -> DataFrame:
-            kept = stored.join(removed, scope.columns, "left_anti").select(*stored.columns)
-            return kept if rows is None else kept.unionByName(table.conform(rows))
-
-        self._rewrite(table, scope.distinct(), scope.columns, merge)
+        with self._rewriting(table, scope.distinct(), scope.columns) as (paths, removed):
+            # In one union with the kept rows, Spark would give the new rows too few tasks.
+            if paths:
+                self._write(table, self._load(table, paths).join(removed, scope.columns, "anti"))
+            if rows is not None:
+                self._write(table, rows)
 
     def note(self, name: str, default=None):
         """A small JSON value that is committed along with the tables."""
@@ -149,14 +151,11 @@ class Store:
         listed = self._state()["files"].values()
         return [f"{self.root}/{path}" for paths in listed for path in paths]
 
-    def _rewrite(
-        self,
-        table: Table,
-        changes: DataFrame,
-        on: Sequence[str],
-        merge: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        """Merge ``changes`` with the files that hold a matching row. All other files stay."""
+    @contextmanager
+    def _rewriting(
+        self, table: Table, changes: DataFrame, on: Sequence[str]
+    ) -> Iterator[tuple[list[str], DataFrame]]:
+        """Yield the files that the changes touch, and the changes; then retire those files."""
         with self.transaction(), temporary_stages(self.spark):
             self.create(table)
             sizes = self._draft["files"][table.name]
@@ -164,7 +163,7 @@ class Store:
             if self._is_large(table):
                 changes = stage(changes)
                 touched = self._files_to_rewrite(table, changes.select(*on))
-            self._write(table, merge(self._load(table, touched), changes))
+            yield touched, changes
             for path in touched:
                 del sizes[path]
 
@@ -192,7 +191,7 @@ class Store:
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
         # Rows that differ only in the last key column tend to change together, so they share a
         # file. Rebalancing merges small partitions and splits those of a hot key.
-        clustered = rows.hint("rebalance", *(table.key[:-1] or table.key))
+        clustered = table.conform(rows).hint("rebalance", *(table.key[:-1] or table.key))
         writer = clustered.sortWithinPartitions(*table.key).write.format(table.file_format)
         writer.save(f"{self.root}/{folder}")
         written = files.list_files(self.spark, f"{self.root}/{folder}")
@@ -206,14 +205,16 @@ class Store:
         return reader.load([f"{self.root}/{path}" for path in paths])
 
     def _state(self) -> dict:
-        if self._draft is not None:
-            return self._draft
-        known = self._commit
-        while files.exists(self.spark, self._commit_path(self._commit + 1)):
-            self._commit += 1
-        if self._commit != known:
-            self._committed = files.read_json(self.spark, self._commit_path(self._commit))
-        return self._committed
+        with self._turn:
+            if self._draft is not None:
+                return self._draft
+            newest = self._commit
+            while files.exists(self.spark, self._commit_path(newest + 1)):
+                newest += 1
+            if newest != self._commit:
+                self._committed = files.read_json(self.spark, self._commit_path(newest))
+                self._commit = newest
+            return self._committed
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:012d}.json"

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,7 +87,8 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors inside the block. Lost partitions are recomputed."""
-    frame.persist()
+    # Serialised blocks are compressed, which takes back most of what overlapping windows add.
+    frame.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield frame
     finally:

@@ -120,6 +120,14 @@ def test_later_bars_and_other_symbols_never_change_a_row(ragged_bars):
     assert rows_of(from_all) == rows_of(indicators.all_indicators(ragged_bars.where(early)))
 
 
+def test_series_stay_whole_after_a_join_that_turns_into_a_broadcast(
+    ragged_bars, scattered, settings
+):
+    settings({"spark.sql.adaptive.autoBroadcastJoinThreshold": "10m"})
+    chosen = ragged_bars.join(ragged_bars.select("symbol"), "symbol", "left_semi")
+    assert_same_rows(indicators.rsi(chosen), indicators.rsi(ragged_bars))
+
+
 def test_no_bars_give_no_rows(frame):
     assert indicators.all_indicators(frame(f"{CLOSES}, volume double", []), SplitSeries()).isEmpty()
 

@@ -1,5 +1,6 @@
 """The result store and delivery to a database."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -106,6 +107,16 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert store.note("owner") == "fast"
 
 
+def test_threads_that_share_a_store_take_turns(store):
+    def count_up(_) -> None:
+        with store.transaction():
+            store.set_note("count", store.note("count", 0) + 1)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(count_up, range(12)))
+    assert Store(store.spark, store.root).note("count") == 12
+
+
 def test_deliveries_replace_keys_and_survive_interruptions_and_retries(spark, frame):
     database, schema = Database.embedded(spark), "id bigint, day date, symbol string, price double"
     first = [
