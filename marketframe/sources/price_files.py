@@ -17,13 +17,12 @@ DATE_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2},"
 # After the date, each field is a plain decimal or one of the spellings of a missing value.
 VALUES_PATTERN = r"^[^,]*(?:,(?:-?[0-9]+(?:\.[0-9]+)?|null|NaN|))*\z"
 
+# Files are parsed in pieces of this many lines, so that a very long one is shared among tasks.
+PIECE_LINES = 5_000
+
 
 def parse_lines(price_files: DataFrame) -> DataFrame:
     """One row per data line: its file, ``line_no``, ``line_text`` and, if bad, a ``reason``."""
-    body = F.regexp_replace("body", f"^{BYTE_ORDER_MARK}", "")
-    lines = price_files.select(
-        "file_id", "ticker", "fetched_at", F.posexplode(F.split(body, "\n")).alias("index", "raw")
-    )
     text = F.col("line_text")
     fields = F.split(text, ",")
     has_date = text.rlike(DATE_PATTERN) & F.get(fields, 0).try_cast("date").isNotNull()
@@ -32,13 +31,8 @@ def parse_lines(price_files: DataFrame) -> DataFrame:
         .when(~has_date, "bad_date")
         .when(~text.rlike(VALUES_PATTERN), "bad_number")
     )
-    numbered = {"line_no": F.col("index") + 1, "line_text": F.regexp_replace("raw", r"\r\z", "")}
-    return (
-        lines.withColumns(numbered)
-        .where((text != "") & ~text.startswith(HEADER_START))
-        .withColumn("reason", reason)
-        .drop("index", "raw")
-    )
+    lines = _numbered_lines(price_files).where((text != "") & ~text.startswith(HEADER_START))
+    return lines.withColumn("reason", reason)
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -56,3 +50,20 @@ def typed_bars(lines: DataFrame) -> DataFrame:
         value = F.get("fields", index).try_cast(spark_type)
         values.append((finite(value) if spark_type == "double" else value).alias(name))
     return good.select(symbol.alias("symbol"), *values, "file_id", "fetched_at", "line_no")
+
+
+def _numbered_lines(price_files: DataFrame) -> DataFrame:
+    origin = ("file_id", "ticker", "fetched_at")
+    lines = F.split(F.regexp_replace("body", f"^{BYTE_ORDER_MARK}", ""), "\n")
+    starts = F.sequence(F.lit(1), F.array_size("lines"), F.lit(PIECE_LINES))
+    cut = F.transform(starts, lambda start: F.slice("lines", start, PIECE_LINES))
+    pieces = (
+        price_files.withColumn("lines", lines)
+        .select(*origin, F.posexplode_outer(cut).alias("piece", "lines"))
+        .repartition("file_id", "piece")
+    )
+    return pieces.select(*origin, "piece", F.posexplode("lines").alias("index", "raw")).select(
+        *origin,
+        (F.col("piece") * PIECE_LINES + F.col("index") + 1).alias("line_no"),
+        F.regexp_replace("raw", r"\r\z", "").alias("line_text"),
+    )

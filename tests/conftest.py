@@ -27,7 +27,6 @@ def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.buffer.pageSize": "1m",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": java_options,

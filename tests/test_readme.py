@@ -1,12 +1,18 @@
-"""The README's Python examples run as written."""
+"""The README's examples run as written, and it lists every job."""
 
 import re
 import shutil
 from pathlib import Path
 
+from marketframe.cli import jobs
+
 README = Path(__file__).resolve().parents[1] / "README.md"
 
 
+def test_every_job_is_listed():
+    assert [name for name in jobs() if f"| `{name}` |" not in README.read_text()] == []
+
+
 def test_the_examples_run(spark, market, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -55,7 +55,8 @@ BAD_LINES = {
 HEADER = "\N{ZERO WIDTH NO-BREAK SPACE}Date,Open,High,Low,Close,Adj Close,Volume"
 
 
-def test_each_bad_line_is_reported_and_the_rest_of_its_file_counts(frame):
+def test_each_bad_line_is_reported_and_the_rest_of_its_file_counts(frame, monkeypatch):
+    monkeypatch.setattr("marketframe.sources.price_files.PIECE_LINES", 4)
     body = "\r\n".join([HEADER, "", *BAD_LINES, "2024-02-29,-1.50,,null,NaN,007,0", ""])
     landed = [(1, " brk.ß ", instant(0), body)]
     landed += [(2, "X", instant(0), None), (3, "X", instant(0), "")]

@@ -47,6 +47,13 @@ def test_files_that_land_later_are_picked_up_and_the_latest_fetch_wins(spark, st
     assert rows_of(store.read(PRICE_HISTORY), "close_price") == [(2,), (3,)]
 
 
+def test_a_backfill_sees_what_a_small_table_gained_since(spark, store, tmp_path):
+    for number in range(2):
+        part = tmp_path / "price_bars.parquet" / f"{number}.parquet"
+        write_rows(part, "price_bars", [bar("A", number, 1.0)])
+        assert streams.stream_price_history(spark, str(tmp_path), store.root).count() == number + 1
+
+
 def test_a_correction_days_earlier_withdraws_an_alert_and_lowers_a_high(frame, store):
     def deliver(*ticks: tuple) -> list[tuple]:
         intraday.update_band_alerts(store, frame(SCHEMAS["intraday_bars"], ticks))
