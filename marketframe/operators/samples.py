@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketframe.operators.outliers import iqr_filter
 from marketframe.operators.scaling import fit_scaler, standardize, unstandardize
@@ -51,6 +52,11 @@ class TrainingSet:
         preset = self.preset
         return Samples.cut(self.scaled(), preset.features, preset.label, preset.steps)
 
+    def digest(self) -> str:
+        """A short text that tells whether two training sets have the same rows."""
+        count, hashed = self.rows.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+        return f"{count}_{hashed}"
+
     def in_prices(self, predictions: DataFrame) -> DataFrame:
         """Add ``actual_price`` and ``predicted_price`` to scaled labels and predictions."""
         prices = {"actual_price": "label", "predicted_price": "prediction"}

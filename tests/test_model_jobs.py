@@ -12,8 +12,11 @@ from marketframe.models import tuning
 from marketframe.models.automl import Selection
 from marketframe.models.fitting import load_model
 from marketframe.models.forecaster import Forecaster
+from marketframe.models.neural import fit_on_shards
 from marketframe.models.tuning import Search
 from marketframe.plans import budgets, features_sql, samples_sql, searches, training
+from marketframe.presets import SEQUENCE
+from marketframe.runs.inputs import MarketData
 from tests.builders import rows_of
 from tests.compare import run_sql
 
@@ -137,11 +140,12 @@ def test_a_search_scores_four_settings_and_saves_the_best(spark, market, expecte
     assert (trials.score <= 1).all()
     np.testing.assert_allclose(trials.mean_score, settings.score.transform("mean"))
     assert trials.is_best.equals(trials.mean_score == trials.mean_score.max())
-    [saved] = [json.loads(path.read_text()) for path in tmp_path.glob("*.json")]
+    [saved] = [json.loads(path.read_text()) for path in tmp_path.glob("*/best/*.json")]
     assert all(saved[name] == trials[trials.is_best][name].iloc[0] for name in searches.SETTING)
 
 
-def test_the_leaderboard_ranks_all_families_by_held_out_error(spark, market, expected, tmp_path):
+def test_the_leaderboard_ranks_by_held_out_error(spark, market, expected, tmp_path, monkeypatch):
+    monkeypatch.setattr("marketframe.models.automl.CANDIDATES_AT_ONCE", 3)
     board = sorted(searches.automl_leaderboard(spark, market, str(tmp_path)).collect())
     train, held_out = train_of(expected["tabular"]), pd.read_parquet(tmp_path / "out_of_fold")
     squared = ((held_out.prediction - held_out.label) ** 2).groupby(held_out.candidate_id).mean()
@@ -155,6 +159,24 @@ def test_the_leaderboard_ranks_all_families_by_held_out_error(spark, market, exp
     assert leader.model.setting.to_json() == board[0].model_parameters
 
 
+def test_a_stopped_search_repeats_no_finished_setting(spark, market, tmp_path, monkeypatch):
+    data, fitted = MarketData(market).training_set(spark, SEQUENCE), []
+    search = Search("grid", {"units": (1, 2), "epochs": (1,)}, folds=2, base=budgets.RECURRENT)
+
+    def stop_once_after_the_first_setting(shards, fits):
+        for model in fit_on_shards(shards, fits):
+            fitted.append(model.setting.units)
+            if len(fitted) == 3:
+                raise InterruptedError
+            yield model
+
+    monkeypatch.setattr(tuning, "fit_on_shards", stop_once_after_the_first_setting)
+    with pytest.raises(InterruptedError):
+        tuning.run_search(data, search, str(tmp_path))
+    assert list(tuning.run_search(data, search, str(tmp_path)).mean_scores()) == [0, 1]
+    assert fitted == [1, 1, 2, 2, 2]
+
+
 def explore(search: Search, score) -> dict[int, float]:
     candidates, scores = search.candidates(), {}
     while chosen := search.next_candidates(scores):
