@@ -1,5 +1,9 @@
 """Ready-made jobs. Each takes a session and the folder of landed tables and returns a DataFrame.
 
+A job that stores something takes a ``store_dir``, by default a new folder under the shared one.
+Upserts and streams continue an existing store. Jobs that write a whole table or model need a folder
+that does not hold one yet, because nothing is ever overwritten.
+
 A ``*_sql`` module beside a job module states the same results in DuckDB SQL. The tests compare
 the two.
 """

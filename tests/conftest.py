@@ -19,9 +19,8 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
-    # Small inputs never repay the optimising compiler, and Derby would log to the working folder.
     java_options = (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC -Xmn256m "
+        "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m "
         f"-Dderby.stream.error.file={folder}/derby.log"
     )
     settings = {

@@ -123,6 +123,12 @@ def test_many_shards_and_slices_use_every_sample_once(waves, monkeypatch):
     assert last.loss < first.loss / 2
 
 
+def test_a_wild_feature_value_does_not_carry_the_prediction_away(waves):
+    wild = waves.withColumn("noise", F.expr("if(split_name = 'test', 1e12, noise)"))
+    predictions = fit_model(cut(wild), DENSE).predict(cut(wild))
+    assert predictions.agg(F.max(F.abs("prediction"))).first()[0] < 100
+
+
 def test_training_stops_after_two_epochs_without_a_better_loss(waves):
     contrary = waves.withColumn("y", F.expr("if(split_name = 'train', 50, -50)").cast("double"))
     samples = Samples.cut(contrary, ["x"], "y", steps=6)
@@ -134,7 +140,11 @@ def test_training_stops_after_two_epochs_without_a_better_loss(waves):
 def test_each_fold_is_predicted_by_the_model_that_held_it_out(waves, setting):
     samples = cut(waves).shuffled_folds(2)
     models = dict(enumerate(fit_all(samples, shuffled_fits(setting, 2))))
-    first, second = (models[k].predict(samples).where(F.col("fold") == k) for k in models)
+    # Scoring the samples without folds shows that shuffling leaves their windows as they were.
+    first, second = (
+        align_labels(samples.frame().where(F.col("fold") == fold), model.predict(cut(waves)))
+        for fold, model in models.items()
+    )
     assert_same_rows(held_out_predictions(samples, models), first.union(second))
 
 
