@@ -119,20 +119,6 @@ class Samples:
         rows = self._samples_among(self.with_windows()).where(has_label)
         return rows.select(*rows.drop("label").columns, "label")
 
-    def flat(self) -> DataFrame:
-        """Like :meth:`nested`, with the window's rows one after the other in ``lag_values``."""
-        flattened = self.nested().withColumn("lookback", F.flatten("lookback"))
-        return flattened.withColumnRenamed("lookback", "lag_values")
-
-    def wide(self) -> DataFrame:
-        """Like :meth:`nested`, with a column ``<feature>_<step>`` per value; step 0 is oldest."""
-        values = [
-            f"lag_values[{step * len(self.shape.features) + index}] AS `{name}_{step}`"
-            for step in range(self.shape.steps)
-            for index, name in enumerate(self.shape.features)
-        ]
-        return self.flat().selectExpr("* EXCEPT (lag_values)", *values)
-
     def _samples_among(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(IS_SAMPLE)).drop(IS_SAMPLE, VALUES)
 
@@ -144,5 +130,27 @@ def lookback_windows(
     return Samples.cut(rows, features, label, steps).nested()
 
 
+def flatten_windows(samples: DataFrame) -> DataFrame:
+    """Replace ``lookback`` by ``lag_values``, the window's rows one after the other."""
+    flattened = samples.withColumn("lookback", F.flatten("lookback"))
+    return flattened.withColumnRenamed("lookback", "lag_values")
+
+
+def unflatten_windows(samples: DataFrame, shape: WindowShape) -> DataFrame:
+    """The inverse of :func:`flatten_windows`."""
+    width = len(shape.features)
+    rows = F.array(*[F.slice("lag_values", 1 + step * width, width) for step in range(shape.steps)])
+    return samples.withColumn("lag_values", rows).withColumnRenamed("lag_values", "lookback")
+
+
+def name_lag_columns(samples: DataFrame, shape: WindowShape, numbered: bool = False) -> DataFrame:
+    """Replace ``lag_values`` by columns ``<feature>_<step>``, step 0 oldest, or ``C1`` onward."""
+    names = [f"{feature}_{step}" for step in range(shape.steps) for feature in shape.features]
+    if numbered:
+        names = [f"C{number}" for number in range(1, len(names) + 1)]
+    values = [f"lag_values[{index}] AS `{name}`" for index, name in enumerate(names)]
+    return samples.selectExpr("* EXCEPT (lag_values)", *values)
+
+
 def _complaint(problem: str) -> Column:
     return F.concat_ws(" ", F.lit(f"{problem} for"), "symbol", F.col("bar_date").cast("string"))

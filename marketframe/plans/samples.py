@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import profiles, scaling, splits
 from marketframe.operators.samples import TrainingSet, training_samples
+from marketframe.operators.windows import flatten_windows, name_lag_columns
 from marketframe.presets import AUTOML, LEAK_FREE, SEQUENCE
 from marketframe.runs.inputs import MarketData
 from marketframe.sources.market import BAR_KEY, scan_bar_dates, scan_prices, scan_releases
@@ -46,8 +47,9 @@ def automl_training_samples(
     data = MarketData(data_dir).training_set(spark, AUTOML)
     _write_scalers(data, folder)
     samples = data.samples()
-    write_table(samples.wide(), f"{folder}/samples")
-    return samples.flat()
+    flat = flatten_windows(samples.nested())
+    write_table(name_lag_columns(flat, samples.shape), f"{folder}/samples")
+    return flat
 
 
 def leak_free_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:

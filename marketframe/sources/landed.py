@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from marketframe.functions.numeric import finite
+from marketframe.sources import files
 
 BAR_VALUES = ("open_price", "high_price", "low_price", "close_price", "adj_close_price", "volume")
 INTRADAY_VALUES = ("open_price", "high_price", "low_price", "close_price", "volume")
@@ -42,18 +43,24 @@ class SchemaMismatchError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a landed table lies: one Parquet file, or a folder of them."""
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
+    """The file or folder of a landed table: ``<table>.parquet``, or else ``<table>.csv``."""
+    stem = f"{str(data_dir).rstrip('/')}/{table}"
+    for path in (f"{stem}.parquet", f"{stem}.csv"):
+        if files.exists(spark, path):
+            return path
+    raise FileNotFoundError(f"Found neither {stem}.parquet nor {stem}.csv")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a landed table with its declared schema.
+    """Read a landed table with its declared schema, and fail if it has another.
 
-    Spark would fill an absent column with nulls, so the stored schema is checked first.
+    A CSV table needs a header with exactly the declared columns, and is checked as it is read.
     """
-    path = table_path(data_dir, table)
-    declared = StructType.fromDDL(SCHEMAS[table])
+    path, declared = table_path(spark, data_dir, table), StructType.fromDDL(SCHEMAS[table])
+    if path.endswith(".csv"):
+        return spark.read.csv(path, declared, header=True, enforceSchema=False, mode="FAILFAST")
+    # Spark would fill an absent Parquet column with nulls.
     require_columns(spark.read.parquet(path).schema, declared, table)
     return spark.read.schema(declared).parquet(path)
 

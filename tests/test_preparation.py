@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from marketframe.operators import outliers, scaling, splits
+from marketframe.operators import outliers, scaling, splits, windows
 from marketframe.operators.features import feature_table
 from marketframe.operators.skew import join_per_key
 from marketframe.operators.windows import Samples, WindowShape, lookback_windows
@@ -148,8 +148,12 @@ def split_rows(frame):
 def test_a_window_holds_the_earlier_rows_of_its_split(split_rows):
     samples = Samples.cut(split_rows, ["x", "y"], "x", steps=2)
     assert rows_of(samples.nested()) == [("A", day(2), "train", [[0, 0], [1, -1]], 2)]
-    assert rows_of(samples.flat(), "lag_values") == [([0, 0, 1, -1],)]
-    assert rows_of(samples.wide(), "x_0", "y_0", "x_1", "y_1", "label") == [(0, 0, 1, -1, 2)]
+    flat = windows.flatten_windows(samples.nested())
+    assert rows_of(flat, "lag_values") == [([0, 0, 1, -1],)]
+    assert_same_rows(windows.unflatten_windows(flat, samples.shape), samples.nested())
+    for numbered, names in ((False, "x_0 y_0 x_1 y_1"), (True, "C1 C2 C3 C4")):
+        wide = windows.name_lag_columns(flat, samples.shape, numbered)
+        assert rows_of(wide, *names.split(), "label") == [(0, 0, 1, -1, 2)]
 
 
 def test_the_upcoming_window_ends_on_the_newest_row(split_rows):

@@ -5,6 +5,8 @@ from datetime import date
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from marketframe.sources.landed import SCHEMAS, SchemaMismatchError, read_table
 from marketframe.sources.market import current_bars, scan_macro, scan_prices
@@ -35,6 +37,17 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "stored_forecasts")
 
 
+def test_a_table_may_be_csv_with_the_declared_header(spark, tmp_path):
+    table = tmp_path / "macro_observations.csv"
+    table.write_text("series_id,obs_date,obs_value,released_on\nGDP,2022-01-03,NaN,2022-01-04\n")
+    assert rows_of(scan_macro(spark, str(tmp_path))) == [("GDP", day(0), None, day(1))]
+    table.write_text("series_id,released_on,obs_value,obs_date\nGDP,2022-01-04,1.0,2022-01-03\n")
+    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
+        scan_macro(spark, str(tmp_path)).collect()
+    with pytest.raises(FileNotFoundError):
+        scan_prices(spark, str(tmp_path))
+
+
 # These lines are deliberately corrupted, and made up for the test.
 BAD_LINES = {
     "<html>Not found</html>": "field_count",

@@ -47,6 +47,23 @@ def test_files_that_land_later_are_picked_up_and_the_latest_fetch_wins(spark, st
     assert rows_of(store.read(PRICE_HISTORY), "close_price") == [(2,), (3,)]
 
 
+def test_a_running_feed_can_be_read_meanwhile(spark, store, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = watch_folder(spark, str(landing), "price_bars")
+    feed = start_feed(stream, store, merge_downloads, "history", every="1 second")
+    try:
+        for number in range(2):
+            write_rows(landing / "_upload", "price_bars", [bar("A", number, 1.0)])
+            (landing / "_upload").rename(landing / f"{number}.parquet")
+            # The first call may return on a look at the folder that began before the file landed.
+            feed.processAllAvailable()
+            feed.processAllAvailable()
+            assert store.read(PRICE_HISTORY).count() == number + 1
+    finally:
+        feed.stop()
+
+
 def test_a_backfill_sees_what_a_small_table_gained_since(spark, store, tmp_path):
     for number in range(2):
         part = tmp_path / "price_bars.parquet" / f"{number}.parquet"
