@@ -61,9 +61,12 @@ def fit_trees(samples: Samples, fits: Sequence[Fit]) -> list[TreeModel]:
     """Run the fits over one cached copy of the samples."""
     shape, fold = samples.shape, F.col("fold")
     train_folds = sorted({number for fit in fits for number in fit.train_folds})
-    _, partitions = samples.training_partitions(MIN_PARTITION_SAMPLES, MAX_PARTITION_SAMPLES)
+    total, partitions = samples.training_partitions(MIN_PARTITION_SAMPLES, MAX_PARTITION_SAMPLES)
     spread = Samples(samples.rows.repartition(partitions, "symbol"), shape)
     used = spread.with_windows().where(fold.isin(train_folds))
+    # Each fit caches its own binned copy, and a large one keeps every core busy on its own.
+    cores = used.sparkSession.sparkContext.defaultParallelism
+    at_once = max(1, cores * MAX_PARTITION_SAMPLES // total)
     # With the vector size on record, MLlib runs no job to find it out.
     size = {"ml_attr": {"num_attrs": shape.steps * len(shape.features)}}
     with cached(used.select(fold, "label", _vector().alias(VECTOR, metadata=size))) as vectors:
@@ -72,7 +75,7 @@ def fit_trees(samples: Samples, fits: Sequence[Fit]) -> list[TreeModel]:
             train = vectors.where(fold.isin(list(fit.train_folds)))
             return TreeModel(fit.setting, shape, _estimator(fit.setting).fit(train))
 
-        return concurrently(vectors.sparkSession, [partial(run, fit) for fit in fits])
+        return concurrently(vectors.sparkSession, [partial(run, fit) for fit in fits], at_once)
 
 
 def _vector() -> Column:

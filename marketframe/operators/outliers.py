@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from marketframe.operators.skew import join_per_key
 from marketframe.workspace import stage
 
+# How many interquartile ranges a fence lies outside its quartile.
 FENCE_WIDTH = 1.5
 
 # Approximate quartiles are off by at most this share of a series' rows.

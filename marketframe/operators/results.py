@@ -15,6 +15,8 @@ from marketframe.operators.splits import TEST, TRAIN, in_split, length, position
 
 RUN_KEY = ("execution_id", "symbol")
 RUN_SERIES = WholeSeries(RUN_KEY)
+
+# How many days a model-selection run forecasts.
 FORECAST_STEPS = 21
 
 

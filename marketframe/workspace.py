@@ -93,9 +93,11 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently[T](
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = CONCURRENT_JOBS
+) -> list[T]:
     """Run independent chains of short Spark jobs side by side, to keep the executors busy."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(min(at_once, CONCURRENT_JOBS)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in started]
 
