@@ -11,11 +11,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from marketframe.llm.batches import PerWorker, map_slices, pack, slices, unpack
+from marketframe.llm.batches import PerWorker, pack, slices, unpack
 from marketframe.llm.columns import document_key, keyed_rows, whole_text
 from marketframe.llm.staging import stage
 from marketframe.operators.series import number_rows
@@ -23,7 +23,7 @@ from marketframe.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-BUCKETS = 2**18
+BUCKETS = 2**14
 MAX_EXAMPLES = 200_000
 
 # The target model is smoothed toward the raw one, with this many n-grams of weight per bucket.
@@ -44,9 +44,11 @@ ORDER_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True, eq=False)
 class ImportanceModel:
-    """The logarithm of each bucket's probability in the target over that in the raw text."""
+    """The n-grams per bucket in the ``raw`` text and in the ``target``, and the target's ids."""
 
-    log_ratios: np.ndarray
+    raw: np.ndarray
+    target: np.ndarray
+    examples: DataFrame
 
     @classmethod
     def fit(
@@ -63,42 +65,71 @@ class ImportanceModel:
         Without any target text, all documents weigh the same.
         """
         ids = target_ids.select("doc_id").dropna().distinct()
-        examples = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-        texts = docs.select("doc_id", whole_text().alias("text"))
-        marked = texts.join(F.broadcast(examples.withColumn("hit", F.lit(1))), "doc_id", "left")
-        counts = marked.select("text", F.isnotnull("hit").alias("is_target")).mapInArrow(
-            partial(_count_ngrams, buckets), "bucket bigint, raw bigint, target bigint"
-        )
-        totals = counts.groupBy("bucket").sum("raw", "target").toArrow().sort_by("bucket")
-        seen, raw, target = (column.to_numpy() for column in totals.columns)
-        log_ratios, prior = np.zeros(buckets), PRIOR_PER_BUCKET * buckets
-        log_ratios[seen] = np.log((target * (raw.sum() / raw) + prior) / (target.sum() + prior))
-        return cls(log_ratios)
-
-    def log_weight(self, spark: SparkSession, text: Column | str) -> Column:
-        """The log importance weight of the whole text; null if it has no token."""
-        ratios = PerWorker(spark, np.asarray, self.log_ratios)
-        return map_slices(whole_text(text), lambda texts: _weigh(texts, ratios.get()), "double")
-
-
-def resample(docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0) -> DataFrame:
-    """Every row's ``doc_id``, ``log_weight``, ``rank`` from 1 in the draw, and whether to ``keep`` it.
-
-    The top ``share`` of the rows that have any text is kept. The noise is a hash of the document
-    and the seed, so a retried task draws the same. Null, empty and blank texts have no weight, rank
-    last and are never kept; long texts count whole. Ties go to the smaller id, with null ids last,
-    and repeated rows take neighbouring ranks. Other columns are ignored, and an empty table gives no
-    rows.
+        examples = stage(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+        count = partial(_count_ngrams, buckets)
+        counts = _marked(docs, examples).mapInArrow(count, "bucket long, raw long, target long")
+        seen, *sums = counts.groupBy("bucket").sum("raw", "target").toArrow().columns
+        totals = np.zeros((2, buckets), np.int64)
+        totals[:, seen.to_numpy()] = [column.to_numpy() for column in sums]
+        return cls(*totals, examples)
+
+
+def weigh(docs: DataFrame, model: ImportanceModel) -> DataFrame:
+    """A staged table of the ``document`` key and ``log_weight`` of every row the model was fitted on.
+
+    An example is weighed without its own n-grams in the target, so it gains nothing by being one.
+    Null, empty and blank texts have no weight, and long texts count whole. Repeated rows are all
+    there, other columns are ignored, and an empty table gives no rows.
+    """
+    counts = PerWorker(docs.sparkSession, tuple, [model.raw, model.target])
+
+    def log_weights(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, is_example in batches:
+            for part in slices(texts):
+                yield _log_weights(texts[part], np.asarray(is_example[part]), *counts.get())
+
+    weight = F.arrow_udf(log_weights, "double")("text", "is_example").alias("log_weight")
+    return stage(_marked(docs, model.examples).select(document_key().alias("document"), weight))
+
+
+def calibrated_size(weights: DataFrame, labels: DataFrame) -> int:
+    """How many rows to draw: as many as lie above the weight that best parts the labelled ones.
+
+    ``labels`` has ``doc_id`` and a boolean ``good``. It need not hold the two kinds in the corpus's
+    proportion. Unless it has both, the answer is all rows with a weight. Only a histogram of the
+    rounded weights is collected.
     """
-    return _draw(docs, model, share, seed).select("document.doc_id", "log_weight", "rank", "keep")
+    verdicts = labels.groupBy("doc_id").agg(F.bool_or("good").alias("good"))
+    rounded = weights.select("document.doc_id", F.floor("log_weight").alias("level"))
+    judged = rounded.dropna(subset="level").join(verdicts, "doc_id", "left")
+    counts = F.count("*"), F.count_if("good"), F.count_if(~F.col("good"))
+    histogram = judged.groupBy("level").agg(*counts).toArrow().sort_by("level")
+    levels, rows, good, bad = (column.to_numpy() for column in histogram.columns)
+    gain = np.cumsum(bad - good)
+    if not good.any() or gain.max() <= 0:
+        return int(rows.sum())
+    highest_bad = levels[gain.argmax()]
+    lowest_good = levels[(levels > highest_bad) & (good > 0)].min(initial=levels[-1])
+    return int(rows[levels > (highest_bad + lowest_good) / 2].sum())
+
+
+def resample(weights: DataFrame, size: int, seed: int = 0) -> DataFrame:
+    """Add to the ``weights`` each row's ``rank`` from 1 in the draw, and whether to ``keep`` it.
+
+    The noise is a hash of the document and the seed, so a retried task draws the same. Rows without
+    a weight rank last and are never kept. Ties go to the smaller id, with null ids last, and
+    repeated rows take neighbouring ranks.
+    """
+    uniform = (F.shiftrightunsigned(F.xxhash64("document", F.lit(seed)), 12) + 0.5) / 2**52
+    perturbed = F.col("log_weight") - F.log(-F.log(uniform))
+    ranked, _ = number_rows(weights, [perturbed.desc_nulls_last(), "document"], "rank")
+    keep = (F.col("rank") < size) & F.isnotnull("log_weight")
+    return ranked.withColumns({"rank": F.col("rank") + 1, "keep": keep})
 
 
-def keep_resampled(
-    docs: DataFrame, model: ImportanceModel, share: float, seed: int = 0
-) -> DataFrame:
-    """The rows that :func:`resample` keeps, unchanged. Repeats of a kept row all stay."""
-    kept = _draw(docs, model, share, seed).where("keep")
-    return keyed_rows(docs).join(kept, "document", "left_semi").select("row.*")
+def kept_rows(docs: DataFrame, draw: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`resample` kept, unchanged. Repeats of a kept row all stay."""
+    return keyed_rows(docs).join(draw.where("keep"), "document", "left_semi").select("row.*")
 
 
 def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,32 +155,36 @@ def hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray
     return np.concatenate([rows, rows[1:][paired]]), ngrams.view(np.int64)
 
 
+def _marked(docs: DataFrame, examples: DataFrame) -> DataFrame:
+    texts = docs.select("doc_id", whole_text().alias("text"))
+    flags = F.broadcast(examples.withColumn("is_example", F.lit(True)))
+    return texts.join(flags, "doc_id", "left").fillna({"is_example": False})
+
+
 def _count_ngrams(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, target = np.zeros((2, buckets), np.int64)
     for batch in batches:
         for part in slices(batch["text"]):
             rows, ngrams = hashed_ngrams(batch["text"][part], buckets)
             raw += np.bincount(ngrams, minlength=buckets)
-            in_target = np.asarray(batch["is_target"][part])[rows]
+            in_target = np.asarray(batch["is_example"][part])[rows]
             target += np.bincount(ngrams[in_target], minlength=buckets)
     seen = np.flatnonzero(raw)
     yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
 
-def _weigh(texts: pa.Array, log_ratios: np.ndarray) -> pa.Array:
-    rows, ngrams = hashed_ngrams(texts, len(log_ratios))
-    counts = np.bincount(rows, minlength=len(texts))
-    sums = np.bincount(rows, log_ratios[ngrams], minlength=len(texts))
-    return pa.array(EXCERPT_NGRAMS * sums / np.maximum(counts, 1), mask=counts == 0)
-
-
-def _draw(docs: DataFrame, model: ImportanceModel, share: float, seed: int) -> DataFrame:
-    if not 0 <= share <= 1:
-        raise ValueError("share must be from 0 to 1")
-    weight = model.log_weight(docs.sparkSession, "text").alias("log_weight")
-    weighed = stage(docs.select(document_key().alias("document"), weight))
-    uniform = (F.shiftrightunsigned(F.xxhash64("document", F.lit(seed)), 12) + 0.5) / 2**52
-    perturbed = F.col("log_weight") - F.log(-F.log(uniform))
-    ranked, _ = number_rows(weighed, [perturbed.desc_nulls_last(), "document"], "place")
-    wanted = round(share * weighed.where(F.isnotnull("log_weight")).count())
-    return ranked.withColumns({"rank": F.col("place") + 1, "keep": F.col("place") < wanted})
+def _log_weights(
+    texts: pa.Array, is_example: np.ndarray, raw: np.ndarray, target: np.ndarray
+) -> pa.Array:
+    rows, ngrams = hashed_ngrams(texts, len(raw))
+    lengths = np.bincount(rows, minlength=len(texts))
+    cells, own = np.unique(rows * len(raw) + ngrams, return_counts=True)
+    rows, buckets = np.divmod(cells, len(raw))
+
+    in_raw = np.maximum(raw[buckets], 1) / max(raw.sum(), 1)
+    prior = PRIOR_PER_BUCKET * len(raw)
+    others = np.maximum(target[buckets] - own * is_example[rows], 0)
+    all_others = np.maximum(target.sum() - lengths * is_example, 0)
+    ratios = (others / in_raw + prior) / (all_others + prior)[rows]
+    sums = np.bincount(rows, own * np.log(ratios), minlength=len(texts))
+    return pa.array(EXCERPT_NGRAMS * sums / np.maximum(lengths, 1), mask=lengths == 0)

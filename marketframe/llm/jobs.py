@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from marketframe.llm.byte_bpe import ByteBpe
 from marketframe.llm.columns import token_count
 from marketframe.llm.html_extraction import extract_main_text
-from marketframe.llm.importance import ImportanceModel, resample
+from marketframe.llm.importance import ImportanceModel, calibrated_size, resample, weigh
 from marketframe.llm.line_dedup import dedup_lines
 from marketframe.llm.neighbours import nearest_neighbours
 from marketframe.llm.packing import assign_slots, cut_pieces
@@ -46,15 +46,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{name}"
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame) -> tuple[ImportanceModel, float]:
-    """A model of the documents labelled good, and their share among the labelled ones.
-
-    Rows without a quality are ignored. Without any label the share is 1, so nothing is rejected.
-    """
-    judged = labels.where(F.isnotnull("quality"))
-    good = F.col("quality") == 1
-    share = judged.agg(F.coalesce(F.avg(good.cast("int")), F.lit(1.0))).first()[0]
-    return ImportanceModel.fit(docs, judged.where(good)), share
+def draw_by_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Resample the documents toward those whose ``quality`` label is 1. Null labels are ignored."""
+    verdicts = labels.select("doc_id", (F.col("quality") == 1).alias("good"))
+    weights = weigh(docs, ImportanceModel.fit(docs, verdicts.where("good")))
+    return resample(weights, calibrated_size(weights, verdicts))
 
 
 def bpe_round_trip(
@@ -148,5 +144,5 @@ def embedding_neighbours(
 
 def quality_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's importance weight against the good ones, and whether resampling keeps it."""
-    docs = read_table(spark, data_dir, "documents")
-    return resample(docs, *fit_quality_model(docs, read_table(spark, data_dir, "labels")))
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return draw_by_quality(docs, labels).select("document.doc_id", "log_weight", "rank", "keep")
