@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.llm import jobs
-from marketframe.llm.importance import keep_resampled
+from marketframe.llm.importance import kept_rows
 from marketframe.llm.line_dedup import dedup_lines
 from marketframe.llm.packing import pack_documents
 from marketframe.llm.pii import redact_pii
@@ -27,8 +27,7 @@ from marketframe.workspace import temporary_stages
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that resemble those labelled good. Null and blank texts go."""
-    labels = jobs.read_table(spark, sf_dir, "labels")
-    return keep_resampled(docs, *jobs.fit_quality_model(docs, labels))
+    return kept_rows(docs, jobs.draw_by_quality(docs, jobs.read_table(spark, sf_dir, "labels")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
