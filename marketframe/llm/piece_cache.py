@@ -14,6 +14,15 @@ ship_with_tasks(__name__)
 CACHE_BYTES = 2**26
 
 
+def encode_distinct(
+    pieces: pa.Array, text_bounds: np.ndarray, encode: Callable[[pa.Array], pa.Array]
+) -> pa.BinaryArray:
+    """The packed ids of each text, whose pieces lie between two of the ``text_bounds``."""
+    coded = pieces.dictionary_encode()
+    bounds, data = unpack(encode(coded.dictionary).take(coded.indices))
+    return pack(bounds[text_bounds], data)
+
+
 class PieceCache:
     """Remembers the packed ids that ``encode_new`` returns for an array of pieces.
 
@@ -27,10 +36,8 @@ class PieceCache:
         self._known = pa.schema({"piece": pa.binary(), "ids": pa.binary()}).empty_table()
 
     def encode(self, pieces: pa.BinaryArray, text_bounds: np.ndarray) -> pa.BinaryArray:
-        """The packed ids of each text, whose pieces lie between two of the ``text_bounds``."""
-        coded = pieces.dictionary_encode()
-        bounds, data = unpack(self._lookup(coded.dictionary).take(coded.indices))
-        return pack(bounds[text_bounds], data)
+        """Like :func:`encode_distinct`, encoding only the pieces that are not yet known."""
+        return encode_distinct(pieces, text_bounds, self._lookup)
 
     def _lookup(self, distinct: pa.BinaryArray) -> pa.BinaryArray:
         asked = pc.index_in(self._known["piece"], value_set=distinct).fill_null(-1).to_numpy()

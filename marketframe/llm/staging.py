@@ -30,7 +30,8 @@ def stage(frame: DataFrame) -> DataFrame:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Like :func:`stage`, but every partition keeps its rows and their order."""
     with _as_step(frame.sparkSession):
-        return workspace.checkpoint(frame)
+        # A frame reads the cleanup setting when it is made.
+        return workspace.checkpoint(frame.select("*"))
 
 
 @contextmanager

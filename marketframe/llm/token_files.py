@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from marketframe.llm.batches import PACKED_ID, PerWorker, bounds_of, pack, slices, unpack
-from marketframe.llm.columns import document_key
+from marketframe.llm.columns import document_key, whole_text
 from marketframe.llm.rans import Block, Checkpoint, Coder, quantize
 from marketframe.llm.staging import checkpoint
 from marketframe.llm.tokenizer import DocumentTokenizer
@@ -31,7 +31,8 @@ from marketframe.sources import files
 
 ship_with_tasks(__name__)
 
-BLOCK_TOKENS = 2**21
+# About how many bytes of text make a block.
+BLOCK_BYTES = 2**22
 
 DOCUMENTS = "start bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>"
 DRAFT = f"shard int, {DOCUMENTS}, ids binary"
@@ -53,7 +54,7 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer: DocumentTokenizer, folder: str, block_tokens: int = BLOCK_TOKENS
+    docs: DataFrame, tokenizer: DocumentTokenizer, folder: str, block_bytes: int = BLOCK_BYTES
 ) -> None:
     """Tokenize all documents and write them to a folder that holds no token files yet.
 
@@ -66,9 +67,9 @@ def write_token_files(
     """
     spark = docs.sparkSession
     ordered = docs.select("doc_id", "text", document_key().alias("document")).orderBy("document")
-    tokens = ordered.select(F.col("doc_id").cast("long"), tokenizer.encode("text").alias("ids"))
-    cut = partial(_cut_blocks, block_tokens, _arrow_schema(DRAFT))
-    drafts = checkpoint(tokens.mapInArrow(cut, DRAFT))
+    texts = ordered.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    draft = partial(_draft_blocks, tokenizer, block_bytes, _arrow_schema(DRAFT))
+    drafts = checkpoint(texts.mapInArrow(draft, DRAFT))
 
     counts, shard_starts = _count(drafts)
     frequencies = quantize(counts)
@@ -104,12 +105,14 @@ def _rows(batches: Batches) -> Iterator[dict]:
             yield from batch.slice(at, 1).to_pylist()
 
 
-def _cut_blocks(block_tokens: int, schema: pa.Schema, batches: Batches) -> Batches:
-    """Group a shard's documents into blocks, lightly compressed until the frequencies are known."""
+def _draft_blocks(
+    tokenizer: DocumentTokenizer, block_bytes: int, schema: pa.Schema, batches: Batches
+) -> Batches:
+    """Tokenize a shard into blocks, lightly compressed until the frequencies are known."""
     start = 0
     for batch in batches:
-        for part in slices(batch["ids"], block_tokens * PACKED_ID.itemsize):
-            bounds, ids = unpack(batch["ids"][part], PACKED_ID)
+        for part in slices(batch["text"], block_bytes):
+            bounds, ids = unpack(tokenizer.encode_array(batch["text"][part]), PACKED_ID)
             draft = {
                 "shard": TaskContext.get().partitionId(),
                 "start": start,

@@ -2,43 +2,41 @@
 
 import json
 import os
+from collections.abc import Sequence
 from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketframe.llm.batches import PACKED_ID, PerWorker, bounds_of, map_slices, pack
+from marketframe.llm.batches import PACKED_ID, PerWorker, bounds_of, map_slices, pack, unpack
 from marketframe.llm.columns import whole_text
-from marketframe.llm.piece_cache import PieceCache
+from marketframe.llm.piece_cache import PieceCache, encode_distinct
 from marketframe.shipping import ship_with_tasks
 from marketframe.sources import files
 
 ship_with_tasks(__name__)
 
-# Normalizers that treat the two sides of a space independently.
-WORDWISE_NORMALIZERS = (
+# The steps of a BPE with word ends, which lower-cases a text and drops its white space.
+WORDWISE_STEPS = [
     {"type": "NFC"},
-    {"type": "NFD"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-# Pre-tokenizers that cut at white space and drop it.
-WORDWISE_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
+    {"type": "Lowercase"},
     {
         "type": "Split",
         "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
         "behavior": "Removed",
         "invert": True,
     },
-)
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
 
-TEXTS_PER_CALL = 256
+# Marks that those steps always part from an ASCII letter before them.
+TRAILING_MARKS = '.,;:!?")]*#%&$'
+
+TEXTS_PER_CALL = 128
 
 
 class DocumentTokenizer:
@@ -54,56 +52,80 @@ class DocumentTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of the whole text. A null or empty text has only the end id."""
-        encoder = self._encoder
-        ids = map_slices(whole_text(text), lambda texts: encoder.get().encode(texts), "binary")
-        return F.concat(ids, F.lit(self._end))
+        return map_slices(whole_text(text), self.encode_array, "binary")
+
+    def encode_array(self, texts: pa.Array) -> pa.BinaryArray:
+        """Like :meth:`encode`, for texts without nulls inside a task."""
+        return pc.binary_join_element_wise(self._encoder.get().encode(texts), self._end, b"")
 
 
 class Encoder:
     """Encodes arrays of texts inside a task.
 
     Where a text's ids are provably those of its words in a row, the library sees each distinct word
-    only once, which is over ten times faster. Any other tokenizer gets whole texts.
+    only once, which is about ten times faster. Any other tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
         # A task has one core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._cache = Tokenizer.from_str(definition), None
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._cache = PieceCache(self._encode_each) if is_wordwise(json.loads(definition)) else None
+        if is_wordwise(json.loads(definition)):
+            ids, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+            self._ends_word = np.zeros(max(ids.values()) + 1, bool)
+            self._ends_word[[ids[token] for token in ids if token.endswith(suffix)]] = True
+            self._cache = PieceCache(self._encode_new)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text."""
         if self._cache is None:
-            return self._encode_each(texts)
+            calls = batched(texts.to_pylist(), TEXTS_PER_CALL)
+            return pa.concat_arrays(map(self._encode_each, calls))
         words = pc.ascii_split_whitespace(texts)
-        return self._cache.encode(words.values.cast(pa.binary()), words.offsets.to_numpy())
-
-    def _encode_each(self, texts: pa.Array) -> pa.BinaryArray:
-        parts = []
-        for batch in batched(texts.cast(pa.string()).to_pylist(), TEXTS_PER_CALL):
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            items = np.fromiter(chain.from_iterable(ids), PACKED_ID)
-            parts.append(pack(bounds_of(list(map(len, ids))), items))
-        return pa.concat_arrays(parts)
+        return encode_distinct(words.values, words.offsets.to_numpy(), self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        """Look up 'Word,' as 'word' and ',', so that all forms of a word share one entry."""
+        stems = pc.ascii_rtrim(words, TRAILING_MARKS)
+        plain = np.asarray(pc.utf8_is_alpha(stems))
+        bounds, data = unpack(pc.if_else(plain, pc.ascii_lower(words), words))
+        stem_ends = (bounds[:-1] + np.asarray(pc.binary_length(stems)))[plain]
+        cuts = np.repeat(bounds, 2)[1:]
+        cuts[1::2][plain] = np.where(data[stem_ends - 1] < 128, stem_ends, bounds[1:][plain])
+        return self._cache.encode(pack(cuts, data), np.arange(0, len(cuts), 2))
+
+    def _encode_new(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        pieces = pieces.cast(pa.string())
+        plain = np.asarray(pc.utf8_is_alpha(pieces))
+        parts = [
+            encode(batch)
+            for encode, chosen in ((self._encode_each, ~plain), (self._encode_joined, plain))
+            for batch in batched(pieces.filter(chosen).to_pylist(), TEXTS_PER_CALL)
+        ]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable")))
+
+    def _encode_joined(self, words: Sequence[str]) -> pa.BinaryArray:
+        """Encode words of letters as one text, which is faster, if each has just one word end."""
+        _, ids = unpack(self._encode_each([" ".join(words)]), PACKED_ID)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return pack(np.append(0, ends), ids) if len(ends) == len(words) else self._encode_each(words)
+
+    def _encode_each(self, texts: Sequence[str]) -> pa.BinaryArray:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return pack(bounds_of(list(map(len, ids))), np.fromiter(chain(*ids), PACKED_ID))
 
 
 def is_wordwise(definition: dict) -> bool:
-    """Whether the tokenizer encodes what lies between white space without regard to the rest."""
-
-    def steps(part: str, sequence: str) -> list[dict]:
-        step = definition.get(part)
-        return step.get(sequence, [step]) if step else []
-
-    added = [token["content"] for token in definition.get("added_tokens", [])]
-    splitters = steps("pre_tokenizer", "pretokenizers")
+    """Whether the tokenizer is known to encode each word without regard to the others."""
+    normalizers = (definition["normalizer"] or {}).get("normalizers", [])
+    splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    added, model = [token["content"] for token in definition["added_tokens"]], definition["model"]
     return (
-        all(step in WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and any(step in WORDWISE_SPLITTERS for step in splitters[:1])
-        and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token.split() == [token] for token in added)
-        and not definition["model"].get("dropout")
+        normalizers + splitters == WORDWISE_STEPS
+        and all(token.startswith("<") and token.split() == [token] for token in added)
+        and bool(model.get("end_of_word_suffix"))
+        and not model.get("dropout")
     )

@@ -20,7 +20,7 @@ from marketframe.llm.tokenizer import DocumentTokenizer, Encoder, is_wordwise
 from tests.builders import rows_of
 from tests.llm.corpus import DOCS, library_ids, odd_documents, prose
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0'stAΣİ1.é中", "é", "́", "<|endoftext|>", "<|"]
+FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0'stAΣİ1.,!é中\u0301\u0958", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module", params=[jobs.WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -82,7 +82,7 @@ def test_an_id_outside_the_table_is_refused():
 def test_files_hold_the_documents_in_id_order(spark, frame, tmp_path, scattered):
     rows = [(doc_id * 7 % 61, prose(doc_id, doc_id * 3)) for doc_id in range(61)]
     tokenizer = DocumentTokenizer(spark, jobs.tokenizer_file(jobs.WORD_TOKENIZER), 2)
-    write_token_files(frame(DOCS, rows), tokenizer, str(tmp_path), block_tokens=500)
+    write_token_files(frame(DOCS, rows), tokenizer, str(tmp_path), block_bytes=1000)
 
     ids = [[*own, 2] for own in library_ids([text for _, text in sorted(rows)])]
     starts = list(accumulate(map(len, ids), initial=0))
