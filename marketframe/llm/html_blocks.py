@@ -68,16 +68,16 @@ class Element:
     nearest element, itself included, that is no part of an article.
     """
 
-    __slots__ = ("tag", "parent", "depth", "path", "named", "furniture", "in_link", "in_header")
+    __slots__ = ("tag", "parent", "path", "named", "furniture", "in_link", "in_header")
 
     def __init__(self, tag: str, attributes: str = "", parent: "Element | None" = None):
         name, marks = _read_attributes(attributes) if attributes else ("", frozenset())
         self.tag, self.parent, self.named = tag, parent, bool(name) or tag in ("article", "section")
         if parent is None:
-            self.depth, self.path, self.furniture = 0, "", None
+            self.path, self.furniture = "", None
             self.in_link = self.in_header = False
             return
-        self.depth, self.path, self.furniture = parent.depth + 1, parent.path, parent.furniture
+        self.path, self.furniture = parent.path, parent.furniture
         self.in_link, self.in_header = parent.in_link or tag == "a", parent.in_header
         if tag in CONTAINERS:
             self.path = f"{parent.path}/{tag}{name and '.'}{name}"[-PATH_CHARS:]

@@ -5,7 +5,7 @@ pages share a template. So every page scores its containers and votes for the pa
 Spark counts the votes per host, and every page is extracted again along its host's winning paths.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -33,14 +33,18 @@ MENU_LINK_SHARE = 0.75
 MENU_TAGS = (CONTAINERS - {"article", "td"}) | {"ul", "ol"}
 # Containers without a class or id share paths by chance. One counts from this share of the best.
 UNNAMED_SHARE = 0.5
+# A container with a headline is an article if one part of it has this share of its text.
+BODY_SHARE = 0.8
+
+BALLOT = pa.struct({"path": pa.string(), "text": pa.binary(), "chars": pa.int32()})
 
 
 def extract_main_text(pages: DataFrame, winning_share: float = WINNING_SHARE) -> DataFrame:
     """Add the main ``text`` to rows with a ``url`` and ``html``, replacing a column of that name.
 
     The text is the article's blocks in page order, one per line, with character references decoded
-    and white space collapsed. Its headline is part of it; menus, page headers and footers, sidebars,
-    notices, adverts, forms, scripts and comments are not.
+    and white space collapsed. Its headline is part of it; menus, page headers and footers,
+    sidebars, notices, adverts, forms, scripts and comments are not.
 
     Null or empty HTML gives an empty text, and pages of any length or nesting are read whole.
     A page without a host, or without any of its host's paths, uses its own best container; ties go
@@ -63,10 +67,10 @@ def winning_paths(pages: DataFrame, winning_share: float = WINNING_SHARE) -> Dat
     """
     ballot = map_slices(whole_text("html"), _ballots, "struct<path:string,text:binary,chars:int>")
     cast = pages.select(_host("url").alias("host"), ballot.alias("ballot"))
-    counted = cast.select("host", "ballot.*").groupBy("host", "path").agg(
+    counted = cast.groupBy("host", "ballot.path").agg(
         F.count("*").alias("pages"),
-        F.count_distinct("text").alias("votes"),
-        F.max("chars").alias("chars"),
+        F.count_distinct("ballot.text").alias("votes"),
+        F.max("ballot.chars").alias("chars"),
     )
     host = Window.partitionBy("host")
     totals = counted.groupBy("host").agg(F.sum("pages").alias("pages"), F.sum("votes").alias("all"))
@@ -87,8 +91,9 @@ class ScoredPage:
 
     def __init__(self, html: str):
         self._page = Page(html)
-        self._menus, self._scores = set(), {}
-        chars, linked, score = Counter(), Counter(), Counter()
+        self._dropped, self._scores = _furniture(self._page), {}
+        chars, linked, score, largest_part = (defaultdict(int) for _ in range(4))
+        headlined = {holder.parent for holder, _, _ in self._page.blocks if holder.tag == "h1"}
         for holder, text, in_links in self._page.blocks:
             chars[holder] += len(text)
             linked[holder] += in_links
@@ -96,23 +101,23 @@ class ScoredPage:
         for element in reversed(self._page.elements):
             parent, is_container = element.parent, element.tag in CONTAINERS
             if element.tag in MENU_TAGS and linked[element] > MENU_LINK_SHARE * chars[element]:
-                self._menus.add(element)
-            elif element.furniture is not element:
-                if element.tag == "article":
-                    score[element] = max(score[element], chars[element] - linked[element])
-                if is_container or parent is None:
-                    self._scores[element] = score[element]
-                chars[parent] += chars[element]
-                linked[parent] += linked[element]
-                score[parent] += score[element] * (INHERITED if is_container else 1)
+                self._dropped.add(element)
+            if element in self._dropped:
+                continue
+            has_body = is_container and largest_part[element] >= BODY_SHARE * chars[element]
+            if element.tag == "article" or (has_body and element in headlined):
+                score[element] = max(score[element], chars[element] - linked[element])
+            if is_container or parent is None:
+                self._scores[element] = score[element]
+            chars[parent] += chars[element]
+            linked[parent] += linked[element]
+            score[parent] += score[element] * (INHERITED if is_container else 1)
+            largest_part[parent] = max(largest_part[parent], chars[element])
 
     def best_path(self) -> str | None:
-        """The path of the best container. One inside furniture must be an article or main text."""
-        candidates = [
-            element
-            for element, score in reversed(self._scores.items())
-            if score and (element.furniture is None or _is_wrapped_article(element))
-        ]
+        """The path of the best container that lies outside all furniture and menus, if any."""
+        shown = self._below({self._page.elements[0]})
+        candidates = [one for one in reversed(self._scores) if self._scores[one] and one in shown]
         return max(candidates, key=self._scores.get).path if candidates else None
 
     def text(self, paths: Sequence[str] = ()) -> str:
@@ -123,19 +128,38 @@ class ScoredPage:
         path = next((path for path in paths if path in by_path), None)
         matches = by_path[self.best_path() if path is None else path]
         least = UNNAMED_SHARE * max(map(self._scores.get, matches), default=0)
-        inside = {match for match in matches if match.named or self._scores[match] >= least}
-        for element in self._page.elements:
-            wanted = element.furniture is not element and element not in self._menus
-            if wanted and element.parent in inside:
-                inside.add(element)
+        inside = self._below({one for one in matches if one.named or self._scores[one] >= least})
         blocks = self._page.blocks
         return "\n".join(text for held, text, _ in blocks if held in inside and not held.in_header)
 
+    def _below(self, containers: set[Element]) -> set[Element]:
+        """The containers and what they hold, without furniture and menus."""
+        inside = set(containers)
+        for element in self._page.elements:
+            if element.parent in inside and element not in self._dropped:
+                inside.add(element)
+        return inside
+
 
-def _is_wrapped_article(element: Element) -> bool:
-    """Some sites wrap the whole page in a form, or in a layout element named after its sidebar."""
-    wrapper = element.furniture
-    return wrapper.tag == "form" and wrapper.depth == 1 or "/main" in element.path[len(wrapper.path) :]
+def _furniture(page: Page) -> set[Element]:
+    """The elements that are no part of the article.
+
+    Some sites wrap a whole page in a form, or in a container named after its sidebar. Such a
+    wrapper is spared: it has most of the text, and a headline or the main element.
+    """
+    chars, has_landmark = defaultdict(int), set()
+    for holder, text, in_links in page.blocks:
+        chars[holder] += 0 if holder.tag == "h1" else len(text) - in_links
+    for element in reversed(page.elements):
+        chars[element.parent] += chars[element]
+        if element.tag in ("h1", "main") or element in has_landmark:
+            has_landmark.add(element.parent)
+    wrappers = {
+        element
+        for element in has_landmark - {None}
+        if (element.tag in CONTAINERS or element.tag == "form") and 2 * chars[element] > chars[None]
+    }
+    return {element for element in page.elements if element.furniture is element} - wrappers
 
 
 def _host(url: str) -> Column:
@@ -147,9 +171,9 @@ def _ballots(pages: pa.Array) -> pa.Array:
     ballots = []
     for html in pages.to_pylist():
         page = ScoredPage(html)
-        path, text = page.best_path(), page.text()
+        text = page.text([path := page.best_path()])
         ballots.append((path, xxh64_digest(text.encode()), len(text)) if text else (None, None, 0))
-    return pa.array(ballots, pa.struct({"path": pa.string(), "text": pa.binary(), "chars": pa.int32()}))
+    return pa.array(ballots, BALLOT)
 
 
 def _extract_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

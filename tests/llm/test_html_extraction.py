@@ -33,6 +33,13 @@ LAYOUTS = {
         f"<section class=comments><article>{OTHER * 30}</article></section></article>"
     ),
     "wrapped in a form": f"<form><div class=nav>{LINKS}</div><div class=story>{BODY}</div></form>",
+    "wrapper named after its sidebar": (
+        f"<div class=content-sidebar-wrap><div class=a>{BODY}</div><aside>{OTHER}</aside></div>"
+    ),
+    "headline beside the body": (
+        f"<div class=a><h1>Headline</h1><div class=b><p>{FIRST}<p>{SECOND}</div></div>"
+        f"<div class=c>{OTHER}</div>"
+    ),
     "cut short": f"<NAV>{LINKS}</NAV><ARTICLE>{BODY}<a href='",
     "deep": "<div>" * 5000 + BODY + "</span>" * 5000,
 }
