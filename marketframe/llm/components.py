@@ -36,9 +36,8 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
 def label_documents(members: DataFrame, node: str, roots: DataFrame, save: Save) -> DataFrame:
     """Add to each ``document`` the ``earliest`` document of its node's component."""
     own = members.groupBy(node).agg(F.min("document").alias("own"))
-    rooted = save(
-        own.join(roots.toDF(node, "root"), node, "left").withColumn("root", F.coalesce("root", node))
-    )
+    linked = own.join(roots.toDF(node, "root"), node, "left")
+    rooted = save(linked.withColumn("root", F.coalesce("root", node)))
     earliest = save(rooted.groupBy("root").agg(F.min("own").alias("earliest")))
     return members.join(rooted.join(earliest, "root").select(node, "earliest"), node)
 

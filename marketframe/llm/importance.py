@@ -75,7 +75,7 @@ class ImportanceModel:
 
 
 def weigh(docs: DataFrame, model: ImportanceModel) -> DataFrame:
-    """A staged table of the ``document`` key and ``log_weight`` of every row the model was fitted on.
+    """A staged table of the ``document`` key and ``log_weight`` of the rows a model was fit on.
 
     An example is weighed without its own n-grams in the target, so it gains nothing by being one.
     Null, empty and blank texts have no weight, and long texts count whole. Repeated rows are all
@@ -128,7 +128,7 @@ def resample(weights: DataFrame, size: int, seed: int = 0) -> DataFrame:
 
 
 def kept_rows(docs: DataFrame, draw: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that :func:`resample` kept, unchanged. Repeats of a kept row all stay."""
+    """The rows that :func:`resample` kept, unchanged. Repeats of a kept row all stay."""
     return keyed_rows(docs).join(draw.where("keep"), "document", "left_semi").select("row.*")
 
 

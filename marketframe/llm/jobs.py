@@ -107,7 +107,8 @@ def packed_pieces(
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = extract_main_text(read_table(spark, data_dir, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +138,7 @@ def spot_signature_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(
     spark: SparkSession, data_dir: str, count: int = 20, query_every: int = 20
 ) -> DataFrame:
-    """The nearest neighbours, among all rows, of those whose id is a multiple of ``query_every``."""
+    """The nearest neighbours, among all rows, of those whose id divides by ``query_every``."""
     vectors = read_table(spark, data_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % query_every == 0), count)
 

@@ -1,15 +1,15 @@
 """Remove lines that repeat an earlier line of the corpus, exactly or within a few edits.
 
-Everything here is a built-in Spark function. Exact repeats fold in a partial aggregate. The distinct
-lines then meet in a deletion-neighbourhood join (Bocek et al., 2007): a *variant* of a line is what
-is left on both sides of a gap, where the gap is one deleted character or none, and variants are
-joined by their hashes. Since a variant keeps the place of its gap, all lines that share it are
-within one edit of each other. So each is verified against the earliest of them alone, and no pairs
-are formed within a group.
+Everything here is a built-in Spark function. Exact repeats fold in a partial aggregate. The
+distinct lines then meet in a deletion-neighbourhood join (Bocek et al., 2007): a *variant* of a
+line is what is left on both sides of a gap, where the gap is one deleted character or none, and
+variants are joined by their hashes. Since a variant keeps the place of its gap, all lines that
+share it are within one edit of each other. So each is verified against the earliest of them alone,
+and no pairs are formed within a group.
 
 A line of n characters has 2n + 1 variants, nearly all without a partner. They are therefore built
-from coarse to fine: a gap starts out wide and is narrowed only while another line still has the same
-text around it. That skips no variant that would have joined.
+from coarse to fine: a gap starts out wide and is narrowed only while another line still has the
+same text around it. That skips no variant that would have joined.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -73,7 +73,7 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 
 def _first_occurrences(split: DataFrame) -> DataFrame:
-    """The earliest ``place`` of each distinct line, known by 128 bits, and its hashed ``halves``."""
+    """The earliest ``place`` of each distinct line, known by 128 bits, and its ``halves``."""
     numbered = split.select("document", F.posexplode_outer("lines").alias("number", "line"))
     lines = numbered.where(F.col("line").rlike(r"\S")).select(*_place_and_line("line"))
     hashed = lines.withColumn("length", F.length("line")).select(
@@ -128,7 +128,7 @@ def _near_repeats(lines: DataFrame, max_edits: int, save: Save) -> DataFrame:
 
 
 def _widest_gaps(lines: DataFrame, max_edits: int) -> DataFrame:
-    """Variants whose ``gap`` is the whole line. ``short`` is 1 to meet lines one character longer."""
+    """Variants with a whole line as ``gap``. ``short`` is 1 to meet lines a character longer."""
     variants = lines.select("place", F.col("line").alias("gap"))
     for _ in range(max_edits - 1):
         # Even spots lie between characters and odd spots on them.

@@ -155,7 +155,8 @@ def _tune(
         share = _share_probed(build(hashes), queries, rows, cell_hashes)
         return share * extent.rows * extent.dimensions <= 2 * ROW_VALUES_PER_TASK
 
-    return build(hashes, probes=probes, cell_hashes=next(filter(fits_a_task, range(hashes)), hashes))
+    cell_hashes = next(filter(fits_a_task, range(hashes)), hashes)
+    return build(hashes, probes=probes, cell_hashes=cell_hashes)
 
 
 def _probes_needed(
@@ -256,4 +257,5 @@ def _merge(found: DataFrame, count: int) -> DataFrame:
     merged = found.groupBy("query_id", "row_part").agg(gathered).select("query_id", F.inline(best))
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy("cost", "vec_id"))
     ranked = merged.withColumn("rank", rank).where(F.col("rank") <= count)
-    return ranked.select("query_id", "rank", "vec_id", (0 - F.col("cost")).alias("score")).distinct()
+    score = (0 - F.col("cost")).alias("score")
+    return ranked.select("query_id", "rank", "vec_id", score).distinct()

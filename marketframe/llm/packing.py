@@ -1,8 +1,8 @@
 """Best-fit packing of documents into training sequences, planned on a histogram of lengths.
 
 Pieces of one length are interchangeable, so best-fit decreasing needs only their counts (Krell et
-al., 2021; Ding et al., 2024). The plan says where the n-th piece of each length goes, and the pieces
-then take those slots by a join on their rank within their length.
+al., 2021; Ding et al., 2024). The plan says where the n-th piece of each length goes, and the
+pieces then take those slots by a join on their rank within their length.
 """
 
 import math
@@ -98,8 +98,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Each sequence's packed ``ids``, and the ``offsets`` at which its pieces begin."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
-    sequences = packed.groupBy("sequence_id").agg(pieces)
-    return sequences.select("sequence_id", ids.alias("ids"), F.col("pieces.offset").alias("offsets"))
+    columns = ids.alias("ids"), F.col("pieces.offset").alias("offsets")
+    return packed.groupBy("sequence_id").agg(pieces).select("sequence_id", *columns)
 
 
 def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
@@ -133,7 +133,7 @@ def plan_slots(histogram: Mapping[int, int], capacity: int) -> list[Slots]:
 def _rank_within_length(
     pieces: DataFrame, keys: Sequence[str], histogram: Mapping[int, int]
 ) -> DataFrame:
-    """Each piece as ``row``, with its ``length`` and its ``rank`` from 0 among those of that length.
+    """Each piece as ``row``, with its ``length`` and its ``rank`` from 0 within that length.
 
     The n pieces of a length are hashed into about the square root of n buckets, so neither the
     window within a bucket nor the one across buckets holds more rows than about that.

@@ -1,7 +1,7 @@
 """Find and redact personal data and secrets, as column functions that need no shuffle.
 
-A regular expression proposes a span, a validator confirms it, and the words around it raise or lower
-its score. Every pattern takes linear time, whatever the text.
+A regular expression proposes a span, a validator confirms it, and the words around it raise or
+lower its score. Every pattern takes linear time, whatever the text.
 """
 
 import re
@@ -197,7 +197,7 @@ RECOGNIZERS = (
     Recognizer(
         "secret",
         hint="[=:]",
-        pattern=r"""(?i)(?:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?([^\s"',;]{8,})""",
+        pattern=r"""(?i)(?:passw(?:or)?d|secret|token|api_?key)["']? ?[=:] ?["']?([^\s"',;]{8,})""",
         score=0.6,
         supporting="login user auth credentials",
         doubting="placeholder",

@@ -1,7 +1,8 @@
 """Link fingerprints within a Hamming distance by a table of their distances to pivots.
 
-For any reference fingerprint p, ``|d(x, p) - d(y, p)| <= d(x, y)``. So a pair whose rows in the table
-differ by more than the bound in any coordinate is discarded, and only the survivors are verified.
+For any reference fingerprint p, ``|d(x, p) - d(y, p)| <= d(x, y)``. So a pair whose rows in the
+table differ by more than the bound in any coordinate is discarded, and only the survivors are
+verified.
 """
 
 from collections.abc import Iterator
@@ -25,7 +26,7 @@ def choose_pivots(count: int, seed: int = 0) -> np.ndarray:
 def link_buckets(
     pivots: np.ndarray, max_bits: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """From ``bucket`` and ``fingerprint`` rows sorted by bucket, a spanning forest of their links."""
+    """A spanning forest of the links among ``fingerprint`` rows that are sorted by ``bucket``."""
     for rows in _whole_buckets(batches):
         prints = rows["fingerprint"].to_numpy()
         roots = link_roots(rows["bucket"].to_numpy(), prints.view(np.uint64), pivots, max_bits)

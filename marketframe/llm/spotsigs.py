@@ -1,8 +1,8 @@
 """Document fingerprints by spot signatures (Theobald, Siddharth and Paepcke, 2008).
 
-Common words occur in running text and hardly in menus or adverts. A spot signature is such an anchor
-with the chain of content words that follows it, so a page's set of signatures describes its prose.
-Everything here is a built-in Spark function.
+Common words occur in running text and hardly in menus or adverts. A spot signature is such an
+anchor with the chain of content words that follows it, so a page's set of signatures describes its
+prose. Everything here is a built-in Spark function.
 """
 
 import math
@@ -51,15 +51,16 @@ class SpotSigs:
     def fingerprint(self, text: Column | str) -> Column:
         """The whole text's distinct signatures, as a sorted array of 64-bit hashes.
 
-        Case and punctuation are ignored, and a chain that meets the text's end is shorter. In a text
-        where no anchor has a chain, every word anchors one; a text without words is one signature.
-        A null or empty text has none. Every row is handled alone, without a shuffle.
+        Case and punctuation are ignored, and a chain that meets the text's end is shorter. In a
+        text where no anchor has a chain, every word anchors one; a text without words is one
+        signature. A null or empty text has none. Every row is handled alone, without a shuffle.
         """
 
         def of_text(value: Column) -> Column:
             unworded = F.array_compact(F.array(F.when(value != "", F.xxhash64(value))))
-            words = F.regexp_extract_all(F.lower(value), F.lit(WORD), 0)
-            return let(words, lambda w: F.when(F.size(w) > 0, self._of_words(w)).otherwise(unworded))
+            found = F.regexp_extract_all(F.lower(value), F.lit(WORD), 0)
+            worded = let(found, lambda words: F.when(F.size(words) > 0, self._of_words(words)))
+            return F.coalesce(worded, unworded)
 
         return F.sort_array(F.array_distinct(let(whole_text(text), of_text)))
 
@@ -104,10 +105,11 @@ def length_partition(length: Column | str, threshold: float = THRESHOLD) -> Colu
 
 
 def is_match(first: Column | str, second: Column | str, threshold: float = THRESHOLD) -> Column:
-    """Whether the likeness reaches the threshold. It is not computed if the lengths rule that out."""
-    return _lengths_allow(F.size(first), F.size(second), threshold) & (
-        likeness(first, second) >= threshold
-    )
+    """Whether the likeness reaches the threshold, computed only where the set lengths allow it."""
+    lengths = F.size(first), F.size(second)
+    gap = length_partition(lengths[0], threshold) - length_partition(lengths[1], threshold)
+    possible = (F.abs(gap) <= 1) & _lengths_allow(*lengths, threshold)
+    return possible & (likeness(first, second) >= threshold)
 
 
 def spotsig_groups(
@@ -169,9 +171,10 @@ def _matching_sets(sets: DataFrame, index: DataFrame, threshold: float, save: Sa
     first_links = verified(index.join(save(index.groupBy("list").agg(*leader)), "list"))
     roots = connected_components(first_links, save).toDF("name", "group")
 
-    grouped = save(index.join(roots, "name", "left").withColumn("group", F.coalesce("group", "name")))
-    sizes = grouped.groupBy("list", "group").count()
-    largest = save(sizes.groupBy("list").agg(F.max(F.struct("count", "group"))["group"].alias("group")))
+    rooted = index.join(roots, "name", "left")
+    grouped = save(rooted.withColumn("group", F.coalesce("group", "name")))
+    largest_group = F.max(F.struct("count", "group"))["group"].alias("group")
+    largest = save(grouped.groupBy("list", "group").count().groupBy("list").agg(largest_group))
     outsiders = save(grouped.join(largest, ["list", "group"], "left_anti"))
     others = grouped.select("list", "name", "length", "group")
     others = others.toDF("list", "other", "other_length", "other_group")

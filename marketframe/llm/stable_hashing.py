@@ -105,7 +105,7 @@ class HashFamily:
                 held, at_once = vectors[rows], max(1, SCORES_AT_ONCE // len(rows))
                 for first in range(0, len(visitors), at_once):
                     some = visitors[first : first + at_once]
-                    # Unlike a matrix product, this gives equal vectors equal scores to the last bit.
+                    # Unlike a matrix product, this gives equal vectors exactly equal scores.
                     best.offer(some, rows, np.einsum("qd,rd->qr", block[some], held))
             query, row, score = best.settle()
             yield start + query, row, score
@@ -146,7 +146,7 @@ class BestRows:
 
 
 def _visits(probed: np.ndarray, buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """The place of each probed bucket among the sorted ``buckets``, and the queries that probe it."""
+    """The place of each probed bucket among the sorted ``buckets``, and its queries."""
     places = np.minimum(np.searchsorted(buckets, probed), len(buckets) - 1)
     queries, nth = np.nonzero(buckets[places] == probed)
     places = places[queries, nth]

@@ -31,7 +31,7 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[int]:
 
 
 def gapless_fills(slots) -> list[int]:
-    """The sorted fills of (sequence, offset, length) triples, which must leave no gap or overlap."""
+    """The sorted fills of (sequence, offset, length) triples, which must be gapless."""
     sequences = defaultdict(list)
     for sequence, offset, length in sorted(slots):
         assert offset == sum(sequences[sequence])

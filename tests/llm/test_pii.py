@@ -46,7 +46,8 @@ def test_checksums_refuse_any_one_wrong_digit():
 
 
 def test_the_job_finds_the_matches_of_the_plain_patterns(spark, corpus_dir, scattered):
-    fragments = [*"a@@...--++ ()é😀1", "25", "256", "007", "x.y", "1.2.3", CARD, "+44 20", "version "]
+    fragments = [*"a@@...--++ ()é😀1", "25", "256", "007", "x.y", "1.2.3"]
+    fragments += [CARD, "+44 20", "version "]
     rng = random.Random(0)
     texts = ["".join(rng.choices(fragments, k=40)) for _ in range(1000)]
     expected = []

@@ -30,7 +30,8 @@ def signatures(text: str | None, chain: int = 2, distance: int = 1) -> set:
             for at, word in enumerate(words)
             if word in starts
         )
-        return {(w, *rest[distance - 1 :: distance][:chain]) for w, rest in rests if rest or not skipped}
+        taken = slice(distance - 1, chain * distance, distance)
+        return {(word, *rest[taken]) for word, rest in rests if rest or not skipped}
 
     anchored = chains(anchors, anchors | set(OTHER_COMMON_WORDS.split()))
     return anchored or chains(set(words), set()) or {text} - {"", None}
@@ -61,7 +62,8 @@ def test_likeness_is_the_jaccard_of_the_chains(frame, chain, distance):
     )
     found = rows_of(prints.select("n", F.size("a"), likeness("a", "b"), is_match("a", "b", 0.7)))
     sets = [[signatures(text, chain, distance) for text in pair] for pair in pairs]
-    assert found == [(n, len(a), jaccard(a, b), jaccard(a, b) >= 0.7) for n, (a, b) in enumerate(sets)]
+    expected = [(len(a), jaccard(a, b), jaccard(a, b) >= 0.7) for a, b in sets]
+    assert [row[1:] for row in found] == expected
 
 
 def test_menus_around_the_prose_leave_its_fingerprint_alone(frame):
