@@ -49,7 +49,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, and return its pieces with their ids and their places in the sequences."""
+    """Tokenize every row, and return its pieces with their ids and places in the sequences."""
     path = jobs.tokenizer_file(jobs.WORD_TOKENIZER)
     return pack_documents(docs, DocumentTokenizer(spark, path, jobs.SEQUENCE_END_ID))
 
