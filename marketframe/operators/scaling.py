@@ -19,11 +19,13 @@ def fit_scaler(train: DataFrame, columns: Sequence[str]) -> DataFrame:
         fields = (f"{formula.format(x=f'`{name}`')} AS `{name}`" for name in columns)
         return f"struct({', '.join(fields)})"
 
+    # Merging the moments of several partitions leaves a rounding error even among equal values.
+    no_spread = "min({x}) = max({x}) OR stddev_pop({x}) = 0"
     return train.groupBy("symbol").agg(
         F.count("*").alias("train_rows"),
         F.max("bar_date").alias("train_end"),
-        F.expr(per_column("if(stddev_pop({x}) = 0, min({x}), avg({x}))")).alias("means"),
-        F.expr(per_column("if(stddev_pop({x}) = 0, 1D, stddev_pop({x}))")).alias("scales"),
+        F.expr(per_column("if(min({x}) = max({x}), min({x}), avg({x}))")).alias("means"),
+        F.expr(per_column(f"if({no_spread}, 1D, stddev_pop({{x}}))")).alias("scales"),
     )
 
 

@@ -22,7 +22,7 @@ def resolve_settings(store: Store, runs: DataFrame, trials: DataFrame) -> DataFr
     trials have a winner, which is then saved, and otherwise 'none'.
     """
     ids = runs.select("execution_id")
-    parsed = runs.select("execution_id", parse_document("model_parameters").alias("_parameters"))
+    parsed = runs.withColumn("_parameters", parse_document("model_parameters", SETTING_TYPES))
     stored = parsed.withColumns(typed_members("_parameters", SETTING_TYPES))
     stored = stored.select("execution_id", *SETTING).dropna()
     stored = stored.withColumn("optimizer", F.lower("optimizer"))
