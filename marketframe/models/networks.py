@@ -18,6 +18,10 @@ ship_with_tasks(__name__)
 # Adam's published defaults (Kingma and Ba, 2015), with an epsilon that suits single precision.
 ADAM_BETA1, ADAM_BETA2, ADAM_EPSILON = 0.9, 0.999, 1e-7
 
+# Where a dense unit saturates (ReLU6; Krizhevsky, 2010). A feature that hardly moved in training
+# can scale to billions later, and an unbounded unit would carry the prediction there.
+RELU_CEILING = 6
+
 LSTM_LAYERS = 3
 HEAD_UNITS = 25
 
@@ -61,7 +65,7 @@ class Network(ABC):
 
 @dataclass(frozen=True)
 class Dense(Network):
-    """Fully connected layers of the given ``widths``, input first, with ReLU between them."""
+    """Fully connected layers of the given ``widths``, input first, with ReLU6 between them."""
 
     widths: tuple[int, ...]
 
@@ -82,7 +86,8 @@ class Dense(Network):
         for layer in reversed(range(len(inputs))):
             gradients[:0] = _linear_gradients(delta, inputs[layer])
             if layer:
-                delta = (parts[2 * layer].T @ delta) * (inputs[layer] > 0)
+                is_linear = (inputs[layer] > 0) & (inputs[layer] < RELU_CEILING)
+                delta = (parts[2 * layer].T @ delta) * is_linear
         return float(np.mean(error**2)), _flat(gradients)
 
     def solve_output_layer(self, weights, windows, labels, penalty: float) -> None:
@@ -98,7 +103,7 @@ class Dense(Network):
         *hidden, (output_matrix, output_bias) = batched(parts, 2)
         values = [windows.reshape(-1, self.widths[0]).T]
         for matrix, bias in hidden:
-            values.append(np.maximum(matrix @ values[-1] + bias, 0))
+            values.append(np.clip(matrix @ values[-1] + bias, 0, RELU_CEILING))
         return [*values, output_matrix @ values[-1] + output_bias]
 
 

@@ -87,9 +87,13 @@ def build_network(setting: NetworkSetting, shape: WindowShape) -> Network:
 
 
 def fit_networks(samples: Samples, fits: Sequence[Fit]) -> list[NetworkModel]:
-    """Run the fits over one cached, sharded copy of the samples."""
-    with sharded(samples) as shards:
-        return list(fit_on_shards(shards, fits))
+    """Run the fits. Those with the same shard size share one cached copy of the samples."""
+    models = {}
+    for size in sorted({fit.setting.shard_samples for fit in fits}):
+        sharing = [fit for fit in fits if fit.setting.shard_samples == size]
+        with sharded(samples, size) as shards:
+            models |= zip(sharing, fit_on_shards(shards, sharing))
+    return [models[fit] for fit in fits]
 
 
 def fit_on_shards(shards: Shards, fits: Sequence[Fit]) -> Iterator[NetworkModel]:

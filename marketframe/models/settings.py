@@ -65,17 +65,20 @@ class NetworkSetting(Setting):
     epochs: int = 10
     learning_rate: float = 0.001
     optimizer: str = "adam"
+    # The fewest samples in a shard. Shards train side by side and average their weights, so each
+    # needs hundreds of batches per epoch to make progress.
+    shard_samples: int = 25_600
 
     def __post_init__(self) -> None:
         if self.optimizer.lower() != "adam":
             raise ValueError(f"The only optimizer is 'adam', not {self.optimizer!r}")
-        if self.batch_size < 1 or self.epochs < 1:
-            raise ValueError("batch_size and epochs must be at least 1")
+        if min(self.batch_size, self.epochs, self.shard_samples) < 1:
+            raise ValueError("batch_size, epochs and shard_samples must be at least 1")
 
 
 @dataclass(frozen=True, kw_only=True)
 class Feedforward(NetworkSetting):
-    """Dense ReLU layers of equal width over the flattened window, and one linear output."""
+    """Dense ReLU6 layers of equal width over the flattened window, and one linear output."""
 
     family = "feedforward"
     units: int = 64

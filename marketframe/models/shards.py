@@ -26,8 +26,8 @@ from marketframe.workspace import cached
 
 ship_with_tasks(__name__)
 
-# A shard should be large enough for an epoch to make progress, and small enough to redo quickly.
-MIN_SHARD_SAMPLES, MAX_SHARD_SAMPLES = 2_048, 2**20
+# A shard should be small enough to redo quickly.
+MAX_SHARD_SAMPLES = 2**20
 
 # The calendar days in a strip. Strips are the unit of shuffling between shards.
 STRIP_DAYS = 128
@@ -139,12 +139,13 @@ class Shards:
 
 
 @contextmanager
-def sharded(samples: Samples) -> Iterator[Shards]:
+def sharded(samples: Samples, shard_samples: int) -> Iterator[Shards]:
     """Deal the samples that have a ``fold`` into shards that stay cached inside the block.
 
-    Their order depends only on symbols and dates, so a recomputed shard equals the lost one.
+    Shards and their order depend only on the samples and ``shard_samples``. So a recomputed shard
+    equals the lost one, and a cluster of any size trains the same weights.
     """
-    total, count = samples.training_partitions(MIN_SHARD_SAMPLES, MAX_SHARD_SAMPLES)
+    total, count = samples.training_partitions(shard_samples, MAX_SHARD_SAMPLES)
     slices = math.ceil(total / count / SLICE_SAMPLES)
     strips = _strips(samples).withColumn("slice", F.pmod("draw", F.lit(slices)))
     dealt = strips.repartition(count, "draw").sortWithinPartitions("slice", "draw", "bar_date")

@@ -23,7 +23,7 @@ from marketframe.workspace import cached, concurrently
 VECTOR = "_vector"
 
 # Spark would size partitions by the rows, which are many times smaller than their windows.
-MIN_PARTITION_SAMPLES, MAX_PARTITION_SAMPLES = 5_000, 100_000
+MIN_PARTITION_SAMPLES, MAX_PARTITION_SAMPLES = 15_000, 100_000
 
 
 @dataclass(frozen=True, eq=False)

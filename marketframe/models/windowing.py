@@ -18,10 +18,6 @@ ship_with_tasks(__name__)
 # Windows per forward pass, which bounds the memory for activations.
 SCORING_BATCH = 256
 
-# Networks see a feature as at most this many training deviations from its mean. One that hardly
-# moved in training can scale to billions later, and a dense network would follow it there.
-INPUT_LIMIT = 20.0
-
 
 def as_matrix(rows: pa.RecordBatch | pa.Table, *others: str) -> np.ndarray:
     """The features of at least one row, followed by any other columns, with NaN for null."""
@@ -44,8 +40,7 @@ def with_history(
 
 def window_views(values: np.ndarray, steps: int) -> np.ndarray:
     """For every row of the matrix after the first ``steps``, the window of rows before it."""
-    limited = np.clip(values, -INPUT_LIMIT, INPUT_LIMIT)
-    return sliding_window_view(limited, (steps, values.shape[1]))[:-1, 0]
+    return sliding_window_view(values, (steps, values.shape[1]))[:-1, 0]
 
 
 def forward(

@@ -17,6 +17,9 @@ VALUES, IS_SAMPLE = "_values", "_is_sample"
 # Folds count a symbol's samples, not the rows that only serve as their history.
 SAMPLE_SERIES = WholeSeries(("symbol", IS_SAMPLE))
 
+# Beyond this many partitions, training makes them larger before it makes more of them.
+MANY_PARTITIONS = 1024
+
 
 class WindowShape(NamedTuple):
     """What a look-back window holds: ``steps`` rows, oldest first, of these features."""
@@ -24,6 +27,10 @@ class WindowShape(NamedTuple):
     steps: int
     features: tuple[str, ...]
 
+    def lag_names(self) -> list[str]:
+        """``<feature>_<step>`` for every value of a flattened window, step 0 oldest."""
+        return [f"{feature}_{step}" for step in range(self.steps) for feature in self.features]
+
 
 @dataclass(frozen=True)
 class Samples:
@@ -89,12 +96,15 @@ class Samples:
         return self.training().with_fold(splits.shuffled_fold(folds, seed, SAMPLE_SERIES))
 
     def training_partitions(self, fewest_samples: int, most_samples: int) -> tuple[int, int]:
-        """Count the samples in folds, and choose a number of partitions within those sizes."""
+        """Count the samples in folds, and choose a number of partitions within those sizes.
+
+        The number shapes the fitted model, so it must not depend on the cluster.
+        """
         total = self.rows.where(F.col("fold").isNotNull()).count()
         if not total:
             raise ValueError("There are no samples to train on")
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
-        return total, max(min(cores, total // fewest_samples), math.ceil(total / most_samples))
+        preferred = min(MANY_PARTITIONS, total // fewest_samples)
+        return total, max(preferred, math.ceil(total / most_samples))
 
     def ordered(self) -> DataFrame:
         """All rows, each symbol within one partition and in date order."""
@@ -102,12 +112,18 @@ class Samples:
 
     def with_windows(self) -> DataFrame:
         """All rows with ``lookback``, an array of arrays. Reading a malformed one fails the job."""
-        steps = self.shape.steps
-        # A row with a null or NaN is not collected, so a window's length vouches for its values.
-        earlier = F.collect_list(F.when(~F.array_contains(VALUES, math.nan), F.col(VALUES)))
-        cut = self.rows.withColumn("lookback", earlier.over(DAILY.window().rowsBetween(-steps, -1)))
-        is_sound = ~F.col(IS_SAMPLE) | (F.size("lookback") == steps)
-        return cut.where(F.assert_true(is_sound, _complaint("A malformed window")).isNull())
+        is_sound = ~F.col(IS_SAMPLE) | (F.size("lookback") == self.shape.steps)
+        return self._cut().where(F.assert_true(is_sound, _complaint("A malformed window")).isNull())
+
+    def sound(self) -> "Samples":
+        """Only the samples that have a whole window and a label."""
+        is_whole = (F.size("lookback") == self.shape.steps) & F.col("label").isNotNull()
+        rows = self._cut().withColumn(IS_SAMPLE, F.col(IS_SAMPLE) & is_whole)
+        return replace(self, rows=rows.drop("lookback"))
+
+    def unchecked(self) -> DataFrame:
+        """Like :meth:`nested`, but a malformed sample is returned as it is."""
+        return self._samples_among(self._cut())
 
     def frame(self) -> DataFrame:
         """One row per sample, without its window."""
@@ -119,6 +135,12 @@ class Samples:
         rows = self._samples_among(self.with_windows()).where(has_label)
         return rows.select(*rows.drop("label").columns, "label")
 
+    def _cut(self) -> DataFrame:
+        # A row with a null or NaN is not collected, so a window's length vouches for its values.
+        earlier = F.collect_list(F.when(~F.array_contains(VALUES, math.nan), F.col(VALUES)))
+        window = DAILY.window().rowsBetween(-self.shape.steps, -1)
+        return self.rows.withColumn("lookback", earlier.over(window))
+
     def _samples_among(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col(IS_SAMPLE)).drop(IS_SAMPLE, VALUES)
 
@@ -145,12 +167,18 @@ def unflatten_windows(samples: DataFrame, shape: WindowShape) -> DataFrame:
 
 def name_lag_columns(samples: DataFrame, shape: WindowShape, numbered: bool = False) -> DataFrame:
     """Replace ``lag_values`` by columns ``<feature>_<step>``, step 0 oldest, or ``C1`` onward."""
-    names = [f"{feature}_{step}" for step in range(shape.steps) for feature in shape.features]
+    names = shape.lag_names()
     if numbered:
         names = [f"C{number}" for number in range(1, len(names) + 1)]
     values = [f"lag_values[{index}] AS `{name}`" for index, name in enumerate(names)]
     return samples.selectExpr("* EXCEPT (lag_values)", *values)
 
 
+def gather_lag_columns(samples: DataFrame, shape: WindowShape) -> DataFrame:
+    """The inverse of :func:`name_lag_columns` with its default names."""
+    names = ", ".join(f"`{name}`" for name in shape.lag_names())
+    return samples.selectExpr(f"* EXCEPT ({names})", f"array({names}) AS lag_values")
+
+
 def _complaint(problem: str) -> Column:
     return F.concat_ws(" ", F.lit(f"{problem} for"), "symbol", F.col("bar_date").cast("string"))

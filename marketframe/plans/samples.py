@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import profiles, scaling, splits
 from marketframe.operators.samples import TrainingSet, training_samples
-from marketframe.operators.windows import flatten_windows, name_lag_columns
+from marketframe.operators.windows import flatten_windows, gather_lag_columns, name_lag_columns
 from marketframe.presets import AUTOML, LEAK_FREE, SEQUENCE
 from marketframe.runs.inputs import MarketData
 from marketframe.sources.market import BAR_KEY, scan_bar_dates, scan_prices, scan_releases
@@ -44,12 +44,14 @@ def automl_training_samples(
 ) -> DataFrame:
     """Write the tabular models' samples as named columns, with the scalers; return them flat."""
     folder = store_dir or new_folder(spark, "samples")
-    data = MarketData(data_dir).training_set(spark, AUTOML)
-    _write_scalers(data, folder)
-    samples = data.samples()
-    flat = flatten_windows(samples.nested())
-    write_table(name_lag_columns(flat, samples.shape), f"{folder}/samples")
-    return flat
+    with temporary_stages(spark):
+        data = MarketData(data_dir).training_set(spark, AUTOML)
+        _write_scalers(data, folder)
+        samples = data.samples()
+        named = name_lag_columns(flatten_windows(samples.nested()), samples.shape)
+        written = write_table(named, f"{folder}/samples")
+    flat = gather_lag_columns(written, samples.shape)
+    return flat.select(*BAR_KEY, "split_name", "lag_values", "label")
 
 
 def leak_free_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:

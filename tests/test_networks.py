@@ -1,5 +1,7 @@
 """The networks' arithmetic, and their training over shards."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -123,6 +125,15 @@ def test_many_shards_and_slices_use_every_sample_once(waves, monkeypatch):
     assert last.loss < first.loss / 2
 
 
+def test_weights_follow_the_shard_size_and_not_the_cluster(spark, waves, monkeypatch):
+    def weights_on(cores: int) -> np.ndarray:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        return fit_model(cut(waves), replace(DENSE, shard_samples=100)).weights
+
+    np.testing.assert_array_equal(on_few := weights_on(4), weights_on(64))
+    assert (on_few != fit_model(cut(waves), DENSE).weights).any()
+
+
 def test_a_wild_feature_value_does_not_carry_the_prediction_away(waves):
     wild = waves.withColumn("noise", F.expr("if(split_name = 'test', 1e12, noise)"))
     predictions = fit_model(cut(wild), DENSE).predict(cut(wild))
