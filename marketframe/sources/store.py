@@ -25,8 +25,10 @@ from marketframe.sources import files
 from marketframe.sources.landed import SchemaMismatchError, require_columns
 from marketframe.workspace import new_folder, stage, temporary_stages
 
-# Rewriting a table of up to this size is cheaper than finding out which files a change touches.
-SMALL_TABLE_BYTES = 128 * 2**20
+# Clusters a history, most of whose changes concern its newest dates.
+BY_QUARTER = ("trunc(bar_date, 'quarter')",)
+
+ROWS_PER_FILE = 2_000_000
 
 # Frequent small changes leave small files. Beyond this many, the next change folds them in.
 SMALL_FILE_BYTES, MAX_SMALL_FILES = 8 * 2**20, 64
@@ -46,6 +48,9 @@ class Table:
     # In an upsert, the row with the greater version wins; on a tie, the incoming row.
     version: tuple[str, ...] = ()
     file_format: str = "parquet"
+    # Files hold ranges of these SQL expressions and then of the key. A change rewrites whole files,
+    # so rows that change together should lie together.
+    cluster: tuple[str, ...] = ()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Just the table's columns, in its order. A missing or mistyped one is an error."""
@@ -57,12 +62,9 @@ class Table:
 class Store:
     """The tables under one folder, by default a new one in the cluster's shared folder."""
 
-    def __init__(
-        self, spark: SparkSession, root: str | None = None, small_bytes: int = SMALL_TABLE_BYTES
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None) -> None:
         self.spark = spark
         self.root = str(root or new_folder(spark, "store")).rstrip("/")
-        self._small_bytes = small_bytes
         commits = files.list_files(spark, f"{self.root}/commits")
         self._commit = max((int(name.removesuffix(".json")) for name in commits), default=1) - 1
         self._committed: dict = {"schemas": {}, "files": {}, "notes": {}}
@@ -107,7 +109,7 @@ class Store:
 
     def matching(self, table: Table, scope: DataFrame) -> DataFrame:
         """The table's rows that match a row of ``scope`` on its columns."""
-        return self._restrict(table, self.read(table), scope)
+        return _restrict(self.read(table), scope)
 
     def append(self, table: Table, rows: DataFrame, unique: Sequence[str] | None = None) -> None:
         """Add rows. It fails if a stored row shares their key, or their ``unique`` columns."""
@@ -159,8 +161,8 @@ class Store:
         with self.transaction(), temporary_stages(self.spark):
             self.create(table)
             sizes = self._draft["files"][table.name]
-            touched = list(sizes)
-            if self._is_large(table):
+            touched = []
+            if sizes:
                 changes = stage(changes)
                 touched = self._files_to_rewrite(table, changes.select(*on))
             yield touched, changes
@@ -170,30 +172,17 @@ class Store:
     def _files_to_rewrite(self, table: Table, scope: DataFrame) -> list[str]:
         sizes = self._state()["files"][table.name]
         located = self.read(table).select(*scope.columns, "_metadata.file_name")
-        matches = self._restrict(table, located, scope).select("file_name").distinct()
+        matches = _restrict(located, scope).select("file_name").distinct()
         names = {row.file_name for row in matches.collect()}
         touched = {path for path in sizes if path.rpartition("/")[2] in names}
         small = {path for path, size in sizes.items() if size < SMALL_FILE_BYTES}
         return sorted(touched | small if len(small) > MAX_SMALL_FILES else touched)
 
-    def _restrict(self, table: Table, rows: DataFrame, scope: DataFrame) -> DataFrame:
-        if self._is_large(table):
-            # Unlike the join, ranges reach the scan, which then skips old dates and runs unread.
-            ranges = scope.agg(*[F.array(F.min(name), F.max(name)) for name in scope.columns])
-            for name, (low, high) in zip(scope.columns, ranges.toArrow().to_pylist()[0].values()):
-                rows = rows.where(F.col(name).between(low, high))
-        return rows.join(scope.distinct(), scope.columns, "left_semi").select(*rows.columns)
-
-    def _is_large(self, table: Table) -> bool:
-        return sum(self._state()["files"][table.name].values()) > self._small_bytes
-
     def _write(self, table: Table, rows: DataFrame) -> None:
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        # Rows that differ only in the last key column tend to change together, so they share a
-        # file. Rebalancing merges small partitions and splits those of a hot key.
-        clustered = table.conform(rows).hint("rebalance", *(table.key[:-1] or table.key))
-        writer = clustered.sortWithinPartitions(*table.key).write.format(table.file_format)
-        writer.save(f"{self.root}/{folder}")
+        ordered = table.conform(rows).orderBy(*map(F.expr, table.cluster), *table.key)
+        writer = ordered.write.option("maxRecordsPerFile", ROWS_PER_FILE)
+        writer.save(f"{self.root}/{folder}", table.file_format)
         written = files.list_files(self.spark, f"{self.root}/{folder}")
         self._draft["files"][table.name] |= {f"{folder}/{k}": size for k, size in written.items()}
 
@@ -218,3 +207,11 @@ class Store:
 
     def _commit_path(self, number: int) -> str:
         return f"{self.root}/commits/{number:012d}.json"
+
+
+def _restrict(rows: DataFrame, scope: DataFrame) -> DataFrame:
+    # Unlike the join, ranges reach the scan, which then skips old dates and runs unread.
+    ranges = scope.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in scope.columns])
+    for name, (low, high) in ranges.toArrow().to_pylist()[0].items():
+        rows = rows.where(F.col(name).between(low, high))
+    return rows.join(scope.distinct(), scope.columns, "left_semi").select(*rows.columns)

@@ -8,7 +8,7 @@ from marketframe.operators.indicators import BAND_ROWS, band_position, bollinger
 from marketframe.operators.series import DAILY, layout_for, so_far
 from marketframe.sources.landed import INTRADAY_VALUES, SCHEMAS, doubles, nullify_non_finite
 from marketframe.sources.market import BAR_KEY
-from marketframe.sources.store import Store, Table
+from marketframe.sources.store import BY_QUARTER, Store, Table
 from marketframe.workspace import stage
 
 DAY = list(BAR_KEY)
@@ -18,17 +18,20 @@ INTRADAY_HISTORY = Table(
     f"{SCHEMAS['intraday_bars']}, bar_date date",
     (*DAY, "bar_time"),
     version=("received_at",),
+    cluster=("bar_date",),
 )
 DAILY_BARS = Table(
     "daily_bars",
     f"symbol string, bar_date date, {doubles(*INTRADAY_VALUES)}, n_bars bigint",
     BAR_KEY,
+    cluster=BY_QUARTER,
 )
 BAND_ALERTS = Table(
     "band_alerts",
     "symbol string, bar_date date, bar_time timestamp, close_price double, upper_band double, "
     "lower_band double, band_position string",
     (*DAY, "bar_time"),
+    cluster=("bar_date",),
 )
 
 

@@ -8,10 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from marketframe.sources.database import Database, publish_jdbc, read_jdbc
-from marketframe.sources.landed import SchemaMismatchError
+from marketframe.sources.database import Database, publish_jdbc, publish_tables, read_jdbc
+from marketframe.sources.landed import SCHEMAS, SchemaMismatchError
 from marketframe.sources.store import DuplicateKeyError, Store, Table
-from tests.builders import day, instant, rows_of
+from marketframe.tables.prices import PRICE_HISTORY, merge_downloads
+from tests.builders import bar, day, instant, rows_of
 
 SCHEMA = "id bigint, value string, revision int"
 ITEMS = Table("items", SCHEMA, ("id",), version=("revision",))
@@ -25,9 +26,7 @@ def failing_on(rows, id_value: int):
     return rows.repartition(2).withColumn("id", checked)
 
 
-@pytest.mark.parametrize("small_bytes", [0, 2**30], ids=["touched_files", "whole_table"])
-def test_upserts_keep_the_greatest_version_and_prefer_incoming_ties(spark, frame, small_bytes):
-    store = Store(spark, small_bytes=small_bytes)
+def test_upserts_keep_the_greatest_version_and_prefer_incoming_ties(spark, frame, store):
     store.upsert(ITEMS, frame(SCHEMA, [(1, "a", 5), (2, "b", 5), (3, "c", 5), (4, "d", None)]))
     batch = frame(SCHEMA, [(1, "late", 4), (2, None, 5), (4, "x", 1), (4, "y", 2), (5, "e", 1)])
     for _ in range(2):
@@ -36,8 +35,7 @@ def test_upserts_keep_the_greatest_version_and_prefer_incoming_ties(spark, frame
         assert values == [(1, "a"), (2, None), (3, "c"), (4, "y"), (5, "e")]
 
 
-def test_a_change_rewrites_only_the_files_that_it_touches(spark, frame, scattered):
-    store = Store(spark, small_bytes=0)
+def test_a_change_rewrites_only_the_files_that_it_touches(frame, store, scattered):
     store.create_from(ITEMS, frame(SCHEMA, [(n, "old", 1) for n in range(50)]))
     before, earlier_view = set(store.current_files()), store.read(ITEMS)
     store.replace(ITEMS, frame("id bigint", [(7,), (7,)]), frame(SCHEMA, [(70, "new", 1)]))
@@ -46,9 +44,23 @@ def test_a_change_rewrites_only_the_files_that_it_touches(spark, frame, scattere
     assert rows_of(earlier_view, "id") == [(n,) for n in range(50)]
 
 
-def test_small_files_are_folded_together(spark, frame, monkeypatch):
+def test_restating_every_symbols_newest_day_leaves_most_files(frame, store, settings):
+    settings({"spark.sql.shuffle.partitions": "16"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    history = [bar(f"S{symbol}", number, 1.0) for symbol in range(20) for number in range(1500)]
+    merge_downloads(store, frame(SCHEMAS["price_bars"], history))
+    first_files = set(store.current_files())
+    for fetched in (1, 2):
+        restated = [bar(f"S{symbol}", 1499, 1.0 + fetched, fetched) for symbol in range(20)]
+        merge_downloads(store, frame(SCHEMAS["price_bars"], restated))
+        assert len(first_files & set(store.current_files())) > 0.8 * len(first_files)
+    closes = store.read(PRICE_HISTORY).groupBy("close_price").count()
+    assert rows_of(closes) == [(1, 29_980), (3, 20)]
+
+
+def test_small_files_are_folded_together(frame, store, monkeypatch):
     monkeypatch.setattr("marketframe.sources.store.MAX_SMALL_FILES", 2)
-    store, file_counts = Store(spark, small_bytes=0), []
+    file_counts = []
     for number in range(4):
         store.upsert(ITEMS, frame(SCHEMA, [(number, "a", 1)]))
         file_counts.append(len(store.current_files()))
@@ -56,9 +68,9 @@ def test_small_files_are_folded_together(spark, frame, monkeypatch):
     assert rows_of(store.read(ITEMS), "id") == list(zip(range(4)))
 
 
-def test_key_ranges_reach_the_scan_of_a_large_table(spark, frame, capsys):
+def test_key_ranges_reach_the_scan(frame, store, capsys):
     schema = "symbol string, day date, at timestamp"
-    store, ticks = Store(spark, small_bytes=0), Table("ticks", schema, ("symbol", "day", "at"))
+    ticks = Table("ticks", schema, ("symbol", "day", "at"))
     rows = [("Aé"[n % 2], day(n), instant(n + 1e-9)) for n in range(6)]
     store.create_from(ticks, frame(schema, rows))
     found = store.matching(ticks, frame(schema, [rows[1], rows[4], rows[4]]))
@@ -137,6 +149,17 @@ def test_deliveries_replace_keys_and_survive_interruptions_and_retries(spark, fr
     assert stored() == [*second, first[1]]
 
 
+def test_a_stopped_delivery_of_a_run_shows_none_of_its_tables(spark, frame, store):
+    schema, database = "execution_id bigint, id bigint, value string", Database.embedded(spark)
+    tables = [Table(name, schema, ("id",)) for name in ("first", "second")]
+    store.create_from(tables[0], frame(schema, [(1, 1, "sound")]))
+    # Two rows with one key get as far as the second table's primary key.
+    store.create_from(tables[1], frame(schema, [(1, 1, "one"), (1, 1, "another")]))
+    with pytest.raises(JOB_FAILURE):
+        publish_tables(store, tables, database, 1)
+    assert all(read_jdbc(spark, database, table.name, "id").isEmpty() for table in tables)
+
+
 def test_a_database_never_shows_its_credentials():
     # These credentials are made up for the test.
     database = Database("jdbc:postgresql://db.invalid/r?password=made-up", {"password": "made-up"})
