@@ -1,6 +1,6 @@
 """Jobs that build and refresh the feature tables."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,3 +46,16 @@ def incremental_feature_refresh(
     refreshed = refresh_features(store, downloads.where(~was_known), releases)
     old_keys = first_build.select(*BAR_KEY, F.lit(False).alias("is_new"))
     return refreshed.join(old_keys, list(BAR_KEY), "left").fillna({"is_new": True})
+
+
+def macro_revision_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    built_on: date = date(2024, 1, 1),
+) -> DataFrame:
+    """Store the features with the releases before ``built_on``; refresh them with the rest."""
+    store, releases = Store(spark, store_dir), scan_releases(spark, data_dir)
+    downloads = read_table(spark, data_dir, "price_bars")
+    refresh_features(store, downloads, releases.where(F.col("released_on") < built_on))
+    return refresh_features(store, downloads.where(F.lit(False)), releases)

@@ -17,6 +17,7 @@ class MarketData:
     """A folder of landed tables, and the symbols and dates to use. ``None`` means all.
 
     Bars are taken from ``start`` up to but excluding ``end``; macro periods include ``end``.
+    Periods before ``start`` stay, since one of them is in force on the first bars.
     """
 
     folder: str
@@ -27,7 +28,7 @@ class MarketData:
     def features(self, spark: SparkSession, preset: Preset) -> DataFrame:
         """The preset's feature table."""
         bars = scan_prices(spark, self.folder, self.symbols, self.start, self.end)
-        releases = scan_releases(spark, self.folder, start=self.start, end=self.end)
+        releases = scan_releases(spark, self.folder, end=self.end)
         return feature_table(bars, releases, preset)
 
     def training_set(self, spark: SparkSession, preset: Preset) -> TrainingSet:

@@ -1,13 +1,19 @@
-"""Stored feature tables, built whole or refreshed from new downloads."""
+"""Stored feature tables, built whole or refreshed from new downloads and releases."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketframe.operators.features import CALENDAR_COLUMNS, derived_columns, feature_table
+from marketframe.operators.macro import MODEL_SERIES
+from marketframe.operators.series import DAILY
 from marketframe.presets import SEQUENCE, Preset
-from marketframe.sources.landed import BAR_VALUES, doubles
+from marketframe.sources.landed import BAR_VALUES, SCHEMAS, doubles
 from marketframe.sources.market import BAR_KEY
-from marketframe.sources.store import Store, Table
-from marketframe.tables.prices import merge_downloads, stored_bars
+from marketframe.sources.store import BY_QUARTER, Store, Table
+from marketframe.tables.prices import PRICE_HISTORY, merge_downloads, stored_bars
+from marketframe.workspace import stage, temporary_stages
 
 
 def features_of(preset: Preset) -> Table:
@@ -18,19 +24,49 @@ def features_of(preset: Preset) -> Table:
         *[f"{name} int" for name in CALENDAR_COLUMNS],
         doubles(*derived_columns(preset)),
     ]
-    return Table(f"{preset.name}/features", ", ".join(columns), BAR_KEY)
+    return Table(f"{preset.name}/features", ", ".join(columns), BAR_KEY, cluster=BY_QUARTER)
 
 
 def refresh_features(
     store: Store, downloads: DataFrame, releases: DataFrame, preset: Preset = SEQUENCE
 ) -> DataFrame:
-    """Merge downloads into the history, rebuild their symbols' features and return the table.
+    """Merge downloads into the history, and return the features that a full rebuild would give.
 
-    An old or restated bar changes every later average, so an affected symbol is recomputed from
-    its first bar. Other symbols keep their rows, and with them the macro values they were built on.
+    ``releases`` are all that are known by now. A changed bar affects its symbol, and a new or
+    revised release all symbols that have bars since. An affected symbol is recomputed from its
+    first bar, but only its rows from the change onward are rewritten.
     """
-    table, symbols = features_of(preset), downloads.select("symbol")
-    with store.transaction():
+    table = features_of(preset)
+    with store.transaction(), temporary_stages(store.spark):
         merge_downloads(store, downloads)
-        store.replace(table, symbols, feature_table(stored_bars(store, symbols), releases, preset))
+        changed = downloads.select(*BAR_KEY)
+        if since := _record_releases(store, releases, preset):
+            later_bars = store.read(PRICE_HISTORY).where(F.col("bar_date") >= since)
+            changed = changed.union(later_bars.select(*BAR_KEY))
+        symbols = stage(changed.groupBy("symbol").agg(F.min("bar_date").alias("since")))
+        bars = stored_bars(store, symbols)
+        # A row also depends on the later bar that gives it its target.
+        reach = F.max("bar_date").over(DAILY.window().rowsBetween(0, preset.target_lead))
+        dates = bars.select(*BAR_KEY, reach.alias("reach")).join(symbols, "symbol")
+        stale = dates.where("reach >= since").select(*BAR_KEY)
+        rebuilt = feature_table(bars, releases, preset).join(stale, list(BAR_KEY), "left_semi")
+        store.replace(table, stale, stage(rebuilt))
     return store.read(table)
+
+
+def _record_releases(store: Store, releases: DataFrame, preset: Preset) -> date | None:
+    """Store the releases that the features rest on; return the first day that they can change."""
+    key = ("series_id", "obs_date", "released_on")
+    table = Table(f"{preset.name}/releases", SCHEMAS["macro_observations"], key)
+    store.create(table)
+    used = store.read(table)
+    is_used = F.col("series_id").isin(*MODEL_SERIES.values())
+    known = table.conform(releases).where(is_used).distinct()
+    differing = known.subtract(used).union(used.subtract(known))
+    # A series ends with its last period, so one more or less also changes the days since then.
+    ends = [rows.groupBy("series_id").agg(F.max("obs_date").alias("day")) for rows in (used, known)]
+    days = ends[0].union(ends[1]).join(differing, "series_id", "left_semi").select("day")
+    days = days.union(differing.select(F.least("obs_date", "released_on")))
+    if since := days.agg(F.min("day")).first()[0]:
+        store.replace(table, used.select("series_id"), known)
+    return since

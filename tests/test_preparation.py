@@ -14,8 +14,9 @@ from marketframe.operators.skew import join_per_key
 from marketframe.operators.windows import Samples, WindowShape, lookback_windows
 from marketframe.plans.outliers import approx_outlier_fences, approx_outlier_filter
 from marketframe.plans.samples import shuffled_folds
-from marketframe.presets import AUTOML
-from marketframe.sources.landed import INTRADAY_VALUES, SCHEMAS
+from marketframe.presets import AUTOML, LEAK_FREE, SEQUENCE
+from marketframe.runs.inputs import MarketData
+from marketframe.sources.landed import INTRADAY_VALUES, SCHEMAS, read_table
 from marketframe.sources.market import current_bars, scan_intraday, scan_prices, scan_releases
 from marketframe.tables.features import refresh_features
 from tests.builders import CLOSES, bar, by_date, closes, day, rows_of
@@ -45,6 +46,21 @@ def test_a_refresh_inserts_updates_and_deletes_like_a_rebuild(spark, market, fra
     assert rows_of(refreshed.groupBy("symbol").count()) == [("A", 10), ("B", 11), ("C", 3)]
 
 
+@pytest.mark.parametrize("preset", [SEQUENCE, LEAK_FREE], ids=lambda preset: preset.name)
+def test_a_refresh_after_new_and_revised_releases_equals_a_rebuild(spark, market, store, preset):
+    downloads, releases = read_table(spark, market, "price_bars"), scan_releases(spark, market)
+    first = refresh_features(store, downloads, releases.where("released_on < '2023-03-01'"), preset)
+    refreshed = refresh_features(store, downloads.limit(0), releases, preset)
+    assert_same_rows(refreshed, feature_table(current_bars(downloads), releases, preset))
+    assert not refreshed.exceptAll(first).isEmpty()
+
+
+def test_a_start_within_a_quarter_loses_only_the_warm_up_rows(spark, market):
+    for preset in (SEQUENCE, LEAK_FREE):
+        features = MarketData(market, ["WAVE"], start=day(315)).features(spark, preset)
+        assert min(rows_of(features, "bar_date")) == (day(315 + 25),)
+
+
 def test_quartiles_are_interpolated(frame):
     bounds = outliers.iqr_bounds(frame(CLOSES, closes([*X, None])), CLOSE)
     assert rows_of(bounds) == [("A", "close_price", 6, 10.25, 12, 7.625, 14.625, 0)]
