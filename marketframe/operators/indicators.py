@@ -28,6 +28,9 @@ BAND_COLUMNS = ("ma20", "std20", "upper_band", "lower_band")
 WINDOW_INDICATORS = ("sma", *BAND_COLUMNS, "daily_return", "cumulative_return", "vwap")
 SMOOTHED_INDICATORS = ("ema", "rsi", "macd_hist")
 
+# The totals behind the growth factor and VWAP. They are kept only if the bars have such columns.
+RUNNING_TOTALS = ("_growth", "_turnover", "_traded")
+
 
 def span_alpha(span: float) -> float:
     """The smoothing factor of an exponential average with the given span."""

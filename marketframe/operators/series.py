@@ -9,7 +9,8 @@ these, and the layout decides how the work is spread:
 * :class:`SplitSeries` cuts each series into pieces and spreads the pieces, so one symbol may hold
   any share of the table. Only a summary of each piece travels to the later ones.
 
-Both give the same results.
+Both give the same results. So does :class:`ResumedSeries`, which continues a whole series from the
+last few rows of an earlier computation.
 """
 
 import math
@@ -24,7 +25,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from marketframe.functions.numeric import whole_quotient
-from marketframe.operators.smoothing import Recurrence, smooth_partitions, smooth_ranges
+from marketframe.operators.smoothing import (
+    IS_NEW,
+    Recurrence,
+    smooth_onward,
+    smooth_partitions,
+    smooth_ranges,
+)
 from marketframe.workspace import checkpoint, stage
 
 CHUNK = "_chunk"
@@ -138,6 +145,26 @@ class WholeSeries(Series):
         return smooth_partitions(self.ordered(frame), self.keys, recurrence)
 
 
+class ResumedSeries(WholeSeries):
+    """The last rows of an earlier computation, followed by rows that are flagged ``IS_NEW``.
+
+    The old rows must still hold each running total under its name, and the smoothing ``SUMMARY``.
+    Only the results of the new rows are valid, and ``smooth`` returns only those.
+    """
+
+    def running(self, frame: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
+        is_new, is_last_old = F.col(IS_NEW), F.col("_precedes_new")
+        seeded = {
+            name: total._replace(values=F.when(is_new, total.values).when(is_last_old, F.col(name)))
+            for name, total in totals.items()
+        }
+        flagged = frame.withColumn("_precedes_new", F.lead(is_new).over(self.window()))
+        return super().running(flagged, seeded).drop("_precedes_new")
+
+    def smooth(self, frame: DataFrame, recurrence: Recurrence) -> DataFrame:
+        return smooth_onward(frame, self.keys, self.order, recurrence)
+
+
 @dataclass(frozen=True, eq=False)
 class SplitSeries(Series):
     """Each series in pieces that are spread over the cluster.

@@ -16,9 +16,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from marketframe.shipping import ship_with_tasks
 
@@ -28,6 +28,10 @@ ship_with_tasks(__name__)
 BLOCK_ROWS = 65_536
 PARTITION = "_partition"
 
+# For a series that is continued: whether a row is yet to be computed, and all that later rows need
+# to know of the rows up to this one.
+IS_NEW, SUMMARY = "_is_new", "_summary"
+
 
 class Stretch(NamedTuple):
     """What later rows need to know about a run of consecutive rows of one series."""
@@ -191,6 +195,38 @@ def smooth_ranges(ranges: DataFrame, keys: Sequence[str], recurrence: Recurrence
     return smooth_partitions(numbered, keys, recurrence, inherited)
 
 
+def smooth_onward(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], recurrence: Recurrence
+) -> DataFrame:
+    """The rows flagged ``IS_NEW`` with the outputs, continuing each series from its old rows.
+
+    A series must fit a task. Its last row gets the ``SUMMARY`` from which the next call continues,
+    so of the old rows only the last is needed.
+    """
+    kept = [field for field in rows.schema if field.name not in (*recurrence.outputs, SUMMARY)]
+    names, ascending = [field.name for field in kept], [(name, "ascending") for name in order]
+
+    def add_outputs(series: pa.Table) -> pa.Table:
+        series = series.sort_by(ascending)
+        new = series.filter(series[IS_NEW])
+        old = series[SUMMARY][: len(series) - len(new)]
+        past = _read_tail(old[-1].as_py()) if len(old) else None
+        values = new[recurrence.column].cast(pa.float64()).to_numpy()
+        carried = past.stretches if past else None
+        outputs, own = _smooth_block(values, np.zeros(len(new)), recurrence, carried)
+        result = new.select(names)
+        for name in recurrence.outputs:
+            result = result.append_column(name, pa.array(outputs[name], from_pandas=True))
+        summary = json.dumps(_extend(past, _Tail("", own), recurrence))
+        return result.append_column(SUMMARY, pa.array([None] * (len(new) - 1) + [summary]))
+
+    added = [StructField(name, DoubleType()) for name in recurrence.outputs]
+    schema = StructType([*kept, *added, StructField(SUMMARY, StringType())])
+    has_new = F.bool_or(IS_NEW).over(Window.partitionBy(*keys))
+    growing = rows.withColumn("_has_new", has_new).where("_has_new")
+    return growing.groupBy(*keys).applyInArrow(add_outputs, schema)
+
+
 def _partition_tails(
     numbered: DataFrame, keys: Sequence[str], recurrence: Recurrence, inherited: Mapping | None
 ) -> dict[int, _Tail]:
@@ -201,11 +237,13 @@ def _partition_tails(
         if whole:
             yield pa.record_batch({"partition": [partition], "tail": [json.dumps(whole)]})
 
-    tails = {}
-    for partition, text in numbered.mapInArrow(summarise, "partition long, tail string").collect():
-        key, stretches = json.loads(text)
-        tails[partition] = _Tail(key, {name: Stretch(*row) for name, row in stretches.items()})
-    return tails
+    tails = numbered.mapInArrow(summarise, "partition long, tail string").collect()
+    return {partition: _read_tail(text) for partition, text in tails}
+
+
+def _read_tail(text: str) -> _Tail:
+    key, stretches = json.loads(text)
+    return _Tail(key, {name: Stretch(*row) for name, row in stretches.items()})
 
 
 def _extend(past: _Tail | None, later: _Tail, recurrence: Recurrence) -> _Tail:

@@ -12,6 +12,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def status(spark: SparkSession, path: str):
+    """The Hadoop ``FileStatus`` of a file or folder."""
+    system, target = resolve(spark, path)
+    return system.getFileStatus(target)
+
+
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files in and below a folder."""
+    system, target = resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def list_files(spark: SparkSession, path: str) -> dict[str, int]:
     """The size in bytes of each data file directly under ``path``, by name."""
     system, target = resolve(spark, path)

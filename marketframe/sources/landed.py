@@ -1,8 +1,13 @@
 """The landed input tables and their declared schemas."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
+from marketframe.functions.dates import utc_date
 from marketframe.functions.numeric import finite
 from marketframe.sources import files
 
@@ -43,6 +48,44 @@ class SchemaMismatchError(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
+class Excerpt(str):
+    """A folder of landed tables, to be read as if it held only some daily and intraday bars.
+
+    Those are the bars of the ``symbols`` from ``start`` up to but excluding ``end``; ``None`` lifts
+    a limit. Every job takes an excerpt in place of its ``data_dir``.
+    """
+
+    def __new__(
+        cls,
+        folder: str,
+        symbols: Sequence[str] | None = None,
+        start: date | None = None,
+        end: date | None = None,
+    ) -> "Excerpt":
+        excerpt = super().__new__(cls, folder)
+        excerpt.limits = (symbols, start, end)
+        return excerpt
+
+
+def within_excerpt(rows: DataFrame, data_dir: str, table: str) -> DataFrame:
+    """The rows of a table that ``data_dir`` asks for: all, unless it is an :class:`Excerpt`."""
+    if not isinstance(data_dir, Excerpt) or table not in ("price_bars", "intraday_bars"):
+        return rows
+    return limit_bars(rows, *data_dir.limits)
+
+
+def limit_bars(
+    bars: DataFrame, symbols: Sequence[str] | None, start: date | None, end: date | None
+) -> DataFrame:
+    """The daily or intraday bars of the symbols from ``start`` up to but excluding ``end``."""
+    day = F.col("bar_date") if "bar_date" in bars.columns else utc_date("bar_time")
+    if symbols is not None:
+        bars = bars.where(F.col("symbol").isin(list(symbols)))
+    if start:
+        bars = bars.where(day >= start)
+    return bars.where(day < end) if end else bars
+
+
 def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """The file or folder of a landed table: ``<table>.parquet``, or else ``<table>.csv``."""
     stem = f"{str(data_dir).rstrip('/')}/{table}"
@@ -53,16 +96,27 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a landed table with its declared schema, and fail if it has another.
+    """Read a landed table with its declared schema, and fail if it has another."""
+    path, declared = table_path(spark, data_dir, table), StructType.fromDDL(SCHEMAS[table])
+    rows = spark.read.load(path, schema=declared, **reader_options(spark, path, table))
+    return within_excerpt(rows.select(*declared.names), data_dir, table)
+
+
+def reader_options(spark: SparkSession, path: str, table: str) -> dict:
+    """How a batch or a stream finds and reads all of a table's files, in any subfolder.
 
     A CSV table needs a header with exactly the declared columns, and is checked as it is read.
+    A Parquet table is checked here, because Spark would fill an absent column with nulls.
     """
-    path, declared = table_path(spark, data_dir, table), StructType.fromDDL(SCHEMAS[table])
     if path.endswith(".csv"):
-        return spark.read.csv(path, declared, header=True, enforceSchema=False, mode="FAILFAST")
-    # Spark would fill an absent Parquet column with nulls.
-    require_columns(spark.read.parquet(path).schema, declared, table)
-    return spark.read.schema(declared).parquet(path)
+        checks = {"header": True, "enforceSchema": False, "mode": "FAILFAST"}
+        return {"format": "csv", "recursiveFileLookup": True, **checks}
+    declared = StructType.fromDDL(SCHEMAS[table])
+    found = spark.read.parquet(path, recursiveFileLookup=True).schema
+    # Otherwise columns may come from folder names, which a recursive lookup ignores.
+    all_in_files = set(declared.names) <= set(found.names)
+    require_columns(found if all_in_files else spark.read.parquet(path).schema, declared, table)
+    return {"format": "parquet", "recursiveFileLookup": all_in_files}
 
 
 def require_columns(found: StructType, declared: StructType, table: str) -> None:

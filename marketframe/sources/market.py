@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketframe.operators.latest import latest_rows
-from marketframe.sources.landed import nullify_non_finite, read_table
+from marketframe.sources.landed import limit_bars, nullify_non_finite, read_table
 
 BAR_KEY = ("symbol", "bar_date")
 INTRADAY_KEY = ("symbol", "bar_time")
@@ -32,13 +32,7 @@ def scan_prices(
 ) -> DataFrame:
     """Current daily bars from ``start`` up to but excluding ``end``. ``None`` lifts a limit."""
     downloads = read_table(spark, data_dir, "price_bars")
-    if symbols is not None:
-        downloads = downloads.where(F.col("symbol").isin(list(symbols)))
-    if start:
-        downloads = downloads.where(F.col("bar_date") >= start)
-    if end:
-        downloads = downloads.where(F.col("bar_date") < end)
-    return current_bars(downloads)
+    return current_bars(limit_bars(downloads, symbols, start, end))
 
 
 def scan_bar_dates(spark: SparkSession, data_dir: str) -> DataFrame:
