@@ -13,13 +13,14 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketframe import plans
+from marketframe import plans, quick
 from marketframe.models.settings import Recurrent
-from marketframe.runs.automl import AutomlConfig, automl_run
+from marketframe.runs.automl import AutomlConfig, automl_run, scoring_run
 from marketframe.runs.inputs import MarketData
 from marketframe.runs.sequence import SequenceConfig, sequence_run
 from marketframe.session import build_session
 from marketframe.sources.database import Database, publish_tables
+from marketframe.sources.landed import Excerpt
 from marketframe.sources.store import Store
 from marketframe.tables import automl, sequence
 
@@ -48,16 +49,23 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def overridden(defaults, overrides: dict):
     """A copy of a settings dataclass with the members of a JSON object, nested ones included."""
+    return replace(defaults, **_changes(vars(defaults), overrides))
+
+
+def _changes(defaults: dict, overrides: dict) -> dict:
+    """The members of a JSON object, each converted to the kind of its default."""
     changes = {}
     for name, value in overrides.items():
-        if name not in vars(defaults):
-            raise SystemExit(f"Unknown setting {name!r}; choose from {list(vars(defaults))}")
-        current = getattr(defaults, name)
+        if name not in defaults:
+            raise SystemExit(f"Unknown setting {name!r}; choose from {list(defaults)}")
+        current = defaults[name]
         if is_dataclass(current):
             changes[name] = overridden(current, value)
+        elif isinstance(current, date):
+            changes[name] = current.fromisoformat(value)
         else:
             changes[name] = tuple(value) if isinstance(value, list) else value
-    return replace(defaults, **changes)
+    return changes
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -69,15 +77,18 @@ def _parser() -> argparse.ArgumentParser:
         sub.set_defaults(command=command)
         return sub
 
-    for name, command in (("sequence-run", _sequence_run), ("automl-run", _automl_run)):
-        run = add_command(name, command)
-        run.add_argument("--data", required=True, help="folder of the landed tables")
+    def add_inputs(sub: argparse.ArgumentParser) -> None:
+        sub.add_argument("--data", required=True, help="folder of the landed tables")
+        sub.add_argument("--symbols", nargs="+", help="default: all")
+        sub.add_argument("--start", type=date.fromisoformat, help="first bar date")
+        sub.add_argument("--end", type=date.fromisoformat, help="first bar date to leave out")
+        sub.add_argument("--config", type=json.loads, default={}, help="settings as a JSON object")
+
+    runs = {"sequence-run": _sequence_run, "automl-run": _automl_run, "scoring-run": _scoring_run}
+    for name, command in runs.items():
+        add_inputs(run := add_command(name, command))
         run.add_argument("--store", required=True, help="folder of the result tables and models")
         run.add_argument("--as-of", required=True, type=date.fromisoformat, help="the run's date")
-        run.add_argument("--symbols", nargs="+", help="default: all")
-        run.add_argument("--start", type=date.fromisoformat, help="first bar date")
-        run.add_argument("--end", type=date.fromisoformat, help="first bar date to leave out")
-        run.add_argument("--config", type=json.loads, default={}, help="settings as a JSON object")
     publish = add_command("publish", _publish)
     publish.add_argument("--store", required=True, help="folder of the result tables")
     publish.add_argument("--preset", required=True, choices=RESULT_TABLES)
@@ -87,8 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     job = add_command("job", _job)
     job.add_argument("name", choices=sorted(jobs()), metavar="NAME")
-    job.add_argument("--data", required=True, help="folder of the landed tables")
-    job.add_argument("--store", help="folder for what the job stores, if it stores anything")
+    add_inputs(job)
+    job.add_argument("--quick", action="store_true", help="fit small models instead of full ones")
+    job.add_argument("--store", help="where to store; required for a job that stores anything")
     job.add_argument("--output", help="new Parquet folder for the result; default: show some rows")
     add_command("list", _list)
     return parser
@@ -107,6 +119,12 @@ def _automl_run(options: argparse.Namespace) -> None:
     print(automl_run(*_inputs_and_store(build_session(), options), options.as_of, config))
 
 
+def _scoring_run(options: argparse.Namespace) -> None:
+    """Score with the last chosen tabular model, and store its forecasts under a new run id."""
+    preset = overridden(AutomlConfig(), options.config).preset
+    print(scoring_run(*_inputs_and_store(build_session(), options), options.as_of, preset))
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Deliver one run's results to a relational database."""
     database = Database(**json.loads(options.database.read_text()))
@@ -116,10 +134,21 @@ def _publish(options: argparse.Namespace) -> None:
 
 def _job(options: argparse.Namespace) -> None:
     """Run one ready-made job."""
-    job, store = jobs()[options.name], {"store_dir": options.store} if options.store else {}
-    if store and "store_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.name} stores nothing, so it takes no --store")
-    result = job(build_session(), options.data, **store)
+    job = jobs()[options.name]
+    _, _, *optional = inspect.signature(job).parameters.values()
+    defaults = {parameter.name: parameter.default for parameter in optional}
+    if ("store_dir" in defaults) != bool(options.store):
+        need = "stores nothing, so it takes no" if options.store else "stores results, so it needs"
+        raise SystemExit(f"{options.name} {need} --store")
+    if options.quick and options.config:
+        raise SystemExit("--quick chooses the settings, so it takes no --config")
+    arguments = _changes(defaults, options.config)
+    if options.store:
+        arguments["store_dir"] = options.store
+    if options.quick:
+        job = getattr(quick, options.name, job)
+    data = Excerpt(options.data, options.symbols, options.start, options.end)
+    result = job(build_session(), data, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:

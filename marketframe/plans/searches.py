@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.models.automl import Selection, select_model
 from marketframe.models.tuning import Search, run_search
-from marketframe.plans import budgets
 from marketframe.presets import AUTOML, SEQUENCE
 from marketframe.runs.inputs import MarketData
 from marketframe.workspace import new_folder, temporary_stages
@@ -18,7 +17,7 @@ def automl_leaderboard(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    selection: Selection = budgets.SELECTION,
+    selection: Selection = Selection(),
 ) -> DataFrame:
     """Cross-validate candidates of the four tabular families, save the leader and rank them all."""
     with temporary_stages(spark):
@@ -31,7 +30,7 @@ def grid_search(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    search: Search = budgets.GRID_SEARCH,
+    search: Search = Search("grid"),
 ) -> DataFrame:
     """Score every setting of a grid on expanding folds, and save the best."""
     trials = _search(spark, data_dir, store_dir, search)
@@ -42,7 +41,7 @@ def random_search(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    search: Search = budgets.RANDOM_SEARCH,
+    search: Search = Search("random"),
 ) -> DataFrame:
     """Score settings drawn from a grid without replacement, and save the best."""
     trials = _search(spark, data_dir, store_dir, search)
@@ -53,7 +52,7 @@ def bayesian_search(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    search: Search = budgets.BAYESIAN_SEARCH,
+    search: Search = Search("bayesian"),
 ) -> DataFrame:
     """Score the settings that look most promising given the scores so far, and save the best."""
     return _search(spark, data_dir, store_dir, search)

@@ -1,20 +1,24 @@
 """The training and search jobs on a small market: sample counts, laws and held-out accuracy."""
 
+import inspect
 import json
 from collections import Counter
-from dataclasses import replace
+from dataclasses import is_dataclass, replace
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from marketframe import cli, quick
 from marketframe.models import tuning
 from marketframe.models.automl import Selection
 from marketframe.models.fitting import load_model
 from marketframe.models.forecaster import Forecaster
 from marketframe.models.neural import fit_on_shards
 from marketframe.models.tuning import Search
-from marketframe.plans import budgets, features_sql, samples_sql, searches, training
+from marketframe.operators.samples import TrainingSet
+from marketframe.plans import features_sql, samples_sql, searches
 from marketframe.presets import SEQUENCE
 from marketframe.runs.inputs import MarketData
 from tests.builders import rows_of
@@ -54,11 +58,11 @@ def assert_scores(result: pd.DataFrame, samples: pd.DataFrame, by: str) -> None:
 @pytest.mark.parametrize(
     "job",
     [
-        training.random_forest_predictions,
-        training.boosted_trees_predictions,
-        training.subsampled_boosting_predictions,
-        training.feedforward_predictions,
-        training.per_symbol_models,
+        quick.random_forest_predictions,
+        quick.boosted_trees_predictions,
+        quick.subsampled_boosting_predictions,
+        quick.feedforward_predictions,
+        quick.per_symbol_models,
     ],
 )
 def test_tabular_models_beat_the_mean_on_both_splits(spark, market, expected, job):
@@ -66,13 +70,13 @@ def test_tabular_models_beat_the_mean_on_both_splits(spark, market, expected, jo
 
 
 def test_the_recurrent_model_beats_the_mean_and_is_saved(spark, market, expected, tmp_path):
-    result = training.sequence_model_predictions(spark, market, str(tmp_path))
+    result = quick.sequence_model_predictions(spark, market, store_dir=str(tmp_path))
     assert_scores(in_order(result.toArrow()), expected["sequence"], "split_name")
-    assert len(Forecaster.load(spark, str(tmp_path)).model.epochs) == budgets.RECURRENT.epochs
+    assert len(Forecaster.load(spark, str(tmp_path)).model.epochs) == quick.RECURRENT.epochs
 
 
 def test_the_loss_curve_falls_and_covers_all_samples(spark, market, expected):
-    curve = training.sequence_training_history(spark, market).toArrow().to_pandas()
+    curve = quick.sequence_training_history(spark, market).toArrow().to_pandas()
     counts = expected["sequence"].split_name.value_counts()
     assert list(curve.epoch) == list(range(len(curve)))
     assert set(zip(curve.train_samples, curve.valid_samples)) == {(counts.train, counts.test)}
@@ -82,7 +86,7 @@ def test_the_loss_curve_falls_and_covers_all_samples(spark, market, expected):
 
 
 def test_every_training_sample_is_held_out_once(spark, market, expected, tmp_path):
-    result = in_order(training.kfold_sequence_models(spark, market, str(tmp_path)).toArrow())
+    result = in_order(quick.kfold_sequence_models(spark, market, store_dir=str(tmp_path)).toArrow())
     assert_scores(result, train_of(expected["sequence"]), "fold")
     assert all(rows.fold.sum() == len(rows) // 2 for _, rows in result.groupby("symbol"))
     for fold in (0, 1):
@@ -91,7 +95,7 @@ def test_every_training_sample_is_held_out_once(spark, market, expected, tmp_pat
 
 
 def test_the_backtest_predicts_the_last_ten_blocks(spark, market, expected):
-    result = in_order(training.walk_forward_backtest(spark, market).toArrow())
+    result = in_order(quick.walk_forward_backtest(spark, market).toArrow())
     by_symbol = [rows for _, rows in train_of(expected["tabular"]).groupby("symbol")]
     blocks = [len(rows) // 11 for rows in by_symbol]
     tails = [rows.tail(10 * block) for rows, block in zip(by_symbol, blocks)]
@@ -101,9 +105,9 @@ def test_the_backtest_predicts_the_last_ten_blocks(spark, market, expected):
 
 
 def test_a_saved_model_scores_without_training(spark, market, expected, tmp_path, monkeypatch):
-    first = in_order(training.saved_model_scoring(spark, market, str(tmp_path)).toArrow())
+    first = in_order(quick.saved_model_scoring(spark, market, store_dir=str(tmp_path)).toArrow())
     monkeypatch.delattr(Forecaster, "fit")
-    second = in_order(training.saved_model_scoring(spark, market, str(tmp_path)).toArrow())
+    second = in_order(quick.saved_model_scoring(spark, market, store_dir=str(tmp_path)).toArrow())
     assert first[KEY].equals(expected["tabular"][KEY])
     np.testing.assert_allclose(first.actual_price, first.merge(expected["targets"]).target)
     np.testing.assert_allclose(first.fitted_price, first.loaded_price)
@@ -113,12 +117,21 @@ def test_a_saved_model_scores_without_training(spark, market, expected, tmp_path
 
 def test_a_sound_model_passes_the_sample_check(spark, market, expected):
     counts = expected["tabular"].groupby("symbol").size()
-    report = training.sample_prediction_check(spark, market)
+    report = quick.sample_prediction_check(spark, market)
     assert rows_of(report) == [(symbol, count, 0, 0, 0) for symbol, count in counts.items()]
 
 
+def test_the_sample_check_counts_windows_that_lack_a_value(spark, market, expected, monkeypatch):
+    wave = train_of(expected["tabular"]).query("symbol == 'WAVE'")
+    planted = (F.col("symbol") == "WAVE") & (F.col("bar_date") == wave.bar_date.iloc[50])
+    scaled, spoilt = TrainingSet.scaled, {"volume": F.when(~planted, F.col("volume"))}
+    monkeypatch.setattr(TrainingSet, "scaled", lambda data: scaled(data).withColumns(spoilt))
+    report = quick.sample_prediction_check(spark, market).drop("n_samples")
+    assert rows_of(report) == [("O'Ñ.B", 0, 0, 0), ("WAVE", 21, 21, 0), ("^IDX=F", 0, 0, 0)]
+
+
 def test_the_next_open_comes_from_the_newest_rows(spark, market, expected):
-    result = training.next_open_forecast(spark, market).collect()
+    result = quick.next_open_forecast(spark, market).collect()
     assert {row.symbol for row in result} == set(expected["sequence"].symbol)
     for row in result:
         newest = expected["features"][expected["features"].symbol == row.symbol].tail(21)
@@ -128,13 +141,13 @@ def test_the_next_open_comes_from_the_newest_rows(spark, market, expected):
 
 
 @pytest.mark.parametrize(
-    "job", [searches.grid_search, searches.random_search, searches.bayesian_search]
+    ("job", "tried"), [(quick.grid_search, 4), (quick.random_search, 4), (quick.bayesian_search, 8)]
 )
-def test_a_search_scores_four_settings_and_saves_the_best(spark, market, expected, tmp_path, job):
-    trials = job(spark, market, str(tmp_path)).toArrow().to_pandas()
+def test_a_search_scores_settings_and_saves_the_best(spark, market, expected, tmp_path, job, tried):
+    trials = job(spark, market, store_dir=str(tmp_path)).toArrow().to_pandas()
     sizes = train_of(expected["sequence"]).symbol.value_counts()
     settings = trials.groupby(list(searches.SETTING))
-    assert settings.fold.apply(sorted).tolist() == [[0, 1]] * 4
+    assert settings.fold.apply(sorted).tolist() == [[0, 1]] * tried
     assert (trials.valid_samples == (sizes // 3).sum()).all()
     assert (trials.train_samples == sizes.sum() - (2 - trials.fold) * trials.valid_samples).all()
     assert (trials.score <= 1).all()
@@ -146,12 +159,12 @@ def test_a_search_scores_four_settings_and_saves_the_best(spark, market, expecte
 
 def test_the_leaderboard_ranks_by_held_out_error(spark, market, expected, tmp_path, monkeypatch):
     monkeypatch.setattr("marketframe.models.automl.CANDIDATES_AT_ONCE", 3)
-    board = sorted(searches.automl_leaderboard(spark, market, str(tmp_path)).collect())
+    board = sorted(quick.automl_leaderboard(spark, market, store_dir=str(tmp_path)).collect())
     train, held_out = train_of(expected["tabular"]), pd.read_parquet(tmp_path / "out_of_fold")
     squared = ((held_out.prediction - held_out.label) ** 2).groupby(held_out.candidate_id).mean()
     assert [row.model_rank for row in board] == [1, 2, 3, 4]
     assert {row.n_samples for row in board} == {len(train)}
-    assert {row.family for row in board} == set(budgets.SELECTION.spaces)
+    assert {row.family for row in board} == set(quick.SELECTION.spaces)
     assert [row.cv_rmse for row in board] == pytest.approx(sorted(np.sqrt(squared)))
     assert board[0].cv_rmse ** 2 < (train.label**2).mean()
     assert len(list(tmp_path.glob("fold_models/*/*/model.json"))) == 8
@@ -161,7 +174,7 @@ def test_the_leaderboard_ranks_by_held_out_error(spark, market, expected, tmp_pa
 
 def test_a_stopped_search_repeats_no_finished_setting(spark, market, tmp_path, monkeypatch):
     data, fitted = MarketData(market).training_set(spark, SEQUENCE), []
-    search = Search("grid", {"units": (1, 2), "epochs": (1,)}, folds=2, base=budgets.RECURRENT)
+    search = Search("grid", {"units": (1, 2), "epochs": (1,)}, folds=2, base=quick.RECURRENT)
 
     def stop_once_after_the_first_setting(shards, fits):
         for model in fit_on_shards(shards, fits):
@@ -191,6 +204,15 @@ def test_default_budgets():
     assert list(Counter(s.family for s in set(Selection().candidates())).values()) == [10] * 4
 
 
+def test_jobs_default_to_the_full_settings():
+    for job in cli.jobs().values():
+        for parameter in inspect.signature(job).parameters.values():
+            if isinstance(setting := parameter.default, Search):
+                assert setting == Search(setting.tuner)
+            elif is_dataclass(setting):
+                assert setting == type(setting)()
+
+
 def test_the_bayesian_tuner_finds_a_smooth_peak_in_a_tenth_of_the_grid():
     def score(setting) -> float:
         offsets = [setting.units / 150 - 1, setting.epochs / 100 - 1]
@@ -198,7 +220,7 @@ def test_the_bayesian_tuner_finds_a_smooth_peak_in_a_tenth_of_the_grid():
         return -sum(x * x for x in offsets) - (np.log2(setting.batch_size / 32) / 3) ** 2
 
     for seed in range(3):
-        search = Search("bayesian", budget=30, base=replace(budgets.RECURRENT, seed=seed))
+        search = Search("bayesian", budget=30, base=replace(quick.RECURRENT, seed=seed))
         assert max(explore(search, score).values()) == 0
 
 

@@ -7,20 +7,20 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from marketframe import cli
+from marketframe import cli, quick
 from marketframe.models import tuning
 from marketframe.models.automl import Selection
-from marketframe.plans import budgets, features_sql, runs, samples_sql
+from marketframe.plans import features_sql, runs, samples_sql, snapshots
 from marketframe.plans.runs import AS_OF
 from marketframe.presets import AUTOML, SEQUENCE
 from marketframe.runs import automl as automl_runs
-from marketframe.runs.automl import AutomlConfig, automl_run, start_run
+from marketframe.runs.automl import AutomlConfig, automl_run, scoring_run, start_run
 from marketframe.runs.inputs import MarketData
 from marketframe.runs.outputs import latest_forecaster
 from marketframe.runs.sequence import SequenceConfig, sequence_run
 from marketframe.sources.database import Database, read_jdbc
 from marketframe.tables import automl, sequence
-from tests.builders import day, rows_of
+from tests.builders import day, rows_of, write_rows
 from tests.compare import run_sql
 
 ONE_NETWORK = {"max_models": 1, "folds": 2, "spaces": {"feedforward": {"epochs": [1]}}}
@@ -52,7 +52,7 @@ def searches_done(monkeypatch) -> list:
 def test_a_sequence_run_stores_every_sample_and_a_rerun_repeats_no_key(
     spark, market, store, monkeypatch
 ):
-    result = runs.sequence_forecast_run(spark, market, store.root).toArrow().to_pandas()
+    result = quick.sequence_forecast_run(spark, market, store_dir=store.root).toArrow().to_pandas()
     samples = samples_with_prices(
         market, samples_sql.SEQUENCE_SAMPLES, features_sql.SEQUENCE_FEATURES
     )
@@ -70,7 +70,7 @@ def test_a_sequence_run_stores_every_sample_and_a_rerun_repeats_no_key(
         assert rows.rmse.iloc[0] < own.open_price.std()
 
     monkeypatch.delattr(tuning, "run_search")
-    assert runs.sequence_forecast_run(spark, market, store.root).count() == len(samples)
+    assert quick.sequence_forecast_run(spark, market, store_dir=store.root).count() == len(samples)
     epochs = len(latest_forecaster(store, SEQUENCE).model.epochs)
     assert rows_of(store.read(sequence.LOSS_DATA), "execution_id") == [(2,)] * 3 * epochs
     log = store.read(sequence.EVALUATION_RESULTS)
@@ -83,14 +83,14 @@ def test_a_stopped_sequence_run_shows_no_results(market, store, monkeypatch):
 
     monkeypatch.setattr(sequence, "append_evaluation", interrupted)
     with pytest.raises(InterruptedError):
-        sequence_run(MarketData(market), store, AS_OF, SequenceConfig(setting=budgets.RECURRENT))
+        sequence_run(MarketData(market), store, AS_OF, SequenceConfig(setting=quick.RECURRENT))
     assert all(store.read(table).isEmpty() for table in sequence.TABLES)
     with pytest.raises(LookupError):
         latest_forecaster(store, SEQUENCE)
 
 
 def test_a_selection_run_stores_its_rows_under_the_next_id(spark, market, store):
-    result = runs.automl_forecast_run(spark, market, store.root).toArrow().to_pandas()
+    result = quick.automl_forecast_run(spark, market, store_dir=store.root).toArrow().to_pandas()
     samples = samples_with_prices(market, samples_sql.AUTOML_SAMPLES, features_sql.AUTOML_FEATURES)
     assert set(result.execution_id) == {2**40 + 1}
     for symbol, own in samples.groupby("symbol"):
@@ -130,6 +130,24 @@ def test_a_restart_on_other_rows_searches_again(market, store, searches_done):
     assert len(searches_done) == 2
 
 
+def test_a_scoring_run_fits_nothing_and_a_purge_spares_both_runs(
+    spark, market, store, searches_done, tmp_path
+):
+    with pytest.raises(LookupError):
+        scoring_run(MarketData(market), store, AS_OF)
+    automl_run(MarketData(market), store, AS_OF, QUICK_AUTOML)
+    result = runs.automl_scoring_run(spark, market, store.root)
+    assert len(searches_done) == 1 and set(rows_of(result, "execution_id")) == {(2,)}
+    forecasts = store.read(automl.FORECASTED_PRICES)
+    first, second = (forecasts.where(f"execution_id = {n}").drop("execution_id") for n in (1, 2))
+    assert rows_of(first) == rows_of(second) != []
+
+    for table in ("model_runs", "price_snapshots"):
+        write_rows(tmp_path / f"{table}.parquet", table, [])
+    report = snapshots.purge_unfinished_runs(spark, str(tmp_path), store.root)
+    assert rows_of(report.where("finished"), "execution_id", "rows_removed") == [(1, 0), (2, 0)]
+
+
 def test_the_command_line_runs_with_chosen_symbols_and_settings(market, store, capsys):
     config = {"setting": {"units": 2, "epochs": 1}, "shuffled_folds": 2, "preset": {"steps": 5}}
     common = ["--data", market, "--store", store.root, "--as-of", "2024-08-01", "--symbols", "WAVE"]
@@ -157,3 +175,15 @@ def test_the_command_line_lists_and_runs_jobs(spark, market, tmp_path, capsys):
     assert "running_vwap: The volume-weighted mean close" in capsys.readouterr().out
     cli.main(["job", "series_extent", "--data", market, "--output", str(tmp_path / "extent")])
     assert spark.read.parquet(str(tmp_path / "extent")).count() == 9
+
+
+def test_a_job_takes_settings_symbols_and_dates(spark, market, tmp_path):
+    job = ["job", "sequence_training_history", "--data", market, "--symbols", "WAVE"]
+    job += ["--end", "2022-07-01", "--config", json.dumps({"setting": {"units": 2, "epochs": 2}})]
+    with pytest.raises(SystemExit, match="needs --store"):
+        cli.main(job)
+    cli.main([*job, "--store", str(tmp_path / "model"), "--output", str(tmp_path / "losses")])
+    samples = MarketData(market, ["WAVE"], end=day(179)).training_set(spark, SEQUENCE).samples()
+    count = samples.training().frame().count()
+    losses = spark.read.parquet(str(tmp_path / "losses"))
+    assert rows_of(losses, "epoch", "train_samples") == [(0, count), (1, count)]

@@ -3,14 +3,21 @@
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from marketframe import quick
+from marketframe.models.forecaster import Forecaster
+from marketframe.models.settings import Feedforward
 from marketframe.plans import streams, streams_sql
-from marketframe.sources.landed import SCHEMAS
+from marketframe.presets import LEAK_FREE, SEQUENCE
+from marketframe.runs.inputs import MarketData
+from marketframe.sources.landed import SCHEMAS, read_table
+from marketframe.sources.market import scan_prices, scan_releases
 from marketframe.sources.store import Store
-from marketframe.streaming import intraday
+from marketframe.streaming import daily, intraday
 from marketframe.streaming.feeds import backfill, start_feed, watch_folder
 from marketframe.tables.prices import PRICE_HISTORY, merge_downloads
-from tests.builders import bar, instant, rows_of, write_rows
+from tests.builders import bar, day, instant, rows_of, write_rows
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -64,11 +71,69 @@ def test_a_running_feed_can_be_read_meanwhile(spark, store, tmp_path):
         feed.stop()
 
 
-def test_a_backfill_sees_what_a_small_table_gained_since(spark, store, tmp_path):
-    for number in range(2):
-        part = tmp_path / "price_bars.parquet" / f"{number}.parquet"
-        write_rows(part, "price_bars", [bar("A", number, 1.0)])
-        assert streams.stream_price_history(spark, str(tmp_path), store.root).count() == number + 1
+@pytest.mark.parametrize(
+    "paths",
+    [["/0", "/1", "/2", "/3"], ["/load=0/a", "/load=1/a"], ["/a", "/more/deeper/b"], ["", ""]],
+    ids=["files", "partitions", "subfolders", "a replaced file"],
+)
+def test_a_rerun_sees_what_the_table_gained(spark, store, tmp_path, paths):
+    for number, path in enumerate(paths):
+        rows = [bar("A", number + 1, 1.0), bar("A", 1, 2.0 + number, fetched=number + 1)]
+        write_rows(tmp_path / f"price_bars.parquet{path}", "price_bars", rows)
+        streamed = streams.stream_price_history(spark, str(tmp_path), store.root)
+        assert streamed.count() == number + 1
+        assert_same_rows(streamed.drop("fetched_at"), scan_prices(spark, str(tmp_path)))
+
+
+def test_a_column_may_come_from_folder_names(spark, frame, tmp_path):
+    rows = [bar("A", 0, 1.0), bar("B", 0, 2.0)]
+    landed = frame(SCHEMAS["price_bars"], rows).write.partitionBy("symbol")
+    landed.parquet(str(tmp_path / "price_bars.parquet"))
+    assert rows_of(streams.stream_price_history(spark, str(tmp_path))) == rows
+
+
+@pytest.fixture
+def history_reads(monkeypatch) -> list[set]:
+    """For each batch, the symbols whose stored history the daily feeds read."""
+    reads, stored_bars = [], daily.stored_bars
+
+    def recorded(store, symbols):
+        reads.append({symbol for (symbol,) in rows_of(symbols, "symbol")})
+        return stored_bars(store, symbols)
+
+    monkeypatch.setattr(daily, "stored_bars", recorded)
+    return reads
+
+
+def in_date_order(downloads) -> list:
+    """Batches that end on a null close, on a Saturday and, alone, on the Sunday of a new month."""
+    spans = [(0, 100), (101, 117), (118, 118), (119, 605), (606, 999)]
+    return [downloads.where(F.col("bar_date").between(day(a), day(b))) for a, b in spans]
+
+
+def test_new_dates_continue_the_indicators_and_late_bars_restart_them(
+    spark, market, store, history_reads
+):
+    downloads = read_table(spark, market, "price_bars")
+    is_late = (F.col("symbol") == "^IDX=F") & (F.col("bar_date") == day(535))
+    for batch in [*in_date_order(downloads.where(~is_late)), downloads.where(is_late)]:
+        daily.update_latest_indicators(store, batch)
+    assert history_reads[1:] == [set(), set(), set(), set(), {"^IDX=F"}]
+    expected = run_sql(streams_sql.LATEST_INDICATORS, market)
+    assert_same_rows(store.read(daily.LATEST_INDICATORS), expected)
+
+
+@pytest.mark.parametrize("preset", [SEQUENCE, LEAK_FREE], ids=lambda preset: preset.name)
+def test_new_dates_continue_the_forecasts(spark, market, store, history_reads, preset):
+    inputs, downloads = MarketData(market, end=day(131)), read_table(spark, market, "price_bars")
+    data = MarketData(market).training_set(spark, preset)
+    forecaster = Forecaster.fit(data, Feedforward(epochs=1))
+    for batch in in_date_order(downloads.where(F.col("bar_date") < inputs.end))[:4]:
+        daily.update_forecasts(store, batch, forecaster, scan_releases(spark, market), preset)
+    assert history_reads[1:] == [set()] * 3
+    expected = forecaster.forecast_next(inputs.features(spark, preset))
+    assert_same_rows(store.read(daily.NEXT_OPENS), expected)
+    assert expected.count() == 3
 
 
 def test_a_correction_days_earlier_withdraws_an_alert_and_lowers_a_high(frame, store):
@@ -86,7 +151,7 @@ def test_a_correction_days_earlier_withdraws_an_alert_and_lowers_a_high(frame, s
 
 def test_small_scattered_batches_raise_the_same_alerts_as_one(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr("marketframe.operators.series.WHOLE_SERIES_ROWS", 0)
-    store = Store(spark, small_bytes=0)
+    store = Store(spark)
     rng = np.random.default_rng(2)
     ticks = [tick(n, float(close)) for n, close in enumerate(rng.standard_t(2, 400).cumsum())]
     write_rows(tmp_path / "intraday_bars.parquet", "intraday_bars", ticks)
@@ -98,7 +163,7 @@ def test_small_scattered_batches_raise_the_same_alerts_as_one(spark, frame, tmp_
 
 
 def test_streamed_forecasts_equal_those_from_the_whole_table(spark, market):
-    forecasts = streams.stream_model_scoring(spark, market).collect()
+    forecasts = quick.stream_model_scoring(spark, market).collect()
     assert len(forecasts) == 3
     for row in forecasts:
         assert row.forecast_open == pytest.approx(row.batch_forecast_open, rel=1e-12)
