@@ -47,12 +47,14 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(values)]))
 
 
-def map_slices(values: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
+def map_slices(
+    values: Column, compute: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES
+) -> Column:
     """Apply ``compute`` to bounded slices of a string or binary column that has no nulls."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, size):
                 yield compute(batch[part])
 
     return F.arrow_udf(apply, returns)(values)

@@ -17,7 +17,7 @@ from marketframe.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-LANES = 1024
+LANES = 2048
 CHECKPOINT_STEPS = 512
 
 # A lane's state stays within [2**31, 2**63) by shedding or taking a word.

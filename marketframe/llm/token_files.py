@@ -9,7 +9,7 @@ A token folder holds
   written last, so a folder without it is unfinished.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
 
@@ -32,7 +32,7 @@ from marketframe.sources import files
 ship_with_tasks(__name__)
 
 # About how many bytes of text make a block.
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**23
 
 DOCUMENTS = "start bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>"
 DRAFT = f"shard int, {DOCUMENTS}, ids binary"
@@ -68,7 +68,7 @@ def write_token_files(
     spark = docs.sparkSession
     ordered = docs.select("doc_id", "text", document_key().alias("document")).orderBy("document")
     texts = ordered.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    draft = partial(_draft_blocks, tokenizer, block_bytes, _arrow_schema(DRAFT))
+    draft = partial(_draft_blocks, tokenizer.in_task, block_bytes, _arrow_schema(DRAFT))
     drafts = checkpoint(texts.mapInArrow(draft, DRAFT))
 
     counts, shard_starts = _count(drafts)
@@ -106,13 +106,13 @@ def _rows(batches: Batches) -> Iterator[dict]:
 
 
 def _draft_blocks(
-    tokenizer: DocumentTokenizer, block_bytes: int, schema: pa.Schema, batches: Batches
+    encode: Callable[[pa.Array], pa.Array], block_bytes: int, schema: pa.Schema, batches: Batches
 ) -> Batches:
     """Tokenize a shard into blocks, lightly compressed until the frequencies are known."""
     start = 0
     for batch in batches:
         for part in slices(batch["text"], block_bytes):
-            bounds, ids = unpack(tokenizer.encode_array(batch["text"][part]), PACKED_ID)
+            bounds, ids = unpack(encode(batch["text"][part]), PACKED_ID)
             draft = {
                 "shard": TaskContext.get().partitionId(),
                 "start": start,

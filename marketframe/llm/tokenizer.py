@@ -2,8 +2,10 @@
 
 import json
 import os
-from collections.abc import Sequence
-from itertools import batched, chain
+from array import array
+from collections.abc import Iterable
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
-from marketframe.llm.batches import PACKED_ID, PerWorker, bounds_of, map_slices, pack, unpack
+from marketframe.llm.batches import PACKED_ID, PerWorker, map_slices, pack, unpack
 from marketframe.llm.columns import whole_text
 from marketframe.llm.piece_cache import PieceCache, encode_distinct
 from marketframe.shipping import ship_with_tasks
@@ -36,27 +38,32 @@ WORDWISE_STEPS = [
 # Marks that those steps always part from an ASCII letter before them.
 TRAILING_MARKS = '.,;:!?")]*#%&$'
 
+# How a byte-level vocabulary spells each byte: a visible Latin-1 character stands for itself, and
+# the other bytes are numbered from U+0100.
+_INVISIBLE = np.array([not chr(value).isprintable() or value == 32 for value in range(256)])
+BYTE_SPELLING = np.where(_INVISIBLE, 255 + np.cumsum(_INVISIBLE), np.arange(256)).astype("<u2")
+
 TEXTS_PER_CALL = 128
 
+# Every slice of text costs one pass over the cache, so slices are larger than elsewhere.
+SLICE_BYTES = 2**23
+
 
 class DocumentTokenizer:
     """Turns documents into packed ids by a ``tokenizer.json`` file, closing each with ``end_id``.
 
     The file is read once and broadcast, so executors need no copy. Its padding and truncation are
-    switched off, and no other special token is added.
+    switched off, and no other special token is added. ``in_task`` is the function that does the
+    work on an Arrow array of texts without nulls.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
-        self._encoder = PerWorker(spark, Encoder, files.read(spark, tokenizer_file).decode())
-        self._end = np.array([end_id], PACKED_ID).tobytes()
+        encoder = PerWorker(spark, Encoder, files.read(spark, tokenizer_file).decode())
+        self.in_task = partial(_encode_closed, encoder, np.array([end_id], PACKED_ID).tobytes())
 
     def encode(self, text: Column | str) -> Column:
         """The packed ids of the whole text. A null or empty text has only the end id."""
-        return map_slices(whole_text(text), self.encode_array, "binary")
-
-    def encode_array(self, texts: pa.Array) -> pa.BinaryArray:
-        """Like :meth:`encode`, for texts without nulls inside a task."""
-        return pc.binary_join_element_wise(self._encoder.get().encode(texts), self._end, b"")
+        return map_slices(whole_text(text), self.in_task, "binary", SLICE_BYTES)
 
 
 class Encoder:
@@ -73,16 +80,12 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         if is_wordwise(json.loads(definition)):
-            ids, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
-            self._ends_word = np.zeros(max(ids.values()) + 1, bool)
-            self._ends_word[[ids[token] for token in ids if token.endswith(suffix)]] = True
             self._cache = PieceCache(self._encode_new)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         """The packed ids of each text."""
         if self._cache is None:
-            calls = batched(texts.to_pylist(), TEXTS_PER_CALL)
-            return pa.concat_arrays(map(self._encode_each, calls))
+            return self._encode_whole(texts)
         words = pc.ascii_split_whitespace(texts)
         return encode_distinct(words.values, words.offsets.to_numpy(), self._encode_words)
 
@@ -97,35 +100,44 @@ class Encoder:
         return self._cache.encode(pack(cuts, data), np.arange(0, len(cuts), 2))
 
     def _encode_new(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """A word that the steps would not change goes straight to the model, at half the cost."""
         pieces = pieces.cast(pa.string())
-        plain = np.asarray(pc.utf8_is_alpha(pieces))
-        parts = [
-            encode(batch)
-            for encode, chosen in ((self._encode_each, ~plain), (self._encode_joined, plain))
-            for batch in batched(pieces.filter(chosen).to_pylist(), TEXTS_PER_CALL)
-        ]
-        return pa.concat_arrays(parts).take(np.argsort(np.argsort(plain, kind="stable")))
-
-    def _encode_joined(self, words: Sequence[str]) -> pa.BinaryArray:
-        """Encode words of letters as one text, which is faster, if each has just one word end."""
-        _, ids = unpack(self._encode_each([" ".join(words)]), PACKED_ID)
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        return pack(np.append(0, ends), ids) if len(ends) == len(words) else self._encode_each(words)
-
-    def _encode_each(self, texts: Sequence[str]) -> pa.BinaryArray:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return pack(bounds_of(list(map(len, ids))), np.fromiter(chain(*ids), PACKED_ID))
+        is_normal = pc.equal(pc.utf8_lower(pc.utf8_normalize(pieces, "NFC")), pieces)
+        ready = np.asarray(pc.and_(pc.utf8_is_alpha(pieces), is_normal))
+        bounds, data = unpack(pieces.filter(ready))
+        spelled = str(np.insert(BYTE_SPELLING[data], bounds, ord(" ")), "utf-16-le").split()
+        tokenize = self._tokenizer.model.tokenize
+        direct = _packed([token.id for token in tokenize(word)] for word in spelled)
+        encoded = pa.concat_arrays([self._encode_whole(pieces.filter(~ready)), direct])
+        return encoded.take(np.argsort(np.argsort(ready, kind="stable")))
+
+    def _encode_whole(self, texts: pa.Array) -> pa.BinaryArray:
+        return _packed(
+            encoding.ids
+            for batch in batched(texts.to_pylist(), TEXTS_PER_CALL)
+            for encoding in self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
+        )
 
 
 def is_wordwise(definition: dict) -> bool:
     """Whether the tokenizer is known to encode each word without regard to the others."""
     normalizers = (definition["normalizer"] or {}).get("normalizers", [])
     splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
-    added, model = [token["content"] for token in definition["added_tokens"]], definition["model"]
+    added = [token["content"] for token in definition["added_tokens"]]
     return (
         normalizers + splitters == WORDWISE_STEPS
         and all(token.startswith("<") and token.split() == [token] for token in added)
-        and bool(model.get("end_of_word_suffix"))
-        and not model.get("dropout")
+        and not definition["model"].get("dropout")
     )
+
+
+def _encode_closed(encoder: PerWorker, end: bytes, texts: pa.Array) -> pa.BinaryArray:
+    return pc.binary_join_element_wise(encoder.get().encode(texts), end, b"")
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.BinaryArray:
+    ids, bounds = array("I"), [0]
+    for more in id_lists:
+        ids.fromlist(more)
+        bounds.append(len(ids))
+    return pack(bounds, np.array(ids, PACKED_ID))

@@ -39,11 +39,18 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     assert [list(np.frombuffer(ids, "<u4")) for ids in packed] == expected
 
 
+def test_every_code_point_within_a_word_encodes_as_in_the_library(encoders):
+    encoder, library = encoders
+    text = " ".join(f"a{chr(point)}" for point in [*range(0xD800), *range(0xE000, 0x20000)])
+    [packed] = encoder.encode(pa.array([text])).to_pylist()
+    assert packed == np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def skewed_ids(count: int) -> np.ndarray:
     return (np.random.default_rng(count).zipf(1.2, count) % 70_000).astype("<u4")
 
 
-@pytest.mark.parametrize("count", [1, 2, 511, 512, 513, 5000, 2**19 + 1])
+@pytest.mark.parametrize("count", [1, 2, 511, 512, 513, 5000, 2**20 + 1])
 def test_a_block_decodes_to_its_ids(count):
     ids = skewed_ids(count)
     coder = Coder(quantize(np.bincount(ids)))
