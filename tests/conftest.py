@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable
+from contextlib import chdir
 from pathlib import Path
 
 import pytest
@@ -31,7 +32,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.driver.extraJavaOptions": java_options,
         "spark.log.level": "FATAL",
     }
-    return build_session("local[4]", settings)
+    # From this folder the workers cannot import the package, as on a cluster that lacks it.
+    with chdir(folder):
+        return build_session("local[4]", settings)
 
 
 @pytest.fixture(scope="session")
