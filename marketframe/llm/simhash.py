@@ -115,9 +115,10 @@ def _deal(prints: DataFrame, max_bits: int, bucket_rows: int, save: Save) -> Dat
     Of ``max_bits + 1`` disjoint sets of bits, two linked fingerprints agree on at least one. A
     crowded bucket is dealt again in the same way, by the bits in which its members still differ.
     """
-    members = prints.withColumns(
-        {"bucket": F.lit(0), "masks": _masks(F.lit(-1).cast("long"), max_bits + 1)}
-    )
+    # Spark does not fold lambdas into constants, so the first masks are computed just once.
+    every_bit = prints.sparkSession.range(-1, 0)
+    masks = F.lit(every_bit.select(_masks("id", max_bits + 1)).first()[0]).cast("array<bigint>")
+    members = prints.withColumns({"bucket": F.lit(0), "masks": masks})
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")).alias("varying")
     settled = []
     while True:
