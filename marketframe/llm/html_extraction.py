@@ -16,7 +16,7 @@ from xxhash import xxh64_digest
 from marketframe.llm.batches import map_slices, slices
 from marketframe.llm.columns import whole_text
 from marketframe.llm.html_blocks import CONTAINERS, Element, Page
-from marketframe.llm.staging import stage
+from marketframe.llm.staging import scratch_tables, stage
 from marketframe.operators.skew import join_per_key
 from marketframe.shipping import ship_with_tasks
 
@@ -52,7 +52,7 @@ def extract_main_text(pages: DataFrame, winning_share: float = WINNING_SHARE) ->
     empty.
     """
     rows = pages.select(_host("url").alias("host"), F.struct("*").alias("row"))
-    winners = stage(winning_paths(pages, winning_share))
+    winners = winning_paths(pages, winning_share)
     spread = F.xxhash64("row.url", "row.html")
     joined = join_per_key(rows, winners, "host", "pages", spread, PAGES_PER_TASK)
     text = F.arrow_udf(_extract_batches, "string")(whole_text("row.html"), "paths")
@@ -72,6 +72,11 @@ def winning_paths(pages: DataFrame, winning_share: float = WINNING_SHARE) -> Dat
         F.count_distinct("ballot.text").alias("votes"),
         F.max("ballot.chars").alias("chars"),
     )
+    with scratch_tables(pages.sparkSession) as save:
+        return stage(_winners(save(counted), winning_share))
+
+
+def _winners(counted: DataFrame, winning_share: float) -> DataFrame:
     host = Window.partitionBy("host")
     totals = counted.groupBy("host").agg(F.sum("pages").alias("pages"), F.sum("votes").alias("all"))
     place = F.row_number().over(host.orderBy(F.desc("votes"), F.desc("chars"), "path"))
