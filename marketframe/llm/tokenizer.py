@@ -2,6 +2,7 @@
 
 import json
 import os
+import unicodedata
 from array import array
 from collections.abc import Iterable
 from functools import partial
@@ -102,8 +103,9 @@ class Encoder:
     def _encode_new(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
         """A word that the steps would not change goes straight to the model, at half the cost."""
         pieces = pieces.cast(pa.string())
-        is_normal = pc.equal(pc.utf8_lower(pc.utf8_normalize(pieces, "NFC")), pieces)
-        ready = np.asarray(pc.and_(pc.utf8_is_alpha(pieces), is_normal))
+        lower_case = pc.and_(pc.utf8_is_alpha(pieces), pc.equal(pc.utf8_lower(pieces), pieces))
+        composed = [unicodedata.is_normalized("NFC", piece) for piece in np.asarray(pieces)]
+        ready = np.asarray(lower_case) & composed
         bounds, data = unpack(pieces.filter(ready))
         spelled = str(np.insert(BYTE_SPELLING[data], bounds, ord(" ")), "utf-16-le").split()
         tokenize = self._tokenizer.model.tokenize

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -20,7 +20,9 @@ from marketframe.llm.tokenizer import DocumentTokenizer, Encoder, is_wordwise
 from tests.builders import rows_of
 from tests.llm.corpus import DOCS, library_ids, odd_documents, prose
 
-FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0'stAΣİ1.,!é中\u0301\u0958", "<|endoftext|>", "<|ENDOFTEXT|>"]
+# Among these, U+0958 comes apart under NFC, and the last two letters join.
+FRAGMENTS = [*" \n\t\x0b\x1c\x85\xa0'stAΣİ1.,!é中\u0301\u0958", "\u1100\u1161"]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 @pytest.fixture(scope="module", params=[jobs.WORD_TOKENIZER, "byte_bpe_50k.json"])
@@ -31,6 +33,7 @@ def encoders(request) -> tuple[Encoder, Tokenizer]:
 
 
 @settings(max_examples=300, deadline=None)
+@example([" ".join(FRAGMENTS), ". ".join(FRAGMENTS)])
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join) | st.text(), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(encoders, texts):
     encoder, library = encoders
