@@ -30,8 +30,8 @@ BY_QUARTER = ("trunc(bar_date, 'quarter')",)
 
 ROWS_PER_FILE = 2_000_000
 
-# Frequent small changes leave small files. Beyond this many, the next change folds them in.
-SMALL_FILE_BYTES, MAX_SMALL_FILES = 8 * 2**20, 64
+# Once more than this many writes have left small files, the next change folds those in.
+SMALL_FILE_BYTES, MAX_SMALL_WRITES = 8 * 2**20, 64
 
 
 class DuplicateKeyError(ValueError):
@@ -176,7 +176,8 @@ class Store:
         names = {row.file_name for row in matches.collect()}
         touched = {path for path in sizes if path.rpartition("/")[2] in names}
         small = {path for path, size in sizes.items() if size < SMALL_FILE_BYTES}
-        return sorted(touched | small if len(small) > MAX_SMALL_FILES else touched)
+        small_writes = {path.rpartition("/")[0] for path in small}
+        return sorted(touched | small if len(small_writes) > MAX_SMALL_WRITES else touched)
 
     def _write(self, table: Table, rows: DataFrame) -> None:
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"

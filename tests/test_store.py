@@ -59,7 +59,7 @@ def test_restating_every_symbols_newest_day_leaves_most_files(frame, store, sett
 
 
 def test_small_files_are_folded_together(frame, store, monkeypatch):
-    monkeypatch.setattr("marketframe.sources.store.MAX_SMALL_FILES", 2)
+    monkeypatch.setattr("marketframe.sources.store.MAX_SMALL_WRITES", 2)
     file_counts = []
     for number in range(4):
         store.upsert(ITEMS, frame(SCHEMA, [(number, "a", 1)]))
