@@ -56,6 +56,8 @@ RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
     for tag in ("script", "style", "title", "textarea", "iframe", "noscript")
 }
+# Eight digits already lie beyond Unicode, and thousands would be too many for `int`.
+OVERLONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # A path keeps this many characters of its end, so that deep nesting stays cheap.
 PATH_CHARS = 300
@@ -115,7 +117,7 @@ class Page:
 
     def _text(self, text: str) -> None:
         if text and self._open[-1].furniture is self._holders[-1].furniture:
-            self._texts.append(unescape(text))
+            self._texts.append(unescape(OVERLONG_NUMBER.sub(r"&#\1", text)))
             if self._open[-1].in_link:
                 self._linked += len(self._texts[-1].strip())
 

@@ -57,6 +57,7 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<p><b>one<br>two<p>two<ul><li>x<li>y</ul>end", "one\ntwo\ntwo\nx\ny\nend"),
         ("<article><p><a href=x>Only a link</a></p></article>", "Only a link"),
         ("no markup", "no markup"),
+        pytest.param(f"&#{'9' * 5000}; &#{'0' * 5000}65;", "\ufffd A", id="overlong numbers"),
         ("<nav>Home</nav><article></article><footer>Legal</footer>", ""),
         ("<script>never closed <p>text", ""),
     ],
