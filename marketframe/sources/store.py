@@ -181,7 +181,10 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame) -> None:
         folder = f"tables/{table.name}/{uuid.uuid4().hex}"
-        ordered = table.conform(rows).orderBy(*map(F.expr, table.cluster), *table.key)
+        # As columns, the expressions are computed once per row and not in every comparison.
+        leading = {f"_cluster_{at}": F.expr(formula) for at, formula in enumerate(table.cluster)}
+        clustered = table.conform(rows).withColumns(leading)
+        ordered = clustered.orderBy(*leading, *table.key).drop(*leading)
         writer = ordered.write.option("maxRecordsPerFile", ROWS_PER_FILE)
         writer.save(f"{self.root}/{folder}", table.file_format)
         written = files.list_files(self.spark, f"{self.root}/{folder}")
