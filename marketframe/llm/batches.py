@@ -44,7 +44,10 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole values that hold about ``size`` bytes each."""
     bounds, _ = unpack(values)
     firsts = np.flatnonzero(np.diff(bounds[:-1] // size, prepend=-1))
-    return (slice(first, stop) for first, stop in pairwise([*firsts.tolist(), len(values)]))
+    for first, stop in pairwise([*firsts.tolist(), len(values)]):
+        yield slice(first, stop)
+        # Arrow would hold on to the slice's freed memory, which NumPy and Python cannot reuse.
+        pa.default_memory_pool().release_unused()
 
 
 def map_slices(

@@ -32,6 +32,9 @@ PRIOR_PER_BUCKET = 0.1
 # A document is weighed as an excerpt of this many n-grams would be, so length itself earns nothing.
 EXCERPT_NGRAMS = 2048
 
+# Hashing takes about 30 times a text's size in memory.
+SLICE_BYTES = 2**21
+
 # Tokens are runs of word bytes or of other visible bytes. Every byte beyond ASCII is a word byte.
 SPACE, WORD, PUNCTUATION = range(3)
 BYTE_CLASSES = bytes(
@@ -85,7 +88,7 @@ def weigh(docs: DataFrame, model: ImportanceModel) -> DataFrame:
 
     def log_weights(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, is_example in batches:
-            for part in slices(texts):
+            for part in slices(texts, SLICE_BYTES):
                 yield _log_weights(texts[part], np.asarray(is_example[part]), *counts.get())
 
     weight = F.arrow_udf(log_weights, "double")("text", "is_example").alias("log_weight")
@@ -164,7 +167,7 @@ def _marked(docs: DataFrame, examples: DataFrame) -> DataFrame:
 def _count_ngrams(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     raw, target = np.zeros((2, buckets), np.int64)
     for batch in batches:
-        for part in slices(batch["text"]):
+        for part in slices(batch["text"], SLICE_BYTES):
             rows, ngrams = hashed_ngrams(batch["text"][part], buckets)
             raw += np.bincount(ngrams, minlength=buckets)
             in_target = np.asarray(batch["is_example"][part])[rows]
