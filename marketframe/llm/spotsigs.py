@@ -146,6 +146,7 @@ def _index(sets: DataFrame, threshold: float, save: Save) -> DataFrame:
 
     With signatures ordered from rare to common, matching sets share one among the first
     ``length - ceil(threshold * length) + 1`` of each. Signatures that occur once need no entry.
+    ``rest`` counts the set's signatures from that of the entry on.
     """
     entries = sets.select("name", F.size("set").alias("length"), F.explode("set").alias("spot"))
     shared = save(entries.groupBy("spot").count().where(F.col("count") > 1))
@@ -154,9 +155,10 @@ def _index(sets: DataFrame, threshold: float, save: Save) -> DataFrame:
     spared = F.ceil(F.col("length") * (threshold - SLACK)).cast("int") - 1
     rarest = F.slice("spots", 1, F.greatest(F.size("spots") - spared, F.lit(0)))
     own = length_partition("length", threshold)
-    listed = ordered.withColumn("spot", F.explode(rarest))
+    listed = ordered.select("*", F.posexplode(rarest).alias("at", "spot"))
     listed = listed.withColumn("partition", F.explode(F.array(own, own + 1)))
-    return save(listed.select(F.xxhash64("spot", "partition").alias("list"), "name", "length"))
+    key, rest = F.xxhash64("spot", "partition"), F.size("spots") - F.col("at")
+    return save(listed.select(key.alias("list"), "name", "length", rest.alias("rest")))
 
 
 def _matching_sets(sets: DataFrame, index: DataFrame, threshold: float, save: Save) -> DataFrame:
@@ -176,7 +178,10 @@ def _matching_sets(sets: DataFrame, index: DataFrame, threshold: float, save: Sa
     largest_group = F.max(F.struct("count", "group"))["group"].alias("group")
     largest = save(grouped.groupBy("list", "group").count().groupBy("list").agg(largest_group))
     outsiders = save(grouped.join(largest, ["list", "group"], "left_anti"))
-    others = grouped.select("list", "name", "length", "group")
-    others = others.toDF("list", "other", "other_length", "other_group")
-    more_links = verified(outsiders.join(others, "list").where("group != other_group"))
+    others = grouped.select("list", "name", "length", "rest", "group")
+    others = others.toDF("list", "other", "other_length", "other_rest", "other_group")
+    # From the first signature that two sets share, both must have enough left to reach a match.
+    needed = (F.col("length") + F.col("other_length")) * (threshold / (1 + threshold) - SLACK)
+    is_open = (F.col("group") != F.col("other_group")) & (F.least("rest", "other_rest") >= needed)
+    more_links = verified(outsiders.join(others, "list").where(is_open))
     return connected_components(roots.union(more_links), save)
