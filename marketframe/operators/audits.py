@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from marketframe.functions import metrics
 from marketframe.functions.numeric import finite
+from marketframe.operators.results import RUN_KEY, run_prices
 from marketframe.operators.series import DAILY
 from marketframe.operators.splits import TEST, TRAIN, in_split
 from marketframe.presets import AUTOML
@@ -78,6 +79,57 @@ def errors_by_horizon(forecasts: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
+def previous_closes(days: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each distinct symbol and date of ``days`` with the last known close strictly before it.
+
+    The date needs no bar of its own. However many rows ask, a symbol sorts at most two per day.
+    """
+    asked = days.select(*BAR_KEY).distinct()
+    closes = bars.select(*BAR_KEY, "close_price").dropna(subset="close_price")
+    is_close = F.col("close_price").isNotNull()
+    so_far = Window.partitionBy("symbol").orderBy("bar_date", is_close)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        asked.unionByName(closes, allowMissingColumns=True)
+        .withColumn("previous_close", F.last("close_price", ignorenulls=True).over(earlier))
+        .where(~is_close)
+        .drop("close_price")
+    )
+
+
+def forecast_skill(runs: DataFrame, predictions: DataFrame, bars: DataFrame) -> DataFrame:
+    """Per run, its test error against that of repeating the previous close, and its hit rate.
+
+    Only test rows with a label, a prediction and an earlier close count. ``skill`` is above 0 where
+    the run did better. ``hit_rate`` is the share of the moves away from the previous close whose
+    direction it called; predicting that very close calls none.
+    """
+    actual, predicted, baseline = map(F.col, ("actual_price", "predicted_price", "previous_close"))
+    tests = run_prices(runs, predictions.where(in_split(TEST)))
+    tests = tests.dropna(subset=["actual_price", "predicted_price"])
+    rows = tests.join(previous_closes(tests, bars), list(BAR_KEY)).where(baseline.isNotNull())
+    moved = F.abs(actual - baseline) > PRICE_TOLERANCE
+    called = moved & (F.signum(predicted - baseline) == F.signum(actual - baseline))
+    scores = rows.groupBy("execution_id").agg(
+        F.count("*").alias("n_test"),
+        finite(metrics.rmse(actual, predicted)).alias("model_rmse"),
+        finite(metrics.rmse(actual, baseline)).alias("baseline_rmse"),
+        F.count_if(moved).alias("n_moves"),
+        F.count_if(called).alias("n_called"),
+    )
+    report = runs.join(scores, "execution_id", "left").fillna({"n_test": 0, "n_moves": 0})
+    return report.select(
+        *RUN_KEY,
+        "preset",
+        "n_test",
+        "model_rmse",
+        "baseline_rmse",
+        finite(1 - F.try_divide("model_rmse", "baseline_rmse")).alias("skill"),
+        "n_moves",
+        F.try_divide("n_called", "n_moves").alias("hit_rate"),
+    )
+
+
 def best_runs(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     """Each symbol's run with the lowest test RMSE in prices; ties go to the newest run.
 

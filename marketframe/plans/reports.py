@@ -34,6 +34,12 @@ def forecast_error_by_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.errors_by_horizon(tail_forecast(prices), scan_prices(spark, data_dir))
 
 
+def run_forecast_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run beat the last known close on its test days, and called the direction."""
+    runs, predictions = scan_runs(spark, data_dir), scan_predictions(spark, data_dir)
+    return audits.forecast_skill(runs, predictions, scan_prices(spark, data_dir))
+
+
 def best_run_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's run, of either preset, with the lowest test error in prices."""
     return audits.best_runs(scan_runs(spark, data_dir), scan_predictions(spark, data_dir))

@@ -66,6 +66,25 @@ LEFT JOIN bars ON bars.symbol = f.symbol AND bar_date = forecast_date
 GROUP BY ALL
 """
 
+FORECAST_SKILL = f"""
+WITH {RUN_PRICES}, {BARS},
+closes AS (FROM bars WHERE close_price IS NOT NULL),
+tests AS (
+    SELECT execution_id, actual_price AS y, predicted_price AS p, close_price AS b
+    FROM prices
+    ASOF JOIN closes ON prices.symbol = closes.symbol AND prices.bar_date > closes.bar_date
+    WHERE split_name = 'test' AND isfinite(actual_price) AND isfinite(predicted_price)
+)
+SELECT execution_id, symbol, preset, count(y) AS n_test,
+    sqrt(avg((p - y) ** 2)) AS model_rmse, sqrt(avg((b - y) ** 2)) AS baseline_rmse,
+    1 - model_rmse / nullif(baseline_rmse, 0) AS skill,
+    count(*) FILTER (abs(y - b) > 0.005) AS n_moves,
+    count(*) FILTER (abs(y - b) > 0.005 AND if(y > b, p > b, p < b)) / nullif(n_moves, 0)
+        AS hit_rate
+FROM runs LEFT JOIN tests USING (execution_id)
+GROUP BY execution_id, symbol, preset
+"""
+
 BEST_RUNS = f"""
 WITH {RUN_PRICES},
 rivals AS (

@@ -171,3 +171,26 @@ def test_streamed_metrics_count_repeats_once_and_know_constant_labels(run, store
     varying, constant = run(job, run_predictions=later)
     assert varying == pytest.approx((1, "train", "A", 2, math.sqrt(5), 2, -0.25, math.sqrt(20)))
     assert constant == pytest.approx((2, "test", None, 22, 1, 1, None, None))
+
+
+def test_skill_is_measured_against_the_last_known_close_before_each_test_day(run):
+    bars = [bar("A", 0, 10.0), bar("A", 1, 99.0), bar("A", 1, NAN, fetched=1), bar("A", 5, 14.0)]
+    predictions = [
+        (1, day(0), "test", 0.0, 0.0),
+        *[(1, day(1), "test", 1.0, 0.5)] * 2,
+        (1, day(2), "test", -1.0, 0.0),
+        (1, day(3), "train", 9.0, 9.0),
+        (1, day(4), "test", 1.0, INF),
+        (1, day(5), "test", 0.0, 0.0),
+        (1, day(9), "test", 0.0, 0.5),
+        (2, day(1), "test", 0.0, 1.0),
+        (4, day(1), "test", 1.0, 1.0),
+    ]
+    runs = [logged_run(1, "seq"), logged_run(2, "auto"), logged_run(3, "seq")]
+    tables = {"price_bars": bars, "model_runs": runs, "run_predictions": predictions}
+    # Run 1 has the labels 12, 8, 10, 10, the predictions 11, 10, 10, 11 and closes 10, 10, 10, 14.
+    assert run(reports.run_forecast_skill, **tables) == [
+        pytest.approx((1, "A", "seq", 4, math.sqrt(6 / 4), math.sqrt(24 / 4), 0.5, 3, 2 / 3)),
+        (2, "A", "auto", 1, 2.0, 0.0, None, 0, None),
+        (3, "A", "seq", 0, None, None, None, 0, None),
+    ]
