@@ -46,6 +46,15 @@ def derived_columns(preset: Preset) -> tuple[str, ...]:
     return (*DERIVED_COLUMNS, "target") if preset.target_lead else DERIVED_COLUMNS
 
 
+def with_macro_changes(bars: DataFrame, releases: DataFrame, preset: Preset) -> DataFrame:
+    """Add the macro changes as the preset sees them. Of the bars, only the keys are needed."""
+    if preset.point_in_time:
+        rows = published_macro(bars, releases)
+    else:
+        rows = asof_macro(bars, current_observations(releases))
+    return rows.select(*bars.columns, *MACRO_CHANGES)
+
+
 def feature_rows(bars: DataFrame, releases: DataFrame, preset: Preset = SEQUENCE) -> DataFrame:
     """Every weekday bar with its derived columns, some of which may be null.
 
@@ -54,11 +63,7 @@ def feature_rows(bars: DataFrame, releases: DataFrame, preset: Preset = SEQUENCE
     available = BAR_VALUES if preset.target_lead else (*BAR_VALUES, *DERIVED_COLUMNS)
     if preset.target_column not in available:
         raise ValueError(f"The target column {preset.target_column!r} is not among {available}")
-    if preset.point_in_time:
-        rows = published_macro(bars, releases)
-    else:
-        rows = asof_macro(bars, current_observations(releases))
-    rows = rows.select(*BAR_KEY, *BAR_VALUES, *MACRO_CHANGES)
+    rows = with_macro_changes(bars.select(*BAR_KEY, *BAR_VALUES), releases, preset)
     if preset.target_lead:
         rows = lead_target(rows, preset.target_column, preset.target_lead)
     return all_indicators(business_days(rows))

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketframe.presets import AUTOML, SEQUENCE
+from marketframe.presets import AUTOML, MACRO_CHANGES, SEQUENCE
 from marketframe.runs.inputs import MarketData
 from marketframe.sources.landed import read_table
 from marketframe.sources.market import BAR_KEY, scan_releases
@@ -52,10 +52,18 @@ def macro_revision_refresh(
     spark: SparkSession,
     data_dir: str,
     store_dir: str | None = None,
-    built_on: date = date(2024, 1, 1),
+    built_on: date = date(2024, 5, 1),
 ) -> DataFrame:
-    """Store the features with the releases before ``built_on``; refresh them with the rest."""
+    """Store the features with the releases before ``built_on``; refresh them with the rest.
+
+    ``row_state`` says whether the refresh 'inserted' a row, 'updated' it or left it 'unchanged'.
+    """
     store, releases = Store(spark, store_dir), scan_releases(spark, data_dir)
-    downloads = read_table(spark, data_dir, "price_bars")
-    refresh_features(store, downloads, releases.where(F.col("released_on") < built_on))
-    return refresh_features(store, downloads.where(F.lit(False)), releases)
+    downloads, was_out = read_table(spark, data_dir, "price_bars"), F.col("released_on") < built_on
+    first_build = refresh_features(store, downloads, releases.where(was_out))
+    refreshed = refresh_features(store, downloads.limit(0), releases.where(~was_out))
+    changes, before = F.struct(*MACRO_CHANGES), F.col("before")
+    earlier = first_build.select(*BAR_KEY, changes.alias("before"))
+    state = F.when(before.isNull(), "inserted").when(before != changes, "updated")
+    compared = refreshed.join(earlier, list(BAR_KEY), "left")
+    return compared.withColumn("row_state", state.otherwise("unchanged")).drop("before")

@@ -37,3 +37,15 @@ FROM ({SEQUENCE_FEATURES}) f
 LEFT JOIN ({SEQUENCE_FEATURES.replace("price_bars", "early_downloads")}) first_build
     ON f.symbol = first_build.symbol AND f.bar_date = first_build.bar_date
 """
+
+REVISED_FEATURES = f"""
+WITH early_releases AS (FROM macro_observations WHERE released_on < DATE '2024-05-01')
+SELECT f.*,
+    CASE WHEN first_build.symbol IS NULL THEN 'inserted'
+        WHEN f.gdp_change <> first_build.gdp_change
+            OR f.unemployment_change <> first_build.unemployment_change THEN 'updated'
+        ELSE 'unchanged' END AS row_state
+FROM ({SEQUENCE_FEATURES}) f
+LEFT JOIN ({SEQUENCE_FEATURES.replace("macro_observations", "early_releases")}) first_build
+    ON f.symbol = first_build.symbol AND f.bar_date = first_build.bar_date
+"""

@@ -1,14 +1,17 @@
 """Stored feature tables, built whole or refreshed from new downloads and releases."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketframe.operators.features import CALENDAR_COLUMNS, derived_columns, feature_table
+from marketframe.operators.features import (
+    CALENDAR_COLUMNS,
+    derived_columns,
+    feature_table,
+    with_macro_changes,
+)
 from marketframe.operators.macro import MODEL_SERIES
 from marketframe.operators.series import DAILY
-from marketframe.presets import SEQUENCE, Preset
+from marketframe.presets import MACRO_CHANGES, SEQUENCE, Preset
 from marketframe.sources.landed import BAR_VALUES, SCHEMAS, doubles
 from marketframe.sources.market import BAR_KEY
 from marketframe.sources.store import BY_QUARTER, Store, Table
@@ -27,46 +30,48 @@ def features_of(preset: Preset) -> Table:
     return Table(f"{preset.name}/features", ", ".join(columns), BAR_KEY, cluster=BY_QUARTER)
 
 
+def releases_of(preset: Preset) -> Table:
+    """The releases that the stored features of a preset rest on."""
+    key = ("series_id", "obs_date", "released_on")
+    return Table(f"{preset.name}/releases", SCHEMAS["macro_observations"], key)
+
+
 def refresh_features(
     store: Store, downloads: DataFrame, releases: DataFrame, preset: Preset = SEQUENCE
 ) -> DataFrame:
-    """Merge downloads into the history, and return the features that a full rebuild would give.
+    """Merge in downloads and releases, and return the features that a full rebuild would give.
 
-    ``releases`` are all that are known by now. A changed bar affects its symbol, and a new or
-    revised release all symbols that have bars since. An affected symbol is recomputed from its
-    first bar, but only its rows from the change onward are rewritten.
+    Both may come in any batches, in any order and more than once. A changed bar affects its
+    symbol's rows from there on, and a release the rows whose macro changes it alters. Their symbols
+    are recomputed, but all other rows keep their stored values. Everything changes in one commit.
     """
     table = features_of(preset)
     with store.transaction(), temporary_stages(store.spark):
+        revised = _merge_releases(store, releases, preset)
         merge_downloads(store, downloads)
-        changed = downloads.select(*BAR_KEY)
-        if since := _record_releases(store, releases, preset):
-            later_bars = store.read(PRICE_HISTORY).where(F.col("bar_date") >= since)
-            changed = changed.union(later_bars.select(*BAR_KEY))
+        changed = downloads.unionByName(revised.select("symbol"), allowMissingColumns=True)
         symbols = stage(changed.groupBy("symbol").agg(F.min("bar_date").alias("since")))
         bars = stored_bars(store, symbols)
         # A row also depends on the later bar that gives it its target.
         reach = F.max("bar_date").over(DAILY.window().rowsBetween(0, preset.target_lead))
         dates = bars.select(*BAR_KEY, reach.alias("reach")).join(symbols, "symbol")
-        stale = dates.where("reach >= since").select(*BAR_KEY)
-        rebuilt = feature_table(bars, releases, preset).join(stale, list(BAR_KEY), "left_semi")
-        store.replace(table, stale, stage(rebuilt))
+        stale = dates.where("reach >= since").select(*BAR_KEY).union(revised)
+        rebuilt = feature_table(bars, store.read(releases_of(preset)), preset)
+        store.replace(table, stale, stage(rebuilt.join(stale, list(BAR_KEY), "left_semi")))
     return store.read(table)
 
 
-def _record_releases(store: Store, releases: DataFrame, preset: Preset) -> date | None:
-    """Store the releases that the features rest on; return the first day that they can change."""
-    key = ("series_id", "obs_date", "released_on")
-    table = Table(f"{preset.name}/releases", SCHEMAS["macro_observations"], key)
-    store.create(table)
-    used = store.read(table)
-    is_used = F.col("series_id").isin(*MODEL_SERIES.values())
-    known = table.conform(releases).where(is_used).distinct()
-    differing = known.subtract(used).union(used.subtract(known))
-    # A series ends with its last period, so one more or less also changes the days since then.
-    ends = [rows.groupBy("series_id").agg(F.max("obs_date").alias("day")) for rows in (used, known)]
-    days = ends[0].union(ends[1]).join(differing, "series_id", "left_semi").select("day")
-    days = days.union(differing.select(F.least("obs_date", "released_on")))
-    if since := days.agg(F.min("day")).first()[0]:
-        store.replace(table, used.select("series_id"), known)
-    return since
+def _merge_releases(store: Store, releases: DataFrame, preset: Preset) -> DataFrame:
+    """Store the releases, and return the keys of the stored bars whose macro changes they alter."""
+    table = releases_of(preset)
+    store.create(table, PRICE_HISTORY)
+    used, days = store.read(table), store.read(PRICE_HISTORY).select(*BAR_KEY)
+    is_modelled = F.col("series_id").isin(*MODEL_SERIES.values())
+    news = table.conform(releases).where(is_modelled).subtract(used)
+    if news.isEmpty():
+        return days.limit(0)
+    store.upsert(table, news)
+    changes = F.struct(*MACRO_CHANGES)
+    before = with_macro_changes(days, used, preset).select(*BAR_KEY, changes.alias("before"))
+    after = with_macro_changes(before, store.read(table), preset)
+    return stage(after.where(~changes.eqNullSafe(F.col("before"))).select(*BAR_KEY))

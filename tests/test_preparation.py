@@ -18,7 +18,7 @@ from marketframe.presets import AUTOML, LEAK_FREE, SEQUENCE
 from marketframe.runs.inputs import MarketData
 from marketframe.sources.landed import INTRADAY_VALUES, SCHEMAS, read_table
 from marketframe.sources.market import current_bars, scan_intraday, scan_prices, scan_releases
-from marketframe.tables.features import refresh_features
+from marketframe.tables.features import features_of, refresh_features
 from tests.builders import CLOSES, bar, by_date, closes, day, rows_of
 from tests.compare import assert_same_rows
 
@@ -55,6 +55,38 @@ def test_a_refresh_after_new_and_revised_releases_equals_a_rebuild(spark, market
     assert not refreshed.exceptAll(first).isEmpty()
 
 
+def test_releases_may_come_in_any_batches_and_repeats_rewrite_nothing(spark, market, store):
+    downloads, releases = read_table(spark, market, "price_bars"), scan_releases(spark, market)
+    refresh_features(store, downloads, releases.where("released_on >= '2022-10-01'"))
+    for series in ("UNRATE", "GDP"):
+        older = releases.where(f"released_on < '2022-10-01' AND series_id = '{series}'")
+        refreshed = refresh_features(store, downloads.limit(0), older)
+    assert_same_rows(refreshed, feature_table(current_bars(downloads), releases))
+    stored = set(store.current_files())
+    assert rows_of(refresh_features(store, downloads.limit(0), releases)) == rows_of(refreshed)
+    assert stored <= set(store.current_files())
+
+
+def test_a_revision_to_null_deletes_rows_but_a_stopped_refresh_changes_none(
+    frame, store, monkeypatch
+):
+    def released(*rows):
+        return frame(SCHEMAS["macro_observations"], rows)
+
+    def interrupted(*_):
+        raise InterruptedError
+
+    bars = frame(SCHEMAS["price_bars"], [bar("A", n, 10.0 + n % 4) for n in range(40)])
+    steady = [(name, day(n), 5.0, day(n + 1)) for name in ("GDP", "UNRATE") for n in (0, 36, 60)]
+    first = rows_of(refresh_features(store, bars, released(*steady)))
+    withdrawn = released(("GDP", day(0), None, day(70)))
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(store, "replace", interrupted)
+        refresh_features(store, bars.limit(0), withdrawn)
+    assert rows_of(store.read(features_of(SEQUENCE))) == first and len(first) == 11
+    assert rows_of(refresh_features(store, bars.limit(0), withdrawn)) == first[-3:]
+
+
 def test_a_start_within_a_quarter_loses_only_the_warm_up_rows(spark, market):
     for preset in (SEQUENCE, LEAK_FREE):
         features = MarketData(market, ["WAVE"], start=day(315)).features(spark, preset)
