@@ -153,6 +153,11 @@ def automl_scoring_run(spark: SparkSession, data_dir: str, **options) -> DataFra
     return runs.automl_scoring_run(spark, data_dir, config=AUTOML_RUN, **options)
 
 
+def score_only_run(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The earlier run chooses among four small candidates."""
+    return runs.score_only_run(spark, data_dir, config=AUTOML_RUN, **options)
+
+
 def automl_run_restart(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Chooses among four small candidates."""
     return runs.automl_run_restart(spark, data_dir, config=AUTOML_RUN, **options)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,16 +18,19 @@ class MarketData:
 
     Bars are taken from ``start`` up to but excluding ``end``; macro periods include ``end``.
     Periods before ``start`` stay, since one of them is in force on the first bars.
+    ``fetched_before`` leaves out later downloads, to replay a run of the past.
     """
 
     folder: str
     symbols: Sequence[str] | None = None
     start: date | None = None
     end: date | None = None
+    fetched_before: datetime | None = None
 
     def features(self, spark: SparkSession, preset: Preset) -> DataFrame:
         """The preset's feature table."""
-        bars = scan_prices(spark, self.folder, self.symbols, self.start, self.end)
+        limits = (self.symbols, self.start, self.end, self.fetched_before)
+        bars = scan_prices(spark, self.folder, *limits)
         releases = scan_releases(spark, self.folder, end=self.end)
         return feature_table(bars, releases, preset)
 

@@ -1,7 +1,7 @@
 """Current daily bars, intraday bars and macro observations, read from every delivery of them."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +29,15 @@ def scan_prices(
     symbols: Sequence[str] | None = None,
     start: date | None = None,
     end: date | None = None,
+    fetched_before: datetime | None = None,
 ) -> DataFrame:
-    """Current daily bars from ``start`` up to but excluding ``end``. ``None`` lifts a limit."""
+    """Current daily bars from ``start`` up to but excluding ``end``. ``None`` lifts a limit.
+
+    With ``fetched_before``, they are the bars that were current at that time.
+    """
     downloads = read_table(spark, data_dir, "price_bars")
+    if fetched_before:
+        downloads = downloads.where(F.col("fetched_at") < fetched_before)
     return current_bars(limit_bars(downloads, symbols, start, end))
 
 

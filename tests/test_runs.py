@@ -1,7 +1,9 @@
 """The two whole runs and the command line."""
 
 import json
-from datetime import timedelta
+import shutil
+from dataclasses import replace
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -16,11 +18,11 @@ from marketframe.presets import AUTOML, SEQUENCE
 from marketframe.runs import automl as automl_runs
 from marketframe.runs.automl import AutomlConfig, automl_run, scoring_run, start_run
 from marketframe.runs.inputs import MarketData
-from marketframe.runs.outputs import latest_forecaster
+from marketframe.runs.outputs import latest_forecaster, latest_model_folder
 from marketframe.runs.sequence import SequenceConfig, sequence_run
 from marketframe.sources.database import Database, read_jdbc
 from marketframe.tables import automl, sequence
-from tests.builders import day, rows_of, write_rows
+from tests.builders import bar, day, rows_of, write_rows
 from tests.compare import run_sql
 
 ONE_NETWORK = {"max_models": 1, "folds": 2, "spaces": {"feedforward": {"epochs": [1]}}}
@@ -102,7 +104,8 @@ def test_a_selection_run_stores_its_rows_under_the_next_id(spark, market, store)
         np.testing.assert_allclose(fitted.actual_price, train.target)
         assert (rows.rmse < 0.5).all()
     settings = store.read(automl.EXECUTION_SETTINGS)
-    leader = latest_forecaster(store, AUTOML).model.setting.to_json()
+    origin = {"model_execution_id": 2**40 + 1, "model_folder": latest_model_folder(store, AUTOML)}
+    leader = json.dumps(latest_forecaster(store, AUTOML).model.setting.to_dict() | origin)
     assert rows_of(settings, "max_models", "model_parameters") == [(4, leader)]
     assert rows_of(settings, "forecast_steps", "target_column") == [(21, "open_price")]
 
@@ -148,6 +151,37 @@ def test_a_scoring_run_fits_nothing_and_a_purge_spares_both_runs(
     assert rows_of(report.where("finished"), "execution_id", "rows_removed") == [(1, 0), (2, 0)]
 
 
+def test_an_earlier_model_scores_restated_and_new_symbols_in_their_current_scales(
+    spark, market, store, searches_done, tmp_path
+):
+    later = [bar("NEW", n, 50 + 5 * np.sin(n / 9), fetched=1) for n in range(400)]
+    later += [bar("WAVE", n, 100 + 9 * np.sin(n / 9), fetched=1) for n in range(150)]
+    write_rows(tmp_path / "price_bars.parquet" / "later.parquet", "price_bars", later)
+    shutil.copy(f"{market}/price_bars.parquet", tmp_path / "price_bars.parquet")
+    shutil.copy(f"{market}/macro_observations.parquet", tmp_path)
+    landed = str(tmp_path)
+    result = runs.score_only_run(spark, landed, store.root, config=QUICK_AUTOML)
+    result = result.toArrow().to_pandas().sort_values(["symbol", "source_date"])
+    first, second = (result[result.execution_id == run_id] for run_id in (1, 2))
+    assert len(searches_done) == 1 and set(result.model_execution_id) == {1}
+    assert set(second.symbol) - set(first.symbol) == {"NEW"}
+    assert first.dropna().stored_date.max() == date(2024, 7, 1)
+    untouched = (rows[rows.symbol == "O'Ñ.B"] for rows in (first, second))
+    np.testing.assert_allclose(*(rows[["predicted_price", "rmse"]] for rows in untouched))
+
+    samples = run_sql(samples_sql.AUTOML_SAMPLES, landed).to_pandas().sort_values("bar_date")
+    for symbol, rows in second.dropna().groupby("symbol"):
+        labels = samples[(samples.symbol == symbol) & (samples.split_name == "train")].label
+        errors = (rows.predicted_price - rows.actual_price) * labels.std() / rows.actual_price.std()
+        assert len(rows) == len(labels) and rows.stored_date.max() == AS_OF
+        np.testing.assert_allclose(rows.rmse, np.sqrt(np.mean(errors**2)))
+
+    with pytest.raises(ValueError, match="The model needs"):
+        scoring_run(MarketData(landed), store, AS_OF, replace(AUTOML, steps=5))
+    scoring_run(MarketData(landed, ["NEW"]), store, AS_OF)
+    assert rows_of(automl.models_used(store)) == [(1, 1), (2, 1), (4, 1)]
+
+
 def test_the_command_line_runs_with_chosen_symbols_and_settings(market, store, capsys):
     config = {"setting": {"units": 2, "epochs": 1}, "shuffled_folds": 2, "preset": {"steps": 5}}
     common = ["--data", market, "--store", store.root, "--as-of", "2024-08-01", "--symbols", "WAVE"]
