@@ -74,6 +74,7 @@ def load_model(spark: SparkSession, folder: str) -> Model:
     """Load what :meth:`Model.save` wrote."""
     description = files.read_json(spark, f"{folder}/{DESCRIPTION_FILE}")
     setting = setting_from_dict(description["setting"])
-    shape = WindowShape(description["steps"], tuple(description["features"]))
+    features, horizons = tuple(description["features"]), description.get("horizons", 1)
+    shape = WindowShape(description["steps"], features, horizons)
     kind = TreeModel if isinstance(setting, TreeSetting) else NetworkModel
     return kind.load(spark, folder, setting, shape)

@@ -1,7 +1,8 @@
 """What a task does with one mini-batch: the forward pass, the gradient and the Adam step.
 
 Weights are one flat vector, so that Spark can broadcast and average them. Windows are arrays of
-samples x steps x features. The arithmetic follows the precision of the weights.
+samples x steps x features. A network with several outputs has labels and predictions of samples x
+outputs, and skips the labels that are NaN. The arithmetic follows the precision of the weights.
 """
 
 import math
@@ -39,7 +40,7 @@ class Network(ABC):
 
     @abstractmethod
     def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """One prediction per window, without dropout."""
+        """One prediction per window and output, without dropout."""
 
     @abstractmethod
     def gradient(
@@ -47,6 +48,11 @@ class Network(ABC):
     ) -> tuple[float, np.ndarray]:
         """The batch's mean squared error plus the penalty, and its gradient."""
 
+    def prediction_shape(self, samples: int) -> tuple[int, ...]:
+        """The shape of the predictions and the labels of that many windows."""
+        outputs = self.shapes()[-1][0]
+        return (samples,) if outputs == 1 else (samples, outputs)
+
     def initial_state(self, rng: np.random.Generator, dtype: type = np.float32) -> np.ndarray:
         """Three rows for :func:`adam_step`: the starting weights and two moments of zero."""
         weights = self.initial_weights(rng).astype(dtype)
@@ -76,19 +82,19 @@ class Dense(Network):
         return _flat(_linear_weights(self.widths, rng))
 
     def predict(self, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        return self._activations(self.unpack(weights), windows)[-1][0]
+        outputs = self._activations(self.unpack(weights), windows)[-1]
+        return outputs.T.reshape(self.prediction_shape(len(windows)))
 
     def gradient(self, weights, windows, labels, rng) -> tuple[float, np.ndarray]:
         parts = self.unpack(weights)
         *inputs, output = self._activations(parts, windows)
-        error = output - labels
-        delta, gradients = error * (2 / len(labels)), []
+        (loss, delta), gradients = _squared_error(output, labels), []
         for layer in reversed(range(len(inputs))):
             gradients[:0] = _linear_gradients(delta, inputs[layer])
             if layer:
                 is_linear = (inputs[layer] > 0) & (inputs[layer] < RELU_CEILING)
                 delta = (parts[2 * layer].T @ delta) * is_linear
-        return float(np.mean(error**2)), _flat(gradients)
+        return loss, _flat(gradients)
 
     def solve_output_layer(self, weights, windows, labels, penalty: float) -> None:
         """Set the last layer, in place, to the ridge regression of the labels on its inputs."""
@@ -119,11 +125,12 @@ class StackedLstm(Network):
     units: int
     dropout_rate: float
     weight_penalty: float
+    outputs: int = 1
 
     def shapes(self) -> list[tuple[int, int]]:
         gates = 4 * self.units
         layers = [(gates, n) for inputs in self._input_widths() for n in (inputs, self.units, 1)]
-        return layers + _linear_shapes((self.units, HEAD_UNITS, 1))
+        return layers + _linear_shapes((self.units, HEAD_UNITS, self.outputs))
 
     def initial_weights(self, rng: np.random.Generator) -> np.ndarray:
         parts = []
@@ -131,7 +138,7 @@ class StackedLstm(Network):
             orthogonal, _ = np.linalg.qr(rng.normal(size=(4 * self.units, self.units)))
             open_forget_gate = np.repeat([0.0, 0.0, 1.0, 0.0], self.units)
             parts += [_glorot(4 * self.units, inputs, rng), orthogonal, open_forget_gate]
-        return _flat(parts + _linear_weights((self.units, HEAD_UNITS, 1), rng))
+        return _flat(parts + _linear_weights((self.units, HEAD_UNITS, self.outputs), rng))
 
     def penalty(self, weights: np.ndarray) -> float:
         kernels = self.unpack(weights)[: 3 * LSTM_LAYERS : 3]
@@ -142,7 +149,8 @@ class StackedLstm(Network):
         values = np.ascontiguousarray(windows.transpose(1, 2, 0))
         for layer in batched(layers, 3):
             values = _lstm_forward(values, *layer)[0][1:]
-        return (output @ (head @ values[-1] + head_bias) + output_bias)[0]
+        outputs = output @ (head @ values[-1] + head_bias) + output_bias
+        return outputs.T.reshape(self.prediction_shape(len(windows)))
 
     def gradient(self, weights, windows, labels, rng) -> tuple[float, np.ndarray]:
         *layers, head, head_bias, output, output_bias = self.unpack(weights)
@@ -154,8 +162,7 @@ class StackedLstm(Network):
             passes.append((kernel, recurrent, mask, inputs, trace))
             values = trace[0][1:]
         summary = head @ values[-1] + head_bias
-        error = output @ summary + output_bias - labels
-        delta = error * (2 / len(labels))
+        loss, delta = _squared_error(output @ summary + output_bias, labels)
         head_delta = output.T @ delta
         gradients = _linear_gradients(head_delta, values[-1]) + _linear_gradients(delta, summary)
         upstream = np.zeros_like(values)
@@ -168,7 +175,7 @@ class StackedLstm(Network):
                 deltas.sum(axis=0).sum(axis=1),
             ]
             upstream = (kernel.T @ deltas) * mask
-        return float(np.mean(error**2)) + self.penalty(weights), _flat(gradients)
+        return loss + self.penalty(weights), _flat(gradients)
 
     def _input_widths(self) -> list[int]:
         return [self.features] + [self.units] * (LSTM_LAYERS - 1)
@@ -194,6 +201,13 @@ def adam_step(state: np.ndarray, gradient: np.ndarray, step: float, learning_rat
     weights -= rate * mean / (np.sqrt(variance) + ADAM_EPSILON)
 
 
+def _squared_error(outputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The mean squared error over the known labels, and its gradient at the outputs."""
+    known = ~np.isnan(labels.T)
+    errors, count = np.where(known, outputs - labels.T, 0), int(known.sum())
+    return float(np.vdot(errors, errors)) / count, errors * (2 / count)
+
+
 def _lstm_forward(inputs, kernel, recurrent, bias) -> tuple[np.ndarray, ...]:
     """The hidden and cell states, each after a first step of zeros, and the gate values."""
     steps, units, samples = len(inputs), recurrent.shape[1], inputs.shape[2]

@@ -82,8 +82,9 @@ def build_network(setting: NetworkSetting, shape: WindowShape) -> Network:
     """The architecture that a setting describes."""
     features = len(shape.features)
     if isinstance(setting, Recurrent):
-        return StackedLstm(features, setting.units, setting.dropout_rate, setting.weight_penalty)
-    return Dense((shape.steps * features, *[setting.units] * setting.layers, 1))
+        regularisers = setting.dropout_rate, setting.weight_penalty
+        return StackedLstm(features, setting.units, *regularisers, shape.horizons)
+    return Dense((shape.steps * features, *[setting.units] * setting.layers, shape.horizons))
 
 
 def fit_networks(samples: Samples, fits: Sequence[Fit]) -> list[NetworkModel]:

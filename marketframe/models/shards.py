@@ -116,11 +116,12 @@ class Shards:
     def _sum(self, number: int, learners: Sequence[Learner], work: Callable) -> list[np.ndarray]:
         """Do ``work`` for each learner on this slice of every shard, and add up its vectors."""
         shared = self.strips.sparkSession.sparkContext.broadcast(cloudpickle.dumps(learners))
-        steps, features, sources = self.shape.steps, len(self.shape.features), self.count
+        layout = self.shape.steps, len(self.shape.features), self.shape.horizons
+        sources = self.count
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if strips := [strip for batch in batches for strip in batch["strip"].to_pylist()]:
-                rows, shard = _unpack(strips, steps, features), TaskContext.get().partitionId()
+                rows, shard = _unpack(strips, *layout), TaskContext.get().partitionId()
                 for index, learner in enumerate(cloudpickle.loads(shared.value)):
                     yield from _sums_row(index, shard, work(learner, rows, shard)).to_batches()
 
@@ -170,13 +171,15 @@ def _strips(samples: Samples) -> DataFrame:
     return rows.mapInArrow(pack, "draw long, bar_date date, strip binary")
 
 
-def _unpack(packed: Sequence[bytes], steps: int, features: int) -> Slice:
-    strips = [np.frombuffer(strip, np.float32).reshape(-1, features + 2).copy() for strip in packed]
+def _unpack(packed: Sequence[bytes], steps: int, features: int, horizons: int) -> Slice:
+    width = features + horizons + 1
+    strips = [np.frombuffer(strip, np.float32).reshape(-1, width).copy() for strip in packed]
     for strip in strips:
         # The leading rows are samples of another strip, if at all.
         strip[:steps, -1] = np.nan
     rows = np.concatenate(strips)
-    return Slice(rows[steps:, -1], window_views(rows[:, :features], steps), rows[steps:, -2])
+    labels = rows[steps:, features] if horizons == 1 else rows[steps:, features:-1]
+    return Slice(rows[steps:, -1], window_views(rows[:, :features], steps), labels)
 
 
 def _train(learner: Learner, data: Slice, shard: int) -> np.ndarray:
@@ -193,11 +196,12 @@ def _train(learner: Learner, data: Slice, shard: int) -> np.ndarray:
 
 
 def _validate(learner: Learner, data: Slice, _shard: int) -> np.ndarray:
-    """The sample count and the sums of squared errors, labels and squared labels."""
+    """The count of known labels and the sums of squared errors, labels and squared labels."""
     rows = np.flatnonzero(data.folds == learner.valid_fold)
-    actual = data.labels[rows].astype(np.float64)
-    errors = forward(learner.network, learner.state[0], data.windows, rows) - actual
-    return np.array([len(rows), errors @ errors, actual.sum(), actual @ actual])
+    known = ~np.isnan(data.labels[rows])
+    actual = data.labels[rows][known].astype(np.float64)
+    errors = forward(learner.network, learner.state[0], data.windows, rows)[known] - actual
+    return np.array([len(actual), errors @ errors, actual.sum(), actual @ actual])
 
 
 def _add(group: pa.Table) -> pa.Table:

@@ -60,6 +60,8 @@ class TreeModel(Model):
 def fit_trees(samples: Samples, fits: Sequence[Fit]) -> list[TreeModel]:
     """Run the fits over one cached copy of the samples."""
     shape, fold = samples.shape, F.col("fold")
+    if shape.horizons > 1:
+        raise ValueError("A tree ensemble has one output; only networks fit several horizons")
     train_folds = sorted({number for fit in fits for number in fit.train_folds})
     total, partitions = samples.training_partitions(MIN_PARTITION_SAMPLES, MAX_PARTITION_SAMPLES)
     spread = Samples(samples.rows.repartition(partitions, "symbol"), shape)

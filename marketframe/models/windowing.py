@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from marketframe.models.networks import Network
 from marketframe.operators.windows import IS_SAMPLE, VALUES, Samples
@@ -21,8 +21,9 @@ SCORING_BATCH = 256
 
 def as_matrix(rows: pa.RecordBatch | pa.Table, *others: str) -> np.ndarray:
     """The features of at least one row, followed by any other columns, with NaN for null."""
-    columns = [pc.list_flatten(rows[VALUES]), *(rows[name] for name in others)]
-    return np.hstack([np.asarray(column).reshape(len(rows), -1) for column in columns])
+    columns = (rows[name] for name in (VALUES, *others))
+    flat = (pc.list_flatten(one) if pa.types.is_nested(one.type) else one for one in columns)
+    return np.hstack([np.asarray(values).reshape(len(rows), -1) for values in flat])
 
 
 def with_history(
@@ -47,7 +48,7 @@ def forward(
     network: Network, weights: np.ndarray, windows: np.ndarray, rows: np.ndarray
 ) -> np.ndarray:
     """The network's predictions for the windows with these numbers."""
-    predictions = np.empty(len(rows))
+    predictions = np.empty(network.prediction_shape(len(rows)))
     for start in range(0, len(rows), SCORING_BATCH):
         part = slice(start, start + SCORING_BATCH)
         if np.isnan(chosen := windows[rows[part]]).any():
@@ -62,19 +63,31 @@ def score_networks(
     """The samples' rows with a column filled per (column, network, weights, fold or None).
 
     Scoring is in double precision, so a prediction does not depend on its place in a batch.
+    For several horizons, a column holds arrays.
     """
-    steps, names = samples.shape.steps, list(dict.fromkeys(name for name, *_ in scorings))
+    steps, networks = samples.shape.steps, {name: network for name, network, *_ in scorings}
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, values in with_history(batches, steps):
             windows = window_views(values, steps)
-            outputs = {name: np.ma.masked_all(len(batch)) for name in names}
+            outputs = {
+                name: np.ma.masked_all(network.prediction_shape(len(batch)))
+                for name, network in networks.items()
+            }
             for name, network, weights, fold in scorings:
                 column, wanted = (IS_SAMPLE, True) if fold is None else ("fold", fold)
                 rows = np.flatnonzero(np.asarray(batch[column]) == wanted)
                 outputs[name][rows] = forward(network, weights.astype(np.float64), windows, rows)
-            added = [pa.array(output) for output in outputs.values()]
-            yield pa.record_batch([*batch.columns, *added], [*batch.column_names, *names])
+            added = [_as_column(output) for output in outputs.values()]
+            yield pa.record_batch([*batch.columns, *added], [*batch.column_names, *networks])
 
-    added_fields = [StructField(name, DoubleType()) for name in names]
+    kind = DoubleType() if samples.shape.horizons == 1 else ArrayType(DoubleType())
+    added_fields = [StructField(name, kind) for name in networks]
     return samples.ordered().mapInArrow(score, StructType([*samples.rows.schema, *added_fields]))
+
+
+def _as_column(predictions: np.ma.MaskedArray) -> pa.Array:
+    values = pa.array(predictions.ravel())
+    if predictions.ndim == 1:
+        return values
+    return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, predictions.shape[1]), values)

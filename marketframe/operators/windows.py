@@ -26,6 +26,8 @@ class WindowShape(NamedTuple):
 
     steps: int
     features: tuple[str, ...]
+    # How many rows after the window are predicted. Beyond 1, labels and predictions are arrays.
+    horizons: int = 1
 
     def lag_names(self) -> list[str]:
         """``<feature>_<step>`` for every value of a flattened window, step 0 oldest."""
@@ -79,6 +81,39 @@ class Samples:
         )
         return cls(extended.drop("_age", "_ahead"), shape)
 
+    @classmethod
+    def after_each(cls, rows: DataFrame, shape: WindowShape, outcome: str) -> "Samples":
+        """One unlabelled sample per full window of the rows, the newest included.
+
+        It has ``window_end``, and the column ``outcome`` becomes the array of its values in the
+        rows ahead, as far as they have come. Other columns must be constant within a symbol.
+        """
+        window, day = DAILY.window(), F.col("bar_date")
+        rows = rows.withColumn(VALUES, F.array(*shape.features)).drop(*shape.features)
+        # The newest row is repeated, a day later, to stand in for the next one.
+        rows = rows.withColumn("_is_newest", F.lead(day).over(window).isNull().cast("int"))
+        extended = rows.withColumn("_ahead", F.explode(F.sequence(F.lit(0), "_is_newest")))
+        seen = F.collect_list(F.when(F.col("_ahead") == 0, F.col(outcome)))
+        added = {
+            "window_end": F.lag(day).over(window),
+            IS_SAMPLE: F.lag(day, shape.steps).over(window).isNotNull(),
+            outcome: seen.over(window.rowsBetween(0, shape.horizons - 1)),
+        }
+        extended = extended.withColumn("bar_date", F.date_add(day, "_ahead")).withColumns(added)
+        return cls(extended.drop("_is_newest", "_ahead"), shape)
+
+    def looking_ahead(self, horizons: int) -> "Samples":
+        """Label each sample with its own and the next rows' labels, null past its split's end."""
+        if horizons < 1:
+            raise ValueError("horizons must be at least 1")
+        window, split = DAILY.window(), F.col("split_name")
+        later = [
+            F.when(F.lead(split, ahead).over(window) == split, F.lead("label", ahead).over(window))
+            for ahead in range(1, horizons)
+        ]
+        rows = self.rows.withColumn("label", F.array("label", *later)) if later else self.rows
+        return Samples(rows, self.shape._replace(horizons=horizons))
+
     def training(self) -> "Samples":
         """The samples of the 'train' split."""
         return replace(self, rows=self.rows.where(splits.in_split(splits.TRAIN)))

@@ -113,6 +113,11 @@ def next_open_forecast(spark: SparkSession, data_dir: str, **options) -> DataFra
     return training.next_open_forecast(spark, data_dir, setting=RECURRENT, **options)
 
 
+def multi_horizon_forecast(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Eight units."""
+    return training.multi_horizon_forecast(spark, data_dir, setting=RECURRENT, **options)
+
+
 def stream_model_scoring(spark: SparkSession, data_dir: str, **options) -> DataFrame:
     """Eight units."""
     return streams.stream_model_scoring(spark, data_dir, setting=RECURRENT, **options)

@@ -15,7 +15,7 @@ from marketframe.models import tuning
 from marketframe.models.automl import Selection
 from marketframe.models.fitting import load_model
 from marketframe.models.forecaster import Forecaster
-from marketframe.models.neural import fit_on_shards
+from marketframe.models.neural import build_network, fit_on_shards
 from marketframe.models.tuning import Search
 from marketframe.operators.samples import TrainingSet
 from marketframe.plans import features_sql, samples_sql, searches
@@ -104,6 +104,32 @@ def test_the_backtest_predicts_the_last_ten_blocks(spark, market, expected):
     assert list(result.fold) == [fold for block in blocks for fold in np.repeat(range(10), block)]
 
 
+def test_every_window_after_training_is_forecast_at_every_horizon(
+    spark, market, expected, tmp_path, scattered
+):
+    result = quick.multi_horizon_forecast(spark, market, store_dir=str(tmp_path))
+    saved = Forecaster.load(spark, f"{tmp_path}/model")
+    network, rows, errors = build_network(saved.model.setting, saved.model.shape), [], []
+    for scaler in saved.scalers.collect():
+        own = expected["features"][expected["features"].symbol == scaler.symbol]
+        scaled = (own[list(SEQUENCE.features)].to_numpy() - scaler.means) / scaler.scales
+        mean, scale = scaler.means.open_price, scaler.scales.open_price
+        outcomes = [*zip(own.bar_date, own.open_price), *[(None, None)] * 21]
+        for end, last_day in enumerate(own.bar_date, start=1):
+            if end >= 21 and last_day > scaler.train_end:
+                (path,) = network.predict(saved.model.weights, scaled[None, end - 21 : end])
+                for ahead, price in enumerate(path * scale + mean):
+                    target_date, actual = outcomes[end + ahead]
+                    rows.append((scaler.symbol, last_day, ahead + 1, target_date, actual, price))
+                    if actual is not None:
+                        errors.append(np.abs([price - actual, mean - actual]) / scale)
+    found, rows = rows_of(result), sorted(rows)
+    assert [row[:-1] for row in found] == [row[:-1] for row in rows]
+    np.testing.assert_allclose([row[-1] for row in found], [row[-1] for row in rows], atol=1e-6)
+    model_error, mean_error = np.median(errors, axis=0)
+    assert model_error < mean_error
+
+
 def test_a_saved_model_scores_without_training(spark, market, expected, tmp_path, monkeypatch):
     first = in_order(quick.saved_model_scoring(spark, market, store_dir=str(tmp_path)).toArrow())
     monkeypatch.delattr(Forecaster, "fit")

@@ -21,17 +21,20 @@ from marketframe.models.settings import Boosting, Feedforward, Forest, Recurrent
 from marketframe.operators.evaluation import align_labels
 from marketframe.operators.splits import chronological_split
 from marketframe.operators.windows import Samples
-from tests.builders import day, rows_of
+from tests.builders import by_date, day, rows_of
 from tests.compare import assert_same_rows
 
 DENSE = Feedforward(units=8, layers=1, batch_size=16, epochs=3, learning_rate=0.02)
 LSTM = Recurrent(units=3, batch_size=32, epochs=2, learning_rate=0.02)
 
 
-@pytest.mark.parametrize("network", [Dense((12, 5, 4, 1)), StackedLstm(3, 4, 0.3, 0.01)], ids=str)
-def test_gradients_match_finite_differences(network):
+@pytest.mark.parametrize("outputs", [1, 3])
+@pytest.mark.parametrize("is_dense", [True, False], ids=["dense", "lstm"])
+def test_gradients_match_finite_differences(is_dense, outputs):
+    network = Dense((12, 5, 4, outputs)) if is_dense else StackedLstm(3, 4, 0.3, 0.01, outputs)
     rng = np.random.default_rng(0)
-    windows, labels = rng.normal(size=(6, 4, 3)), rng.normal(size=6)
+    windows, labels = rng.normal(size=(6, 4, 3)), rng.normal(size=network.prediction_shape(6))
+    labels.reshape(6, outputs)[4:, 1:] = np.nan
     weights = network.initial_weights(rng)
     weights += rng.normal(0, 0.1, len(weights))
 
@@ -77,6 +80,25 @@ def cut(rows) -> Samples:
     return Samples.cut(rows, ["x", "noise"], "x", steps=6)
 
 
+def test_labels_look_ahead_only_within_their_split(frame):
+    rows = [("A", day(n), "train" if n < 5 else "test", float(n)) for n in range(8)]
+    split = frame("symbol string, bar_date date, split_name string, x double", rows)
+    samples = Samples.cut(split, ["x"], "x", steps=2).looking_ahead(3)
+    labels = [[2, 3, 4], [3, 4, None], [4, None, None], [7, None, None]]
+    assert by_date(samples.frame(), "label") == labels
+    with pytest.raises(ValueError, match="one output"):
+        fit_model(samples, Forest())
+
+
+def test_every_output_learns_its_own_horizon(waves):
+    samples = cut(waves).looking_ahead(8)
+    model = fit_model(samples, replace(DENSE, epochs=5), patience=5)
+    held_out = model.predict(samples).where("split_name = 'test'").toArrow().to_pydict()
+    errors = np.array(held_out["prediction"]) - np.array(held_out["label"], float)
+    assert (np.sqrt(np.nanmean(errors**2, axis=0)) < 0.2).all()
+    assert model.epochs[-1].val_loss == pytest.approx(np.nanmean(errors**2), rel=1e-3)
+
+
 @pytest.mark.parametrize(
     "setting", [Forest(trees=3, depth=3), Boosting(trees=2, depth=3), DENSE, LSTM]
 )
