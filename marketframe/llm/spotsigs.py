@@ -119,8 +119,8 @@ def spotsig_groups(
 
     No match is missed. Equal fingerprints fold into one set. Two sets are compared only if their
     length partitions touch and they share one of their rarest signatures. Each is first compared
-    with one leader, which joins a group of near copies without pairs of its members; after that,
-    only sets of different groups are compared.
+    with the most central of them, which joins a group of near copies without pairs of its members;
+    after that, only sets of different groups are compared.
 
     Null and empty texts form one group, and long texts count whole. Repeated rows are all returned,
     and sharing an id links nothing. A group's id is null only if all its ids are. Other columns are
@@ -169,8 +169,11 @@ def _matching_sets(sets: DataFrame, index: DataFrame, threshold: float, save: Sa
         pairs = pairs.distinct().join(sets, "name").join(sets.toDF("other", "other_set"), "other")
         return save(pairs.where(is_match("set", "other_set", threshold)).select("name", "other"))
 
-    leader = F.min("name").alias("other"), F.min_by("length", "name").alias("other_length")
-    first_links = verified(index.join(save(index.groupBy("list").agg(*leader)), "list"))
+    # Edits add rare signatures, so the set with the fewest is nearest to what the others copied.
+    leader = F.struct(F.col("name").alias("other"), F.col("length").alias("other_length"))
+    central = F.max_by(leader, F.struct(F.col("rest") / F.col("length"), "name")).alias("leader")
+    leaders = save(index.groupBy("list").agg(central).select("list", "leader.*"))
+    first_links = verified(index.join(leaders, "list"))
     roots = connected_components(first_links, save).toDF("name", "group")
 
     rooted = index.join(roots, "name", "left")
@@ -182,6 +185,9 @@ def _matching_sets(sets: DataFrame, index: DataFrame, threshold: float, save: Sa
     others = others.toDF("list", "other", "other_length", "other_rest", "other_group")
     # From the first signature that two sets share, both must have enough left to reach a match.
     needed = (F.col("length") + F.col("other_length")) * (threshold / (1 + threshold) - SLACK)
-    is_open = (F.col("group") != F.col("other_group")) & (F.least("rest", "other_rest") >= needed)
-    more_links = verified(outsiders.join(others, "list").where(is_open))
+    # Testing that per kind of entry, not per entry, also spreads a long list over many keys.
+    kind = ["list", "other_length", "other_rest"]
+    reachable = outsiders.join(others.select(kind).distinct(), "list")
+    reachable = reachable.where(F.least("rest", "other_rest") >= needed).join(others, kind)
+    more_links = verified(reachable.where(F.col("group") != F.col("other_group")))
     return connected_components(roots.union(more_links), save)
