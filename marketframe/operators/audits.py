@@ -84,7 +84,7 @@ def previous_closes(days: DataFrame, bars: DataFrame) -> DataFrame:
 
     The date needs no bar of its own. However many rows ask, a symbol sorts at most two per day.
     """
-    asked = days.select(*BAR_KEY).distinct()
+    asked = days.select(*BAR_KEY).where(F.col("bar_date").isNotNull()).distinct()
     closes = bars.select(*BAR_KEY, "close_price").dropna(subset="close_price")
     is_close = F.col("close_price").isNotNull()
     so_far = Window.partitionBy("symbol").orderBy("bar_date", is_close)
