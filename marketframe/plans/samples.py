@@ -1,5 +1,7 @@
 """Jobs that prepare model inputs: scalers, scaled rows, samples and folds."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketframe.operators import profiles, scaling, splits
@@ -8,7 +10,7 @@ from marketframe.operators.windows import flatten_windows, gather_lag_columns, n
 from marketframe.presets import AUTOML, LEAK_FREE, SEQUENCE
 from marketframe.runs.inputs import MarketData
 from marketframe.sources.market import BAR_KEY, scan_bar_dates, scan_prices, scan_releases
-from marketframe.workspace import new_folder, temporary_stages, write_table
+from marketframe.workspace import new_folder, temporary_stages, write_rowwise, write_table
 
 
 def scaler_statistics(
@@ -42,14 +44,19 @@ def sequence_training_samples(
 def automl_training_samples(
     spark: SparkSession, data_dir: str, store_dir: str | None = None
 ) -> DataFrame:
-    """Write the tabular models' samples as named columns, with the scalers; return them flat."""
+    """Write the tabular models' samples as named columns, with the scalers; return them flat.
+
+    The samples are Avro files, in which the overlap of consecutive windows is compressed away.
+    """
     folder = store_dir or new_folder(spark, "samples")
     with temporary_stages(spark):
         data = MarketData(data_dir).training_set(spark, AUTOML)
         _write_scalers(data, folder)
         samples = data.samples()
         named = name_lag_columns(flatten_windows(samples.nested()), samples.shape)
-        written = write_table(named, f"{folder}/samples")
+        # The checked windows hold no nulls. Declaring that spares Avro a type tag on every value.
+        named = named.fillna(math.nan, samples.shape.lag_names())
+        written = write_rowwise(named, f"{folder}/samples")
     flat = gather_lag_columns(written, samples.shape)
     return flat.select(*BAR_KEY, "split_name", "lag_values", "label")
 
