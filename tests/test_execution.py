@@ -1,14 +1,17 @@
 """How jobs run: their physical plans, and where they put intermediate data."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from marketframe import workspace
 from marketframe.operators.samples import split_rows
+from marketframe.operators.scaling import fit_scaler
 from marketframe.plans import calendars, indicators, macro, prices, reports, trials
 from marketframe.presets import SEQUENCE
 from marketframe.runs.inputs import MarketData
+from tests.builders import day
 
 
 @pytest.fixture
@@ -41,6 +44,14 @@ def test_the_outlier_filter_computes_the_features_once(spark, market, plan_of):
     assert plan.count("MapInArrow") == 1 and "ReusedExchange" in plan
 
 
+def test_the_scaler_reads_its_rows_in_compiled_code(frame, plan_of):
+    columns = ", ".join(f"{name} double" for name in SEQUENCE.columns)
+    rows = frame(f"symbol string, bar_date date, {columns}", [("A", day(0), *[1.0] * 16)])
+    plan = plan_of(fit_scaler(rows, SEQUENCE.columns))
+    # A plan marks compiled steps with a star, and lists the step that reads the rows last.
+    assert re.findall(r"(\*\(\d+\) )?HashAggregate", plan)[-1]
+
+
 @pytest.mark.parametrize(
     "job",
     [
