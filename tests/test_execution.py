@@ -11,7 +11,7 @@ from marketframe.operators.scaling import fit_scaler
 from marketframe.plans import calendars, indicators, macro, prices, reports, trials
 from marketframe.presets import SEQUENCE
 from marketframe.runs.inputs import MarketData
-from tests.builders import day
+from tests.builders import day, rows_of
 
 
 @pytest.fixture
@@ -44,6 +44,25 @@ def test_the_outlier_filter_computes_the_features_once(spark, market, plan_of):
     assert plan.count("MapInArrow") == 1 and "ReusedExchange" in plan
 
 
+def test_samples_are_read_without_shuffling_or_resorting_their_rows(spark, market, plan_of):
+    samples = MarketData(market).training_set(spark, SEQUENCE).samples()
+    plan = plan_of(samples.ordered())
+    assert "Bucketed: true" in plan and plan.count("Sort [symbol") == 1
+    # The rows are the first input of every join, so the steps above them are listed before them.
+    assert "Exchange" not in plan.partition("Bucketed: true")[0]
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_bucketed_stage_keeps_every_row_and_goes_with_its_block(spark, frame, tmp_path):
+    rows = [(None, 0), ("A", 1), ("A", 1), ("B", None)]
+    source = workspace.write_table(frame("key string, n int", rows), str(tmp_path / "a 100% ñ"))
+    shared = Path(workspace.shared_folder(spark))
+    before = set(shared.iterdir())
+    with workspace.temporary_stages(spark):
+        assert rows_of(workspace.stage_by(source, "key")) == rows
+    assert set(shared.iterdir()) == before
+
+
 def test_the_scaler_reads_its_rows_in_compiled_code(frame, plan_of):
     columns = ", ".join(f"{name} double" for name in SEQUENCE.columns)
     rows = frame(f"symbol string, bar_date date, {columns}", [("A", day(0), *[1.0] * 16)])
