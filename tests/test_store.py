@@ -35,6 +35,21 @@ def test_upserts_keep_the_greatest_version_and_prefer_incoming_ties(spark, frame
         assert values == [(1, "a"), (2, None), (3, "c"), (4, "y"), (5, "e")]
 
 
+def test_an_upsert_without_versions_shuffles_once(frame, store, settings, monkeypatch, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    plain, write = Table("plain", SCHEMA, ("id",)), Store._write
+    store.create_from(plain, frame(SCHEMA, [(1, "old", 9), (2, "kept", 1)]))
+
+    def explained(self, table, rows):
+        rows.orderBy(*table.key).explain()
+        write(self, table, rows)
+
+    monkeypatch.setattr(Store, "_write", explained)
+    store.upsert(plain, frame(SCHEMA, [(1, None, 1), (3, "new", 1), (3, "new", 1)]))
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(store.read(plain)) == [(1, None, 1), (2, "kept", 1), (3, "new", 1)]
+
+
 def test_a_change_rewrites_only_the_files_that_it_touches(frame, store, scattered):
     store.create_from(ITEMS, frame(SCHEMA, [(n, "old", 1) for n in range(50)]))
     before, earlier_view = set(store.current_files()), store.read(ITEMS)
