@@ -38,7 +38,8 @@ def sequence_training_samples(
     with temporary_stages(spark):
         data = MarketData(data_dir).training_set(spark, SEQUENCE)
         _write_scalers(data, folder)
-        return write_table(data.samples().nested(), f"{folder}/samples")
+        # Snappy starts afresh every few windows, while zstd stores what they share just once.
+        return write_table(data.samples().nested(), f"{folder}/samples", "zstd")
 
 
 def automl_training_samples(

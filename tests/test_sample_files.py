@@ -5,7 +5,7 @@ from pathlib import Path
 from marketframe import workspace
 from marketframe.operators.windows import WindowShape
 from marketframe.plans import samples
-from marketframe.presets import AUTOML
+from marketframe.presets import AUTOML, SEQUENCE
 from tests.builders import rows_of
 
 
@@ -20,3 +20,8 @@ def test_named_lag_columns_do_not_multiply_the_bytes_of_a_row(spark, market, tmp
     names = WindowShape(AUTOML.steps, AUTOML.features).lag_names()
     stored = rows_of(written, "symbol", "bar_date", "split_name", *names, "label")
     assert stored == [(*key, *values, label) for *key, values, label in flat]
+
+
+def test_nested_windows_do_not_multiply_the_bytes_of_a_row(spark, market, tmp_path):
+    count = samples.sequence_training_samples(spark, market, str(tmp_path)).count()
+    assert bytes_in(tmp_path / "samples") < 1.5 * 8 * len(SEQUENCE.columns) * count
