@@ -46,6 +46,24 @@ def test_gradients_match_finite_differences(is_dense, outputs):
     np.testing.assert_allclose(loss_and_gradient(weights)[1], np.array(slopes) / 2e-6, atol=1e-7)
 
 
+@pytest.mark.parametrize("steps", [1, 2, 21])
+def test_lstm_layers_advance_together_in_memory_that_batches_share(steps, monkeypatch):
+    network, rng, calls = StackedLstm(3, 4, 0.3, 0.01), np.random.default_rng(0), []
+    weights, gradient_of, tanh = network.initial_weights(rng), network.gradient_function(), np.tanh
+
+    def counted(*args, **options):
+        calls.append(args)
+        return tanh(*args, **options)
+
+    monkeypatch.setattr(np, "tanh", counted)
+    for size in (6, 5, 6, 6):
+        batch = weights, rng.normal(size=(size, steps, 3)), rng.normal(size=size)
+        expected = network.gradient(*batch, np.random.default_rng(size))
+        calls.clear()
+        np.testing.assert_equal(gradient_of(*batch, np.random.default_rng(size)), expected)
+        assert len(calls) == 2 * (steps + 2)
+
+
 def test_the_lstm_follows_the_textbook_equations():
     network, rng = StackedLstm(3, 4, 0.5, 0.01), np.random.default_rng(0)
     weights, window = network.initial_weights(rng), rng.normal(size=(5, 3))
