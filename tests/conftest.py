@@ -6,7 +6,7 @@ from contextlib import chdir
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from marketframe.session import build_session
@@ -83,6 +83,20 @@ def settings(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[tuple[str, str]]:
+    """The folder and the physical plan of every write to a stored table."""
+    plans, save = [], DataFrameWriter.save
+
+    def recorded(writer, path, *args, **options):
+        writer._df.explain()
+        plans.append((path, capsys.readouterr().out))
+        save(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", recorded)
+    return plans
+
+
 @pytest.fixture
 def scattered(settings) -> None:
     """Keep even tiny frames in many partitions and Arrow batches, and never broadcast them."""

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from marketframe.sources.database import Database, publish_jdbc, publish_tables, read_jdbc
 from marketframe.sources.landed import SCHEMAS, SchemaMismatchError
 from marketframe.sources.store import DuplicateKeyError, Store, Table
+from marketframe.tables.automl import FETCHED_DATA, snapshot_prices
 from marketframe.tables.prices import PRICE_HISTORY, merge_downloads
+from marketframe.workspace import stage_by
 from tests.builders import bar, day, instant, rows_of
 
 SCHEMA = "id bigint, value string, revision int"
@@ -73,6 +75,22 @@ def test_restating_every_symbols_newest_day_leaves_most_files(frame, store, sett
     assert rows_of(closes) == [(1, 29_980), (3, 20)]
 
 
+def test_every_runs_snapshot_is_written_from_its_buckets(frame, store, written_plans):
+    rows = [bar(symbol, number, 1.0) for symbol in "AB" for number in range(3)]
+    bars = stage_by(frame(SCHEMAS["price_bars"], rows + rows[:1]), "symbol")
+    for run_id in (1, 2, 2):
+        snapshot_prices(store, bars, run_id)
+    assert ["Exchange" in plan for _, plan in written_plans] == [False, False, True]
+    assert rows_of(store.read(FETCHED_DATA).groupBy("execution_id").count()) == [(1, 6), (2, 6)]
+
+
+def test_an_upsert_shuffles_the_stored_history_once(frame, store, written_plans):
+    for rows in ([bar("A", 0, 1.0, 2), bar("A", 1, 1.0)], [bar("A", n, 2.0, 1) for n in (0, 1, 1)]):
+        merge_downloads(store, frame(SCHEMAS["price_bars"], rows))
+    assert written_plans[-1][1].count("Exchange") == 1
+    assert rows_of(store.read(PRICE_HISTORY)) == [bar("A", 0, 1.0, 2), bar("A", 1, 2.0, 1)]
+
+
 def test_small_files_are_folded_together(frame, store, monkeypatch):
     monkeypatch.setattr("marketframe.sources.store.MAX_SMALL_WRITES", 2)
     file_counts = []
