@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from marketframe import quick
 from marketframe.models.forecaster import Forecaster
 from marketframe.models.settings import Feedforward
+from marketframe.operators import smoothing
+from marketframe.operators.indicators import smoothed_indicators
 from marketframe.plans import streams, streams_sql
 from marketframe.presets import LEAK_FREE, SEQUENCE
 from marketframe.runs.inputs import MarketData
@@ -123,6 +125,22 @@ def test_new_dates_continue_the_indicators_and_late_bars_restart_them(
     assert_same_rows(store.read(daily.LATEST_INDICATORS), expected)
 
 
+def test_series_are_continued_in_blocks_even_where_a_block_cuts_them(
+    frame, scattered, monkeypatch, capsys
+):
+    monkeypatch.setattr(smoothing, "BLOCK_ROWS", 8)
+    rows = [bar(symbol, n, 10.0 + n % 7) for symbol in "ABCDEFGH" for n in range(40)]
+    bars = frame(SCHEMAS["price_bars"], [*rows, bar("IDLE", 0, 1.0), bar("LATE", 30, 1.0)])
+    flagged, is_late = bars.withColumn(smoothing.IS_NEW, F.lit(True)), F.col("bar_date") > day(22)
+    old = smoothed_indicators(flagged.where(~is_late), daily.RESUMED)
+    old = old.withColumn(smoothing.IS_NEW, F.lit(False))
+    continued = smoothed_indicators(old.unionByName(flagged.where(is_late), True), daily.RESUMED)
+    expected = smoothed_indicators(bars).where(is_late)
+    assert_same_rows(continued.select(*expected.columns), expected)
+    continued.explain()
+    assert "FlatMapGroups" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("preset", [SEQUENCE, LEAK_FREE], ids=lambda preset: preset.name)
 def test_new_dates_continue_the_forecasts(spark, market, store, history_reads, preset):
     inputs, downloads = MarketData(market, end=day(131)), read_table(spark, market, "price_bars")
