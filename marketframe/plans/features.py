@@ -11,7 +11,7 @@ from marketframe.sources.landed import read_table
 from marketframe.sources.market import BAR_KEY, scan_releases
 from marketframe.sources.store import Store
 from marketframe.tables.features import refresh_features
-from marketframe.workspace import new_folder, write_table
+from marketframe.workspace import new_folder, stage_lookup, write_table
 
 
 def sequence_feature_table(
@@ -44,8 +44,16 @@ def incremental_feature_refresh(
     downloads, was_known = read_table(spark, data_dir, "price_bars"), F.col("fetched_at") < built_at
     first_build = refresh_features(store, downloads.where(was_known), releases)
     refreshed = refresh_features(store, downloads.where(~was_known), releases)
-    old_keys = first_build.select(*BAR_KEY, F.lit(False).alias("is_new"))
-    return refreshed.join(old_keys, list(BAR_KEY), "left").fillna({"is_new": True})
+    # Only keys are compared. The wide rows then look up their symbol's few late dates in place.
+    day, last_old = F.col("bar_date"), F.max("old_date")
+    keys = first_build.select("symbol", day.alias("old_date"))
+    keys = keys.unionByName(refreshed.select(*BAR_KEY), allowMissingColumns=True)
+    added = F.array_except(F.collect_list(day), F.collect_list("old_date"))
+    marks = keys.groupBy("symbol").agg(last_old.alias("last_old"), added.alias("late"))
+    marks = marks.withColumn("late", F.filter("late", lambda new: new < F.col("last_old")))
+    is_old = (day <= F.col("last_old")) & ~F.array_contains("late", day)
+    marked = refreshed.join(stage_lookup(marks), "symbol", "left")
+    return marked.select(*refreshed.columns, (~is_old.eqNullSafe(True)).alias("is_new"))
 
 
 def macro_revision_refresh(

@@ -14,9 +14,9 @@ from marketframe.operators.series import DAILY
 from marketframe.presets import MACRO_CHANGES, SEQUENCE, Preset
 from marketframe.sources.landed import BAR_VALUES, SCHEMAS, doubles
 from marketframe.sources.market import BAR_KEY
-from marketframe.sources.store import BY_QUARTER, Store, Table
+from marketframe.sources.store import BY_QUARTER, Store, Table, join_scope
 from marketframe.tables.prices import PRICE_HISTORY, merge_downloads, stored_bars
-from marketframe.workspace import stage, temporary_stages
+from marketframe.workspace import stage, stage_lookup, temporary_stages
 
 
 def features_of(preset: Preset) -> Table:
@@ -27,7 +27,8 @@ def features_of(preset: Preset) -> Table:
         *[f"{name} int" for name in CALENDAR_COLUMNS],
         doubles(*derived_columns(preset)),
     ]
-    return Table(f"{preset.name}/features", ", ".join(columns), BAR_KEY, cluster=BY_QUARTER)
+    schema = ", ".join(columns)
+    return Table(f"{preset.name}/features", schema, BAR_KEY, cluster=BY_QUARTER, grouped=True)
 
 
 def releases_of(preset: Preset) -> Table:
@@ -49,18 +50,28 @@ def refresh_features(
     with store.transaction(), temporary_stages(store.spark):
         revised = _merge_releases(store, releases, preset)
         merge_downloads(store, downloads)
-        changed = downloads.unionByName(revised.select("symbol"), allowMissingColumns=True)
-        symbols = stage(changed.groupBy("symbol").agg(F.min("bar_date").alias("since")))
-        bars = stored_bars(store, symbols)
-        # A row also depends on the later bar that gives it its target.
-        reach = F.max("bar_date").over(DAILY.window().rowsBetween(0, preset.target_lead))
-        dates = bars.select(*BAR_KEY, reach.alias("reach")).join(symbols, "symbol")
-        stale = dates.where("reach >= since").select(*BAR_KEY).union(revised)
+        changes = stage_lookup(_changes(store, downloads, revised, preset))
+        day = F.col("bar_date")
+        is_stale = (day >= F.col("since")) | F.array_contains("revised", day)
+        bars = stored_bars(store, changes)
         rebuilt = feature_table(bars, store.read(releases_of(preset)), preset)
-        store.replace(table, stale, stage(rebuilt.join(stale, list(BAR_KEY), "left_semi")))
+        store.replace(table, changes, join_scope(rebuilt, changes, is_stale), is_stale)
     return store.read(table)
 
 
+def _changes(store: Store, downloads: DataFrame, revised: DataFrame, preset: Preset) -> DataFrame:
+    """Per changed symbol: ``since`` when all its rows are stale, and its ``revised`` dates."""
+    firsts = downloads.groupBy("symbol").agg(F.min("bar_date").alias("since"))
+    if preset.target_lead:
+        # A row also depends on the later bar that gives it its target.
+        reach = F.max("bar_date").over(DAILY.window().rowsBetween(0, preset.target_lead))
+        days = store.read(PRICE_HISTORY).select(*BAR_KEY).join(firsts, "symbol")
+        stale = days.withColumn("reach", reach).where("reach >= since")
+        firsts = stale.groupBy("symbol").agg(F.min("bar_date").alias("since"))
+    dates = revised.groupBy("symbol").agg(F.collect_list("bar_date").alias("revised"))
+    return firsts.join(dates, "symbol", "full")
+
+
 def _merge_releases(store: Store, releases: DataFrame, preset: Preset) -> DataFrame:
     """Store the releases, and return the keys of the stored bars whose macro changes they alter."""
     table = releases_of(preset)
