@@ -72,6 +72,11 @@ def macro_revision_refresh(
     refreshed = refresh_features(store, downloads.limit(0), releases.where(~was_out))
     changes, before = F.struct(*MACRO_CHANGES), F.col("before")
     earlier = first_build.select(*BAR_KEY, changes.alias("before"))
-    state = F.when(before.isNull(), "inserted").when(before != changes, "updated")
-    compared = refreshed.join(earlier, list(BAR_KEY), "left")
-    return compared.withColumn("row_state", state.otherwise("unchanged")).drop("before")
+    # The wide rows stay out of the comparison, and look up their symbol's changed dates in place.
+    day, states = F.col("bar_date"), {"inserted": before.isNull(), "updated": before != changes}
+    compared = refreshed.join(earlier, list(BAR_KEY), "left").where(~changes.eqNullSafe(before))
+    dates = [F.collect_list(F.when(test, day)).alias(name) for name, test in states.items()]
+    marked = refreshed.join(stage_lookup(compared.groupBy("symbol").agg(*dates)), "symbol", "left")
+    found = [F.when(F.array_contains(name, day), name) for name in states]
+    state = F.coalesce(*found, F.lit("unchanged"))
+    return marked.select(*refreshed.columns, state.alias("row_state"))

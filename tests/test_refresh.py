@@ -31,3 +31,11 @@ def test_a_lookup_is_broadcast_only_while_its_arrays_fit(frame, monkeypatch, cap
         marks = frame("symbol string, days array<date>", [("A", [date(2024, 1, 1)] * count)])
         frame("symbol string", [("A",)]).join(workspace.stage_lookup(marks), "symbol").explain()
         assert join in capsys.readouterr().out
+
+
+def test_revised_rows_are_marked_in_place(spark, market, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    result = features.macro_revision_refresh(spark, market, built_on=date(2023, 3, 1))
+    result.explain()
+    assert "partitioning" not in capsys.readouterr().out
+    assert {("updated",), ("unchanged",)} <= set(rows_of(result, "row_state"))
