@@ -213,3 +213,21 @@ def test_a_symbols_own_model_ignores_other_symbols(waves):
     assert rows_of(models)[0] == rows_of(fit_per_symbol(cut(waves), DENSE))[1]
     scored = predict_per_symbol(cut(waves), models)
     assert rows_of(scored.groupBy("symbol").agg(F.count("prediction"))) == [("B", 288), ("C", 188)]
+
+
+def test_training_reads_its_rows_once_and_keeps_one_copy(spark, waves):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def copies() -> int:
+        return len(spark.sparkContext._jsc.getPersistentRDDs())
+
+    samples, before = cut(waves.mapInArrow(counted, waves.schema)).with_fold(F.lit(0)), copies()
+    with shards.sharded(samples, 200) as dealt:
+        (model,) = neural.fit_on_shards(dealt, [Fit(DENSE, (0,))])
+        assert (dealt.count, copies()) == (4, before + 1)
+    assert (reads.value, model.epochs[-1].train_samples, copies()) == (903, 864, before)
