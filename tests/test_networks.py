@@ -231,3 +231,25 @@ def test_training_reads_its_rows_once_and_keeps_one_copy(spark, waves):
         (model,) = neural.fit_on_shards(dealt, [Fit(DENSE, (0,))])
         assert (dealt.count, copies()) == (4, before + 1)
     assert (reads.value, model.epochs[-1].train_samples, copies()) == (903, 864, before)
+
+
+def test_shards_send_their_states_in_single_precision(waves, monkeypatch):
+    add_up, sent = shards.add_up, []
+
+    def measured(partial, *sizes):
+        rows = partial.toArrow()
+        sent.append(rows.nbytes / len(rows))
+        return add_up(partial, *sizes)
+
+    monkeypatch.setattr(shards, "add_up", measured)
+    model = fit_model(cut(waves), replace(DENSE, epochs=1, shard_samples=200))
+    assert max(sent) < 3 * model.weights.nbytes + 100
+
+
+@pytest.mark.parametrize("at_once", [1, 3])
+def test_means_are_weighted_and_added_without_rounding(frame, at_once):
+    means, counts = np.random.default_rng(0).random((3, 5), np.float32), np.array([25_601.0, 0, 7])
+    parts = [shards.sums_row(0, k, counts[k : k + 1], means[k]) for k in range(3)]
+    partial = frame(shards.SUMS_SCHEMA, [part.to_pylist()[0].values() for part in parts])
+    (total,) = shards.add_up(partial, 1, 3, at_once)
+    np.testing.assert_array_equal(total, [25_608, *(counts @ means.astype(float))])
