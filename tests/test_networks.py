@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.models import neural, shards
+from marketframe.models import networks, neural, shards
 from marketframe.models.base import Fit
 from marketframe.models.fitting import (
     fit_all,
@@ -253,3 +253,20 @@ def test_means_are_weighted_and_added_without_rounding(frame, at_once):
     partial = frame(shards.SUMS_SCHEMA, [part.to_pylist()[0].values() for part in parts])
     (total,) = shards.add_up(partial, 1, 3, at_once)
     np.testing.assert_array_equal(total, [25_608, *(counts @ means.astype(float))])
+
+
+def test_lstm_views_are_cut_once_and_follow_changing_weights(monkeypatch):
+    network, rng, cuts = StackedLstm(3, 4, 0.3, 0.01), np.random.default_rng(0), []
+    gradient_of, places = network.gradient_function(), networks._Sweep._places
+
+    def counted(sweep, wave):
+        cuts.append(wave)
+        return places(sweep, wave)
+
+    monkeypatch.setattr(networks._Sweep, "_places", counted)
+    for number in range(3):
+        batch = network.initial_weights(rng), rng.normal(size=(6, 5, 3)), rng.normal(size=6)
+        expected = network.gradient(*batch, np.random.default_rng(number))
+        cuts.clear()
+        np.testing.assert_equal(gradient_of(*batch, np.random.default_rng(number)), expected)
+        assert bool(cuts) == (number == 0)
