@@ -270,3 +270,25 @@ def test_lstm_views_are_cut_once_and_follow_changing_weights(monkeypatch):
         cuts.clear()
         np.testing.assert_equal(gradient_of(*batch, np.random.default_rng(number)), expected)
         assert bool(cuts) == (number == 0)
+
+
+@pytest.mark.parametrize(("room", "trained"), [(2**20, [1, 1, 1, 1]), (0, [1, 1, 2, 1, 1])])
+def test_fits_share_the_epochs_that_they_have_in_common(waves, monkeypatch, room, trained):
+    settings = [replace(LSTM, epochs=count) for count in (2, 3, 1)]
+    fits = [Fit(one, (0,)) for one in [*settings, replace(LSTM, epochs=1, dropout_rate=0.1)]]
+    add_up, learners_per_pass = shards.add_up, []
+
+    def counted(partial, vectors, *sizes):
+        learners_per_pass.append(vectors)
+        return add_up(partial, vectors, *sizes)
+
+    with shards.sharded(cut(waves).with_fold(F.lit(0)), 400) as dealt:
+        layout = dealt.strips, dealt.count, dealt.slices, dealt.shape
+        alone = [next(neural.fit_on_shards(shards.Shards(*layout), [fit])) for fit in fits]
+        monkeypatch.setattr(shards, "add_up", counted)
+        monkeypatch.setattr(shards, "KEPT_STATE_BYTES", room, raising=False)
+        shared = [*neural.fit_on_shards(dealt, fits[:1]), *neural.fit_on_shards(dealt, fits[1:])]
+    assert learners_per_pass == trained
+    for found, expected in zip(shared, alone, strict=True):
+        np.testing.assert_array_equal(found.weights, expected.weights)
+        assert found.epochs == expected.epochs
