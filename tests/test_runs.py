@@ -221,3 +221,17 @@ def test_a_job_takes_settings_symbols_and_dates(spark, market, tmp_path):
     count = samples.training().frame().count()
     losses = spark.read.parquet(str(tmp_path / "losses"))
     assert rows_of(losses, "epoch", "train_samples") == [(0, count), (1, count)]
+
+
+def test_a_sequence_run_stores_new_prices_without_reshuffling_them(
+    market, store, written_plans, settings
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    config = SequenceConfig(setting=replace(quick.RECURRENT, epochs=1))
+    sequence_run(MarketData(market, ["WAVE"]), store, AS_OF, config)
+    for table in (sequence.FORECAST_DATA, sequence.ACTUAL_VS_PREDICTED):
+        (plan,) = [plan for folder, plan in written_plans if f"/{table.name}/" in folder]
+        # The prices are the first input of every join, so the steps above them are listed first.
+        above, found, _ = plan.partition("Bucketed: true")
+        assert found and "Exchange" not in above
+        assert not store.read(table).isEmpty()
