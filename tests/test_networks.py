@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marketframe.models import networks, neural, shards
+from marketframe.models import networks, neural, shards, windowing
 from marketframe.models.base import Fit
 from marketframe.models.fitting import (
     fit_all,
@@ -292,3 +292,22 @@ def test_fits_share_the_epochs_that_they_have_in_common(waves, monkeypatch, room
     for found, expected in zip(shared, alone, strict=True):
         np.testing.assert_array_equal(found.weights, expected.weights)
         assert found.epochs == expected.epochs
+
+
+@pytest.mark.parametrize("steps", [1, 2, 21])
+@pytest.mark.parametrize("dtype", [np.float32, np.float64])
+def test_scored_batches_share_their_memory_but_no_state(monkeypatch, steps, dtype):
+    network, rng, built = StackedLstm(3, 4, 0.3, 0.01), np.random.default_rng(0), []
+    weights, sweep = network.initial_weights(rng).astype(dtype), networks._Sweep
+    windows = rng.normal(size=(17, steps, 3)).astype(dtype)
+    expected = [network.predict(weights, batch) for batch in np.split(windows, [5, 10, 15])]
+
+    def counted(shape, *others):
+        built.append(shape[0])
+        return sweep(shape, *others)
+
+    monkeypatch.setattr(networks, "_Sweep", counted)
+    monkeypatch.setattr(windowing, "SCORING_BATCH", 5)
+    found = windowing.forward(network, weights, windows, np.arange(17))
+    np.testing.assert_array_equal(found, np.concatenate(expected))
+    assert built == [5, 2]
