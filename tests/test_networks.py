@@ -311,3 +311,17 @@ def test_scored_batches_share_their_memory_but_no_state(monkeypatch, steps, dtyp
     found = windowing.forward(network, weights, windows, np.arange(17))
     np.testing.assert_array_equal(found, np.concatenate(expected))
     assert built == [5, 2]
+
+
+def test_scoring_tasks_send_back_only_the_samples_without_their_features(waves, monkeypatch):
+    model, sent = fit_model(cut(waves), replace(DENSE, epochs=1)), []
+    map_in_arrow = type(waves).mapInArrow
+
+    def recorded(*arguments):
+        sent.append(map_in_arrow(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(type(waves), "mapInArrow", recorded)
+    model.predict(cut(waves))
+    assert sent[-1].columns == ["symbol", "bar_date", "split_name", "label", "prediction"]
+    assert_same_rows(sent[-1].drop("prediction"), cut(waves).frame())
